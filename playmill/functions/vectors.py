@@ -21,7 +21,12 @@ def vector_fault(vector: Column | str, length: int | None = None) -> Column:
     )
 
 
-def scaled(vector: Column | str, factor: Column) -> Column:
+def added(vector: Column | str, other: Column | str) -> Column:
+    """The sum of two vectors, of which a null one counts as zero."""
+    return F.coalesce(F.zip_with(vector, other, lambda left, right: left + right), vector, other).cast("array<float>")
+
+
+def scaled(vector: Column | str, factor: Column | float) -> Column:
     """The vector times a number."""
     return F.transform(vector, lambda value: (value * factor).cast("float"))
 

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from playmill.models.factors import FactorModel, with_factors
-from playmill.operators.factorization import BLOCK_VALUES, BlockedMatrix
+from playmill.operators.factorization import BLOCK_VALUES, BlockedMatrix, Factors, WeightedSum, whitening
 from playmill.plans.matrix import PlayMatrix
 
 
@@ -32,42 +32,48 @@ class AlsSettings:
 
 def fit_als(matrix: PlayMatrix, settings: AlsSettings = AlsSettings(), block_values: int = BLOCK_VALUES) -> FactorModel:
     """Fit factors to the matrix's cells. Save the model before using it more than once."""
-    rule = _LeastSquares(settings.factors, settings.regularization)
-    blocked = BlockedMatrix.of(as_weights(matrix.cells), rule.width, block_values)
-    users, tracks = blocked.alternate(rule, settings.iterations, settings.seed)
+    users, tracks = solve_als(BlockedMatrix.of(as_weights(matrix.cells), settings.factors, block_values), settings)
     return FactorModel(
-        with_factors(matrix.users, users.vectors(), rule.width),
-        with_factors(matrix.tracks, tracks.vectors(), rule.width),
+        with_factors(matrix.users, users.vectors(), settings.factors),
+        with_factors(matrix.tracks, tracks.vectors(), settings.factors),
         asdict(settings),
     )
 
 
+def solve_als(confidences: BlockedMatrix, settings: AlsSettings) -> tuple[Factors, Factors]:
+    """Fit the factors of the rows and the columns of any matrix of confidences."""
+    start = confidences.random_columns(settings.factors, settings.seed)
+    return confidences.alternate(_LeastSquares(settings.regularization), start, settings.iterations)
+
+
 def as_weights(cells: DataFrame) -> DataFrame:
     """Matrix cells as ``row, column, weight``."""
     return cells.select("user_id", "track_id", "confidence").toDF("row", "column", "weight")
 
 
 @dataclass(frozen=True)
-class _LeastSquares:
+class _LeastSquares(WeightedSum):
     """Solves ``(I + Z'(C - I)Z) x = Z'c`` exactly, for a row's whitened vectors ``Z`` and confidences ``c``."""
 
-    width: int
-    ridge: float
+    regularization: float
 
-    def solve(self, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        n_cells, across = vectors.shape[1], vectors.transpose(0, 2, 1)
-        if n_cells < self.width:
-            # By the Woodbury identity, a short row needs only one equation per cell.
-            return (across @ np.linalg.solve(np.eye(n_cells) + (weights - 1) * (vectors @ across), weights))[..., 0]
-        return np.linalg.solve(np.eye(self.width) + across @ ((weights - 1) * vectors), across @ weights)[..., 0]
+    def basis(self, gram: np.ndarray) -> np.ndarray:
+        return whitening(gram, self.regularization)
 
-    def restore(self, solved: np.ndarray, basis: np.ndarray) -> np.ndarray:
-        return solved @ basis
+    def solve(self, vectors: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+        _, n_cells, width = vectors.shape
+        across = vectors.transpose(0, 2, 1)
+        if n_cells < width:
+            # By the Woodbury identity, a short row needs only one equation per cell.
+            solved = across @ np.linalg.solve(np.eye(n_cells) + (weights - 1) * (vectors @ across), weights)
+        else:
+            solved = np.linalg.solve(np.eye(width) + across @ ((weights - 1) * vectors), across @ weights)
+        return solved[..., 0] @ basis
 
     def partial(self, vectors: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
         """The piece's share of the equations, then the basis and a count of one by which to average it."""
         return np.concatenate([vectors.T @ ((weights - 1) * vectors), weights.T @ vectors, basis, [1.0]], axis=None)
 
-    def finish(self, total: np.ndarray) -> np.ndarray:
-        left, right, bases = np.split(total[:-1].reshape(-1, self.width), [self.width, self.width + 1])
-        return self.restore(np.linalg.solve(np.eye(self.width) + left, right[0]), bases / total[-1])
+    def finish(self, total: np.ndarray, width: int) -> np.ndarray:
+        left, right, bases = np.split(total[:-1].reshape(-1, width), [width, width + 1])
+        return np.linalg.solve(np.eye(width) + left, right[0]) @ bases / total[-1]

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from playmill.operators.factorization import BLOCK_VALUES, BlockedMatrix, whitening
+from playmill.operators.factorization import BLOCK_VALUES, BlockedMatrix, OrthonormalSum, whitening
 
 # Singular values below this share of the largest cannot be told from zero in single precision.
 _NEGLIGIBLE = 1e-5
@@ -30,8 +30,9 @@ def truncated_svd(
 ) -> Decomposition:
     """Decompose the matrix of ``row, column, weight`` cells. Components beyond its own rank are zero."""
     # Listening data has a flat spectrum; carrying twice the wanted width makes up for it in few iterations.
-    rule = _Multiply(width=max(2 * rank, rank + 16))
-    rows, columns = BlockedMatrix.of(cells, rule.width, block_values).alternate(rule, iterations, seed)
+    width = max(2 * rank, rank + 16)
+    blocked = BlockedMatrix.of(cells, width, block_values)
+    rows, columns = blocked.alternate(OrthonormalSum(), blocked.random_columns(width, seed), iterations)
 
     squares, directions = np.linalg.eigh(columns.gram())
     values, directions = np.sqrt(squares.clip(0))[::-1][:rank], directions[:, ::-1][:, :rank]
@@ -41,23 +42,3 @@ def truncated_svd(
         rows.vectors(whitening(rows.gram()) @ directions * is_real),
         columns.vectors(directions / np.where(is_real, values, np.inf)),
     )
-
-
-@dataclass(frozen=True)
-class _Multiply:
-    """Multiplies the matrix by the other side's vectors, which whitening has made orthonormal."""
-
-    width: int
-    ridge: float = 0.0
-
-    def solve(self, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return (weights.transpose(0, 2, 1) @ vectors)[:, 0]
-
-    def restore(self, solved: np.ndarray, basis: np.ndarray) -> np.ndarray:
-        return solved
-
-    def partial(self, vectors: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-        return weights[:, 0] @ vectors
-
-    def finish(self, total: np.ndarray) -> np.ndarray:
-        return total

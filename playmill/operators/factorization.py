@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import Protocol
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -37,28 +36,34 @@ _UPDATES_PER_CHECKPOINT = 6
 _UPDATE = pa.schema(
     {"id": pa.int64(), "vector": pa.binary(), "partial": pa.list_(pa.float64()), "readers": pa.list_(pa.int32())}
 )
+_UPDATE_SCHEMA = from_arrow_schema(_UPDATE)
 
 
-class UpdateRule(Protocol):
-    """How a row's vector follows from the vectors and weights of its cells.
+class WeightedSum:
+    """The plain update: a row's vector is the weighted sum of its cells' vectors. Subclasses refine it."""
 
-    The vectors come multiplied by ``basis``, which turns their Gram matrix plus ``ridge`` into the identity.
-    """
+    def basis(self, gram: np.ndarray) -> np.ndarray:
+        """The matrix by which to multiply the other side's vectors first, given their Gram matrix."""
+        return np.eye(len(gram))
 
-    width: int
-    ridge: float
-
-    def solve(self, vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def solve(self, vectors: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
         """Update rows of equal length, given as ``(rows, cells, width)`` and ``(rows, cells, 1)``."""
-
-    def restore(self, solved: np.ndarray, basis: np.ndarray) -> np.ndarray:
-        """Turn solved rows into the vectors to store."""
+        return (weights.transpose(0, 2, 1) @ vectors)[:, 0]
 
     def partial(self, vectors: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
         """Reduce a piece of a long row to a flat array that can be added to those of its other pieces."""
+        return weights[:, 0] @ vectors
+
+    def finish(self, total: np.ndarray, width: int) -> np.ndarray:
+        """Turn the sum over a long row's pieces into its vector."""
+        return total
+
+
+class OrthonormalSum(WeightedSum):
+    """A step of subspace iteration: the other side's vectors are made orthonormal before they are summed."""
 
-    def finish(self, total: np.ndarray) -> np.ndarray:
-        """Turn the sum over a long row's pieces into the vector to store."""
+    def basis(self, gram: np.ndarray) -> np.ndarray:
+        return whitening(gram)
 
 
 @dataclass(frozen=True)
@@ -95,10 +100,9 @@ class BlockedMatrix:
 
     @classmethod
     def of(cls, cells: DataFrame, width: int, block_values: int = BLOCK_VALUES) -> BlockedMatrix:
-        """Lay out distinct cells ``(row, column, weight)`` with integer ids, for vectors of ``width`` values."""
+        """Lay out distinct cells ``(row, column, weight)`` with 64-bit ids, for vectors of ``width`` values."""
         block_cells = max(block_values // width, 2)
         piece_cells = block_cells // 2
-        cells = cells.select(F.col("row").cast("long"), F.col("column").cast("long"), F.col("weight").cast("double"))
         n_cells = cells.count()
         n_blocks = max(math.ceil(n_cells / block_cells), min(n_cells // _SMALL_BLOCK, cores(cells)), 1)
 
@@ -115,32 +119,39 @@ class BlockedMatrix:
             placed = placed.withColumn(f"{side}_block", block)
         return cls(checkpoint(placed), n_blocks, has_pieces)
 
-    def alternate(self, rule: UpdateRule, iterations: int, seed: int) -> tuple[Factors, Factors]:
-        """From random column vectors, update rows and then columns ``iterations`` times; return both sides."""
+    def random_columns(self, width: int, seed: int) -> Factors:
+        """Small random column vectors to start from."""
+        blocks = self._cells_by("column", "row")
+        return Factors(blocks.applyInArrow(lambda cells: _start_block(cells, width, seed), _UPDATE_SCHEMA), width)
+
+    def reweighted(self, weight: str) -> BlockedMatrix:
+        """The same layout, with the weights in another column of the cells."""
+        return replace(self, cells=self.cells.withColumn("weight", F.col(weight)))
+
+    def alternate(self, rule: WeightedSum, columns: Factors, iterations: int) -> tuple[Factors, Factors]:
+        """Starting from ``columns``, update rows and then columns ``iterations`` times; return both sides."""
         if iterations < 1:
             raise ValueError("iterations must be at least 1")
-        schema = from_arrow_schema(_UPDATE)
+        width, previous, current = columns.width, None, columns.update
         rolling = RollingCheckpoint(self.cells.sparkSession, keep=4)
-        turns = [("row", "column"), ("column", "row")] * iterations
-
-        start = self._cells_by(*turns[-1])
-        previous = current = start.applyInArrow(lambda cells: _start_block(cells, rule.width, seed), schema)
-        for turn, sides in enumerate(turns, 1):
-            meeting = self._cells_by(*sides).cogroup(self._deliveries(current))
-            updated = meeting.applyInArrow(lambda cells, inbox: _update_block(cells, inbox, rule), schema)
+        turns = [self._cells_by("row", "column"), self._cells_by("column", "row")] * iterations
+        for turn, cells in enumerate(turns, 1):
+            updated = cells.cogroup(self._deliveries(current)).applyInArrow(
+                lambda own, inbox: _update_block(own, inbox, rule, width), _UPDATE_SCHEMA
+            )
             if self.has_pieces or self.n_blocks > _FEW_BLOCKS:
-                updated = _with_partials_added(rolling.cut(updated), rule, rolling)
+                updated = _with_partials_added(rolling.cut(updated), rule, width, rolling)
             elif turn >= len(turns) - 1 or turn % _UPDATES_PER_CHECKPOINT == 0:
                 updated = rolling.cut(updated)
             previous, current = current, updated
-        return Factors(previous, rule.width), Factors(current, rule.width)
+        return Factors(previous, width), Factors(current, width)
 
     def _cells_by(self, side: str, other: str) -> GroupedData:
         cells = self.cells.selectExpr(
             f"{side}_block AS block",
             f"`{side}` AS id",
             f"`{other}` AS other",
-            "weight",
+            "double(weight) AS weight",
             f"{side}_pieces > 1 AS is_piece",
             f"{other}_block AS reader",
         )
@@ -152,6 +163,14 @@ class BlockedMatrix:
         return task_per_block(addressed, "block", self.n_blocks).groupBy("block")
 
 
+def with_flow(cells: DataFrame, strength: Column) -> DataFrame:
+    """Add ``flow``: a cell's strength over the root of its row's and its column's total, which tames hubs."""
+    weighted = cells
+    for side in ("row", "column"):
+        weighted = join_summary(weighted, cells.groupBy(side).agg(F.sum(strength).alias(f"{side}_total")), side)
+    return weighted.select(*cells.columns, (strength / F.sqrt("row_total") / F.sqrt("column_total")).alias("flow"))
+
+
 def whitening(gram: np.ndarray, ridge: float = 0.0) -> np.ndarray:
     """The inverse square root of ``gram + ridge``, leaving out directions in which it vanishes."""
     values, directions = np.linalg.eigh(gram)
@@ -160,17 +179,17 @@ def whitening(gram: np.ndarray, ridge: float = 0.0) -> np.ndarray:
     return (directions[:, kept] / np.sqrt(values[kept])) @ directions[:, kept].T
 
 
-def _with_partials_added(update: DataFrame, rule: UpdateRule, rolling: RollingCheckpoint) -> DataFrame:
+def _with_partials_added(update: DataFrame, rule: WeightedSum, width: int, rolling: RollingCheckpoint) -> DataFrame:
     """Replace an update's partial sums by the long rows' vectors and a few Gram matrices."""
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros(rule.width**2)
+        gram = np.zeros(width**2)
         for batch in batches:
             for row_id, total in zip(batch["id"].to_pylist(), batch["partial"]):
                 if row_id is None:
                     gram += total.values.to_numpy()
                     continue
-                vector = rule.finish(total.values.to_numpy()).astype(np.float32)
+                vector = rule.finish(total.values.to_numpy(), width).astype(np.float32)
                 gram += np.outer(vector.astype(np.float64), vector).ravel()
                 yield pa.RecordBatch.from_pylist([{"id": row_id, "vector": vector.tobytes()}], _UPDATE)
         if gram.any():
@@ -191,12 +210,12 @@ def _start_block(cells: pa.Table, width: int, seed: int) -> pa.Table:
     return _emit(rows, (state / 2.0**64 - 0.5) * 0.02, [])
 
 
-def _update_block(cells: pa.Table, inbox: pa.Table, rule: UpdateRule) -> pa.Table:
+def _update_block(cells: pa.Table, inbox: pa.Table, rule: WeightedSum, width: int) -> pa.Table:
     if not len(cells):
         return _UPDATE.empty_table()
     delivered = inbox.filter(pc.is_valid(inbox["id"]))
-    basis = whitening(_gram(inbox.filter(pc.is_null(inbox["id"])), rule.width), rule.ridge)
-    vectors = _unpack(delivered["vector"].combine_chunks(), rule.width) @ basis
+    basis = rule.basis(_gram(inbox.filter(pc.is_null(inbox["id"])), width))
+    vectors = _unpack(delivered["vector"].combine_chunks(), width) @ basis
 
     cells = cells.sort_by("id")
     source = pc.index_in(cells["other"], delivered["id"]).to_numpy()
@@ -205,19 +224,19 @@ def _update_block(cells: pa.Table, inbox: pa.Table, rule: UpdateRule) -> pa.Tabl
     lengths, is_piece = rows["count_all"].to_numpy(), rows["is_piece"].to_numpy()
     starts = np.cumsum(lengths) - lengths
 
-    solved = np.zeros((len(rows), rule.width))
+    solved = np.zeros((len(rows), width))
     for length in np.unique(lengths[~is_piece]):
         alike = np.flatnonzero((lengths == length) & ~is_piece)
         for batch in np.array_split(alike, min(len(alike), 1 + len(alike) * length // 2048)):
             own = starts[batch, None] + np.arange(length)
-            solved[batch] = rule.solve(vectors[source[own]], weights[own])
+            solved[batch] = rule.solve(vectors[source[own]], weights[own], basis)
 
     partials = []
     for row in np.flatnonzero(is_piece):
         own = slice(starts[row], starts[row] + lengths[row])
         total = rule.partial(vectors[source[own]], weights[own], basis)
         partials.append({"id": rows["id"][row].as_py(), "partial": total})
-    return _emit(rows.filter(~is_piece), rule.restore(solved[~is_piece], basis), partials)
+    return _emit(rows.filter(~is_piece), solved[~is_piece], partials)
 
 
 def _rows_of(cells: pa.Table) -> pa.Table:

@@ -33,7 +33,8 @@ def block_of(key: Column | str, n_blocks: Column | int) -> Column:
 
 def task_per_block(frame: DataFrame, block: str, n_blocks: int) -> DataFrame:
     """Send each numbered block to a task of its own; hashing would stack some blocks and idle other tasks."""
-    return frame.repartitionById(min(n_blocks, MAX_TASKS), block)
+    # Spark does not trust a single partition to be small, and would shuffle it once more before a cogroup.
+    return frame.repartitionById(min(max(n_blocks, 2), MAX_TASKS), block)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

@@ -20,7 +20,7 @@ USERS_SCHEMA = "user_id bigint, user_name string"
 TRACKS_SCHEMA = "track_id bigint, track_key string"
 
 
-def confidence(play_count: Column | str = "play_count", alpha: float = ALPHA) -> Column:
+def confidence(play_count: Column | str = "play_count", alpha: Column | float = ALPHA) -> Column:
     """How sure we are that a user likes a track: more with every play, but less and less so."""
     return 1 + alpha * F.log1p(play_count)
 

@@ -161,9 +161,19 @@ def listen_totals(listens: DataFrame, entities: DataFrame) -> DataFrame:
 
 
 def named_recordings(entities: DataFrame) -> DataFrame:
-    """``recording_mbid, artist_mbid, track_key`` of the recordings whose title and artist are both known."""
+    """The ids, ``release_year`` and ``track_key`` of the recordings whose title and artist are both known."""
     named = lineage(entities).dropna(subset=["linked_artist_name", "recording_title"])
-    return named.select("recording_mbid", "artist_mbid", track_key("linked_artist_name", "recording_title"))
+    return named.select("recording_mbid", "artist_mbid", "release_year", track_key("linked_artist_name", "recording_title"))
+
+
+def unheard_recordings(listens: DataFrame, entities: DataFrame) -> DataFrame:
+    """The named recordings that no play points to, by id or by key."""
+    heard = _with_recording_link(listens)
+    return (
+        named_recordings(entities)
+        .join(heard.select(F.col("link").alias("recording_mbid")).distinct(), "recording_mbid", "left_anti")
+        .join(heard.select("track_key").distinct(), "track_key", "left_anti")
+    )
 
 
 def match_unlinked_tracks(listens: DataFrame, entities: DataFrame) -> DataFrame:

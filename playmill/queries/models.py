@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmill.jobs import recommendations, tracks, training
-from playmill.models import answers, selection
+from playmill.models import answers, selection, sequence
 from playmill.models.factors import FactorModel
-from playmill.plans import genres, metadata, requests
+from playmill.models.feature_hybrid import FeatureHybrid
+from playmill.models.graph import fit_graph
+from playmill.plans import genres, metadata, requests, sessions
 from playmill.plans.matrix import PlayMatrix
 from playmill.queries.inputs import entities_of, interactions_of, last_week_split_of, matrix_of, saved_matrix_of
 from playmill.scratch import checkpoint, scratch_folder
@@ -33,6 +35,15 @@ def _split_matrix(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def _track_artists(spark: SparkSession, data_dir: str, matrix: PlayMatrix, entities: DataFrame) -> DataFrame:
+    artists = metadata.track_artists(read_table(spark, data_dir, "listens"), entities)
+    return checkpoint(matrix.tracks.join(artists, "track_key").select("track_id", "artist_mbid"))
+
+
+def _matrix_and_entities(spark: SparkSession, data_dir: str) -> list:
+    return concurrently(spark, lambda: matrix_of(spark, data_dir), lambda: entities_of(spark, data_dir))
+
+
 def train_als_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved factors of every user and track in the implicit-feedback model."""
     return _model(spark, data_dir).factor_table()
@@ -124,8 +135,32 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def track_vectors() -> DataFrame:
         entities = entities_of(spark, data_dir)
-        artists = metadata.track_artists(read_table(spark, data_dir, "listens"), entities)
-        return checkpoint(genres.track_vectors(matrix.tracks.join(artists, "track_key"), entities))
+        return checkpoint(genres.track_vectors(_track_artists(spark, data_dir, matrix, entities), entities))
 
     model, vectors = concurrently(spark, lambda: FactorModel.load(spark, _trained(spark, folder)), track_vectors)
     return genres.blend(model.recommend(HYBRID_CANDIDATES, matrix.cells), matrix.cells, vectors)
+
+
+def feature_hybrid_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two shelves of ten per user from one model of tracks, artists and genres: known tracks, and new ones."""
+    matrix, entities = _matrix_and_entities(spark, data_dir)
+    model = FeatureHybrid.fit(matrix, _track_artists(spark, data_dir, matrix, entities), genres.artist_terms(entities))
+    return model.shelves(metadata.unheard_recordings(read_table(spark, data_dir, "listens"), entities))
+
+
+def graph_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's ten best unheard tracks by embeddings that are spread over the user, track and artist graph."""
+    matrix, entities = _matrix_and_entities(spark, data_dir)
+    model = fit_graph(matrix, _track_artists(spark, data_dir, matrix, entities)).save(scratch_folder(spark, "model"))
+    return model.with_names(model.recommend(10, matrix.cells))
+
+
+def sequence_model_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five tracks with which a neural model of sessions would continue each listening session."""
+    plays = sequence.in_order(sessions.session_plays(read_table(spark, data_dir, "listens")))
+    return sequence.SessionModel.fit(plays).next_tracks(5)
+
+
+def sequence_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the session model and the charts name each user's latest play, which both are not shown."""
+    return sequence.held_out_accuracy(sequence.in_order(sessions.session_plays(read_table(spark, data_dir, "listens"))))
