@@ -13,11 +13,13 @@ from itertools import islice
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmill.operators.partitioning import spread
+from playmill.operators.partitioning import shuffle_partitions, spread
+from playmill.scratch import checkpoint
 from playmill.session import allow_hot_key_splits
 from playmill.sources import files
 from playmill.sources.tables import is_table, read_parquet
@@ -29,8 +31,8 @@ LISTEN_ARCHIVE = ".tar.zst"
 METADATA_ARCHIVE = ".tar.xz"
 
 OBJECTS_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp_ntz, object_bytes binary"
-LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+_LISTING = pa.schema({"path": pa.string(), "modificationTime": pa.timestamp("us", "UTC"), "length": pa.int64()})
 _ROWS_PER_BATCH = 64
 
 
@@ -55,7 +57,24 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     if is_table(path):
         return objects_of_table(read_parquet(spark, path, OBJECTS_SCHEMA))
     allow_hot_key_splits(spark)
-    return objects_of_listing(spark.read.load(path, format="binaryFile", recursiveFileLookup=True), path)
+    root = files.qualified(spark, path).rstrip("/")
+    areas = spark.createDataFrame([(area,) for area in files.children(spark, root)], "location string")
+    listing = areas.mapInArrow(_list_files, from_arrow_schema(_LISTING))
+    return objects_of_listing(checkpoint(listing.repartition(shuffle_partitions(areas))), root)
+
+
+def _list_files(areas: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List each area of a store in a task. Spark's own ``binaryFile`` listing would leave out empty files."""
+    for area in (location for batch in areas for location in batch["location"].to_pylist()):
+        filesystem, path = files.task_filesystem(area)
+        itself = filesystem.get_file_info(path)
+        found = [itself] if itself.is_file else filesystem.get_file_info(pyarrow.fs.FileSelector(path, recursive=True))
+        rows = [
+            {"path": area + entry.path.removeprefix(path), "modificationTime": entry.mtime, "length": entry.size}
+            for entry in found
+            if entry.is_file
+        ]
+        yield pa.RecordBatch.from_pylist(rows, _LISTING)
 
 
 def objects_of_table(table: DataFrame) -> DataFrame:
@@ -64,7 +83,7 @@ def objects_of_table(table: DataFrame) -> DataFrame:
 
 
 def objects_of_listing(listing: DataFrame, root: str) -> DataFrame:
-    """Describe the files of a ``binaryFile`` listing of ``root`` without reading them."""
+    """Describe the files (``path, modificationTime, length``) under ``root`` without reading them."""
     prefix = files.qualified(listing.sparkSession, root).rstrip("/") + "/"
     return listing.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("object_key"),

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from playmill.session import allow_hot_key_splits
-from playmill.sources.store import LISTING_SCHEMA, objects_of_listing
+from playmill.sources.store import objects_of_listing
+
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
@@ -22,8 +24,8 @@ def arriving_rows(spark: SparkSession, inbox: str, schema: str, files_per_batch:
 
 
 def arriving_objects(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files of any kind that arrive in ``inbox``, as rows of an object store."""
-    return objects_of_listing(_reader(spark, LISTING_SCHEMA, files_per_batch).load(inbox, "binaryFile"), inbox)
+    """The files of any kind that arrive in ``inbox``, as rows of an object store; Spark passes over empty ones."""
+    return objects_of_listing(_reader(spark, _BINARY_FILES, files_per_batch).load(inbox, "binaryFile"), inbox)
 
 
 def catch_up(writer: DataStreamWriter, output: str) -> None:
