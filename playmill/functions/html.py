@@ -72,6 +72,8 @@ class _Outline(HTMLParser):
     def handle_comment(self, data: str) -> None:
         self._in_text = False
 
+    handle_decl = handle_pi = handle_comment
+
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Skip ``<![...>`` as browsers do; the inherited method raises on a keyword it does not know."""
         return self.parse_bogus_comment(start, report)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 # U+10000 is a letter anyway; naming one makes the JVM look behind by code point instead of by UTF-16 unit.
 _WORD = "\\p{L}\\p{N}_\U00010000"
 _UNICODE_CLASSES = {
-    r"\b": f"(?:(?<![{_WORD}])(?=[{_WORD}])|(?<=[{_WORD}])(?![{_WORD}]))",
+    r"\b": f"(?:(?<![{_WORD}])(?=[{_WORD}])|(?![{_WORD}])(?<=[{_WORD}]))",
     r"\W": f"[^{_WORD}]",
     r"\d": r"\p{Nd}",
     r"\s": r"[\p{IsWhite_Space}\x1c-\x1f]",
@@ -39,9 +39,9 @@ def strip(text: Column | str) -> Column:
     return F.regexp_replace(text, unicode_pattern(r"^\s+|(?<!\s)\s+\z"), "")
 
 
-def grams(text: Column | str, length: int) -> Column:
-    """Every substring of ``length`` code points, in order."""
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
+def grams(text: Column | str, length: int, shortest: int | None = None) -> Column:
+    """Every substring of ``length`` code points in order, and then the text's endings down to ``shortest``."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{shortest or length},{length}}}))."), 1)
 
 
 @F.arrow_udf(StringType())

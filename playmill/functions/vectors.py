@@ -36,6 +36,11 @@ def vector_length(vector: Column | str) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value))
 
 
+def or_empty(vector: str) -> Column:
+    """A column with empty vectors for its nulls, on its way to a task: Spark converts null arrays very slowly."""
+    return F.coalesce(vector, F.array()).alias(vector)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Stack a non-empty Arrow column of equally long vectors into a matrix of doubles."""
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)

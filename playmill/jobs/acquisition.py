@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def plan_sync(
     return row_counts(n_published=published, n_stored=stored, n_new=write_table(plan, output, "fetch_plan"))
 
 
+def take_inventory(spark: SparkSession, store: str, prefixes: Sequence[str] = store_audit.AREAS) -> DataFrame:
+    """Count the objects and bytes under each prefix of a store."""
+    return store_audit.inventory(read_store(spark, store), prefixes)
+
+
 def verify_checksums(spark: SparkSession, store: str, output: str) -> DataFrame:
     """Check the catalogue archives against their manifests and write the table ``checksums``."""
     statuses = store_audit.checksum_statuses(read_store(spark, store))

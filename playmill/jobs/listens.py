@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmill.operators.ranking import number_rows
 from playmill.operators.totals import row_counts
 from playmill.plans import dumps as dump_plans
 from playmill.plans import listens as listen_plans
+from playmill.scratch import checkpoint
 from playmill.sources import files, play_csv
 from playmill.sources.batch_store import BatchStore, StoredTable
 from playmill.sources.dump_lines import read_dump_lines
 from playmill.sources.export_files import read_export, with_export_file
 from playmill.sources.tables import read_parquet, write_table
 
+MAX_BATCH_DUMPS = 1000
+
 
 def parse_dumps(spark: SparkSession, dumps: str, output: str, max_files: int | None = None) -> DataFrame:
     """Parse the listen files of unpacked dumps into the flat table ``listens``, skipping bad lines."""
@@ -68,7 +71,8 @@ def partition_history(spark: SparkSession, listens: str, output: str) -> DataFra
 
 def consolidate(spark: SparkSession, export: str, dumps: str, output: str) -> DataFrame:
     """Combine the export and the daily dumps into the table ``plays``, in which each play appears once."""
-    history = listen_plans.consolidate(read_parquet(spark, export), dump_plans.dump_listens(read_dump_lines(spark, dumps)))
+    daily = dump_plans.dump_listens(read_dump_lines(spark, dumps))
+    history = listen_plans.consolidate(read_parquet(spark, export), daily)
     return write_table(history, output, "plays").agg(
         F.count("*").alias("n_plays"), F.sum("n_export").alias("n_from_export"), F.sum("n_dump").alias("n_from_dumps")
     )
@@ -114,12 +118,15 @@ def merge_dumps(spark: SparkSession, export: str, dumps: str, output: str, batch
         start = listen_plans.play_counts(read_parquet(spark, export)).withColumn("new_plays", F.lit(0))
         store.commit(0, counts=start, dumps=names.limit(0))
 
-    pending = number_rows(names.join(store.read("dumps"), "dump_name", "left_anti"), "turn", ["dump_name"])
+    pending = checkpoint(names.join(store.read("dumps"), "dump_name", "left_anti"))
     n_pending = pending.count()
-    batch_size = max(-(-n_pending // batches), 1)
+    batch_size = min(math.ceil(n_pending / batches), MAX_BATCH_DUMPS) or 1
     for first in range(0, n_pending, batch_size):
-        batch = pending.where(F.col("turn").between(first, first + batch_size - 1)).drop("turn")
-        counts = listen_plans.play_counts(dump_plans.dump_listens(lines.join(batch, "dump_name", "left_semi")))
-        store.commit(store.next_batch(), counts=counts.withColumn("new_plays", F.col("play_count")), dumps=batch)
+        # As a list of names, the batch reaches the scan, which then skips the other dumps.
+        batch = pending.orderBy("dump_name").offset(first).limit(batch_size).collect()
+        in_batch = F.col("dump_name").isin([row.dump_name for row in batch])
+        counts = listen_plans.play_counts(dump_plans.dump_listens(lines.where(in_batch)))
+        new_counts = counts.withColumn("new_plays", F.col("play_count"))
+        store.commit(store.next_batch(), counts=new_counts, dumps=pending.where(in_batch))
     sizes = row_counts(n_dumps=store.read("dumps"), n_pairs=store.read("counts"))
     return sizes.withColumn("n_dumps_merged_now", F.lit(n_pending))

@@ -27,8 +27,7 @@ def _dated(folder: str, run_date: date | None) -> str:
 
 def read_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Read the four tables that :func:`extract_catalogue` wrote, as one."""
-    tables = ",".join(level.entity for level in catalogue.LEVELS)
-    return read_parquet(spark, f"{folder}/{{{tables}}}", catalogue.ENTITY_SCHEMA)
+    return read_parquet(spark, [f"{folder}/{level.entity}" for level in catalogue.LEVELS], catalogue.ENTITY_SCHEMA)
 
 
 def extract_catalogue(spark: SparkSession, metadata: str, output: str, run_date: date | None = None) -> DataFrame:

@@ -51,10 +51,9 @@ def aggregate(
     min_track_plays: int = MIN_TRACK_PLAYS,
 ) -> DataFrame:
     """Reduce listens to the table ``interactions`` and the id mappings ``users``, ``tracks`` and ``artists``."""
-    reduced = Interactions(
-        read_parquet(spark, listens), _stored_redirects(spark, redirects), min_user_plays, min_track_plays
-    )
-    pairs = reduced.pairs(with_artist=True)
+    source, targets = read_parquet(spark, listens), _stored_redirects(spark, redirects)
+    reduced = Interactions(source, targets, min_user_plays, min_track_plays, with_artists=True)
+    pairs = reduced.pairs()
     write_tables(output, interactions=pairs, users=reduced.users, tracks=reduced.tracks, artists=reduced.artists)
     return reduced.report()
 
@@ -136,7 +135,8 @@ def tune(
 ) -> DataFrame:
     """Try a grid of model settings on a split matrix and write the results as the JSON data set ``trials``."""
     cells, split = PlayMatrix.load(spark, matrix, "train"), read_split(spark, matrix)
-    return write_records(selection.search_settings(cells, split, factors, regularizations, iterations), output, "trials")
+    trials = selection.search_settings(cells, split, factors, regularizations, iterations)
+    return write_records(trials, output, "trials")
 
 
 def decompose(spark: SparkSession, matrix: str, output: str, components: int = 128) -> DataFrame:

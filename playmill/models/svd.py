@@ -14,6 +14,9 @@ from playmill.operators.factorization import BLOCK_VALUES, BlockedMatrix, Orthon
 
 # Singular values below this share of the largest cannot be told from zero in single precision.
 _NEGLIGIBLE = 1e-5
+_TOLERANCE = 0.015
+_CHECK_EVERY = 2
+_MAX_ITERATIONS = 100
 
 
 @dataclass(frozen=True)
@@ -25,20 +28,31 @@ class Decomposition:
     columns: DataFrame
 
 
-def truncated_svd(
-    cells: DataFrame, rank: int, iterations: int = 5, seed: int = 42, block_values: int = BLOCK_VALUES
-) -> Decomposition:
+def truncated_svd(cells: DataFrame, rank: int, seed: int = 42, block_values: int = BLOCK_VALUES) -> Decomposition:
     """Decompose the matrix of ``row, column, weight`` cells. Components beyond its own rank are zero."""
     # Listening data has a flat spectrum; carrying twice the wanted width makes up for it in few iterations.
     width = max(2 * rank, rank + 16)
     blocked = BlockedMatrix.of(cells, width, block_values)
-    rows, columns = blocked.alternate(OrthonormalSum(), blocked.random_columns(width, seed), iterations)
+    columns = blocked.random_columns(width, seed)
+    for iterations in range(_CHECK_EVERY, _MAX_ITERATIONS + 1, _CHECK_EVERY):
+        rows, columns = blocked.alternate(OrthonormalSum(), columns, _CHECK_EVERY)
+        row_gram = rows.gram()
+        (earlier, _), (values, directions) = _spectrum(row_gram, rank), _spectrum(columns.gram(), rank)
+        # Even on a flat spectrum the error falls as one over the updates, so this bounds what is left of it.
+        if ((values - earlier) * 2 * iterations <= _TOLERANCE * np.maximum(values, values[0] / 20)).all():
+            break
+    else:
+        raise RuntimeError(f"the singular values did not settle in {_MAX_ITERATIONS} iterations")
 
-    squares, directions = np.linalg.eigh(columns.gram())
-    values, directions = np.sqrt(squares.clip(0))[::-1][:rank], directions[:, ::-1][:, :rank]
     is_real = values > values[0] * _NEGLIGIBLE
     return Decomposition(
         values * is_real,
-        rows.vectors(whitening(rows.gram()) @ directions * is_real),
+        rows.vectors(whitening(row_gram) @ directions * is_real),
         columns.vectors(directions / np.where(is_real, values, np.inf)),
     )
+
+
+def _spectrum(gram: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The largest singular values of some vectors, and their directions, from the vectors' Gram matrix."""
+    squares, directions = np.linalg.eigh(gram)
+    return np.sqrt(squares.clip(0))[::-1][:rank], directions[:, ::-1][:, :rank]

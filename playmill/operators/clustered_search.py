@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 from playmill.functions.vectors import from_matrix, to_matrix
 from playmill.operators.dense_search import DenseSearch
+from playmill.operators.partitioning import fan_out
 from playmill.operators.ranking import draw
 from playmill.scratch import checkpoint
 from playmill.session import concurrently
 
 # The bound on the number of centres is what makes it safe to ship them to every task.
 MAX_CLUSTERS = 4096
-_TRAINING_ITEMS_PER_CLUSTER = 64
+# Sending a query to a cluster costs as much as scoring hundreds of items, so smaller clusters would not pay.
+_CLUSTER_ITEMS = 1000
+_FEWEST_CLUSTERS = 16
+_TRAINING_ITEMS_PER_CLUSTER = 128
 _TRIAL_QUERIES = 256
 
 
@@ -33,7 +37,7 @@ def clustered_search(
     """
     search = DenseSearch(k, cosine=True)
     n_items = items.count()
-    n_clusters = min(2 * math.isqrt(n_items), n_items // (2 * k), MAX_CLUSTERS)
+    n_clusters = min(max(n_items // _CLUSTER_ITEMS, _FEWEST_CLUSTERS), n_items // (2 * k), MAX_CLUSTERS)
     if n_clusters < 2:
         return search.run(queries, items)
 
@@ -51,7 +55,7 @@ def clustered_search(
         .agg(F.percentile(F.array_position("route", F.col("shard")), target_recall))
     )
     visits = max(math.ceil(visits_needed.first()[0] or 1), _visits_to_fill(filed, len(centres), k))
-    routed = checkpoint(queries.withColumn("shard", _nearest(centres, visits)))
+    routed = checkpoint(fan_out(queries).withColumn("shard", _nearest(centres, visits)))
     return search.run(routed.withColumn("shard", F.explode("shard")), filed)
 
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmill.functions.vectors import to_matrix, unit_rows
+from playmill.functions.vectors import or_empty, to_matrix, unit_rows
 from playmill.operators.partitioning import MAX_TASKS, block_of, cores, task_per_block
 from playmill.operators.ranking import SCORE_DECIMALS, score_level, top_k
 from playmill.scratch import checkpoint
@@ -55,6 +55,7 @@ class DenseSearch:
         asked = queries.select(*shard, "query_id", "vector", F.lit(None).cast(id_types[1]).alias("item_id"))
         if barred is not None:
             asked = asked.unionByName(barred.select(*shard, "query_id", "item_id"), allowMissingColumns=True)
+            asked = asked.withColumn("vector", or_empty("vector"))
         offered = items.select(*shard, F.lit(None).cast(id_types[0]).alias("query_id"), "vector", "item_id")
 
         keys = ["task", *shard, "query_block", "item_block"]
@@ -108,7 +109,7 @@ def _tiled(side: DataFrame, layout: DataFrame | dict[str, Column]) -> DataFrame:
 
 
 def _search_tile(asked: pa.Table, offered: pa.Table, k: int, cosine: bool, decimals: int) -> pa.Table:
-    queries, items = asked.filter(pc.is_valid(asked["vector"])), offered.sort_by("item_id")
+    queries, items = asked.filter(pc.is_null(asked["item_id"])), offered.sort_by("item_id")
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(queries) and len(items):
         left, right = to_matrix(queries["vector"]), to_matrix(items["vector"])

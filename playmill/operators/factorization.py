@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmill.functions.vectors import from_matrix, to_matrix
+from playmill.functions.vectors import from_matrix, or_empty, to_matrix
 from playmill.operators.partitioning import block_of, cores, join_summary, task_per_block
 from playmill.operators.vector_sums import sum_vectors
-from playmill.scratch import RollingCheckpoint, checkpoint
+from playmill.scratch import checkpoint, checkpoint_and_release
 
 # Vector values that the cells of one block may ask for, and the fewest cells that are worth a block.
 BLOCK_VALUES = 32_000_000
@@ -133,16 +133,15 @@ class BlockedMatrix:
         if iterations < 1:
             raise ValueError("iterations must be at least 1")
         width, previous, current = columns.width, None, columns.update
-        rolling = RollingCheckpoint(self.cells.sparkSession, keep=4)
         turns = [self._cells_by("row", "column"), self._cells_by("column", "row")] * iterations
         for turn, cells in enumerate(turns, 1):
             updated = cells.cogroup(self._deliveries(current)).applyInArrow(
                 lambda own, inbox: _update_block(own, inbox, rule, width), _UPDATE_SCHEMA
             )
             if self.has_pieces or self.n_blocks > _FEW_BLOCKS:
-                updated = _with_partials_added(rolling.cut(updated), rule, width, rolling)
+                updated = _with_partials_added(checkpoint_and_release(updated), rule, width)
             elif turn >= len(turns) - 1 or turn % _UPDATES_PER_CHECKPOINT == 0:
-                updated = rolling.cut(updated)
+                updated = checkpoint_and_release(updated)
             previous, current = current, updated
         return Factors(previous, width), Factors(current, width)
 
@@ -159,7 +158,7 @@ class BlockedMatrix:
 
     def _deliveries(self, update: DataFrame) -> GroupedData:
         readers = F.coalesce("readers", F.sequence(F.lit(0), F.lit(self.n_blocks - 1)))
-        addressed = update.select(F.explode(readers).alias("block"), "id", "vector", "partial")
+        addressed = update.select(F.explode(readers).alias("block"), "id", "vector", or_empty("partial"))
         return task_per_block(addressed, "block", self.n_blocks).groupBy("block")
 
 
@@ -179,7 +178,7 @@ def whitening(gram: np.ndarray, ridge: float = 0.0) -> np.ndarray:
     return (directions[:, kept] / np.sqrt(values[kept])) @ directions[:, kept].T
 
 
-def _with_partials_added(update: DataFrame, rule: WeightedSum, width: int, rolling: RollingCheckpoint) -> DataFrame:
+def _with_partials_added(update: DataFrame, rule: WeightedSum, width: int) -> DataFrame:
     """Replace an update's partial sums by the long rows' vectors and a few Gram matrices."""
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +196,7 @@ def _with_partials_added(update: DataFrame, rule: WeightedSum, width: int, rolli
 
     totals = sum_vectors(update.where(F.col("partial").isNotNull()), ["id"], "partial")
     finished = totals.coalesce(_FEW_BLOCKS).mapInArrow(finish, update.schema)
-    return update.where(F.col("partial").isNull()).union(rolling.cut(finished))
+    return update.where(F.col("partial").isNull()).union(checkpoint_and_release(finished))
 
 
 def _start_block(cells: pa.Table, width: int, seed: int) -> pa.Table:

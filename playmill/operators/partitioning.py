@@ -14,9 +14,9 @@ def cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def fan_out(frame: DataFrame) -> DataFrame:
+    """Deal rows out to all tasks ahead of a step that multiplies them; by size alone they would share a few."""
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -6,34 +6,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmill.functions.text import grams
-from playmill.operators.partitioning import cores, join_summary
+from playmill.operators.partitioning import fan_out, join_summary
+from playmill.operators.ranking import top_k
 from playmill.scratch import checkpoint
 
-_GRAM_LENGTHS = (8, 4, 2, 1)
+_GRAM_LENGTHS = (8, 4, 3, 2, 1)
+FIRST_LOOK = 250
 
 
-def find_substrings(texts: DataFrame, needles: DataFrame, key: str, text: str) -> DataFrame:
-    """Join each row of ``texts`` to every distinct, non-empty ``needle`` that its ``text`` column contains.
+def first_matches(texts: DataFrame, needles: DataFrame, first_look: int = FIRST_LOOK) -> DataFrame:
+    """Return ``needle, rank, position`` for the first texts that contain each needle literally.
 
-    A text that contains a needle contains all of the needle's grams. Each needle is therefore checked only
-    against the texts that hold its rarest gram, of the longest gram length that fits into it. ``key``
-    identifies the rows of ``texts``.
+    ``texts`` has a ``text``, its unique ``position`` and a ``group``, of which only the first match counts.
+    ``needles`` has a non-empty ``needle`` and the ``limit`` of matches wanted; the greatest limit holds.
+
+    A text that contains a needle contains all of the needle's grams, so a needle is only checked against the
+    holders of its rarest gram. A common needle finds all it wants among the ``first_look`` earliest of those;
+    the needles that do not are then checked against every holder.
     """
     longest_grams = F.coalesce(*(F.when(F.length("needle") >= n, grams("needle", n)) for n in _GRAM_LENGTHS))
-    wanted = checkpoint(needles.select("needle").distinct().withColumn("gram", F.explode(longest_grams)))
-
-    every_gram = F.array_distinct(F.concat(*(grams(text, n) for n in _GRAM_LENGTHS)))
-    holders = checkpoint(
-        join_summary(
-            texts.repartition(cores(texts)).select(key, F.explode(every_gram).alias("gram")),
-            wanted.select("gram").distinct(),
-            "gram",
-            "left_semi",
-        )
-    )
-    anchors = (
+    limits = needles.groupBy("needle").agg(F.max("limit").alias("limit"))
+    wanted = checkpoint(limits.withColumn("gram", F.explode(longest_grams)).withColumn("gram", F.xxhash64("gram")))
+    holders = checkpoint(_holders(texts, wanted.select("gram").distinct()))
+    anchors = checkpoint(
         join_summary(wanted, holders.groupBy("gram").count(), "gram", "left")
-        .groupBy("needle")
-        .agg(F.min(F.struct("count", "gram"))["gram"].alias("gram"))
+        .groupBy("needle", "limit")
+        .agg(F.min_by("gram", F.zeroifnull("count")).alias("gram"), F.min(F.zeroifnull("count")).alias("n_holders"))
+    )
+
+    early = checkpoint(_matches(anchors, top_k(holders, first_look, ["gram"], ["position"]), texts))
+    unsatisfied = (
+        anchors.where(F.col("n_holders") > first_look)
+        .join(early.groupBy("needle").count(), "needle", "left")
+        .where(F.zeroifnull("count") < F.col("limit"))
+    )
+    found = early.union(_matches(unsatisfied, holders, texts)).distinct()
+    ranked = top_k(found, anchors.agg(F.max("limit")).first()[0] or 1, ["needle"], ["position"])
+    return ranked.where(F.col("rank") <= F.col("limit")).select("needle", "rank", "position")
+
+
+def _holders(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The distinct ``gram, position`` pairs for the wanted gram hashes."""
+    length = F.explode(F.lit(list(_GRAM_LENGTHS)))
+    pieces = (
+        fan_out(texts.select("position", "text"))
+        .select("position", F.explode(grams("text", _GRAM_LENGTHS[0], shortest=1)).alias("piece"))
+        .withColumn("length", length)
+        .select(F.xxhash64(F.left("piece", "length")).alias("gram"), "position")
+    )
+    return join_summary(pieces, wanted, "gram", "left_semi").distinct()
+
+
+def _matches(anchors: DataFrame, holders: DataFrame, texts: DataFrame) -> DataFrame:
+    """The first ``position`` of each group that matches a needle, among the given holders of its anchor gram."""
+    anchored = join_summary(holders, anchors.select("gram").distinct(), "gram", "left_semi")
+    return (
+        fan_out(anchored.join(texts, "position"))
+        .join(anchors, "gram")
+        .where(F.contains("text", "needle"))
+        .groupBy("needle", "limit", "group")
+        .agg(F.min("position").alias("position"))
+        .drop("group")
     )
-    return holders.join(anchors, "gram").join(texts, key).where(F.contains(text, "needle")).drop("gram")

@@ -6,7 +6,9 @@ and still be compared. They capture spelling, not meaning: texts are close if th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.functions.text import fold, grams
@@ -15,31 +17,22 @@ from playmill.functions.text import fold, grams
 _HASHES_PER_WORD = 4
 
 
-def embed_texts(rows: DataFrame, key: str, text: str, dimensions: int) -> DataFrame:
-    """Return ``key`` and the unit-length ``embedding`` of the whole ``text``; no row for a text without words.
+def with_embedding(rows: DataFrame, text: str, dimensions: int) -> DataFrame:
+    """Add the unit-length ``embedding`` of the whole ``text``, without a shuffle.
 
     Case, accents and punctuation are ignored. A word counts through itself and through its four-letter pieces,
-    which keeps a misspelt name near the right one.
+    which keeps a misspelt name near the right one. All texts without a word share one embedding.
     """
-    words = rows.select(key, F.explode(F.array_remove(F.array_distinct(F.split(fold(text), " ")), "")).alias("word"))
-    tokens = F.concat(
-        F.array(*(F.concat(F.lit(f"{copy}:"), "word") for copy in range(_HASHES_PER_WORD))),
-        grams(F.concat(F.lit(" "), "word", F.lit(" ")), 4),
-    )
-    code = F.xxhash64("token")
-    sums = (
-        words.select(key, F.explode(tokens).alias("token"))
-        .groupBy(key, F.pmod(code, F.lit(dimensions)).cast("int").alias("place"))
-        .agg(F.sum(F.signum(code)).alias("value"))
-        .where(F.col("value") != 0)
-        .groupBy(key)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("place", "value"))).alias("values"),
-            F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("length"),
-        )
-    )
-    embedding = F.transform(
-        F.sequence(F.lit(0), F.lit(dimensions - 1)),
-        lambda place: (F.zeroifnull(F.col("values")[place]) / F.col("length")).cast("float"),
-    )
-    return sums.select(key, embedding.alias("embedding"))
+
+    def tokens_of(word: Column) -> Column:
+        copies = F.array(*(F.concat(F.lit(f"{copy}:"), word) for copy in range(_HASHES_PER_WORD)))
+        return F.concat(copies, grams(F.concat(F.lit(" "), word, F.lit(" ")), 4))
+
+    words = F.array_distinct(F.split(fold(F.coalesce(text, F.lit(""))), " "))
+    tokenised = rows.withColumn("_tokens", F.flatten(F.transform(words, tokens_of)))
+    # Tokens are counted in twice as many buckets, and the second half counts negatively.
+    counted = HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=2 * dimensions).transform(tokenised)
+    halves = (F.slice(vector_to_array(F.col("_counts")), start, dimensions) for start in (1, dimensions + 1))
+    signed = counted.withColumn("_signed", array_to_vector(F.zip_with(*halves, lambda plus, minus: plus - minus)))
+    unit = Normalizer(inputCol="_signed", outputCol="_unit").transform(signed)
+    return unit.select(*rows.drop("embedding").columns, vector_to_array(F.col("_unit"), "float32").alias("embedding"))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from playmill.functions.text import has_text, strip
 from playmill.functions.track_keys import key_artist, key_title, loose_key
 from playmill.operators.partitioning import join_summary
-from playmill.operators.ranking import number_rows, top_k
-from playmill.operators.substring_search import find_substrings
+from playmill.operators.ranking import number_rows
+from playmill.operators.substring_search import first_matches
 from playmill.operators.totals import beside, row_counts
-from playmill.plans.requests import LIST_SIZES, answer_from_lists, valid_requests
+from playmill.plans.requests import answer_from_lists, valid_requests
 from playmill.scratch import checkpoint
 
 TRACK_SEARCH_DEFAULT = 10
@@ -58,9 +58,10 @@ def pages(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 def search_catalog(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Answer ``catalog_search`` requests with the first entries that contain the text, in any case."""
     asked = valid_requests(requests, "catalog_search").withColumn("needle", F.lower("search_text"))
-    matches = find_substrings(catalog.withColumn("text", F.lower("canonical_name")), asked, "item_id", "text")
-    lists = top_k(matches, LIST_SIZES["catalog_search"].greatest, ["needle"], ["catalog_pos"])
-    return answer_from_lists(asked, lists.drop("text", "catalog_pos"), ["needle"]).drop("needle")
+    texts = catalog.selectExpr("catalog_pos position", "lower(canonical_name) text", "catalog_pos `group`")
+    found = first_matches(texts, asked.withColumnRenamed("list_size", "limit"))
+    lists = found.join(catalog.withColumnRenamed("catalog_pos", "position"), "position").drop("position")
+    return answer_from_lists(asked, lists, ["needle"]).drop("needle")
 
 
 def search_tracks(requests: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -71,20 +72,14 @@ def search_tracks(requests: DataFrame, tracks: DataFrame) -> DataFrame:
         .where(F.col("limit") >= 1)
         .select("request_id", "needle", "limit")
     )
-    keys = checkpoint(tracks.withColumns({"text": F.lower("track_key"), "loose_key": loose_key("track_key")}))
-    songs = (
-        find_substrings(keys, asked, "item_id", "text")
-        .groupBy("needle", "loose_key")
-        .agg(F.min("item_id").alias("item_id"))
-        .drop("loose_key")
-    )
+    texts = tracks.select("item_id", F.lower("track_key"), loose_key("track_key")).toDF("position", "text", "group")
+    lists = checkpoint(first_matches(texts, asked).withColumnRenamed("position", "item_id"))
     # This endpoint has no greatest length, so its lists stay rows and each request names the ranks it wants.
-    lists = checkpoint(top_k(songs, asked.agg(F.max("limit")).first()[0] or 1, ["needle"], ["item_id"]))
     wanted = join_summary(asked, lists.groupBy("needle").agg(F.max("rank").alias("n_found")), "needle").select(
         "request_id", "needle", F.explode(F.sequence(F.lit(1), F.least("limit", "n_found"))).alias("rank")
     )
-    answers = wanted.join(lists.join(keys, "item_id"), ["needle", "rank"])
-    return answers.select("request_id", "rank", "item_id", "track_key", "loose_key")
+    answers = wanted.join(lists.join(tracks, "item_id"), ["needle", "rank"])
+    return answers.select("request_id", "rank", "item_id", "track_key", loose_key("track_key").alias("loose_key"))
 
 
 def name_items(items: DataFrame, tracks: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from playmill.functions import track_keys
 from playmill.functions.similarity import may_score, sorted_words, subsequence_score
-from playmill.operators.partitioning import join_summary, shuffle_partitions
+from playmill.operators.partitioning import fan_out, join_summary
 from playmill.operators.ranking import number_rows
 from playmill.operators.totals import beside, row_counts
 from playmill.scratch import checkpoint
@@ -78,8 +78,7 @@ class TrackDedup:
         compared = join_summary(self._norms, self._block_sizes().where("compared"), "block_key", "left_semi")
         members = checkpoint(compared.select("block_key", traits.alias("a")))
         matching = [F.col(f"a.{trait}") == F.col(f"b.{trait}") for trait in equal_in]
-        # Few norms make many pairs, so they are spread by hand rather than packed into tasks by their size.
-        return members.repartition(shuffle_partitions(members), "a.norm_id").join(
+        return fan_out(members).join(
             members.toDF("other_block", "b"),
             [F.col("block_key") == F.col("other_block"), F.col("a.norm") < F.col("b.norm"), *matching],
         )

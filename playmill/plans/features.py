@@ -44,9 +44,10 @@ class Features:
         seconds = (self._counts.agg(F.max("last_listen")).scalar() - F.col(time)).cast("long")
         return seconds / timedelta(days=1).total_seconds()
 
+    @cached_property
     def _artist_plays(self) -> DataFrame:
         linked = self._counts.dropna(subset="artist_mbid")
-        return linked.groupBy("user_name", "artist_mbid").agg(F.sum("play_count").alias("artist_plays"))
+        return checkpoint(linked.groupBy("user_name", "artist_mbid").agg(F.sum("play_count").alias("artist_plays")))
 
     def users(self) -> DataFrame:
         """How much, how broadly, when and how recently each user listens."""
@@ -59,7 +60,7 @@ class Features:
         )
         plays = F.col("artist_plays")
         entropy = F.greatest(F.log2(F.sum(plays)) - F.sum(plays * F.log2(plays)) / F.sum(plays), F.lit(0.0))
-        breadth = self._artist_plays().groupBy("user_name").agg(
+        breadth = self._artist_plays.groupBy("user_name").agg(
             F.count("*").alias("user_artists"), entropy.alias("user_artist_entropy")
         )
         return (
@@ -89,7 +90,7 @@ class Features:
         artists = (
             self.entities.where(F.col("entity") == "artist")
             .select(F.col("mbid").alias("artist_mbid"), genres.alias("genres"))
-            .join(self._artist_plays().groupBy("artist_mbid").agg(F.count("*").alias("artist_listeners")), "artist_mbid")
+            .join(self._artist_plays.groupBy("artist_mbid").agg(F.count("*").alias("artist_listeners")), "artist_mbid")
         )
         return (
             audiences.join(join_summary(recordings, artists, "artist_mbid", "left"), "track_key", "left")
@@ -105,7 +106,7 @@ class Features:
         )
         return (
             own.join(tracks, "track_key")
-            .join(self._artist_plays(), ["user_name", "artist_mbid"], "left")
+            .join(self._artist_plays, ["user_name", "artist_mbid"], "left")
             .join(users, "user_name")
             .select(
                 *own.columns,

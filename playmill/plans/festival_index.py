@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from playmill.functions.vectors import vector_fault
 from playmill.operators.clustered_search import clustered_search
 from playmill.operators.dense_search import DenseSearch
-from playmill.operators.text_embedding import embed_texts
+from playmill.operators.partitioning import fan_out
+from playmill.operators.text_embedding import with_embedding
 from playmill.plans.festivals import LINEUP_SEPARATOR
 from playmill.scratch import checkpoint
 from playmill.sources.batch_store import BatchStore, StoredTable
@@ -37,13 +38,13 @@ def valid(rows: DataFrame) -> DataFrame:
 def embed_documents(documents: DataFrame) -> DataFrame:
     """Turn index documents into ``vector_id, embedding, metadata`` by embedding their line-ups."""
     metadata = F.struct("nom", "dates", "lieu", "billetterie", F.col("lineup_text").alias("text"))
-    embedded = embed_texts(documents, "vector_id", "lineup_text", DIMENSIONS)
-    return embedded.join(documents.select("vector_id", metadata.alias("metadata")), "vector_id")
+    embedded = with_embedding(fan_out(documents), "lineup_text", DIMENSIONS)
+    return embedded.select("vector_id", "embedding", metadata.alias("metadata"))
 
 
 def embed_questions(questions: DataFrame) -> DataFrame:
     """Embed the text of questions in the same way as :func:`embed_documents` embeds line-ups."""
-    return embed_texts(questions, "question_id", "question", DIMENSIONS)
+    return with_embedding(questions, "question", DIMENSIONS)
 
 
 def latest_writes(valid_writes: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from playmill.session import concurrently
 MIN_USER_PLAYS = 5
 MIN_TRACK_PLAYS = 3
 
-_TOTALS = ["play_count", "first_listen", "last_listen"]
+_ID_COLUMNS = {"user_name": "user_id", "track_key": "track_id", "artist": "artist_id"}
 
 
 @dataclass(frozen=True)
@@ -35,17 +35,18 @@ class Interactions:
     redirects: DataFrame | None = None
     min_user_plays: int = MIN_USER_PLAYS
     min_track_plays: int = MIN_TRACK_PLAYS
+    with_artists: bool = False
 
     @cached_property
     def _heard(self) -> DataFrame:
-        """Totals per user, track key as it was ``spelled``, and artist; one key can be split in several ways."""
-        spelled = plays(self.listens).withColumnRenamed("track_key", "spelled")
-        counts = spelled.groupBy("user_name", "spelled", artist_or_unknown().alias("artist")).agg(*play_totals())
+        """Totals per user and track key, and per ``artist`` and ``spelled`` key where those are needed."""
+        artist = [artist_or_unknown().alias("artist")] if self.with_artists else []
+        counts = plays(self.listens).groupBy(*PAIR, *artist).agg(*play_totals())
         if self.redirects is None:
-            return checkpoint(counts).withColumn("track_key", F.col("spelled"))
-        targets = self.redirects.select(F.col("track_key").alias("spelled"), "canonical_key")
-        redirected = checkpoint(counts.join(targets, "spelled", "left"))
-        return redirected.withColumn("track_key", F.coalesce("canonical_key", "spelled"))
+            return checkpoint(counts).withColumn("spelled", F.col("track_key"))
+        redirected = checkpoint(counts.join(self.redirects.select("track_key", "canonical_key"), "track_key", "left"))
+        keys = {"spelled": F.col("track_key"), "track_key": F.coalesce("canonical_key", "track_key")}
+        return redirected.withColumns(keys).drop("canonical_key")
 
     def _user_plays(self) -> DataFrame:
         return self._heard.groupBy("user_name").agg(F.sum("play_count").alias("n_plays"))
@@ -56,45 +57,47 @@ class Interactions:
 
     @cached_property
     def kept(self) -> DataFrame:
-        """The totals that pass both minimums, by name; a pair has a row per spelling and artist."""
+        """The totals that pass both minimums, by name; a pair can have a row per spelling and artist."""
         by_active = join_summary(self._heard, self.active_users(), "user_name", "left_semi")
         track_plays = by_active.groupBy("track_key").agg(F.sum("play_count").alias("n_plays"))
         popular = track_plays.where(F.col("n_plays") >= self.min_track_plays)
-        return checkpoint(join_summary(by_active, popular, "track_key", "left_semi").select(*PAIR, "artist", *_TOTALS))
-
-    def _numbered(self, name: str, id_column: str) -> DataFrame:
-        return number_rows(self.kept.select(name).distinct(), id_column, [name]).select(id_column, name)
+        return checkpoint(join_summary(by_active, popular, "track_key", "left_semi").drop("spelled"))
 
     @cached_property
-    def _mappings(self) -> list[DataFrame]:
-        return concurrently(
-            self.kept.sparkSession,
-            lambda: self._numbered("user_name", "user_id"),
-            lambda: self._numbered("track_key", "track_id"),
-        )
+    def _mappings(self) -> dict[str, DataFrame]:
+        kept = self.kept
+        names = [name for name in _ID_COLUMNS if name in kept.columns]
+
+        def numbered(name: str) -> DataFrame:
+            return number_rows(kept.select(name).distinct(), _ID_COLUMNS[name], [name]).select(_ID_COLUMNS[name], name)
+
+        return dict(zip(names, concurrently(kept.sparkSession, *(partial(numbered, name) for name in names))))
 
     @property
     def users(self) -> DataFrame:
         """The mapping ``user_id, user_name``."""
-        return self._mappings[0]
+        return self._mappings["user_name"]
 
     @property
     def tracks(self) -> DataFrame:
         """The mapping ``track_id, track_key``."""
-        return self._mappings[1]
+        return self._mappings["track_key"]
 
-    @cached_property
+    @property
     def artists(self) -> DataFrame:
-        """The mapping ``artist_id, artist``."""
-        return self._numbered("artist", "artist_id")
-
-    def pairs(self, with_artist: bool = False) -> DataFrame:
-        """One row per pair with its names, ids and totals, and if asked the smallest ``artist_id`` of its plays."""
-        rows = self.kept.join(self.artists, "artist") if with_artist else self.kept
-        artist = [F.min("artist_id").alias("artist_id")] if with_artist else []
-        merged = rows.groupBy(PAIR).agg(*artist, *merged_play_totals())
-        numbered = merged.join(self.tracks, "track_key").join(self.users, "user_name")
-        return numbered.select(*PAIR, "user_id", "track_id", *merged.columns[len(PAIR) :])
+        """The mapping ``artist_id, artist``, which needs ``with_artists``."""
+        return self._mappings["artist"]
+
+    def pairs(self) -> DataFrame:
+        """One row per pair with its names, ids and totals; ``with_artists``, the smallest ``artist_id`` too."""
+        rows = self.kept
+        if self.with_artists:
+            credited = rows.join(self.artists, "artist")
+            rows = credited.groupBy(PAIR).agg(F.min("artist_id").alias("artist_id"), *merged_play_totals())
+        elif self.redirects is not None:
+            rows = rows.groupBy(PAIR).agg(*merged_play_totals())
+        numbered = rows.join(self.tracks, "track_key").join(self.users, "user_name")
+        return numbered.select(*PAIR, "user_id", "track_id", *rows.drop(*PAIR).columns)
 
     def activity(self) -> DataFrame:
         """Every user and track before filtering: all its plays, those that count, and whether it ``passes``."""

@@ -117,7 +117,7 @@ def link_counts(entities: DataFrame) -> DataFrame:
     """Per kind of entity, also one without rows: ``n_rows``, and ``n_linked`` of them whose parent exists."""
     kinds = F.array(*(F.struct(F.lit(level.entity), F.lit(level.parent).cast("string")) for level in LEVELS))
     levels = entities.sparkSession.range(1).select(F.inline(kinds).alias("entity", "parent"))
-    parents = entities.select(F.col("entity").alias("parent"), F.col("mbid").alias("parent_mbid"), F.lit(1).alias("found"))
+    parents = entities.selectExpr("entity parent", "mbid parent_mbid", "true found")
     counted = (
         entities.join(levels, "entity")
         .join(parents, ["parent", "parent_mbid"], "left")

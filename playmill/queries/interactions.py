@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from playmill.jobs import tracks, training
 from playmill.operators.totals import beside
 from playmill.plans import matrix
+from playmill.plans.interactions import Interactions
 from playmill.queries.inputs import interactions_of, matrix_of, saved_matrix_of
 from playmill.scratch import checkpoint, scratch_folder
-from playmill.sources.tables import read_parquet, table_path
+from playmill.sources.tables import read_parquet, read_table, table_path
 
 
 def _aggregated(spark: SparkSession, data_dir: str, redirects: str | None = None) -> str:
@@ -48,19 +49,19 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix's cells, with a random fifth of each user's held out for testing."""
     folder = saved_matrix_of(spark, data_dir)
     training.split_matrix(spark, folder)
-    return read_parquet(spark, f"{folder}/{{train,test}}").drop("play_count")
+    return read_parquet(spark, [f"{folder}/train", f"{folder}/test"]).drop("play_count")
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interactions, with the tracks that a user first heard in the last week as the test set."""
     folder = scratch_folder(spark, "matrix")
     training.split_by_time(spark, table_path(data_dir, "listens"), folder)
-    return read_parquet(spark, f"{folder}/{{train,test}}").drop("play_count", "confidence")
+    return read_parquet(spark, [f"{folder}/train", f"{folder}/test"]).drop("play_count", "confidence")
 
 
 def interaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix's shape and sparsity, and the spread of its play counts and weights."""
-    pairs = interactions_of(spark, data_dir).pairs(with_artist=True)
+    pairs = Interactions(read_table(spark, data_dir, "listens"), with_artists=True).pairs()
     cells = checkpoint(pairs.select(*matrix.CELL, "artist_id", "play_count"))
     shape = matrix.shape(cells, F.count_distinct("artist_id").alias("n_artists"))
     return beside(shape, matrix.spread_of_weights(cells, matrix.confidence()))

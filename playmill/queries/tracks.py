@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmill.jobs import tracks as jobs
+from playmill.operators.partitioning import spread
 from playmill.plans import catalog
 from playmill.plans.dedup import REDIRECTS_SCHEMA, TrackDedup, with_norms
 from playmill.scratch import scratch_folder
@@ -12,12 +13,12 @@ from playmill.sources.tables import read_parquet, read_table, table_path
 
 
 def _dedup(spark: SparkSession, data_dir: str) -> TrackDedup:
-    return TrackDedup(read_table(spark, data_dir, "track_index"))
+    return TrackDedup(spread(read_table(spark, data_dir, "track_index")))
 
 
 def normalize_track_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track key without guests, track number, variant tags, accents and punctuation."""
-    return with_norms(read_table(spark, data_dir, "track_index"))
+    return with_norms(spread(read_table(spark, data_dir, "track_index")))
 
 
 def exact_dedup_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmill.sources import files
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -49,20 +46,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-class RollingCheckpoint:
-    """Cuts the lineage of an iteration, keeping on disk only the newest ``keep`` tables that it wrote."""
-
-    def __init__(self, spark: SparkSession, keep: int) -> None:
-        self._spark = spark
-        self._keep = keep
-        self._written: deque[str] = deque()
-
-    def cut(self, frame: DataFrame) -> DataFrame:
-        """Write ``frame`` and return the written table."""
-        path = scratch_folder(self._spark, "iteration")
-        frame.write.parquet(path)
-        self._written.append(path)
-        if len(self._written) > self._keep:
-            filesystem, superseded = files.resolve(self._spark, self._written.popleft())
-            filesystem.delete(superseded, True)
-        return self._spark.read.schema(frame.schema).parquet(path)
+def checkpoint_and_release(frame: DataFrame) -> DataFrame:
+    """Checkpoint ``frame`` and free the shuffles behind it, which a long loop would pile up on the executors."""
+    kept = checkpoint(frame)
+    frame.rdd.cleanShuffleDependencies()
+    return kept

@@ -27,4 +27,5 @@ def lines_of_archives(objects: DataFrame) -> DataFrame:
     """The lines of the readable catalogue archives among store objects."""
     lines = archive_lines(objects.where(key_between(METADATA_DUMPS, METADATA_ARCHIVE)))
     day, entity = (F.regexp_extract("object_key", _ARCHIVE_KEY, group) for group in (1, 2))
-    return lines.select(entity.alias("entity"), F.try_to_date(day, "yyyyMMdd").alias("dump_date"), "line_no", "line").dropna()
+    dump_date = F.try_to_date(day, "yyyyMMdd")
+    return lines.select(entity.alias("entity"), dump_date.alias("dump_date"), "line_no", "line").dropna()

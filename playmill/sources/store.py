@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmill.operators.partitioning import shuffle_partitions, spread
+from playmill.operators.partitioning import fan_out, spread
 from playmill.scratch import checkpoint
 from playmill.session import allow_hot_key_splits
 from playmill.sources import files
@@ -60,7 +60,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     root = files.qualified(spark, path).rstrip("/")
     areas = spark.createDataFrame([(area,) for area in files.children(spark, root)], "location string")
     listing = areas.mapInArrow(_list_files, from_arrow_schema(_LISTING))
-    return objects_of_listing(checkpoint(listing.repartition(shuffle_partitions(areas))), root)
+    return objects_of_listing(checkpoint(fan_out(listing)), root)
 
 
 def _list_files(areas: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

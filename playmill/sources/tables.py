@@ -20,10 +20,10 @@ def is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a Parquet table; giving its schema saves the job that would infer it."""
+def read_parquet(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None) -> DataFrame:
+    """Read a Parquet table, or several as one; giving the schema saves the job that would infer it."""
     allow_hot_key_splits(spark)
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    return (spark.read.schema(schema) if schema else spark.read).load(path, format="parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from playmill.jobs import festivals as jobs
-from playmill.operators.text_embedding import embed_texts
+from playmill.operators.text_embedding import with_embedding
 from playmill.plans import chat, festivals
 from playmill.queries import festivals as queries
 from tests.builders import LISTENS_SCHEMA
@@ -61,12 +61,11 @@ def test_headliners_go_by_listeners_and_then_by_the_bill(spark, pages):
 
 def test_embeddings_ignore_case_and_accents_and_tolerate_typos(spark):
     texts = ["Marlène Dufresne", "DUFRESNE, marlene!", "Marlene Dufresnes", "Quiet Harbour", "?!", None]
-    rows = embed_texts(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "id", "text", 512).collect()
+    rows = with_embedding(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "text", 512).collect()
     vectors = np.array([row.embedding for row in sorted(rows)])
-    assert vectors.shape == (4, 512)
-    itself, respelt, misspelt, unrelated = vectors @ vectors[0]
-    assert itself == pytest.approx(1) and respelt == pytest.approx(1)
-    assert misspelt > 0.6 and abs(unrelated) < 0.2
+    assert vectors.shape == (6, 512) and np.linalg.norm(vectors, axis=1) == pytest.approx(1)
+    _, respelt, misspelt, *unrelated = vectors @ vectors[0]
+    assert respelt == pytest.approx(1) and misspelt > 0.6 and np.abs(unrelated).max() < 0.2
 
 
 def test_from_pages_to_answers(spark, pages, tmp_path):

@@ -32,8 +32,8 @@ def test_users_are_filtered_before_tracks_and_only_once(spark):
 def test_one_key_from_two_artists_is_one_pair_and_redirects_come_before_the_filters(spark):
     rows = [("ana", at(1), "A - B", "C"), ("ana", at(2), "A", "B - C"), ("ana", None, "Z", "typo")]
     redirects = spark.createDataFrame([("Z - typo", "A - B - C")], "track_key string, canonical_key string")
-    reduced = Interactions(spark.createDataFrame(rows, LISTENS_SCHEMA), redirects, 1, 3)
-    assert_rows(reduced.pairs(with_artist=True), [("ana", "A - B - C", 0, 0, 0, 3, at(1), at(2))])
+    reduced = Interactions(spark.createDataFrame(rows, LISTENS_SCHEMA), redirects, 1, 3, with_artists=True)
+    assert_rows(reduced.pairs(), [("ana", "A - B - C", 0, 0, 0, 3, at(1), at(2))])
     assert_rows(reduced.artists, [(0, "A"), (1, "A - B"), (2, "Z")])
     assert_rows(reduced.report().select("n_tracks_heard", "n_tracks_redirected"), [(2, 1)])
 

@@ -40,6 +40,8 @@ def test_list_sizes_are_checked_at_both_ends(spark, endpoint):
     asked = logged(spark, endpoint, *({"max_rows": size, "search_text": " "} for size in (None, 0, 1, greatest, greatest + 1)))
     expected = [(default, True), (0, False), (1, True), (greatest, True), (greatest + 1, False)]
     assert_rows(requests.checked(asked).select("list_size", "valid"), expected)
+    with pytest.raises(ValueError):
+        requests.require_list_size(endpoint, greatest + 1)
 
 
 def test_the_catalogue_lists_redirect_targets_that_have_an_id(redirects, tracks):

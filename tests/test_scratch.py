@@ -1,6 +1,5 @@
 """Where intermediate results are kept."""
 
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -26,10 +25,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch.shared_folder(cluster_session({}))
 
 
-def test_an_iteration_keeps_only_its_newest_tables(spark):
-    rolling, frame, written = scratch.RollingCheckpoint(spark, keep=2), spark.range(1), []
-    for _ in range(4):
-        frame = rolling.cut(frame.selectExpr("id + 1 AS id"))
-        written.append(Path(frame.inputFiles()[0].removeprefix("file://")))
-    assert frame.first().id == 4
-    assert [path.exists() for path in written] == [False, False, True, True]
+def test_a_checkpoint_outlives_the_shuffles_that_made_it(spark):
+    frame = spark.range(10)
+    for _ in range(3):
+        frame = scratch.checkpoint_and_release(frame.repartition(3).selectExpr("id + 1 AS id"))
+    assert sorted(row.id for row in frame.collect()) == list(range(3, 13))

@@ -9,10 +9,11 @@ from playmill.functions.vectors import unit_rows
 from playmill.operators.clustered_search import clustered_search
 from playmill.operators.dense_search import DenseSearch
 from playmill.operators.sparse_search import sparse_neighbors
-from playmill.operators.substring_search import find_substrings
-from playmill.plans.neighborhood import vector_neighbors
+from playmill.operators.substring_search import first_matches
+from playmill.plans.neighborhood import user_based, vector_neighbors
 from playmill.queries import festivals, neighborhood, neighborhood_sql
-from tests.comparison import assert_rows, run_sql
+from playmill.queries.inputs import matrix_of
+from tests.comparison import assert_matches_sql, assert_rows, run_sql
 
 
 def vector_frame(spark, matrix, key):
@@ -85,19 +86,23 @@ def test_owners_that_share_nothing_have_no_sparse_neighbours(spark):
     assert sparse_neighbors(entries.limit(0), 3).collect() == []
 
 
-def test_substrings_are_found_literally_at_every_length(spark, like_a_cluster):
+@pytest.mark.parametrize("first_look", [3, 250])
+def test_substrings_are_found_literally_at_every_length(spark, like_a_cluster, first_look):
     chance = random.Random(6)
     texts = ["", *("".join(chance.choices("ab%_.\\\né\U0001f3b5 ", k=chance.randrange(1, 30))) for _ in range(200))]
     needles = ["absent", *(text[start : start + chance.randrange(1, 14)] for text in texts for start in (0, 5))]
-    needles = [needle for needle in needles if needle]
-    found = find_substrings(
-        spark.createDataFrame(list(enumerate(texts)), "id int, text string"),
-        spark.createDataFrame([(needle,) for needle in needles], "needle string"),
-        "id",
-        "text",
+    limits = {needle: chance.choice([1, 4, 500]) for needle in needles if needle}
+    rows = [(position, text, position % 150) for position, text in enumerate(texts)]
+    found = first_matches(
+        spark.createDataFrame(rows, "position int, text string, group int"),
+        spark.createDataFrame([*limits.items(), *((needle, 1) for needle in limits)], "needle string, limit int"),
+        first_look,
     )
-    expected = [(number, needle) for number, text in enumerate(texts) for needle in set(needles) if needle in text]
-    assert_rows(found.select("id", "needle"), expected)
+    expected = []
+    for needle, limit in limits.items():
+        firsts = {group: position for position, text, group in reversed(rows) if needle in text}
+        expected += [(needle, *match) for match in enumerate(sorted(firsts.values())[:limit], 1)]
+    assert_rows(found, expected)
 
 
 def test_clustered_search_keeps_its_recall_on_vectors_without_structure(spark):
@@ -120,6 +125,11 @@ def test_approximate_festival_search_finds_most_exact_answers(spark, medium_tabl
     assert np.mean([row.score >= weakest[row.question_id] - 1e-5 for row in found]) >= 0.85
 
 
+def test_long_libraries_vote_exactly_without_being_copied(spark, small_tables):
+    recommended = user_based(matrix_of(spark, small_tables).cells, long_library=40)
+    assert_matches_sql(recommended, small_tables, neighborhood_sql.USER_BASED)
+
+
 def test_approximate_user_neighbours_are_nearly_as_close_as_the_exact_ones(spark, medium_tables):
     _, rows = run_sql(medium_tables, neighborhood_sql.USER_NEIGHBORS)
     exact = {(user, neighbor): (shared, score) for user, _, neighbor, shared, score in rows}
