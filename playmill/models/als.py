@@ -58,16 +58,16 @@ class _LeastSquares(WeightedSum):
     regularization: float
 
     def basis(self, gram: np.ndarray) -> np.ndarray:
-        return whitening(gram, self.regularization)
+        return whitening(gram, self.regularization).astype(np.float32)
 
     def solve(self, vectors: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
         _, n_cells, width = vectors.shape
-        across = vectors.transpose(0, 2, 1)
+        across, identity = vectors.transpose(0, 2, 1), np.eye(min(n_cells, width), dtype=vectors.dtype)
         if n_cells < width:
             # By the Woodbury identity, a short row needs only one equation per cell.
-            solved = across @ np.linalg.solve(np.eye(n_cells) + (weights - 1) * (vectors @ across), weights)
+            solved = across @ np.linalg.solve(identity + (weights - 1) * (vectors @ across), weights)
         else:
-            solved = np.linalg.solve(np.eye(width) + across @ ((weights - 1) * vectors), across @ weights)
+            solved = np.linalg.solve(identity + across @ ((weights - 1) * vectors), across @ weights)
         return solved[..., 0] @ basis
 
     def partial(self, vectors: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +20,18 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmill.functions.vectors import from_matrix, or_empty, to_matrix
+from playmill.functions.vectors import from_matrix, or_empty
 from playmill.operators.partitioning import block_of, cores, join_summary, task_per_block
 from playmill.operators.vector_sums import sum_vectors
 from playmill.scratch import checkpoint, checkpoint_and_release
+from playmill.session import concurrently
 
 # Vector values that the cells of one block may ask for, and the fewest cells that are worth a block.
 BLOCK_VALUES = 32_000_000
-_SMALL_BLOCK = 15_000
+_SMALL_BLOCK = 18_000
 # Up to this many blocks, each adds up the others' Gram matrices itself, which saves a stage.
 _FEW_BLOCKS = 64
-_UPDATES_PER_CHECKPOINT = 6
+_UPDATES_PER_CHECKPOINT = 10
 
 # What an update emits. A row with an id holds that id's packed vector, or a partial sum towards it. A row
 # without an id holds the Gram matrix of the emitted vectors. Null readers stand for all blocks.
@@ -87,7 +89,7 @@ class Factors:
     def gram(self) -> np.ndarray:
         """The ``width`` by ``width`` sum of the vectors' outer products."""
         parts = self.update.where(F.col("id").isNull()).select("partial").toArrow()
-        return _gram(parts, self.width)
+        return _gram(parts["partial"], self.width)
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,10 @@ class BlockedMatrix:
 
     @classmethod
     def of(cls, cells: DataFrame, width: int, block_values: int = BLOCK_VALUES) -> BlockedMatrix:
-        """Lay out distinct cells ``(row, column, weight)`` with 64-bit ids, for vectors of ``width`` values."""
+        """Lay out distinct cells ``(row, column, weight)`` with 64-bit ids, for vectors of ``width`` values.
+
+        The cells are read several times, so pass a stored or checkpointed table.
+        """
         block_cells = max(block_values // width, 2)
         piece_cells = block_cells // 2
         n_cells = cells.count()
@@ -117,25 +122,28 @@ class BlockedMatrix:
                 placed = placed.withColumn(pieces, F.lit(1))
             block = (block_of(side, n_blocks) + block_of(other, F.col(pieces))) % n_blocks
             placed = placed.withColumn(f"{side}_block", block)
-        return cls(checkpoint(placed), n_blocks, has_pieces)
-
-    def random_columns(self, width: int, seed: int) -> Factors:
-        """Small random column vectors to start from."""
-        blocks = self._cells_by("column", "row")
-        return Factors(blocks.applyInArrow(lambda cells: _start_block(cells, width, seed), _UPDATE_SCHEMA), width)
+        return cls(placed, n_blocks, has_pieces)
 
     def reweighted(self, weight: str) -> BlockedMatrix:
         """The same layout, with the weights in another column of the cells."""
         return replace(self, cells=self.cells.withColumn("weight", F.col(weight)))
 
+    def random_columns(self, width: int, seed: int) -> Factors:
+        """Small random column vectors to start from."""
+        _, columns = self._sides
+        return Factors(columns.applyInArrow(lambda own: _start_block(own, width, seed), _UPDATE_SCHEMA), width)
+
     def alternate(self, rule: WeightedSum, columns: Factors, iterations: int) -> tuple[Factors, Factors]:
         """Starting from ``columns``, update rows and then columns ``iterations`` times; return both sides."""
         if iterations < 1:
             raise ValueError("iterations must be at least 1")
         width, previous, current = columns.width, None, columns.update
-        turns = [self._cells_by("row", "column"), self._cells_by("column", "row")] * iterations
-        for turn, cells in enumerate(turns, 1):
-            updated = cells.cogroup(self._deliveries(current)).applyInArrow(
+        readers = F.coalesce("readers", F.sequence(F.lit(0), F.lit(self.n_blocks - 1)))
+        addressed = [F.explode(readers).alias("block"), F.col("id"), F.col("vector"), or_empty("partial")]
+
+        turns = self._sides * iterations
+        for turn, side in enumerate(turns, 1):
+            updated = side.cogroup(self._by_block(current.select(addressed))).applyInArrow(
                 lambda own, inbox: _update_block(own, inbox, rule, width), _UPDATE_SCHEMA
             )
             if self.has_pieces or self.n_blocks > _FEW_BLOCKS:
@@ -145,21 +153,28 @@ class BlockedMatrix:
             previous, current = current, updated
         return Factors(previous, width), Factors(current, width)
 
-    def _cells_by(self, side: str, other: str) -> GroupedData:
-        cells = self.cells.selectExpr(
-            f"{side}_block AS block",
-            f"`{side}` AS id",
-            f"`{other}` AS other",
-            "double(weight) AS weight",
-            f"{side}_pieces > 1 AS is_piece",
-            f"{other}_block AS reader",
-        )
-        return task_per_block(cells, "block", self.n_blocks).groupBy("block")
-
-    def _deliveries(self, update: DataFrame) -> GroupedData:
-        readers = F.coalesce("readers", F.sequence(F.lit(0), F.lit(self.n_blocks - 1)))
-        addressed = update.select(F.explode(readers).alias("block"), "id", "vector", or_empty("partial"))
-        return task_per_block(addressed, "block", self.n_blocks).groupBy("block")
+    @cached_property
+    def _sides(self) -> list[GroupedData]:
+        """The rows and the columns, each with its cells and with the blocks that read its vector."""
+
+        def gathered(side: str, other: str) -> GroupedData:
+            names = {f"{side}_block": "block", side: "id", other: "other"}
+            lines = (
+                self.cells.withColumnsRenamed(names)
+                .groupBy("block", "id", (F.col(f"{side}_pieces") > 1).alias("is_piece"))
+                .agg(
+                    F.collect_list(F.struct("other", F.col("weight").cast("float").alias("weight"))).alias("cells"),
+                    F.collect_set(f"{other}_block").alias("readers"),
+                )
+                .withColumn("cells", F.sort_array("cells"))
+            )
+            return self._by_block(checkpoint(lines.select("*", "cells.other", "cells.weight").drop("cells")))
+
+        spark = self.cells.sparkSession
+        return concurrently(spark, lambda: gathered("row", "column"), lambda: gathered("column", "row"))
+
+    def _by_block(self, frame: DataFrame) -> GroupedData:
+        return task_per_block(frame, "block", self.n_blocks).groupBy("block")
 
 
 def with_flow(cells: DataFrame, strength: Column) -> DataFrame:
@@ -199,9 +214,8 @@ def _with_partials_added(update: DataFrame, rule: WeightedSum, width: int) -> Da
     return update.where(F.col("partial").isNull()).union(checkpoint_and_release(finished))
 
 
-def _start_block(cells: pa.Table, width: int, seed: int) -> pa.Table:
+def _start_block(rows: pa.Table, width: int, seed: int) -> pa.Table:
     """Small random vectors, hashed from the id (SplitMix64) so that the blocking does not change them."""
-    rows = _rows_of(cells)
     state = rows["id"].to_numpy().astype(np.uint64)[:, None] * np.uint64(width) + np.arange(width, dtype=np.uint64)
     state = state * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed)
     state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -209,21 +223,18 @@ def _start_block(cells: pa.Table, width: int, seed: int) -> pa.Table:
     return _emit(rows, (state / 2.0**64 - 0.5) * 0.02, [])
 
 
-def _update_block(cells: pa.Table, inbox: pa.Table, rule: WeightedSum, width: int) -> pa.Table:
-    if not len(cells):
+def _update_block(rows: pa.Table, inbox: pa.Table, rule: WeightedSum, width: int) -> pa.Table:
+    if not len(rows):
         return _UPDATE.empty_table()
-    delivered = inbox.filter(pc.is_valid(inbox["id"]))
-    basis = rule.basis(_gram(inbox.filter(pc.is_null(inbox["id"])), width))
-    vectors = _unpack(delivered["vector"].combine_chunks(), width) @ basis
-
-    cells = cells.sort_by("id")
-    source = pc.index_in(cells["other"], delivered["id"]).to_numpy()
-    weights = cells["weight"].to_numpy()[:, None]
-    rows = _rows_of(cells)
-    lengths, is_piece = rows["count_all"].to_numpy(), rows["is_piece"].to_numpy()
+    basis = rule.basis(_gram(inbox["partial"], width))
+    vectors = np.concatenate([_unpack(some.drop_null(), width) @ basis for some in inbox["vector"].chunks])
+
+    source = pc.index_in(pc.list_flatten(rows["other"]), inbox["id"].drop_null()).to_numpy()
+    weights = pc.list_flatten(rows["weight"]).to_numpy()[:, None].astype(basis.dtype)
+    lengths, is_piece = pc.list_value_length(rows["other"]).to_numpy(), rows["is_piece"].to_numpy()
     starts = np.cumsum(lengths) - lengths
 
-    solved = np.zeros((len(rows), width))
+    solved = np.zeros((len(rows), width), np.float32)
     for length in np.unique(lengths[~is_piece]):
         alike = np.flatnonzero((lengths == length) & ~is_piece)
         for batch in np.array_split(alike, min(len(alike), 1 + len(alike) * length // 2048)):
@@ -234,21 +245,15 @@ def _update_block(cells: pa.Table, inbox: pa.Table, rule: WeightedSum, width: in
     for row in np.flatnonzero(is_piece):
         own = slice(starts[row], starts[row] + lengths[row])
         total = rule.partial(vectors[source[own]], weights[own], basis)
-        partials.append({"id": rows["id"][row].as_py(), "partial": total})
+        partials.append({"id": rows["id"][row].as_py(), "partial": total.astype(np.float64)})
     return _emit(rows.filter(~is_piece), solved[~is_piece], partials)
 
 
-def _rows_of(cells: pa.Table) -> pa.Table:
-    """A block's rows in id order, with their number of cells and the blocks that read them."""
-    grouped = cells.group_by(["id", "is_piece"], use_threads=False)
-    return grouped.aggregate([([], "count_all"), ("reader", "distinct")]).sort_by("id")
-
-
 def _emit(rows: pa.Table, vectors: np.ndarray, partials: list[dict]) -> pa.Table:
     stored = vectors.astype(np.float32)
     exact = stored.astype(np.float64)
     packed = pa.Array.from_buffers(pa.binary(4 * stored.shape[1]), len(stored), [None, pa.py_buffer(stored)])
-    whole = pa.table([rows["id"], packed, pa.nulls(len(rows)), rows["reader_distinct"]], schema=_UPDATE)
+    whole = pa.table([rows["id"], packed, pa.nulls(len(rows)), rows["readers"]], schema=_UPDATE)
     sums = pa.Table.from_pylist([*partials, {"partial": (exact.T @ exact).ravel()}], _UPDATE)
     return pa.concat_tables([whole, sums])
 
@@ -259,7 +264,5 @@ def _unpack(packed: pa.Array, width: int) -> np.ndarray:
     return values.reshape(len(fixed), width)
 
 
-def _gram(parts: pa.Table, width: int) -> np.ndarray:
-    if not len(parts):
-        return np.zeros((width, width))
-    return to_matrix(parts["partial"]).sum(axis=0).reshape(width, width)
+def _gram(parts: pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(parts).to_numpy().reshape(-1, width, width).sum(axis=0)
