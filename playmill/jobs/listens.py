@@ -78,7 +78,9 @@ def consolidate(spark: SparkSession, export: str, dumps: str, output: str) -> Da
     )
 
 
-def export_play_csv(spark: SparkSession, listens: str, output: str, chunk_records: int = play_csv.CHUNK_RECORDS) -> DataFrame:
+def export_play_csv(
+    spark: SparkSession, listens: str, output: str, chunk_records: int = play_csv.CHUNK_RECORDS
+) -> DataFrame:
     """Write one CSV record of user and track key per play into the new folder ``output``."""
     named = listen_plans.plays(read_parquet(spark, listens)).where(dump_plans.is_accepted())
     play_csv.write_play_csv(named, output, chunk_records)

@@ -82,7 +82,8 @@ def split_matrix(
 def split_by_time(spark: SparkSession, listens: str, output: str, test_days: int = splits.TEST_DAYS) -> DataFrame:
     """Write ``train``, ``test`` and the mappings; the test pairs are those first heard in the last days."""
     reduced = Interactions(read_parquet(spark, listens))
-    split = splits.Split.of(splits.as_cells(checkpoint(splits.by_time(reduced, test_days))))
+    cells = splits.as_cells(checkpoint(splits.by_time(reduced, test_days)))
+    split = splits.Split.of(cells.withColumn("confidence", F.col("confidence").cast("float")))
     written = write_tables(output, train=split.train, test=split.test, users=reduced.users, tracks=reduced.tracks)
     return row_counts(n_train=written[0], n_test=written[1])
 
@@ -139,6 +140,13 @@ def tune(
     return write_records(trials, output, "trials")
 
 
+def compare(spark: SparkSession, matrix: str, output: str, iterations: int = AlsSettings.iterations) -> DataFrame:
+    """Measure the popularity, item-based and factor recommenders on a split matrix; write ``comparison`` as JSON."""
+    cells, split = PlayMatrix.load(spark, matrix, "train"), read_split(spark, matrix)
+    comparison = selection.compare_recommenders(cells, split, AlsSettings(iterations=iterations))
+    return write_records(comparison, output, "comparison")
+
+
 def decompose(spark: SparkSession, matrix: str, output: str, components: int = 128) -> DataFrame:
     """Factor a stored matrix by truncated SVD; save the singular vectors and report each component's weight."""
     stored = PlayMatrix.load(spark, matrix)

@@ -22,7 +22,9 @@ def taste_clusters(heard: DataFrame, terms: DataFrame, n_clusters: int = N_CLUST
     ``heard`` has ``user_name, artist_mbid, plays`` and ``terms`` has ``artist_mbid, term``. Each user gets
     ``n_terms``, a ``cluster_id`` from 0 without gaps, and the ``distance`` to the mean of that cluster.
     """
-    counts = checkpoint(heard.join(terms, "artist_mbid").groupBy("user_name", "term").agg(F.sum("plays").alias("plays")))
+    counts = checkpoint(
+        heard.join(terms, "artist_mbid").groupBy("user_name", "term").agg(F.sum("plays").alias("plays"))
+    )
     vocabulary = number_rows(counts.select("term").distinct(), "term_id", ["term"])
     tastes = checkpoint(
         counts.join(vocabulary, "term")
@@ -43,7 +45,10 @@ def taste_clusters(heard: DataFrame, terms: DataFrame, n_clusters: int = N_CLUST
 def _sparse_vector(size: int, indices: str, values: str) -> Column:
     """An MLlib sparse vector, built in the JVM from the JSON form of its storage type."""
     stored = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), F.col(indices).alias("indices"), F.col(values).alias("values")
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.col(indices).alias("indices"),
+        F.col(values).alias("values"),
     )
     return F.from_json(F.to_json(F.struct(stored.alias("v"))), StructType([StructField("v", VectorUDT())]))["v"]
 

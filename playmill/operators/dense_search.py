@@ -83,7 +83,7 @@ class DenseSearch:
         )
         item_blocks = F.greatest(F.ceil(F.sum("offered") / self.block_values), F.lit(1))
         tasks = F.least(F.sum("offered") / _TASK_WORK * F.count("asked"), F.lit(cores(items)))
-        query_blocks = F.greatest(F.ceil(F.sum("asked") / self.block_values), F.ceil(tasks / item_blocks), F.lit(1))
+        query_blocks = F.greatest(F.ceil(F.sum("asked") / self.block_values), F.ceil(tasks), F.lit(1))
         layout = sizes.groupBy(*shard).agg(query_blocks.alias("query_blocks"), item_blocks.alias("item_blocks"))
         if not shard:
             counts = layout.first().asDict()

@@ -179,7 +179,9 @@ class TrackDedup:
 def with_reduction(sizes: DataFrame) -> DataFrame:
     """Add ``n_after`` and ``reduction_pct`` to a row with ``n_keys`` and ``n_merged``."""
     merged = F.col("n_merged")
-    return sizes.withColumns({"n_after": F.col("n_keys") - merged, "reduction_pct": F.try_divide(100 * merged, "n_keys")})
+    return sizes.withColumns(
+        {"n_after": F.col("n_keys") - merged, "reduction_pct": F.try_divide(100 * merged, "n_keys")}
+    )
 
 
 def _pair_names() -> list[Column]:

@@ -104,7 +104,10 @@ def headline(report: DataFrame) -> DataFrame:
     columns |= {"mean_average_precision": "map", "coverage": "coverage"}
     return report.agg(
         F.max("n_users").alias("n_users"),
-        *(F.max(F.when(F.col("metric") == metric, F.col("metric_value"))).alias(name) for name, metric in columns.items()),
+        *(
+            F.max(F.when(F.col("metric") == metric, F.col("metric_value"))).alias(name)
+            for name, metric in columns.items()
+        ),
     )
 
 

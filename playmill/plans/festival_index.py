@@ -44,7 +44,7 @@ def embed_documents(documents: DataFrame) -> DataFrame:
 
 def embed_questions(questions: DataFrame) -> DataFrame:
     """Embed the text of questions in the same way as :func:`embed_documents` embeds line-ups."""
-    return with_embedding(questions, "question", DIMENSIONS)
+    return checkpoint(with_embedding(fan_out(questions.drop("embedding")), "question", DIMENSIONS))
 
 
 def latest_writes(valid_writes: DataFrame) -> DataFrame:

@@ -104,7 +104,10 @@ class Interactions:
         user_plays = self._user_plays()
         counted = F.when(F.col("n_plays") >= self.min_user_plays, F.col("play_count")).otherwise(0)
         users = user_plays.select(
-            F.lit("user").alias("side"), F.col("user_name").alias("name"), "n_plays", F.col("n_plays").alias("n_counted")
+            F.lit("user").alias("side"),
+            F.col("user_name").alias("name"),
+            "n_plays",
+            F.col("n_plays").alias("n_counted"),
         )
         tracks = (
             join_summary(self._heard, user_plays, "user_name")

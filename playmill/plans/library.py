@@ -159,13 +159,14 @@ def like_checks(requests: DataFrame, events: DataFrame) -> DataFrame:
     asked = requests.where(F.col("endpoint") == "is_liked").selectExpr(
         "user_ref user_name", "item_id", "requested_at moment", "request_id"
     )
-    changes = events.where(_is(LIKE, UNLIKE) & F.col("item_id").isNotNull()).select(
-        *_LIKED_ITEM, F.col("occurred_at").alias("moment"), F.struct("event_seq", _is(LIKE).alias("liked")).alias("change")
+    changes = (
+        events.where(_is(LIKE, UNLIKE) & F.col("item_id").isNotNull())
+        .groupBy(*_LIKED_ITEM, F.col("occurred_at").alias("moment"))
+        .agg(F.max(F.struct("event_seq", _is(LIKE).alias("liked"))).alias("change"))
     )
     # Changes have no request id, and so sort before the requests of the same moment.
     timeline = asked.unionByName(changes, allowMissingColumns=True)
-    order = ["moment", "request_id", "change"]
-    answered = with_preceding(timeline, _LIKED_ITEM, order, {"then": (F.max, F.col("change"))})
+    answered = with_preceding(timeline, _LIKED_ITEM, ["moment", "request_id"], {"then": (F.max, F.col("change"))})
     final = changes.groupBy(_LIKED_ITEM).agg(F.max("change").alias("now"))
     return join_summary(answered.dropna(subset="request_id"), final, _LIKED_ITEM, "left").select(
         "request_id", *(F.coalesce(f"{when}.liked", F.lit(False)).alias(f"liked_{when}") for when in ("then", "now"))

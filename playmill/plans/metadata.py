@@ -163,7 +163,9 @@ def listen_totals(listens: DataFrame, entities: DataFrame) -> DataFrame:
 def named_recordings(entities: DataFrame) -> DataFrame:
     """The ids, ``release_year`` and ``track_key`` of the recordings whose title and artist are both known."""
     named = lineage(entities).dropna(subset=["linked_artist_name", "recording_title"])
-    return named.select("recording_mbid", "artist_mbid", "release_year", track_key("linked_artist_name", "recording_title"))
+    return named.select(
+        "recording_mbid", "artist_mbid", "release_year", track_key("linked_artist_name", "recording_title")
+    )
 
 
 def unheard_recordings(listens: DataFrame, entities: DataFrame) -> DataFrame:

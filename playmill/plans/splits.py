@@ -69,6 +69,4 @@ def by_time(interactions: Interactions, test_days: int = TEST_DAYS) -> DataFrame
 
 def as_cells(timed_split: DataFrame) -> DataFrame:
     """Give the rows of :func:`by_time` the ``play_count`` and ``confidence`` that a model may learn from."""
-    return timed_split.withColumns(
-        {"play_count": F.col("train_plays"), "confidence": F.col("train_confidence").cast("float")}
-    )
+    return timed_split.withColumns({"play_count": F.col("train_plays"), "confidence": F.col("train_confidence")})

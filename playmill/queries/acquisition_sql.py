@@ -7,7 +7,8 @@ links AS (
     FROM mirror_pages
 ),
 published AS (
-    SELECT *, 'music-listens-dump-' || folder[12:] || '.tar.zst' AS file_name, count(*) OVER (PARTITION BY folder) n_pages
+    SELECT *, 'music-listens-dump-' || folder[12:] || '.tar.zst' AS file_name,
+        count(*) OVER (PARTITION BY folder) AS n_pages
     FROM links QUALIFY row_number() OVER (PARTITION BY folder ORDER BY fetched_at DESC, fetch_id DESC) = 1
 ),
 kept AS (
@@ -33,7 +34,8 @@ WITH found AS (
         list_max(regexp_extract_all(html, 'music-listens-dump-\d+-\d+\.tar\.zst')) AS unmarked
     FROM mirror_pages
 )
-SELECT fetch_id, url, coalesce(marked, unmarked) AS latest_dump, marked IS NULL AND unmarked IS NOT NULL AS used_fallback
+SELECT fetch_id, url, coalesce(marked, unmarked) AS latest_dump,
+    marked IS NULL AND unmarked IS NOT NULL AS used_fallback
 FROM found
 """
 
@@ -48,7 +50,8 @@ CHECKSUM_STATUSES = r"""
 WITH archives AS (
     SELECT a.object_key, sha256(a.object_bytes) AS actual_sha256, decode(m.object_bytes) AS manifest,
         string_split(a.object_key, '/')[-1] AS file_name
-    FROM store_objects a LEFT JOIN store_objects m ON m.object_key = regexp_replace(a.object_key, '[^/]+$', 'SHA256SUMS')
+    FROM store_objects a
+    LEFT JOIN store_objects m ON m.object_key = regexp_replace(a.object_key, '[^/]+$', 'SHA256SUMS')
     WHERE starts_with(a.object_key, 'raw/metadata/') AND ends_with(a.object_key, '.tar.xz')
 )
 SELECT object_key,

@@ -9,7 +9,8 @@ def _pairs_of(plays: str) -> str:
 active AS (SELECT * FROM {plays} QUALIFY count(*) OVER (PARTITION BY user_name) >= 5),
 popular AS (SELECT * FROM active QUALIFY count(*) OVER (PARTITION BY track_key) >= 3),
 kept AS (
-    SELECT *, dense_rank() OVER (ORDER BY user_name) - 1 AS user_id, dense_rank() OVER (ORDER BY track_key) - 1 AS track_id,
+    SELECT *, dense_rank() OVER (ORDER BY user_name) - 1 AS user_id,
+        dense_rank() OVER (ORDER BY track_key) - 1 AS track_id,
         dense_rank() OVER (ORDER BY coalesce(artist_name, 'Unknown')) - 1 AS artist_no
     FROM popular
 ),
@@ -54,7 +55,10 @@ SELECT 'track', track_key, count(*), count(*) FILTER (is_active), count(*) FILTE
 FROM marked GROUP BY track_key
 """
 
-CONFIDENCE_CELLS = f"WITH {PAIRS_CLAUSE} SELECT user_id, track_id, play_count, confidence::FLOAT AS confidence FROM cells"
+CONFIDENCE_CELLS = f"""
+WITH {PAIRS_CLAUSE}
+SELECT user_id, track_id, play_count, confidence::FLOAT AS confidence FROM cells
+"""
 
 TEMPORAL_SPLIT = f"WITH {TIMED_CLAUSE} SELECT * FROM timed"
 
@@ -84,7 +88,8 @@ FROM cells GROUP BY track_id, track_key
 
 RANKED_HISTORY = f"""
 SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY play_count DESC, track_id))::INT AS rank, user_name,
-    track_id, {artist_of("track_key")} AS artist, {title_of("track_key")} AS track, round(confidence, 2) AS confidence_score
+    track_id, {artist_of("track_key")} AS artist, {title_of("track_key")} AS track,
+    round(confidence, 2) AS confidence_score
 FROM cells
 """
 

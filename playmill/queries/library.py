@@ -33,7 +33,9 @@ def playlist_not_found_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def like_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every is-liked request, as of its own time and as of now."""
-    return library.like_checks(read_table(spark, data_dir, "api_requests"), read_table(spark, data_dir, "library_events"))
+    return library.like_checks(
+        read_table(spark, data_dir, "api_requests"), read_table(spark, data_dir, "library_events")
+    )
 
 
 def library_documents(spark: SparkSession, data_dir: str) -> DataFrame:

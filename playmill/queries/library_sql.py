@@ -64,9 +64,13 @@ FROM (SELECT DISTINCT user_name FROM log) u
 
 NOT_FOUND_EVENTS = """
 SELECT DISTINCT e.event_seq, e.user_name, e.event_kind, e.playlist_id,
-    if(earlier.event_kind IS NULL, 'unknown', 'deleted') AS reason
+    if(earlier.was_created, 'deleted', 'unknown') AS reason
 FROM library_events e
-ASOF LEFT JOIN (SELECT * FROM library_events WHERE event_kind IN ('create_playlist', 'delete_playlist')) earlier
+ASOF LEFT JOIN (
+    SELECT *, bool_or(event_kind = 'create_playlist') OVER so_far AS was_created
+    FROM library_events WHERE event_kind IN ('create_playlist', 'delete_playlist')
+    WINDOW so_far AS (PARTITION BY user_name, playlist_id ORDER BY event_seq)
+) earlier
     ON e.user_name = earlier.user_name AND e.playlist_id = earlier.playlist_id AND e.event_seq > earlier.event_seq
 WHERE e.event_kind IN ('rename_playlist', 'delete_playlist', 'add_track', 'remove_track')
     AND earlier.event_kind IS DISTINCT FROM 'create_playlist'

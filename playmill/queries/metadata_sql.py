@@ -10,7 +10,8 @@ entities AS (
         lower(CASE entity WHEN 'release-group' THEN doc ->> '$.artist.id' WHEN 'recording' THEN doc ->> '$.release.id'
             WHEN 'release' THEN doc ->> '$."release-group".id' END) AS parent_mbid,
         try_cast(regexp_extract(doc ->> '$.date', '^[0-9]{{4}}') AS INT) AS release_year,
-        CASE WHEN json_type(doc, '$.length') IN ('BIGINT', 'UBIGINT') THEN (doc ->> '$.length')::BIGINT END AS length_ms,
+        CASE WHEN json_type(doc, '$.length') IN ('BIGINT', 'UBIGINT')
+            THEN (doc ->> '$.length')::BIGINT END AS length_ms,
         try_cast(doc -> '$.genres' AS VARCHAR[]) AS genres, dump_date
     FROM (SELECT *, CASE WHEN json_valid(line) THEN line END AS doc FROM metadata_lines)
     WHERE entity IN ('artist', 'release-group', 'release', 'recording') AND mbid <> ''
@@ -82,7 +83,8 @@ ARTIST_RECOMMENDATIONS = f"""
 WITH {_SIMILAR},
 heard AS (SELECT user_name, artist_mbid, count(*) AS n FROM enriched GROUP BY ALL),
 votes AS (
-    SELECT user_name, artist_mbid AS giver, similar_mbid, ln(1 + n) * score AS vote FROM heard JOIN alike USING (artist_mbid)
+    SELECT user_name, artist_mbid AS giver, similar_mbid, ln(1 + n) * score AS vote
+    FROM heard JOIN alike USING (artist_mbid)
 ),
 totals AS (
     SELECT user_name, similar_mbid AS artist_mbid, first(giver ORDER BY round(vote, 9) DESC, giver) AS because_mbid,

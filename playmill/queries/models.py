@@ -80,7 +80,9 @@ def resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all recommendation requests, each with its own user, length and heard-track switch."""
     matrix, output = saved_matrix_of(spark, data_dir), scratch_folder(spark, "answers")
-    recommendations.answer_requests(spark, table_path(data_dir, "api_requests"), _trained(spark, matrix), matrix, output)
+    recommendations.answer_requests(
+        spark, table_path(data_dir, "api_requests"), _trained(spark, matrix), matrix, output
+    )
     return read_parquet(spark, f"{output}/answers")
 
 
@@ -156,9 +158,9 @@ def graph_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_model_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five tracks with which a neural model of sessions would continue each listening session."""
+    """The ten tracks with which a neural model, trained on all sessions, would continue each user's latest."""
     plays = sequence.in_order(sessions.session_plays(read_table(spark, data_dir, "listens")))
-    return sequence.SessionModel.fit(plays).next_tracks(5)
+    return sequence.SessionModel.fit(plays).next_tracks(10, sequence.latest_sessions(plays))
 
 
 def sequence_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

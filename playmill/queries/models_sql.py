@@ -16,7 +16,8 @@ checked AS (
 ),
 resolved AS (
     SELECT request_id, endpoint,
-        CASE WHEN NOT is_valid THEN 'invalid' WHEN needs_user AND user_id IS NULL THEN 'not_found' ELSE 'ok' END AS status,
+        CASE WHEN NOT is_valid THEN 'invalid' WHEN needs_user AND user_id IS NULL THEN 'not_found'
+            ELSE 'ok' END AS status,
         list_size, user_id, user_name
     FROM checked LEFT JOIN users ON is_valid AND needs_user AND (user_id = number OR user_name = user_ref)
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY user_id IS DISTINCT FROM number) = 1

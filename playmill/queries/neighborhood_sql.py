@@ -2,15 +2,15 @@
 
 from playmill.queries.interactions_sql import PAIRS_CLAUSE, TIMED_CLAUSE
 
+USABLE_VECTOR = """
+len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0"""
+
 
 def rank_by_score(owner: str, tie: str) -> str:
     """A ``rank`` column by falling score to nine decimals."""
     return f"(row_number() OVER (PARTITION BY {owner} ORDER BY round(score, 9) DESC, {tie}))::INT AS rank"
 
 
-USABLE_VECTOR = "len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0"
-
-
 def _neighbors(owner: str, feature: str) -> str:
     return f"""{PAIRS_CLAUSE},
 sized AS (SELECT user_id, track_id, count(*) OVER (PARTITION BY {owner}) AS n FROM pairs),

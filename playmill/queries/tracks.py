@@ -75,7 +75,9 @@ def catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_search_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all searches over the known track keys, with one spelling per song."""
-    return catalog.search_tracks(read_table(spark, data_dir, "api_requests"), read_table(spark, data_dir, "track_index"))
+    return catalog.search_tracks(
+        read_table(spark, data_dir, "api_requests"), read_table(spark, data_dir, "track_index")
+    )
 
 
 def name_requested_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ norms AS (
     FROM keys GROUP BY norm
 ),
 keyed AS (
-    SELECT *, nullif(concat_ws('_', {_longest_word("sides[1]")}, {_longest_word("sides[2]")}), '') AS block_key FROM norms
+    SELECT *, nullif(concat_ws('_', {_longest_word("sides[1]")}, {_longest_word("sides[2]")}), '') AS block_key
+    FROM norms
 ),
 blocks AS (
     SELECT *, count(block_key) OVER (PARTITION BY block_key) AS block_size, block_size BETWEEN 2 AND 500 AS compared,
@@ -111,7 +112,8 @@ entries AS (
 NORMALIZED_KEYS = normalized("track_index")
 
 EXACT_REDIRECTS = f"""
-SELECT item_id, track_key, norm, min(item_id) OVER w AS canonical_id, arg_min(track_key, item_id) OVER w AS canonical_key
+SELECT item_id, track_key, norm, min(item_id) OVER w AS canonical_id,
+    arg_min(track_key, item_id) OVER w AS canonical_key
 FROM ({NORMALIZED_KEYS}) WINDOW w AS (PARTITION BY norm) QUALIFY item_id <> canonical_id
 """
 
@@ -167,8 +169,10 @@ QUALIFY rank <= coalesce(max_rows, 24)
 
 TRACK_MATCHES = r"""
 WITH songs AS (
-    SELECT request_id, coalesce(max_rows, 10) AS wanted, min(t.item_id) AS item_id, arg_min(track_key, t.item_id) track_key,
-        regexp_replace(lower(regexp_replace(t.track_key, '[(\[{][^)\]}]*[)\]}]', '', 'g')), '[^a-z0-9]', '', 'g') loose_key
+    SELECT request_id, coalesce(max_rows, 10) AS wanted, min(t.item_id) AS item_id,
+        arg_min(track_key, t.item_id) AS track_key,
+        regexp_replace(lower(regexp_replace(t.track_key, '[(\[{][^)\]}]*[)\]}]', '', 'g')), '[^a-z0-9]', '', 'g')
+            AS loose_key
     FROM api_requests JOIN track_index t ON contains(lower(t.track_key), lower(search_text))
     WHERE endpoint = 'track_search' AND search_text <> '' GROUP BY ALL
 )

@@ -41,13 +41,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder and return it without its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute ``frame`` once into a table in the shared folder and return it without its lineage.
+
+    Readers of a table skip the columns they do not need, and Spark weighs a broadcast by its measured size.
+    """
+    path = scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def checkpoint_and_release(frame: DataFrame) -> DataFrame:
-    """Checkpoint ``frame`` and free the shuffles behind it, which a long loop would pile up on the executors."""
-    kept = checkpoint(frame)
+    """Cut the lineage of a loop and free the shuffles behind it, which would pile up on the executors."""
+    shared_folder(frame.sparkSession)
+    kept = frame.checkpoint()
     frame.rdd.cleanShuffleDependencies()
     return kept

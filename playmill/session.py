@@ -19,7 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     SPLIT_HOT_KEYS: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job is many short stages; these keep Spark from tracing each call and recompiling the same code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

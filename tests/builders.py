@@ -23,7 +23,9 @@ def at(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)
 
 
-def listen_line(user: str | None, track: str | None, seconds: object = 1_700_000_000, artist: str | None = "Ana") -> str:
+def listen_line(
+    user: str | None, track: str | None, seconds: object = 1_700_000_000, artist: str | None = "Ana"
+) -> str:
     metadata = {"track_name": track, "artist_name": artist}
     return json.dumps({"user_name": user, "listened_at": seconds, "track_metadata": metadata})
 
@@ -59,7 +61,16 @@ def write_files(root: Path, contents: dict[str, bytes | str]) -> str:
 def library_log(seed: int, length: int = 900) -> list[tuple]:
     """Library events over few users, playlists and items, with gaps in their fields, shuffled and partly doubled."""
     chance = random.Random(seed)
-    kinds = ["like", "unlike", "add_track", "remove_track", "create_playlist", "rename_playlist", "delete_playlist", "Like"]
+    kinds = [
+        "like",
+        "unlike",
+        "add_track",
+        "remove_track",
+        "create_playlist",
+        "rename_playlist",
+        "delete_playlist",
+        "Like",
+    ]
     events = [
         (
             3 * number,

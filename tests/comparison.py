@@ -35,7 +35,8 @@ def _close(left: Any, right: Any) -> bool:
 def assert_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
     """Assert that both sides hold the same rows, as often each."""
     found, wanted = (
-        sorted(plain(side.collect() if isinstance(side, DataFrame) else side), key=_order) for side in (actual, expected)
+        sorted(plain(side.collect() if isinstance(side, DataFrame) else side), key=_order)
+        for side in (actual, expected)
     )
     different = next(((left, right) for left, right in zip(found, wanted) if not _close(left, right)), None)
     assert different is None, f"found {different[0]}, expected {different[1]} ({len(found)} and {len(wanted)} rows)"

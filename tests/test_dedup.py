@@ -52,7 +52,9 @@ def test_scores_match_the_textbook_table_and_the_shortcut_loses_no_pair(spark):
     texts = ["".join(chance.choices("abcя\U0001f3b5 ", k=chance.choice([0, 1, 9, 25, 150]))) for _ in range(150)]
     pairs = [(text, "".join(letter for letter in text if chance.random() > 0.15) + "b") for text in texts]
     pairs += zip(texts, texts[1:])
-    scored = spark.createDataFrame(pairs, "a string, b string").select("*", subsequence_score("a", "b"), may_score("a", "b", 88))
+    scored = spark.createDataFrame(pairs, "a string, b string").select(
+        "*", subsequence_score("a", "b"), may_score("a", "b", 88)
+    )
     for left, right, score, promising in scored.collect():
         assert score == table_score(left, right)
         assert promising or score < 88
@@ -89,7 +91,10 @@ def test_which_spellings_are_one_song(spark):
 
 def test_a_long_chain_of_typos_is_one_cluster_under_its_oldest_key(spark, like_a_cluster):
     tails = ["b" * step + "a" * (40 - step) for step in range(41)]
-    keys = [f"Drifter - {'w' * 11} " + " ".join(f"{part}{tail[8 * at:][:8]}" for at, part in enumerate("klmno")) for tail in tails]
+    keys = [
+        f"Drifter - {'w' * 11} " + " ".join(f"{part}{tail[8 * at:][:8]}" for at, part in enumerate("klmno"))
+        for tail in tails
+    ]
     random.Random(11).shuffle(keys)
     dedup = TrackDedup(index_of(spark, keys), threshold=98)
     assert dedup.fuzzy_pairs().count() == 40

@@ -13,7 +13,9 @@ GOOD = listen_line("ana", "Tide")
 
 
 def one_line_per_file(spark, lines):
-    return spark.createDataFrame([("dump", str(number), 1, line) for number, line in enumerate(lines)], DUMP_LINES_SCHEMA)
+    return spark.createDataFrame(
+        [("dump", str(number), 1, line) for number, line in enumerate(lines)], DUMP_LINES_SCHEMA
+    )
 
 
 def test_every_line_falls_into_one_class(spark):
@@ -25,8 +27,12 @@ def test_every_line_falls_into_one_class(spark):
             *("null", "3", '"text"', f"[{GOOD}]", GOOD.replace('"', "'"), GOOD.replace("Tide", "Ti\tde"), " "),
             *(GOOD.replace('"Ana"', bad) for bad in ("Ana", "01", '"A" "B"', '"\\q"', "[1,]")),
         ],
-        "n_incomplete": ["{}", listen_line("", "Tide"), listen_line("ana", None), '{"user_name":"a","track_metadata":7}'],
-        "n_accepted": [GOOD, f" {GOOD}\r", listen_line(" ", "null"), GOOD.replace('"Ana"', '"Ana", "additional_info": []')],
+        "n_incomplete": [
+            "{}", listen_line("", "Tide"), listen_line("ana", None), '{"user_name":"a","track_metadata":7}'
+        ],
+        "n_accepted": [
+            GOOD, f" {GOOD}\r", listen_line(" ", "null"), GOOD.replace('"Ana"', '"Ana", "additional_info": []')
+        ],
     }
     lines = [(line, name) for name, members in classes.items() for line in members]
     for row in dumps.file_report(one_line_per_file(spark, [line for line, _ in lines])).collect():
@@ -35,10 +41,16 @@ def test_every_line_falls_into_one_class(spark):
 
 
 def test_only_integer_seconds_in_range_become_times(spark, like_a_cluster):
-    times = {0: datetime(1970, 1, 1), -1: datetime(1969, 12, 31, 23, 59, 59), 9223372036: datetime(2262, 4, 11, 23, 47, 16)}
+    times = {
+        0: datetime(1970, 1, 1),
+        -1: datetime(1969, 12, 31, 23, 59, 59),
+        9223372036: datetime(2262, 4, 11, 23, 47, 16),
+    }
     times |= dict.fromkeys([9223372037, 1_700_000_000_000, -(2**63), 10**30, 1.5, "17", "yesterday", True, None])
     parsed = dumps.dump_listens(one_line_per_file(spark, [listen_line("ana", "Tide", sent) for sent in times]))
-    assert_rows(parsed.select("member_path", "listened_at"), [(str(at), time) for at, time in enumerate(times.values())])
+    assert_rows(
+        parsed.select("member_path", "listened_at"), [(str(at), time) for at, time in enumerate(times.values())]
+    )
 
 
 def test_fields_are_taken_as_sent(spark):

@@ -15,7 +15,8 @@ PAGE = """
 <article>
   <H3> <b>L&#x27;Été</b> Fest&nbsp;: 5 : 6 août </H3>
   loose text <a href="/artiste/0">Not nested</a>
-  <p>Du 5 à Nulle-Part</p><p>Le 5 août &agrave;&nbsp;Ville Haute<br><a href='https://a.example/?x=1&amp;y=2'>La billetterie</a></p>
+  <p>Du 5 à Nulle-Part</p>
+  <p>Le 5 août &agrave;&nbsp;Ville Haute<br><a href='https://a.example/?x=1&amp;y=2'>La billetterie</a></p>
   <p>Le reste suit.</p>
   <ul><li><a href="/artiste/1"> Bo &amp; Cy </a></li><li><a href="/artiste/2"><img src="x"></a></li>
       <li><A HREF="/artiste/3">An<!-- x --> a</A></li><li><a href="/artiste/1">Bo &amp; Cy</a><a>No link</a></li></ul>
@@ -80,11 +81,15 @@ def test_from_pages_to_answers(spark, pages, tmp_path):
     assert_rows(jobs.index_festivals(spark, folder, f"{folder}/index"), [("accepted", 3)])
     assert_rows(jobs.index_festivals(spark, folder, f"{folder}/index"), [("accepted", 6)])
     jobs.search_festivals(spark, f"{folder}/questions", f"{folder}/index", folder, k=1, embed=True)
-    assert_rows(spark.read.parquet(f"{folder}/answers").select("question_id", "nom"), [(1, "Profond"), (2, "L'ÉtéFest")])
+    assert_rows(
+        spark.read.parquet(f"{folder}/answers").select("question_id", "nom"), [(1, "Profond"), (2, "L'ÉtéFest")]
+    )
 
 
 def test_questions_find_a_scraped_festival_that_bills_their_artist(spark, small_tables):
-    billed = {artist.lower() for row in queries.scrape_festivals(spark, small_tables).collect() for artist in row.artistes}
+    billed = {
+        artist.lower() for row in queries.scrape_festivals(spark, small_tables).collect() for artist in row.artistes
+    }
     asked = dict(run_sql(small_tables, "SELECT question_id, lower(artist_name) FROM festival_questions")[1])
     answers = queries.search_scraped_festivals(spark, small_tables).where("rank = 1").collect()
     hits = [asked[row.question_id] in row.lineup_text.lower() for row in answers if asked[row.question_id] in billed]

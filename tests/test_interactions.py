@@ -21,7 +21,14 @@ WEEK = 7 * 24 * 60
 
 
 def test_users_are_filtered_before_tracks_and_only_once(spark):
-    plays = {("ana", "hit"): 2, ("ana", "rare"): 1, ("bo", "own"): 1, ("bo", "other"): 1, ("bo", "third"): 1, ("cy", "rare"): 2}
+    plays = {
+        ("ana", "hit"): 2,
+        ("ana", "rare"): 1,
+        ("bo", "own"): 1,
+        ("bo", "other"): 1,
+        ("bo", "third"): 1,
+        ("cy", "rare"): 2,
+    }
     rows = [(user, None, None, track) for (user, track), count in plays.items() for _ in range(count)]
     reduced = Interactions(spark.createDataFrame([*rows, (None, None, "A", "hit")], LISTENS_SCHEMA), None, 3, 2)
     assert_rows(reduced.pairs(), [("ana", "Unknown - hit", 0, 0, 2, None, None)])
@@ -40,9 +47,13 @@ def test_one_key_from_two_artists_is_one_pair_and_redirects_come_before_the_filt
 
 def test_plays_at_the_cutoff_or_without_a_time_are_trained_on(spark):
     plays = [("a", at(0)), ("a", at(WEEK)), ("b", at(1)), ("c", None), ("c", at(5))]
-    reduced = Interactions(spark.createDataFrame([("ana", time, "X", key) for key, time in plays], LISTENS_SCHEMA), None, 1, 1)
+    reduced = Interactions(
+        spark.createDataFrame([("ana", time, "X", key) for key, time in plays], LISTENS_SCHEMA), None, 1, 1
+    )
     once = 1 + 40 * math.log(2)
-    assert_rows(splits.by_time(reduced), [(0, 0, 1, 1, "train", once), (0, 1, 0, 1, "test", None), (0, 2, 1, 1, "train", once)])
+    assert_rows(
+        splits.by_time(reduced), [(0, 0, 1, 1, "train", once), (0, 1, 0, 1, "test", None), (0, 2, 1, 1, "train", once)]
+    )
 
 
 def test_the_holdout_meets_each_quota_under_any_partitioning(spark, like_a_cluster):
@@ -84,7 +95,9 @@ def evaluation_of(spark, lists, relevant, cutoffs):
     ranked = [(user, track, rank) for user, tracks in lists.items() for rank, track in enumerate(tracks, 1)]
     test = spark.createDataFrame([(user, track) for user, tracks in relevant.items() for track in tracks], CELLS)
     train = spark.createDataFrame([(0, 1, 3.0), (0, 9, 1.0)], f"{CELLS}, confidence float")
-    return Evaluation(spark.createDataFrame(ranked, f"{CELLS}, rank int"), splits.Split(train, test), spark.range(10), cutoffs)
+    return Evaluation(
+        spark.createDataFrame(ranked, f"{CELLS}, rank int"), splits.Split(train, test), spark.range(10), cutoffs
+    )
 
 
 def test_metrics_of_a_worked_example(spark):
@@ -107,6 +120,11 @@ def test_metrics_agree_with_mllib(spark):
     report = evaluation_of(spark, lists, relevant, [10]).ranking_report()
     pairs = spark.createDataFrame([(lists[user], relevant[user]) for user in lists], ["prediction", "label"])
     pairs = pairs.select(*(F.col(name).cast("array<double>") for name in pairs.columns))
-    names = {"precision@10": "precisionAtK", "recall@10": "recallAtK", "ndcg@10": "ndcgAtK", "map": "meanAveragePrecision"}
+    names = {
+        "precision@10": "precisionAtK",
+        "recall@10": "recallAtK",
+        "ndcg@10": "ndcgAtK",
+        "map": "meanAveragePrecision",
+    }
     expected = [(metric, RankingEvaluator(metricName=name, k=10).evaluate(pairs)) for metric, name in names.items()]
     assert_rows(report.select("metric", "metric_value"), expected)

@@ -35,7 +35,9 @@ def replayed():
             playlists[user][playlist_id] = SimpleNamespace(name=name, created=(seq, time), tracks={})
             ever_created.add((user, playlist_id))
         elif kind in ("rename_playlist", "delete_playlist", "add_track", "remove_track") and live is None:
-            not_found.append((seq, user, kind, playlist_id, "deleted" if (user, playlist_id) in ever_created else "unknown"))
+            not_found.append(
+                (seq, user, kind, playlist_id, "deleted" if (user, playlist_id) in ever_created else "unknown")
+            )
         elif kind == "rename_playlist":
             live.name = name
         elif kind == "delete_playlist":
@@ -48,7 +50,11 @@ def replayed():
 
 
 def numbered(by_owner):
-    return [(owner, key, place, value) for owner, own in by_owner.items() for place, (key, value) in enumerate(own.items(), 1)]
+    return [
+        (owner, key, place, value)
+        for owner, own in by_owner.items()
+        for place, (key, value) in enumerate(own.items(), 1)
+    ]
 
 
 def test_likes(events, replayed):
@@ -75,11 +81,18 @@ def test_like_checks_then_and_now(spark, events):
     chance = random.Random(14)
     users, items = ["relay", "ana", "nobody", None], [0, 1, 2, 99, None]
     questions = [(chance.choice(users), chance.choice(items), at(chance.randrange(-50, 950))) for _ in range(400)]
-    fields = ({"endpoint": "is_liked", "user_ref": user, "item_id": item, "requested_at": time} for user, item, time in questions)
+    fields = (
+        {"endpoint": "is_liked", "user_ref": user, "item_id": item, "requested_at": time}
+        for user, item, time in questions
+    )
 
     def liked(user, item, until):
-        own = [event for event in LOG if (event[2], event[6]) == (user, item) and event[1] <= until and item is not None]
-        return max(((event[0], event[3] == "like") for event in own if event[3] in ("like", "unlike")), default=(0, False))[1]
+        own = [
+            event for event in LOG if (event[2], event[6]) == (user, item) and event[1] <= until and item is not None
+        ]
+        return max(
+            ((event[0], event[3] == "like") for event in own if event[3] in ("like", "unlike")), default=(0, False)
+        )[1]
 
     expected = [(number, liked(*asked), liked(*asked[:2], at(9999))) for number, asked in enumerate(questions)]
     assert_rows(library.like_checks(spark.createDataFrame(requests_of(*fields), REQUESTS_SCHEMA), events), expected)

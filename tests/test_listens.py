@@ -56,7 +56,9 @@ def test_the_year_filter_reaches_the_parquet_scan(spark, tiny_tables, capsys):
 def test_one_year_of_the_history_is_read_alone(spark, tmp_path):
     rows = [("ana", time, "A", "t") for time in (datetime(2024, 12, 31, 23), datetime(2025, 1, 1), None)]
     months = jobs.partition_history(spark, stored(spark, rows, tmp_path / "in"), str(tmp_path))
-    assert_rows(months.select("listen_year", "listen_month", "n_listens"), [(2024, 12, 1), (2025, 1, 1), (None, None, 1)])
+    assert_rows(
+        months.select("listen_year", "listen_month", "n_listens"), [(2024, 12, 1), (2025, 1, 1), (None, None, 1)]
+    )
     for other_year in tmp_path.glob("history/listen_year=2024/*/*.parquet"):
         other_year.write_bytes(b"unreadable")
     year = spark.read.schema(LISTENS_SCHEMA).parquet(str(tmp_path / "history")).where(F.col("listen_year") == 2025)
@@ -95,13 +97,18 @@ def test_merged_dumps_count_once_across_stops_and_reruns(spark, tmp_path):
     assert merge("a") == 1
     assert merge() == 0
     epoch = datetime(1970, 1, 1)
-    expected = [("ana", "Ana - Tide", 4, 3, epoch, at(0)), *((name, "Ana - Tide", 1, 1, epoch, epoch) for name in "abc")]
+    expected = [
+        ("ana", "Ana - Tide", 4, 3, epoch, at(0)),
+        *((name, "Ana - Tide", 1, 1, epoch, epoch) for name in "abc"),
+    ]
     assert_rows(jobs.running_counts(spark, output).read("counts"), expected)
 
 
 def test_sessions_split_only_after_more_than_thirty_minutes(spark, like_a_cluster):
     plays = [(0, "a"), (0, "a"), (0, "b"), (30, "a"), (59, "a"), (89.1, "c"), (90, "a")]
-    frame = spark.createDataFrame([("ana", None, "X", "z"), *(("ana", at(t), "X", key) for t, key in plays)], LISTENS_SCHEMA)
+    frame = spark.createDataFrame(
+        [("ana", None, "X", "z"), *(("ana", at(t), "X", key) for t, key in plays)], LISTENS_SCHEMA
+    )
     assert_rows(sessions.sessions(frame), [("ana", 1, at(0), at(59), 4, 2), ("ana", 2, at(89.1), at(90), 2, 2)])
     steps = [("a", "b"), ("b", "a"), ("c", "a")]
     assert_rows(sessions.next_tracks(frame), [(f"X - {first}", 1, f"X - {then}", 1, 1.0) for first, then in steps])

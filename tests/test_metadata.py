@@ -55,7 +55,12 @@ def test_a_refresh_reads_up_to_its_date_and_can_be_repeated(spark, lines, tmp_pa
         sent = {"track_name": track, "artist_name": "Ana", "additional_info": {"recording_mbid": recording}}
         return json.dumps({"user_name": user, "listened_at": seconds, "track_metadata": sent})
 
-    plays = [("u", "Tide", 0, "R"), ("u", "Tide", 2 * DAY + 43_200, None), ("u", "Ebb", None, "orphan"), ("v", "Tide", 4 * DAY, "r")]
+    plays = [
+        ("u", "Tide", 0, "R"),
+        ("u", "Tide", 2 * DAY + 43_200, None),
+        ("u", "Ebb", None, "orphan"),
+        ("v", "Tide", 4 * DAY, "r"),
+    ]
     archive = zstd(tar_bytes([("top/listens/1970/1.listens", "\n".join(line(*play) for play in plays).encode())]))
     store = write_files(tmp_path / "store", {f"{FULL_DUMPS}a.tar.zst": archive, f"{FULL_DUMPS}b.tar.zst": archive[:-1]})
     source, output = str(tmp_path / "lines.parquet"), str(tmp_path / "out")
@@ -99,7 +104,8 @@ def test_features_cover_every_pair_once(spark, tiny_tables):
 def test_taste_clusters_are_tight_and_settled(spark, small_tables):
     statement = f"""
         SELECT user_name, unnest(list_distinct([lower(genre) FOR genre IN genres IF genre <> '']))
-        FROM ({metadata_sql.ENRICHED_LISTENS}) JOIN ({metadata_sql.ENTITIES}) ON entity = 'artist' AND mbid = artist_mbid
+        FROM ({metadata_sql.ENRICHED_LISTENS})
+        JOIN ({metadata_sql.ENTITIES}) ON entity = 'artist' AND mbid = artist_mbid
     """
     tastes = defaultdict(Counter)
     for user, term in run_sql(small_tables, statement)[1]:

@@ -95,7 +95,9 @@ def test_similar_users_and_tracks_are_the_nearest_by_cosine(model, factors):
 
 def test_each_request_gets_its_own_length_and_switch(spark, model, matrix, factors, heard):
     arguments = [("3", None, None), ("3", 100, True), ("003", 2, False), ("3", 101, True), ("nobody", 5, True)]
-    fields = ({"endpoint": "recommend", "user_ref": ref, "max_rows": n, "filter_liked": hide} for ref, n, hide in arguments)
+    fields = (
+        {"endpoint": "recommend", "user_ref": ref, "max_rows": n, "filter_liked": hide} for ref, n, hide in arguments
+    )
     found = answers.recommend_answers(spark.createDataFrame(requests_of(*fields), REQUESTS_SCHEMA), model, matrix)
     order = np.argsort(-(factors[1] @ factors[0][3]).round(12), kind="stable").tolist()
     unheard = [track for track in order if not heard[3, track]]
@@ -137,7 +139,9 @@ def test_the_factor_model_meets_the_quality_targets(spark, medium_tables):
 
 def test_the_search_marks_the_setting_with_the_highest_ndcg(matrix, split):
     trials = selection.search_settings(matrix, split, [2, 24], [0.1], iterations=3).collect()
-    assert [(row.n_factors, row.is_best) for row in sorted(trials, key=lambda row: row.ndcg_at_10)] == [(2, False), (24, True)]
+    assert [
+        (row.n_factors, row.is_best) for row in sorted(trials, key=lambda row: row.ndcg_at_10)
+    ] == [(2, False), (24, True)]
 
 
 def test_the_comparison_measures_all_recommenders_on_the_same_users(spark, small_tables):
@@ -146,7 +150,9 @@ def test_the_comparison_measures_all_recommenders_on_the_same_users(spark, small
     baseline = {metric: rest for metric, *rest in run_sql(small_tables, neighborhood_sql.METRICS_REPORT)[1]}
     assert {row.n_users for row in rows.values()} == {baseline["map"][-1]}
     assert rows["popularity"].ndcg_at_10 == pytest.approx(baseline["ndcg@10"][0])
-    assert rows["popularity"].coverage == pytest.approx(run_sql(small_tables, neighborhood_sql.COVERAGE_NOVELTY)[1][0][2])
+    assert rows["popularity"].coverage == pytest.approx(
+        run_sql(small_tables, neighborhood_sql.COVERAGE_NOVELTY)[1][0][2]
+    )
     assert min(rows["als"].recall_at_10, rows["item_based"].recall_at_10) > rows["popularity"].recall_at_10
     assert not rows["popularity"].meets_targets
 
@@ -165,7 +171,9 @@ def test_the_feature_model_finds_the_listeners_of_tracks_it_never_saw(matrix, en
     hidden = checkpoint(track_artists.groupBy("artist_mbid").agg(F.max("track_id").alias("track_id")))
     shown = replace(matrix, cells=matrix.cells.join(hidden, "track_id", "left_anti"))
     hybrid = FeatureHybrid.fit(shown, track_artists, genres.artist_terms(entities), QUICK)
-    recordings = hidden.selectExpr("string(track_id) recording_mbid", "artist_mbid", "2025 release_year", "'key' track_key")
+    recordings = hidden.selectExpr(
+        "string(track_id) recording_mbid", "artist_mbid", "2025 release_year", "'key' track_key"
+    )
     offers = hybrid.shelves(recordings, n=3).where("shelf = 'new'").collect()
     by_chance = heard[:, [row.track_id for row in hidden.collect()]].mean()
     assert len(offers) == 3 * len(heard)
@@ -182,7 +190,11 @@ def test_the_session_model_learns_order_and_reads_long_sessions_to_their_end(spa
     chance = np.random.default_rng(16)
     runs = {f"user {n}": (int(chance.integers(12)), int(chance.integers(2, 7))) for n in range(1500)}
     runs["relay"] = (0, 2 * sequence.STRETCH_PLAYS + 7)
-    rows = [(user, at(step), "A", str((start + step) % 12)) for user, (start, length) in runs.items() for step in range(length)]
+    rows = [
+        (user, at(step), "A", str((start + step) % 12))
+        for user, (start, length) in runs.items()
+        for step in range(length)
+    ]
     plays = sequence.in_order(sessions.session_plays(spark.createDataFrame(rows, LISTENS_SCHEMA)))
     predicted = sequence.SessionModel.fit(plays, width=16, epochs=8).next_tracks(1).collect()
     right = {row.user_name: row.track_key == f"A - {sum(runs[row.user_name]) % 12}" for row in predicted}

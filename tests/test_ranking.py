@@ -47,7 +47,9 @@ def test_an_empty_table_can_be_numbered(frame):
 
 def test_running_totals_carry_over_partitions(frame, rows):
     value = F.col("value")
-    totals = with_preceding(frame, ["owner"], ["turn"], {"sum": (F.sum, value), "min": (F.min, value), "max": (F.max, value)})
+    totals = with_preceding(
+        frame, ["owner"], ["turn"], {"sum": (F.sum, value), "min": (F.min, value), "max": (F.max, value)}
+    )
     expected = []
     for group in by_owner(rows):
         seen = []
@@ -86,7 +88,9 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, configure, caps
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    plays = spark.range(60_000, numPartitions=8).withColumn("user", F.when(F.col("id") % 5 > 0, -1).otherwise(F.col("id")))
+    plays = spark.range(60_000, numPartitions=8).withColumn(
+        "user", F.when(F.col("id") % 5 > 0, -1).otherwise(F.col("id"))
+    )
     joined = join_summary(plays, plays.groupBy("user").count(), "user").groupBy("user").agg(F.max("id"), F.max("count"))
     assert len(joined.collect()) == 12_001
     joined.explain()

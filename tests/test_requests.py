@@ -12,7 +12,9 @@ KEYS = ["Zoe  - \tTide ", "zoe - tide (live)", "100% Ebb", "100 percent ebb", "
 
 
 def logged(spark, endpoint, *arguments):
-    return spark.createDataFrame(requests_of(*({"endpoint": endpoint, **given} for given in arguments)), REQUESTS_SCHEMA)
+    return spark.createDataFrame(
+        requests_of(*({"endpoint": endpoint, **given} for given in arguments)), REQUESTS_SCHEMA
+    )
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +39,9 @@ def test_a_number_means_an_id_before_it_means_a_name(spark):
 @pytest.mark.parametrize("endpoint", requests.LIST_SIZES)
 def test_list_sizes_are_checked_at_both_ends(spark, endpoint):
     default, greatest = requests.LIST_SIZES[endpoint]
-    asked = logged(spark, endpoint, *({"max_rows": size, "search_text": " "} for size in (None, 0, 1, greatest, greatest + 1)))
+    asked = logged(
+        spark, endpoint, *({"max_rows": size, "search_text": " "} for size in (None, 0, 1, greatest, greatest + 1))
+    )
     expected = [(default, True), (0, False), (1, True), (greatest, True), (greatest + 1, False)]
     assert_rows(requests.checked(asked).select("list_size", "valid"), expected)
     with pytest.raises(ValueError):

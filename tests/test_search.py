@@ -24,7 +24,9 @@ def best_of(scores, k):
     """``row, rank, column, score`` for each row's best finite scores, ties by the smaller column."""
     order = np.argsort(-scores.round(9), axis=1, kind="stable")[:, :k].tolist()
     ranked = ((row, rank, column) for row, columns in enumerate(order) for rank, column in enumerate(columns, 1))
-    return [(row, rank, column, scores.item(row, column)) for row, rank, column in ranked if scores[row, column] > -np.inf]
+    return [
+        (row, rank, column, scores.item(row, column)) for row, rank, column in ranked if scores[row, column] > -np.inf
+    ]
 
 
 @pytest.mark.parametrize("block_values", [300, 1_000_000])
@@ -76,7 +78,9 @@ def test_sparse_neighbours_with_features_that_almost_everyone_holds(spark, weigh
 
     scores = unit_rows(weights) @ unit_rows(weights).T
     scores[(scores == 0) | np.eye(600, dtype=bool)] = -np.inf
-    found = sparse_neighbors(spark.createDataFrame(entries, "id bigint, feature bigint, weight double"), 4, block_entries)
+    found = sparse_neighbors(
+        spark.createDataFrame(entries, "id bigint, feature bigint, weight double"), 4, block_entries
+    )
     assert_rows(found.drop("dot"), best_of(scores, 4))
 
 
@@ -110,7 +114,9 @@ def test_clustered_search_keeps_its_recall_on_vectors_without_structure(spark):
     queries, items = chance.normal(size=(400, 24)), chance.normal(size=(900, 24))
     items[::3] = items[0]
     scores = unit_rows(queries) @ unit_rows(items).T
-    found = clustered_search(vector_frame(spark, queries, "query_id"), vector_frame(spark, items, "item_id"), 5).collect()
+    found = clustered_search(
+        vector_frame(spark, queries, "query_id"), vector_frame(spark, items, "item_id"), 5
+    ).collect()
     assert len({(row.query_id, row.item_id) for row in found}) == len(found) == 400 * 5
     assert all(row.score == pytest.approx(scores[row.query_id, row.item_id]) for row in found)
     fifth = np.sort(scores, axis=1)[:, -5]

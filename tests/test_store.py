@@ -43,12 +43,20 @@ def store_of(request, spark, tmp_path):
 def test_archives_count_whole_or_not_at_all(spark, store_of, tmp_path):
     members = [("top/a", b"old"), ("top/link", None), ("top/empty", b""), ("top/a", b"new"), ("../../up.gz", b"out")]
     tar = tar_bytes(members)
-    damaged = {"none": b"", "page": b"<html>", "cut": zstd(tar)[:-4], "short": zstd(tar[:1100]), "text": zstd(b"x" * 999)}
+    damaged = {
+        "none": b"",
+        "page": b"<html>",
+        "cut": zstd(tar)[:-4],
+        "short": zstd(tar[:1100]),
+        "text": zstd(b"x" * 999),
+    }
     archives = {f"{DAILY_DUMPS}{name}.tar.zst": content for name, content in {"good": zstd(tar), **damaged}.items()}
     store, output = store_of({**archives, f"{DAILY_DUMPS}left.tar.zst.tmp": b"?"}), tmp_path / "out"
 
     assert_rows(acquisition.extract_archives(spark, store, str(output)), [(1, 0, 5, 3)])
-    written = {str(path.relative_to(output / "files")): path for path in (output / "files").rglob("*") if path.is_file()}
+    written = {
+        str(path.relative_to(output / "files")): path for path in (output / "files").rglob("*") if path.is_file()
+    }
     assert sorted(written) == ["_receipts/good.json", "good/%2E%2E/%2E%2E/up.gz", "good/top/a", "good/top/empty"]
     assert [written[name].read_bytes() for name in sorted(written)[1:]] == [b"out", b"new", b""]
     manifest = spark.read.parquet(str(output / "manifest")).dropna().select("member_path", "member_bytes", "sha256")
@@ -66,7 +74,11 @@ def test_a_rerun_skips_finished_archives_and_redoes_interrupted_ones(spark, stor
 
 def test_one_year_is_pulled_out_and_other_archives_are_reported(spark, store_of, tmp_path):
     old = [("top/listens/2024/12.listens", b"old"), ("listens/2025/1.listens", b"no top folder")]
-    archives = {"both": zstd(tar_bytes([*old, ("top/listens/2025/1.listens", b"new")])), "old": zstd(tar_bytes(old)), "bad": b""}
+    archives = {
+        "both": zstd(tar_bytes([*old, ("top/listens/2025/1.listens", b"new")])),
+        "old": zstd(tar_bytes(old)),
+        "bad": b"",
+    }
     store = store_of({f"{FULL_DUMPS}{name}.tar.zst": content for name, content in archives.items()})
     report = acquisition.extract_year(spark, store, str(tmp_path / "out"), 2025)
     assert_rows(report, [(f"{FULL_DUMPS}bad.tar.zst", "unreadable"), (f"{FULL_DUMPS}old.tar.zst", "nothing for 2025")])
@@ -98,12 +110,20 @@ def test_checksums_follow_the_first_line_that_mentions_the_file(spark, store_of,
     objects |= {"raw/metadata/1/SHA256SUMS": "\n".join(lines).encode() + b"\xff", "raw/metadata/2/good.tar.xz": b"data"}
     assert_rows(acquisition.verify_checksums(spark, store_of(objects), str(tmp_path)), [(1, 2, 1, 1, False)])
     statuses = spark.read.parquet(str(tmp_path / "checksums")).select("expected_sha256", "status")
-    expected = [(digest, "valid"), (digest.upper(), "invalid"), ("1", "invalid"), (None, "unlisted"), (None, "unchecked")]
+    expected = [
+        (digest, "valid"),
+        (digest.upper(), "invalid"),
+        ("1", "invalid"),
+        (None, "unlisted"),
+        (None, "unchecked"),
+    ]
     assert_rows(statuses, expected)
 
 
 def test_the_inventory_lists_empty_areas_and_rounds_half_up(spark):
-    objects = spark.createDataFrame([("a/x/y", 1_005_000_000), ("a/z", 0), ("ab/", 9)], "object_key string, size_bytes long")
+    objects = spark.createDataFrame(
+        [("a/x/y", 1_005_000_000), ("a/z", 0), ("ab/", 9)], "object_key string, size_bytes long"
+    )
     assert_rows(store_audit.inventory(objects, ["a/", "b/"]), [("a/", 2, 1_005_000_000, 1.01), ("b/", 0, 0, 0.0)])
 
 
@@ -111,7 +131,9 @@ def test_a_sync_plan_can_be_limited_and_tried_dry(spark, store_of, tmp_path):
     html = "".join(f'<a href="music-dump-{serial}-1-1-incremental/">' for serial in (9, 10, 2, 3, 3))
     pages, output = str(tmp_path / "pages"), tmp_path / "out"
     schema = "fetch_id long, url string, fetched_at timestamp_ntz, html string"
-    spark.createDataFrame([(1, "new//", at(1), html), (2, "old", at(0), html), (3, "x", at(2), None)], schema).write.parquet(pages)
+    spark.createDataFrame(
+        [(1, "new//", at(1), html), (2, "old", at(0), html), (3, "x", at(2), None)], schema
+    ).write.parquet(pages)
     name = "music-listens-dump-{}-1-1-incremental.tar.zst".format
     store = store_of({DAILY_DUMPS + name(2): b""})
 
@@ -129,7 +151,9 @@ def unpacked_in_memory(data_dir, prefix):
             try:
                 raw = pa.CompressedInputStream(pa.BufferReader(stored["object_bytes"]), "zstd").read()
                 with tarfile.open(fileobj=io.BytesIO(raw)) as tar:
-                    archives[stored["object_key"]] = {each.name: tar.extractfile(each).read() for each in tar if each.isreg()}
+                    archives[stored["object_key"]] = {
+                        each.name: tar.extractfile(each).read() for each in tar if each.isreg()
+                    }
             except (OSError, tarfile.TarError):
                 archives[stored["object_key"]] = None
     return archives
@@ -138,7 +162,9 @@ def unpacked_in_memory(data_dir, prefix):
 def test_the_stored_daily_dumps_unpack_as_they_do_in_memory(spark, small_tables):
     expected = []
     for key, members in unpacked_in_memory(small_tables, DAILY_DUMPS).items():
-        extracted = [(key, path, "extracted", len(content), sha256(content)) for path, content in (members or {}).items()]
+        extracted = [
+            (key, path, "extracted", len(content), sha256(content)) for path, content in (members or {}).items()
+        ]
         expected += [(key, None, "failed", None, None)] if members is None else extracted
     assert_rows(queries.extract_dump_archives(spark, small_tables), expected)
 

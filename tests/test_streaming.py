@@ -34,8 +34,15 @@ def deliver(spark, inbox, rows, schema):
 
 
 def dump(name, seconds):
-    lines = [listen_line("ana", "Tide", seconds), "broken", listen_line("ana", "Tide", None), listen_line(name, "Ebb", 5)]
-    return [(name, path, number, line) for path in ("listens.json", "notes.txt") for number, line in enumerate(lines, 1)]
+    lines = [
+        listen_line("ana", "Tide", seconds),
+        "broken",
+        listen_line("ana", "Tide", None),
+        listen_line(name, "Ebb", 5),
+    ]
+    return [
+        (name, path, number, line) for path in ("listens.json", "notes.txt") for number, line in enumerate(lines, 1)
+    ]
 
 
 def test_a_restart_takes_only_new_files_even_if_they_are_older(spark, inbox, output):
@@ -88,7 +95,9 @@ def test_snapshots_bound_what_a_read_touches(spark, output):
 
 
 def test_the_ledger_goes_on_past_failed_archives(spark, tmp_path, inbox, output):
-    lines = "\n".join([listen_line("ana", "Tide", 60), "broken", listen_line("ana", "Tide", None), listen_line("bo", "Ebb", 0)])
+    lines = "\n".join(
+        [listen_line("ana", "Tide", 60), "broken", listen_line("ana", "Tide", None), listen_line("bo", "Ebb", 0)]
+    )
     good = zstd(tar_bytes([("top/COPYING", b"text\n"), ("top/01.listens", lines.encode()), ("top/empty", b"")]))
     for arrivals in ({"c": good, "b": good[:-3]}, {"a": zstd(tar_bytes([]))}):
         write_files(tmp_path / "inbox", {f"{DAILY_DUMPS}{name}.tar.zst": content for name, content in arrivals.items()})
@@ -111,7 +120,9 @@ def test_likes_and_playlists_follow_the_sequence_and_not_the_arrival(spark, inbo
         streams.follow_playlists(spark, inbox, f"{output}/playlists")
         arrived = spark.read.parquet(inbox)
         assert_rows(stored_likes(spark, f"{output}/likes"), library.likes(arrived))
-        contents = library.playlists_with_tracks(arrived).withColumn("tracks", F.col("tracks.item_id")).drop("created_at")
+        contents = library.playlists_with_tracks(arrived).withColumn(
+            "tracks", F.col("tracks.item_id")
+        ).drop("created_at")
         assert_rows(stored_playlists(spark, f"{output}/playlists"), contents)
 
 
@@ -121,7 +132,9 @@ def test_a_late_or_invalid_write_replaces_nothing(spark, inbox, output):
 
     newest = write(5, [0.5] * 512)
     invalid = [None, [1.0] * 511, [0.0] * 512, [None] + [1.0] * 511, [float("nan")] * 512]
-    for batch in ([newest], [write(2, [1.0] * 512), newest], [write(6 + n, bad, "ab"[n % 2]) for n, bad in enumerate(invalid)]):
+    for batch in (
+        [newest], [write(2, [1.0] * 512), newest], [write(6 + n, bad, "ab"[n % 2]) for n, bad in enumerate(invalid)]
+    ):
         deliver(spark, inbox, batch, WRITES_SCHEMA)
         report = streams.follow_vectors(spark, inbox, output)
     assert_rows(FestivalIndex(spark, output).vectors(), [newest])
