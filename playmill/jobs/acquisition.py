@@ -58,7 +58,7 @@ def extract_archives(spark: SparkSession, store: str, output: str, limit: int |
 
 
 def extract_year(spark: SparkSession, store: str, output: str, year: int) -> DataFrame:
-    """Unpack one year's folder of the full-history archives into ``files/`` and list it in ``manifest``.
+    """Unpack one year's folder of the full-history archives into ``files-YEAR/`` and list it in ``manifest``.
 
     The report names the archives that are unreadable or lack the year.
     """
@@ -67,6 +67,6 @@ def extract_year(spark: SparkSession, store: str, output: str, year: int) -> Dat
         return member_path.split("/", 2)[2] if f"/listens/{year}/" in member_path else None
 
     archives = read_store(spark, store).where(key_between(FULL_DUMPS, LISTEN_ARCHIVE))
-    manifest = write_table(unpack_archives(archives, f"{output}/files", FULL_DUMPS, place), output, "manifest")
+    manifest = write_table(unpack_archives(archives, f"{output}/files-{year}", FULL_DUMPS, place), output, "manifest")
     problem = F.when(F.col("outcome") == "failed", "unreadable").otherwise(f"nothing for {year}")
     return manifest.where(F.col("member_path").isNull()).select("object_key", problem.alias("problem"))

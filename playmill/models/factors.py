@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmill.functions.track_keys import key_artist, key_title
+from playmill.operators.clustered_search import ClusteredSearch
 from playmill.operators.dense_search import DenseSearch
 from playmill.scratch import checkpoint
 from playmill.sources import files
@@ -21,12 +22,14 @@ SHOWN_DECIMALS = 4
 class FactorModel:
     """``users`` (``user_id, user_name, factors``), ``tracks`` likewise, and the settings that produced them.
 
-    The score of a track for a user is the dot product of their factors.
+    The score of a track for a user is the dot product of their factors. Lists are exact unless the model is
+    made :meth:`approximate`.
     """
 
     users: DataFrame
     tracks: DataFrame
     settings: dict[str, Any]
+    search: type[DenseSearch] = DenseSearch
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FactorModel:
@@ -47,6 +50,10 @@ class FactorModel:
             files.write_json(spark, f"{folder}/settings.json", self.settings)
         return self.load(spark, folder)
 
+    def approximate(self) -> FactorModel:
+        """The same model, searched through clusters: for catalogues too large to score in full for everyone."""
+        return replace(self, search=ClusteredSearch)
+
     def factor_table(self) -> DataFrame:
         """Both sides as ``side, id, name, factors``."""
         users, tracks = self.users.select(F.lit("user"), "*"), self.tracks.select(F.lit("track"), "*")
@@ -61,7 +68,7 @@ class FactorModel:
         barred = None if heard is None else heard.selectExpr("user_id query_id", "track_id item_id")
         if barred is not None and users is not None:
             barred = barred.join(queries, "query_id", "left_semi")
-        found = DenseSearch(n).run(queries, _vectors(self.tracks, "item_id"), barred)
+        found = self.search(n).run(queries, _vectors(self.tracks, "item_id"), barred)
         return found.toDF("user_id", "rank", "track_id", "score")
 
     def with_names(self, recommendations: DataFrame) -> DataFrame:
@@ -83,12 +90,12 @@ class FactorModel:
 
     def similar_tracks(self, n: int = 10, of: DataFrame | None = None) -> DataFrame:
         """The ``n`` nearest tracks by cosine, for every track or for each ``track_id`` in ``of``."""
-        similar = _similar(self.tracks, n, of).withColumn("score", F.round("score", SHOWN_DECIMALS))
-        return similar.withColumnRenamed("similar_name", "similar_key")
+        similar = _similar(self.tracks, self.search(n, cosine=True), of, "similar_key")
+        return similar.withColumn("score", F.round("score", SHOWN_DECIMALS))
 
     def similar_users(self, n: int = 10, of: DataFrame | None = None) -> DataFrame:
         """The ``n`` nearest users by cosine, for every user or for each ``user_id`` in ``of``."""
-        return _similar(self.users, n, of)
+        return _similar(self.users, self.search(n, cosine=True), of, "similar_name")
 
 
 def _vectors(side: DataFrame, id_column: str, only: DataFrame | None = None) -> DataFrame:
@@ -100,15 +107,14 @@ def _vectors(side: DataFrame, id_column: str, only: DataFrame | None = None) ->
     return vectors.toDF(id_column, "vector")
 
 
-def _similar(side: DataFrame, n: int, of: DataFrame | None) -> DataFrame:
+def _similar(side: DataFrame, search: DenseSearch, of: DataFrame | None, similar_name: str) -> DataFrame:
     key, name, _ = side.columns
     return (
-        DenseSearch(n, cosine=True)
-        .neighbors(_vectors(side, "item_id"), _vectors(side, "item_id", only=of))
+        search.neighbors(_vectors(side, "item_id"), _vectors(side, "item_id", only=of))
         .toDF(key, "rank", "similar_id", "score")
         .join(side, key)
-        .join(side.selectExpr(f"{key} similar_id", f"{name} similar_name"), "similar_id")
-        .select(key, "rank", name, "similar_id", "similar_name", "score")
+        .join(side.selectExpr(f"{key} similar_id", f"{name} {similar_name}"), "similar_id")
+        .select(key, "rank", name, "similar_id", similar_name, "score")
     )
 
 

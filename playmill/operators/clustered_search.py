@@ -1,8 +1,9 @@
-"""Approximate cosine search through an inverted file: a query only meets the items of its nearest clusters."""
+"""Approximate vector search through an inverted file: a query only meets the items of its nearest clusters."""
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmill.functions.vectors import from_matrix, to_matrix
+from playmill.functions.vectors import from_matrix, to_matrix, vector_fault
 from playmill.operators.dense_search import DenseSearch
 from playmill.operators.partitioning import fan_out
 from playmill.operators.ranking import draw
@@ -27,40 +28,48 @@ _TRAINING_ITEMS_PER_CLUSTER = 128
 _TRIAL_QUERIES = 256
 
 
-def clustered_search(
-    queries: DataFrame, items: DataFrame, k: int, target_recall: float = 0.93, seed: int = 42
-) -> DataFrame:
-    """Find about the ``k`` best ``(item_id, vector)`` for each ``(query_id, vector)``, with true cosines.
+@dataclass(frozen=True)
+class ClusteredSearch(DenseSearch):
+    """Finds most of what :class:`DenseSearch` finds, with true scores, for a fraction of the arithmetic.
 
     How many clusters a query visits is calibrated: a few queries are answered exactly, and the number is the
-    least that would have found ``target_recall`` of their answers. No vector may be zero.
+    least that would have found ``target_recall`` of their answers.
     """
-    search = DenseSearch(k, cosine=True)
-    n_items = items.count()
-    n_clusters = min(max(n_items // _CLUSTER_ITEMS, _FEWEST_CLUSTERS), n_items // (2 * k), MAX_CLUSTERS)
-    if n_clusters < 2:
-        return search.run(queries, items)
-
-    trial = checkpoint(draw(queries, _TRIAL_QUERIES, "query_id", seed))
-    centres, answers = concurrently(
-        items.sparkSession,
-        lambda: _cluster_centres(items, n_items, n_clusters, seed),
-        lambda: checkpoint(search.run(trial, items)),
-    )
-    filed = checkpoint(items.withColumn("shard", _nearest(centres, 1)[0]))
-
-    visits_needed = (
-        answers.join(filed.select("item_id", "shard"), "item_id")
-        .join(trial.select("query_id", _nearest(centres, len(centres)).alias("route")), "query_id")
-        .agg(F.percentile(F.array_position("route", F.col("shard")), target_recall))
-    )
-    visits = max(math.ceil(visits_needed.first()[0] or 1), _visits_to_fill(filed, len(centres), k))
-    routed = checkpoint(fan_out(queries).withColumn("shard", _nearest(centres, visits)))
-    return search.run(routed.withColumn("shard", F.explode("shard")), filed)
+
+    target_recall: float = 0.93
+    seed: int = 42
+
+    def run(self, queries: DataFrame, items: DataFrame, barred: DataFrame | None = None) -> DataFrame:
+        exact = super().run
+        n_items = items.count()
+        n_clusters = min(max(n_items // _CLUSTER_ITEMS, _FEWEST_CLUSTERS), n_items // (2 * self.k), MAX_CLUSTERS)
+        if n_clusters < 2:
+            return exact(queries, items, barred)
+
+        trial = checkpoint(draw(queries, _TRIAL_QUERIES, "query_id", self.seed))
+        trial_barred = None if barred is None else barred.join(trial, "query_id", "left_semi")
+        centres, answers = concurrently(
+            items.sparkSession,
+            lambda: _cluster_centres(items, n_items, n_clusters, self.seed),
+            lambda: checkpoint(exact(trial, items, trial_barred)),
+        )
+        filed = checkpoint(items.withColumn("shard", _nearest(centres, 1)[0]))
+        shards = filed.select("item_id", "shard")
+
+        visits_needed = (
+            answers.join(shards, "item_id")
+            .join(trial.select("query_id", _nearest(centres, len(centres)).alias("route")), "query_id")
+            .agg(F.percentile(F.array_position("route", F.col("shard")), self.target_recall))
+        )
+        visits = max(math.ceil(visits_needed.first()[0] or 1), _visits_to_fill(filed, len(centres), self.k))
+        routed = checkpoint(fan_out(queries).withColumn("shard", _nearest(centres, visits)))
+        filed_barred = None if barred is None else barred.join(shards, "item_id")
+        return exact(routed.withColumn("shard", F.explode("shard")), filed, filed_barred)
 
 
 def _cluster_centres(items: DataFrame, n_items: int, n_clusters: int, seed: int) -> np.ndarray:
-    training = items.sample(min(1.0, _TRAINING_ITEMS_PER_CLUSTER * n_clusters / n_items), seed)
+    sample = items.sample(min(1.0, _TRAINING_ITEMS_PER_CLUSTER * n_clusters / n_items), seed)
+    training = sample.where(vector_fault("vector").isNull())
     kmeans = KMeans(k=n_clusters, distanceMeasure="cosine", initMode="random", maxIter=8, seed=seed)
     return np.array(kmeans.fit(training.select(array_to_vector("vector").alias("features"))).clusterCenters())
 

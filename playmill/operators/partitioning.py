@@ -14,9 +14,9 @@ def cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
-def fan_out(frame: DataFrame) -> DataFrame:
+def fan_out(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all tasks ahead of a step that multiplies them; by size alone they would share a few."""
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def spread(scan: DataFrame) -> DataFrame:

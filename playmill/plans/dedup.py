@@ -78,7 +78,7 @@ class TrackDedup:
         compared = join_summary(self._norms, self._block_sizes().where("compared"), "block_key", "left_semi")
         members = checkpoint(compared.select("block_key", traits.alias("a")))
         matching = [F.col(f"a.{trait}") == F.col(f"b.{trait}") for trait in equal_in]
-        return fan_out(members).join(
+        return fan_out(members, "block_key").join(
             members.toDF("other_block", "b"),
             [F.col("block_key") == F.col("other_block"), F.col("a.norm") < F.col("b.norm"), *matching],
         )

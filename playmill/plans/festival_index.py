@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmill.functions.vectors import vector_fault
-from playmill.operators.clustered_search import clustered_search
+from playmill.operators.clustered_search import ClusteredSearch
 from playmill.operators.dense_search import DenseSearch
 from playmill.operators.partitioning import fan_out
 from playmill.operators.text_embedding import with_embedding
@@ -96,12 +96,10 @@ def search(questions: DataFrame, index: DataFrame, k: int = RESULTS, approximate
     index = checkpoint(index)
     queries = checkpoint(valid(questions).selectExpr("question_id query_id", "embedding vector"))
     items = index.selectExpr("vector_id item_id", "embedding vector")
-    if approximate:
-        found = clustered_search(queries, items, k)
-    else:
-        found = DenseSearch(k, cosine=True, level_ties=True).run(queries, items)
+    method = ClusteredSearch(k, cosine=True) if approximate else DenseSearch(k, cosine=True, level_ties=True)
     return (
-        found.toDF("question_id", "rank", "vector_id", "score")
+        method.run(queries, items)
+        .toDF("question_id", "rank", "vector_id", "score")
         .join(index, "vector_id")
         .select("question_id", "rank", "vector_id", "score", "metadata.*")
         .withColumnRenamed("text", "lineup_text")

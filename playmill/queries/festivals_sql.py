@@ -22,8 +22,6 @@ answers AS (
 
 UPSERTED_VECTORS = f"WITH {_ANSWERS} SELECT vector_id, write_seq, n_writes, embedding, metadata FROM indexed"
 
-LATEST_WRITES = f"WITH {_ANSWERS} SELECT vector_id, write_seq, written_at, embedding, metadata FROM indexed"
-
 CLOSEST_FESTIVALS = f"WITH {_ANSWERS} SELECT * FROM answers"
 
 LOW_RELEVANCE = f"""

@@ -49,8 +49,6 @@ PLAYLISTS = f"WITH {_STATE} SELECT * FROM live"
 
 PLAYLIST_TRACKS = f"WITH {_STATE} SELECT * FROM listed"
 
-PLAYLIST_CONTENTS = f"WITH {_STATE} SELECT * FROM filled"
-
 LIBRARY_DOCUMENTS = f"""
 WITH {_STATE}
 SELECT user_name,

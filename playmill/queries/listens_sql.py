@@ -49,11 +49,6 @@ SELECT dump_name, member_path, is_listen_file, count(*) AS n_lines,
 FROM decoded GROUP BY ALL
 """
 
-DUMP_PLAY_COUNTS = f"""
-WITH {_PARSED}
-SELECT user_name, {TRACK_KEY} AS track_key, count(*) AS play_count, {_PERIOD} FROM parsed GROUP BY ALL
-"""
-
 MERGED_PLAY_COUNTS = f"""
 WITH {_PARSED}, {PLAYS_CLAUSE}
 SELECT user_name, {TRACK_KEY} AS track_key, count(*) AS play_count, count(dump_name) AS new_plays, {_PERIOD}

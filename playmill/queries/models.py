@@ -29,6 +29,12 @@ def _model(spark: SparkSession, data_dir: str) -> FactorModel:
     return FactorModel.load(spark, _trained(spark, saved_matrix_of(spark, data_dir)))
 
 
+def _recommended(spark: SparkSession, data_dir: str, approximate: bool) -> DataFrame:
+    matrix, output = saved_matrix_of(spark, data_dir), scratch_folder(spark, "recommendations")
+    recommendations.recommend(spark, _trained(spark, matrix), matrix, output, approximate=approximate)
+    return read_parquet(spark, f"{output}/recommendations")
+
+
 def _split_matrix(spark: SparkSession, data_dir: str) -> str:
     folder = saved_matrix_of(spark, data_dir)
     training.split_matrix(spark, folder)
@@ -40,8 +46,8 @@ def _track_artists(spark: SparkSession, data_dir: str, matrix: PlayMatrix, entit
     return checkpoint(matrix.tracks.join(artists, "track_key").select("track_id", "artist_mbid"))
 
 
-def _matrix_and_entities(spark: SparkSession, data_dir: str) -> list:
-    return concurrently(spark, lambda: matrix_of(spark, data_dir), lambda: entities_of(spark, data_dir))
+def _matrix_and_entities(spark: SparkSession, data_dir: str) -> tuple[PlayMatrix, DataFrame]:
+    return tuple(concurrently(spark, lambda: matrix_of(spark, data_dir), lambda: entities_of(spark, data_dir)))
 
 
 def train_als_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +62,12 @@ def training_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten best unheard tracks under the factor model, with names."""
-    matrix, output = saved_matrix_of(spark, data_dir), scratch_folder(spark, "recommendations")
-    recommendations.recommend(spark, _trained(spark, matrix), matrix, output)
-    return read_parquet(spark, f"{output}/recommendations")
+    return _recommended(spark, data_dir, approximate=False)
+
+
+def approx_batch_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly the same ten tracks per user, found among the most promising clusters of tracks only."""
+    return _recommended(spark, data_dir, approximate=True)
 
 
 def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

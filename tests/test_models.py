@@ -13,6 +13,7 @@ from playmill.models.feature_hybrid import FeatureHybrid
 from playmill.models.graph import fit_graph
 from playmill.plans import genres, metadata, neighborhood, sessions, splits
 from playmill.plans.evaluation import TARGETS, Evaluation, headline
+from playmill.plans.matrix import CELL
 from playmill.queries import inputs, models, neighborhood_sql
 from playmill.scratch import checkpoint
 from playmill.sources.tables import read_table
@@ -86,6 +87,16 @@ def test_recommendations_are_the_best_unheard_tracks(model, matrix, factors, hea
     assert all(row.track_key == f"{row.artist} - {row.track}" for row in named)
 
 
+def test_approximate_lists_hold_most_of_the_exact_ones(model, matrix, heard):
+    def pairs(lists, columns):
+        return set(map(tuple, lists.select(columns).collect()))
+
+    exact, near = (pairs(each.recommend(10, matrix.cells), CELL) for each in (model, model.approximate()))
+    assert len(near & exact) >= 0.85 * len(exact) and not any(heard[cell] for cell in near)
+    exact, near = (pairs(each.similar_tracks(), ["track_id", "similar_id"]) for each in (model, model.approximate()))
+    assert len(near & exact) >= 0.85 * len(exact) and all(track != other for track, other in near)
+
+
 def test_similar_users_and_tracks_are_the_nearest_by_cosine(model, factors):
     for similar, vectors in zip((model.similar_users(), model.similar_tracks()), factors):
         cosines = unit_rows(vectors) @ unit_rows(vectors).T

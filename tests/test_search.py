@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from playmill.functions.vectors import unit_rows
-from playmill.operators.clustered_search import clustered_search
+from playmill.operators.clustered_search import ClusteredSearch
 from playmill.operators.dense_search import DenseSearch
 from playmill.operators.sparse_search import sparse_neighbors
 from playmill.operators.substring_search import first_matches
@@ -114,9 +114,8 @@ def test_clustered_search_keeps_its_recall_on_vectors_without_structure(spark):
     queries, items = chance.normal(size=(400, 24)), chance.normal(size=(900, 24))
     items[::3] = items[0]
     scores = unit_rows(queries) @ unit_rows(items).T
-    found = clustered_search(
-        vector_frame(spark, queries, "query_id"), vector_frame(spark, items, "item_id"), 5
-    ).collect()
+    search = ClusteredSearch(5, cosine=True)
+    found = search.run(vector_frame(spark, queries, "query_id"), vector_frame(spark, items, "item_id")).collect()
     assert len({(row.query_id, row.item_id) for row in found}) == len(found) == 400 * 5
     assert all(row.score == pytest.approx(scores[row.query_id, row.item_id]) for row in found)
     fifth = np.sort(scores, axis=1)[:, -5]

@@ -82,8 +82,8 @@ def test_one_year_is_pulled_out_and_other_archives_are_reported(spark, store_of,
     store = store_of({f"{FULL_DUMPS}{name}.tar.zst": content for name, content in archives.items()})
     report = acquisition.extract_year(spark, store, str(tmp_path / "out"), 2025)
     assert_rows(report, [(f"{FULL_DUMPS}bad.tar.zst", "unreadable"), (f"{FULL_DUMPS}old.tar.zst", "nothing for 2025")])
-    assert [path.read_bytes() for path in tmp_path.glob("out/files/**/*.listens")] == [b"new"]
-    assert (tmp_path / "out/files/both/2025/1.listens").exists()
+    assert [path.read_bytes() for path in tmp_path.glob("out/files-2025/**/*.listens")] == [b"new"]
+    assert (tmp_path / "out/files-2025/both/2025/1.listens").exists()
 
 
 def test_lines_are_read_from_every_kind_of_tar(spark, store_of):
