@@ -1,5 +1,10 @@
 """Scraping, embedding and searching festivals. The pages and the chat turns are made up for the tests."""
 
+import re
+from html.parser import HTMLParser
+from itertools import takewhile
+from xml.etree.ElementTree import TreeBuilder
+
 import numpy as np
 import pytest
 
@@ -47,6 +52,53 @@ def test_scraping_follows_the_structure_of_the_page(pages):
     assert_rows(festivals.scrape(pages), expected)
 
 
+class WellFormedPage(HTMLParser):
+    """Builds an element tree of a page whose tags are balanced, to scrape it a second, independent way."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.tree = TreeBuilder()
+        self.feed(re.sub("(?s)<script>.*?</script>", "", f"<page>{html}</page>"))
+
+    def handle_starttag(self, tag, attrs):
+        self.tree.start(tag, dict(attrs))
+        if tag in ("br", "img", "meta"):
+            self.tree.end(tag)
+
+    def handle_endtag(self, tag):
+        self.tree.end(tag)
+
+    def handle_data(self, data):
+        self.tree.data(data)
+
+    def festivals(self):
+        def text(element):
+            return "".join(piece.strip() for piece in element.itertext())
+
+        root = self.tree.close()
+        following = {child: parent[place + 1 :] for parent in root.iter() for place, child in enumerate(parent)}
+        for heading in root.iter("h3"):
+            if title := re.match(festivals.HEADING, text(heading)):
+                blocks = list(takewhile(lambda block: block.tag not in ("h2", "h3"), following[heading]))
+                links = [(link.get("href"), text(link)) for block in blocks for link in block.findall(".//a[@href]")]
+                sentences = [text(block) for block in blocks if text(block)[:3] in ("Du ", "Le ")]
+                places = ["", *(place for sentence in sentences for place in re.findall(festivals.PLACE, sentence)[:1])]
+                sites = "|".join(festivals.TICKET_SITES)
+                shops = ["", *(url for url, label in links if "billetterie" in label.lower() or re.search(sites, url))]
+                lineup = dict.fromkeys(label for url, label in links if label and "/artiste/" in url)
+                yield *title.groups(), places[-1].strip(), shops[-1] if shops[-1][:4] == "http" else None, list(lineup)
+
+
+def test_the_fetched_pages_scrape_as_their_element_trees_do(spark, medium_tables):
+    _, fetched = run_sql(medium_tables, "SELECT page_id, html FROM festival_pages WHERE html IS NOT NULL")
+    expected = [
+        (page_id, number, *festival)
+        for page_id, html in fetched
+        for number, festival in enumerate(WellFormedPage(html).festivals())
+    ]
+    assert_rows(queries.scrape_festivals(spark, medium_tables), expected)
+
+
 def test_index_ids_keep_the_gaps_of_empty_lineups(pages):
     documents = festivals.index_documents(festivals.scrape(pages)).select("vector_id", "lineup_text", "billetterie")
     first = ("festival_0", "Bo & Cy, Ana, Dee", "https://a.example/?x=1&y=2")
