@@ -1,7 +1,9 @@
-"""Expressions on vectors held as arrays, and their conversion to and from NumPy inside tasks."""
+"""Expressions on vectors held as arrays, and the NumPy helpers that tasks use on them."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -56,3 +58,23 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale each row to length one; zero rows stay zero."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1)
+
+
+def falling_order(scores: np.ndarray, decimals: int) -> np.ndarray:
+    """Each row's columns from the best score down; scores that agree to ``decimals`` keep their order."""
+    return np.argsort(-np.round(scores.astype(np.float64), decimals), axis=1, kind="stable")
+
+
+def top_columns(scores: np.ndarray, k: int, decimals: int) -> np.ndarray:
+    """The first ``k`` of :func:`falling_order`, without sorting whole rows.
+
+    The winners must lie in the ``k`` stretches of a row that have the best maxima.
+    """
+    n_columns = scores.shape[1]
+    stretch = max(1, math.isqrt(n_columns // k))
+    maxima = np.maximum.reduceat(scores, np.arange(0, n_columns, stretch), axis=1)
+    stretches = np.sort(falling_order(maxima, decimals)[:, :k], axis=1)
+    columns = (stretches[:, :, None] * stretch + np.arange(stretch)).reshape(len(scores), -1)
+    values = np.take_along_axis(scores, np.minimum(columns, n_columns - 1), axis=1)
+    values[columns >= n_columns] = -np.inf
+    return np.take_along_axis(columns, falling_order(values, decimals)[:, :k], axis=1)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmill.functions.vectors import or_empty, to_matrix, unit_rows
+from playmill.functions.vectors import falling_order, or_empty, to_matrix, top_columns, unit_rows
 from playmill.operators.partitioning import MAX_TASKS, block_of, cores, task_per_block
 from playmill.operators.ranking import SCORE_DECIMALS, score_level, top_k
 from playmill.scratch import checkpoint
@@ -23,8 +23,8 @@ from playmill.scratch import checkpoint
 # Vector values in one block, and scores that a task holds at a time.
 BLOCK_VALUES = 8_000_000
 _SCORES_AT_ONCE = 16_000_000
-# Multiplications that are worth a task of their own.
-_TASK_WORK = 200_000_000
+# The fewest queries for which it pays to send a task its own copy of the items.
+_FEWEST_QUERIES = 500
 # Beyond this many decimals, a matrix product may give equal vectors different scores.
 _NOISE_DECIMALS = 12
 
@@ -82,15 +82,16 @@ class DenseSearch:
             items.select(*shard, F.size("vector").alias("offered")), allowMissingColumns=True
         )
         item_blocks = F.greatest(F.ceil(F.sum("offered") / self.block_values), F.lit(1))
-        tasks = F.least(F.sum("offered") / _TASK_WORK * F.count("asked"), F.lit(cores(items)))
-        query_blocks = F.greatest(F.ceil(F.sum("asked") / self.block_values), F.ceil(tasks), F.lit(1))
+        needed = F.ceil(F.sum("asked") / self.block_values)
+        # More query blocks than needed fill up the last wave of tasks, as long as each keeps enough queries.
+        filling = F.floor(F.ceil(needed * item_blocks / cores(items)) * cores(items) / item_blocks)
+        query_blocks = F.greatest(needed, F.least(filling, F.floor(F.count("asked") / _FEWEST_QUERIES)), F.lit(1))
         layout = sizes.groupBy(*shard).agg(query_blocks.alias("query_blocks"), item_blocks.alias("item_blocks"))
         if not shard:
             counts = layout.first().asDict()
             return {name: F.lit(count) for name, count in counts.items()}, math.prod(counts.values())
         layout = checkpoint(layout)
-        n_tiles = layout.agg(F.sum(F.col("query_blocks") * F.col("item_blocks"))).first()[0] or 1
-        return layout, min(n_tiles, 2 * cores(items))
+        return layout, layout.agg(F.sum(F.col("query_blocks") * F.col("item_blocks"))).first()[0] or 1
 
 
 def _tiled(side: DataFrame, layout: DataFrame | dict[str, Column]) -> DataFrame:
@@ -153,7 +154,7 @@ class _ItemBlock:
         """Return each query's best columns and their scores; a barred column scores minus infinity."""
         coarse = queries.astype(np.float32) @ self._coarse.T
         coarse.ravel()[barred] = -np.inf
-        shortlist = _top_columns(coarse, self.shortlist, self._decimals)
+        shortlist = top_columns(coarse, self.shortlist, self._decimals)
         columns, scores = self._rescore(queries, shortlist, coarse)
 
         # Where an item off the shortlist may be within the error of single precision, look again in full.
@@ -162,7 +163,7 @@ class _ItemBlock:
         if unsure.any():
             fine = queries[unsure] @ self._vectors.T
             fine[np.isneginf(coarse[unsure])] = -np.inf
-            shortlist = _top_columns(fine, self._k, self._decimals)
+            shortlist = top_columns(fine, self._k, self._decimals)
             columns[unsure], scores[unsure] = self._rescore(queries[unsure], shortlist, fine)
         return columns, scores
 
@@ -173,24 +174,5 @@ class _ItemBlock:
         columns = np.sort(shortlist, axis=1)
         scores = np.einsum("qd,qcd->qc", queries, self._vectors[columns])
         scores[np.isneginf(np.take_along_axis(table, columns, axis=1))] = -np.inf
-        order = _falling(scores, self._decimals)[:, : self._k]
+        order = falling_order(scores, self._decimals)[:, : self._k]
         return np.take_along_axis(columns, order, axis=1), np.take_along_axis(scores, order, axis=1)
-
-
-def _falling(scores: np.ndarray, decimals: int) -> np.ndarray:
-    return np.argsort(-np.round(scores.astype(np.float64), decimals), axis=1, kind="stable")
-
-
-def _top_columns(scores: np.ndarray, k: int, decimals: int) -> np.ndarray:
-    """Each row's ``k`` best columns in order, ties to the left, without sorting whole rows.
-
-    The winners must lie in the ``k`` stretches of the row that have the best maxima.
-    """
-    n_columns = scores.shape[1]
-    stretch = max(1, math.isqrt(n_columns // k))
-    maxima = np.maximum.reduceat(scores, np.arange(0, n_columns, stretch), axis=1)
-    stretches = np.sort(_falling(maxima, decimals)[:, :k], axis=1)
-    columns = (stretches[:, :, None] * stretch + np.arange(stretch)).reshape(len(scores), -1)
-    values = np.take_along_axis(scores, np.minimum(columns, n_columns - 1), axis=1)
-    values[columns >= n_columns] = -np.inf
-    return np.take_along_axis(columns, _falling(values, decimals)[:, :k], axis=1)
