@@ -5,6 +5,7 @@ accents instead, which agrees with the library for Latin, Cyrillic and kana.
 """
 
 _EDGE = r"[^\pL\pN_)\]）]"
+# A bracket that holds one of the variant tags as a whole word.
 _VARIANT = (
     rf"(?i)[(\[（]([^)\]）]*{_EDGE})?(remix|rmx|live|acoustic|radio.?edit|radio.?version|remaster|remastered|official"
     rf"|video|clip|lyric|version|edit|extended|instrumental|cover|tribute|karaoke)({_EDGE}[^)\]）]*)?[)\]）]"
@@ -48,6 +49,7 @@ def _longest_word(text: str) -> str:
     return f"list_min(list_transform({words}, lambda w, i: {{'size': -length(w), 'place': i, 'word': w}})).word"
 
 
+# The roman numerals from one to twelve.
 _ROMAN = "['i', 'ii', 'iii', 'iv', 'v', 'vi', 'vii', 'viii', 'ix', 'x', 'xi', 'xii']"
 _DEDUP = rf"""RECURSIVE
 keys AS ({normalized("track_index")}),

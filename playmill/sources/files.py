@@ -41,12 +41,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """Return the paths of what lies directly in a folder."""
-    filesystem, target = resolve(spark, folder)
-    return [status.getPath().toString() for status in filesystem.listStatus(target)]
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """Return the sorted paths that match a glob pattern."""
     filesystem, target = resolve(spark, pattern)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 from typing import Any
 
@@ -33,6 +34,8 @@ METADATA_ARCHIVE = ".tar.xz"
 OBJECTS_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp_ntz, object_bytes binary"
 
 _LISTING = pa.schema({"path": pa.string(), "modificationTime": pa.timestamp("us", "UTC"), "length": pa.int64()})
+# The folders at this depth of a store are shared out, each to be listed in full by one task.
+_SHARED_LEVELS = 3
 _ROWS_PER_BATCH = 64
 
 
@@ -58,23 +61,27 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
         return objects_of_table(read_parquet(spark, path, OBJECTS_SCHEMA))
     allow_hot_key_splits(spark)
     root = files.qualified(spark, path).rstrip("/")
-    areas = spark.createDataFrame([(area,) for area in files.children(spark, root)], "location string")
-    listing = areas.mapInArrow(_list_files, from_arrow_schema(_LISTING))
-    return objects_of_listing(checkpoint(fan_out(listing)), root)
-
-
-def _list_files(areas: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List each area of a store in a task. Spark's own ``binaryFile`` listing would leave out empty files."""
-    for area in (location for batch in areas for location in batch["location"].to_pylist()):
-        filesystem, path = files.task_filesystem(area)
-        itself = filesystem.get_file_info(path)
-        found = [itself] if itself.is_file else filesystem.get_file_info(pyarrow.fs.FileSelector(path, recursive=True))
-        rows = [
-            {"path": area + entry.path.removeprefix(path), "modificationTime": entry.mtime, "length": entry.size}
-            for entry in found
-            if entry.is_file
-        ]
-        yield pa.RecordBatch.from_pylist(rows, _LISTING)
+    listing = spark.range(1, numPartitions=1).select(
+        F.lit(root).alias("path"), F.lit(None).cast("long").alias("length")
+    )
+    for depth in range(_SHARED_LEVELS + 1):
+        descend = partial(_descend, to_the_end=depth == _SHARED_LEVELS)
+        listing = fan_out(listing.mapInArrow(descend, from_arrow_schema(_LISTING)))
+    return objects_of_listing(checkpoint(listing), root)
+
+
+def _descend(batches: Iterator[pa.RecordBatch], to_the_end: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each folder, which has no length, by its content. Spark's own listing would leave out empty files."""
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        content = [entry]
+        if entry["length"] is None:
+            filesystem, folder = files.task_filesystem(entry["path"])
+            content = [
+                dict(zip(_LISTING.names, (entry["path"] + found.path.removeprefix(folder), found.mtime, found.size)))
+                for found in filesystem.get_file_info(pyarrow.fs.FileSelector(folder, recursive=to_the_end))
+                if found.is_file or not to_the_end
+            ]
+        yield pa.RecordBatch.from_pylist(content, _LISTING)
 
 
 def objects_of_table(table: DataFrame) -> DataFrame:
