@@ -8,6 +8,7 @@ from html.parser import HTMLParser
 from typing import Any
 
 import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -99,12 +100,12 @@ class _Outline(HTMLParser):
         return {"heading": self.text(heading), "blocks": blocks, "links": links}
 
 
-def _sections(html: str) -> list[dict[str, Any]]:
-    outline = _Outline(html)
-    return [outline.section(index) for index, node in enumerate(outline.nodes) if node.tag == "h3"]
+def _sections(pages: pa.Array) -> pa.Array:
+    outlines = (_Outline(html or "") for html in pages.to_pylist())
+    found = [[page.section(index) for index, node in enumerate(page.nodes) if node.tag == "h3"] for page in outlines]
+    return pa.array(found, _SECTIONS)
 
 
-@F.arrow_udf(from_arrow_type(_SECTIONS))
-def page_sections(pages: pa.Array) -> pa.Array:
+def page_sections(html: Column | str) -> Column:
     """For each ``h3`` of a page: its text, the texts of the blocks under it, and the links in those."""
-    return pa.array([_sections(html or "") for html in pages.to_pylist()], _SECTIONS)
+    return F.arrow_udf(_sections, from_arrow_type(_SECTIONS))(html)

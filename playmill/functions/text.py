@@ -8,7 +8,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # U+10000 is a letter anyway; naming one makes the JVM look behind by code point instead of by UTF-16 unit.
 _WORD = "\\p{L}\\p{N}_\U00010000"
@@ -44,12 +43,12 @@ def grams(text: Column | str, length: int, shortest: int | None = None) -> Colum
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{shortest or length},{length}}}))."), 1)
 
 
-@F.arrow_udf(StringType())
 def _decompose(text: pa.Array) -> pa.Array:
     return pc.utf8_normalize(text, "NFD")
 
 
 def fold(text: Column | str) -> Column:
     """Reduce text to lower-case words without accents or punctuation, separated by single spaces."""
-    plain = F.lower(F.regexp_replace(_decompose(text), r"\p{Mn}+", ""))
+    decomposed = F.arrow_udf(_decompose, "string")(text)
+    plain = F.lower(F.regexp_replace(decomposed, r"\p{Mn}+", ""))
     return F.trim(F.regexp_replace(plain, unicode_pattern(r"\W+"), " "))

@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from playmill.functions import track_keys
 from playmill.functions.similarity import may_score, sorted_words, subsequence_score
@@ -123,7 +122,7 @@ class TrackDedup:
         roots = (
             self._links.groupBy("block_key")
             .agg(F.flatten(F.collect_list("ends")).alias("norm_id"))
-            .withColumn("root_id", _smallest_connected("norm_id"))
+            .withColumn("root_id", F.arrow_udf(_smallest_connected, "array<bigint>")("norm_id"))
             .select(F.inline(F.arrays_zip("norm_id", "root_id")))
             .distinct()
             .join(self._norms.selectExpr("norm_id root_id", "norm_key root_key"), "root_id")
@@ -195,7 +194,6 @@ def _pair_scores() -> list[Column]:
     ]
 
 
-@F.arrow_udf(ArrayType(LongType()))
 def _smallest_connected(ends: pa.Array) -> pa.Array:
     """Replace each id in lists of link ends (two per link) by the smallest id connected to it."""
     ids, nodes = np.unique(ends.flatten().to_numpy(), return_inverse=True)
