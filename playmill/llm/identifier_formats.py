@@ -73,10 +73,12 @@ def _iban(text: Column, permute: Feistel) -> Column:
 
 
 def _north_american_phone(text: Column, permute: Feistel) -> Column:
-    """Area code and exchange start with 2 to 9, with or without the country code ahead."""
+    """A country code stays. An area code or exchange that starts with 2 to 9, as assigned ones do, does so again."""
     digits = _digits(text)
-    number = permute(F.slice(digits, -10, 10), F.lit([2, 0, 0, 2, 0, 0, 0, 0, 0, 0]), F.lit([9] * 10))
-    return _refill(text, r"\d", F.concat(F.slice(digits, 1, F.size(digits) - 10), number))
+    number = F.slice(digits, -10, 10)
+    lows = F.transform(number, lambda digit, place: F.when(place.isin(0, 3) & (digit >= 2), 2).otherwise(0))
+    highs = F.transform(number, lambda digit, place: F.when(place.isin(0, 3) & (digit < 2), 1).otherwise(9))
+    return _refill(text, r"\d", F.concat(F.slice(digits, 1, F.size(digits) - 10), permute(number, lows, highs)))
 
 
 def _international_phone(text: Column, permute: Feistel) -> Column:
@@ -162,13 +164,10 @@ def date_format(layout: str) -> Format:
 EMAIL = Format("email", r"[\w.%+-]++@(?:[A-Za-z0-9-]++\.){1,8}[A-Za-z]{2,}", _email_address)
 
 NUMBERS = (
-    Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    Format("card", r"[2-6]\d{12,18}|\d{16}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
     Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)", _iban),
-    Format(
-        "phone",
-        r"(?:\+1[ .-]?|1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}|\+1 ?[2-9]\d\d[2-9]\d{6}",
-        _north_american_phone,
-    ),
+    Format("phone", r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}", _north_american_phone),
+    Format("phone", r"(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}", _north_american_phone),
     Format("phone", r"\+[2-9](?:[ .-]?\d){7,14}", _international_phone),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
