@@ -33,6 +33,12 @@ def scaled(vector: Column | str, factor: Column | float) -> Column:
     return F.transform(vector, lambda value: (value * factor).cast("float"))
 
 
+def dot(vector: Column | str, other: Column | str) -> Column:
+    """The dot product."""
+    products = F.zip_with(vector, other, lambda left, right: left.cast("double") * right)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def vector_length(vector: Column | str) -> Column:
     """The Euclidean length."""
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value.cast("double") * value))

@@ -1,18 +1,20 @@
 """One ranking model of tracks, artists and genres, so that tracks nobody has heard can be ranked too.
 
 A play counts for the track, for its artist and for the artist's genres, and all three get vectors in the same
-space as the users (collective factorisation; Singh and Gordon, 2008). A track leans on the vectors of its
-artist and genres the more, the fewer listeners it has; a new track has nothing else.
+space as the users (collective factorisation; Singh and Gordon, 2008). A regression then learns what vector to
+expect of a track, given those of its artist and genres. A track leans on that prior the more, the fewer listeners it
+has; a new track has nothing else.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmill.functions.vectors import added, scaled
+from playmill.functions.vectors import added, dot, scaled
 from playmill.models.als import AlsSettings, as_weights, solve_als
 from playmill.operators.dense_search import DenseSearch
 from playmill.operators.factorization import BlockedMatrix
@@ -26,8 +28,7 @@ HYBRID_SETTINGS = AlsSettings(iterations=8)
 
 # A play says less about liking an artist than about liking the track, and less still about liking a genre.
 _ARTIST_ALPHA, _GENRE_ALPHA = 10.0, 2.0
-# How much of a liking for the artist, and for all of the artist's genres, carries over to any one track.
-_ARTIST_SHARE, _GENRE_SHARE = 0.3, 0.1
+_KINDS = ["artist", "genre"]
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,7 @@ class FeatureHybrid:
     users: DataFrame
     tracks: DataFrame
     priors: DataFrame
+    width: int
 
     @classmethod
     def fit(
@@ -56,43 +58,47 @@ class FeatureHybrid:
         rows, columns = solve_als(BlockedMatrix.of(cells, settings.factors), settings)
 
         vectors = checkpoint(columns.vectors())
-        shares = features.join(vectors, "id").select("artist_mbid", scaled("vector", F.col("share")).alias("prior"))
-        priors = checkpoint(sum_vectors(shares, ["artist_mbid"], "prior"))
+        track_vectors, profiles = vectors.withColumnRenamed("id", "track_id"), _profiles(features, vectors)
+        shares = _learned_shares(track_artists.join(track_vectors, "track_id").join(profiles, "artist_mbid"))
+        prior = added(*(scaled(kind, share) for kind, share in shares.items()))
+        priors = checkpoint(profiles.select("artist_mbid", prior.alias("prior")))
         doubt = 1 / (1 + F.zeroifnull("count"))
         tracks = (
-            matrix.tracks.join(vectors.withColumnRenamed("id", "track_id"), "track_id", "left")
+            matrix.tracks.join(track_vectors, "track_id", "left")
             .join(matrix.cells.groupBy("track_id").count(), "track_id", "left")
             .join(track_artists.join(priors, "artist_mbid"), "track_id", "left")
             .select("track_id", "track_key", added(scaled("vector", 1 - doubt), scaled("prior", doubt)))
             .toDF("item_id", "track_key", "vector")
         )
-        return cls(matrix, checkpoint(rows.vectors().toDF("query_id", "vector")), checkpoint(tracks).dropna(), priors)
+        users = checkpoint(rows.vectors().toDF("query_id", "vector"))
+        return cls(matrix, users, checkpoint(tracks).dropna(), priors, settings.factors)
 
     def known_tracks(self, n: int = 10) -> DataFrame:
         """Each user's ``n`` best unheard tracks of the matrix."""
-        heard = self.matrix.cells.selectExpr("user_id query_id", "track_id item_id")
-        return self._best(self.tracks, n, heard).withColumnRenamed("item_id", "track_id")
+        return self._best(self.tracks, n, self._heard()).withColumnRenamed("item_id", "track_id")
 
-    def new_tracks(self, recordings: DataFrame, n: int = 10) -> DataFrame:
-        """Each user's ``n`` best among unheard catalogue recordings.
+    def shelves(self, recordings: DataFrame, n: int = 10) -> DataFrame:
+        """Two lists per user: the ``shelf`` ``new`` of ``recordings``, and ``all``, where known tracks compete too.
 
-        The model cannot tell one artist's new recordings apart, so each artist is offered with their latest.
+        Every recording is scored. Those with the same features tie, and then the latest comes first.
         """
-        latest = F.max_by(F.struct("recording_mbid", "track_key"), F.struct("release_year", "recording_mbid"))
-        offered = recordings.groupBy("artist_mbid").agg(latest.alias("latest")).join(self.priors, "artist_mbid")
-        items = checkpoint(offered.select("latest.*", "prior").toDF("item_id", "track_key", "vector"))
-        return self._best(items, n).withColumnRenamed("item_id", "recording_mbid")
-
-    def shelves(self, recordings: DataFrame, n: int = 10) -> DataFrame:
-        """Both lists by name, as the ``shelf`` ``known`` and the ``shelf`` ``new``."""
-        known, new = concurrently(
+        latest_first = [F.desc("release_year"), "recording_mbid"]
+        numbered = number_rows(recordings, "item_id", latest_first, start=self.matrix.tracks.count())
+        vector = F.coalesce("prior", F.array_repeat(F.lit(0).cast("float"), self.width)).alias("vector")
+        scored = numbered.join(self.priors, "artist_mbid", "left")
+        new = checkpoint(scored.select("item_id", "recording_mbid", "track_key", vector))
+        everything = self.tracks.withColumn("track_id", F.col("item_id")).unionByName(new, allowMissingColumns=True)
+        mixed, only_new = concurrently(
             recordings.sparkSession,
-            lambda: self.known_tracks(n).withColumn("shelf", F.lit("known")),
-            lambda: self.new_tracks(recordings, n).withColumn("shelf", F.lit("new")),
+            lambda: self._best(everything, n, self._heard()).withColumn("shelf", F.lit("all")),
+            lambda: self._best(new, n).withColumn("shelf", F.lit("new")),
         )
-        both = known.unionByName(new, allowMissingColumns=True).join(self.matrix.users, "user_id")
+        both = mixed.unionByName(only_new, allowMissingColumns=True).join(self.matrix.users, "user_id")
         return both.select("user_id", "user_name", "shelf", "rank", "track_id", "recording_mbid", "track_key", "score")
 
+    def _heard(self) -> DataFrame:
+        return self.matrix.cells.selectExpr("user_id query_id", "track_id item_id")
+
     def _best(self, items: DataFrame, n: int, barred: DataFrame | None = None) -> DataFrame:
         found = DenseSearch(n).run(self.users, items, barred)
         return found.join(items.drop("vector"), "item_id").withColumnRenamed("query_id", "user_id")
@@ -102,13 +108,28 @@ def _artist_features(track_artists: DataFrame, terms: DataFrame) -> DataFrame:
     """Each artist's features, namely itself and its genres. Their ``id`` is negative, unlike that of a track."""
     own = track_artists.select("artist_mbid").distinct().select(
         "artist_mbid",
-        F.concat(F.lit("artist:"), "artist_mbid").alias("feature"),
+        F.lit("artist").alias("kind"),
+        F.col("artist_mbid").alias("feature"),
         F.lit(_ARTIST_ALPHA).alias("alpha"),
-        F.lit(_ARTIST_SHARE).alias("share"),
+        F.lit(1.0).alias("portion"),
     )
     genres = terms.join(terms.groupBy("artist_mbid").agg(F.count("*").alias("n_terms")), "artist_mbid").select(
-        "artist_mbid", F.concat(F.lit("genre:"), "term"), F.lit(_GENRE_ALPHA), _GENRE_SHARE / F.col("n_terms")
+        "artist_mbid", F.lit("genre"), "term", F.lit(_GENRE_ALPHA), 1 / F.col("n_terms")
     )
-    features = checkpoint(own.union(genres))
-    numbers = number_rows(features.select("feature").distinct(), "number", ["feature"], start=1)
-    return features.join(numbers, "feature").withColumn("id", -F.col("number"))
+    features, name = checkpoint(own.union(genres)), ["kind", "feature"]
+    numbers = number_rows(features.select(name).distinct(), "number", name, start=1)
+    return features.join(numbers, name).withColumn("id", -F.col("number"))
+
+
+def _profiles(features: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Per artist, its own vector as ``artist`` and the mean of its genres' as ``genre``; either may be null."""
+    portions = features.join(vectors, "id").withColumn("vector", scaled("vector", F.col("portion")))
+    sums = sum_vectors(portions, ["artist_mbid", "kind"], "vector")
+    return checkpoint(sums.groupBy("artist_mbid").pivot("kind", _KINDS).agg(F.first("vector")))
+
+
+def _learned_shares(tracks: DataFrame) -> dict[str, float]:
+    """The multiples of a track's ``artist`` and ``genre`` vectors whose sum is nearest to its own, by least squares."""
+    products = tracks.agg(*(F.zeroifnull(F.sum(dot(kind, other))) for kind in _KINDS for other in (*_KINDS, "vector")))
+    equations = np.reshape(products.first(), (len(_KINDS), -1))
+    return dict(zip(_KINDS, np.linalg.lstsq(equations[:, :-1], equations[:, -1])[0].tolist()))
