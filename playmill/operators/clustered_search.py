@@ -1,90 +1,50 @@
-"""Approximate vector search through an inverted file: a query only meets the items of its nearest clusters."""
+"""Approximate vector search through an inverted file: a query only meets the items of its most promising cells."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmill.functions.vectors import from_matrix, to_matrix, vector_fault
 from playmill.operators.dense_search import DenseSearch
-from playmill.operators.partitioning import fan_out
 from playmill.operators.ranking import draw
 from playmill.scratch import checkpoint
 from playmill.session import concurrently
 
-# The bound on the number of centres is what makes it safe to ship them to every task.
-MAX_CLUSTERS = 4096
-# Sending a query to a cluster costs as much as scoring hundreds of items, so smaller clusters would not pay.
-_CLUSTER_ITEMS = 1000
-_FEWEST_CLUSTERS = 16
-_TRAINING_ITEMS_PER_CLUSTER = 128
-_TRIAL_QUERIES = 256
-
 
 @dataclass(frozen=True)
 class ClusteredSearch(DenseSearch):
     """Finds most of what :class:`DenseSearch` finds, with true scores, for a fraction of the arithmetic.
 
-    How many clusters a query visits is calibrated: a few queries are answered exactly, and the number is the
-    least that would have found ``target_recall`` of their answers.
+    All items are clustered, into groups of about ``cluster_items`` but at least ``min_clusters``; sending a query to a
+    cluster costs as much as scoring hundreds of items. How many cells a query visits is calibrated: ``trial_queries``
+    are answered exactly, and the number is the least that would have found ``target_recall`` of their answers.
+    A query whose list is still short, for instance because those cells' items are barred, goes on to the others.
     """
 
     target_recall: float = 0.93
-    seed: int = 42
+    cluster_items: int = 1000
+    min_clusters: int = 16
+    trial_queries: int = 256
 
     def run(self, queries: DataFrame, items: DataFrame, barred: DataFrame | None = None) -> DataFrame:
-        exact = super().run
         n_items = items.count()
-        n_clusters = min(max(n_items // _CLUSTER_ITEMS, _FEWEST_CLUSTERS), n_items // (2 * self.k), MAX_CLUSTERS)
-        if n_clusters < 2:
-            return exact(queries, items, barred)
+        if not n_items:
+            return self._scan(queries, items, barred)
 
-        trial = checkpoint(draw(queries, _TRIAL_QUERIES, "query_id", self.seed))
+        trial = checkpoint(draw(queries, self.trial_queries, "query_id", self.seed))
         trial_barred = None if barred is None else barred.join(trial, "query_id", "left_semi")
-        centres, answers = concurrently(
+        index, answers = concurrently(
             items.sparkSession,
-            lambda: _cluster_centres(items, n_items, n_clusters, self.seed),
-            lambda: checkpoint(exact(trial, items, trial_barred)),
+            lambda: self._index(items, max(n_items // self.cluster_items, self.min_clusters)),
+            lambda: checkpoint(self._scan(trial, items, trial_barred)),
         )
-        filed = checkpoint(items.withColumn("shard", _nearest(centres, 1)[0]))
-        shards = filed.select("item_id", "shard")
-
         visits_needed = (
-            answers.join(shards, "item_id")
-            .join(trial.select("query_id", _nearest(centres, len(centres)).alias("route")), "query_id")
+            answers.join(index.items.select("item_id", "shard"), "item_id")
+            .join(index.routes(trial), "query_id")
             .agg(F.percentile(F.array_position("route", F.col("shard")), self.target_recall))
         )
-        visits = max(math.ceil(visits_needed.first()[0] or 1), _visits_to_fill(filed, len(centres), self.k))
-        routed = checkpoint(fan_out(queries).withColumn("shard", _nearest(centres, visits)))
-        filed_barred = None if barred is None else barred.join(shards, "item_id")
-        return exact(routed.withColumn("shard", F.explode("shard")), filed, filed_barred)
-
-
-def _cluster_centres(items: DataFrame, n_items: int, n_clusters: int, seed: int) -> np.ndarray:
-    sample = items.sample(min(1.0, _TRAINING_ITEMS_PER_CLUSTER * n_clusters / n_items), seed)
-    training = sample.where(vector_fault("vector").isNull())
-    kmeans = KMeans(k=n_clusters, distanceMeasure="cosine", initMode="random", maxIter=8, seed=seed)
-    return np.array(kmeans.fit(training.select(array_to_vector("vector").alias("features"))).clusterCenters())
-
-
-def _nearest(centres: np.ndarray, n: int) -> Column:
-    """The numbers of the ``n`` clusters closest to the ``vector`` column, closest first."""
-
-    @F.arrow_udf("array<int>")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        return from_matrix(np.argsort(to_matrix(vectors) @ -centres.T, axis=1)[:, :n].astype(np.int32))
-
-    return nearest("vector")
-
-
-def _visits_to_fill(filed: DataFrame, n_clusters: int, k: int) -> int:
-    """How many clusters are sure to hold ``k`` items, even if they are the smallest."""
-    sizes = sorted(row["count"] for row in filed.groupBy("shard").count().collect())
-    return n_clusters - len(sizes) + int(np.searchsorted(np.cumsum(sizes), k)) + 1
+        visits = math.ceil(visits_needed.first()[0] or 1)
+        return self._search_index(index, queries, barred, visits, floor=F.lit(math.inf))

@@ -2,6 +2,10 @@
 
 Queries and items are hashed into blocks of bounded size. A task multiplies one block of each and emits only
 the ``k`` best items per query, so the full table of scores is never shuffled, stored or held in memory.
+
+Items that fill several blocks are filed by direction and length first. A query then takes its ``k``-th score from
+its most promising cells, and goes on only to the cells whose upper bound can match it. The answers stay exact; how
+much is saved depends on how clustered the vectors are and how much their lengths differ.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 from playmill.functions.vectors import falling_order, or_empty, to_matrix, top_columns, unit_rows
 from playmill.operators.partitioning import MAX_TASKS, block_of, cores, task_per_block
 from playmill.operators.ranking import SCORE_DECIMALS, score_level, top_k
+from playmill.operators.vector_index import VectorIndex
 from playmill.scratch import checkpoint
 
 # Vector values in one block, and scores that a task holds at a time.
@@ -27,6 +32,17 @@ _SCORES_AT_ONCE = 16_000_000
 _FEWEST_QUERIES = 500
 # Beyond this many decimals, a matrix product may give equal vectors different scores.
 _NOISE_DECIMALS = 12
+_FIRST_VISITS = 2
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """The numbers of query and item blocks: a table of them per shard if there is a shard column, else constants."""
+
+    shard: list[str]
+    blocks: DataFrame | dict[str, Column]
+    n_item_blocks: int
+    n_tiles: int
 
 
 @dataclass(frozen=True)
@@ -34,12 +50,15 @@ class DenseSearch:
     """A search for each query's ``k`` best items, by dot product or by ``cosine``.
 
     Ties go to the smaller item id. With ``level_ties``, scores that agree to nine decimals are tied.
+    ``max_clusters`` bounds the centres that are shipped to every task; beyond it, clusters grow larger.
     """
 
     k: int
     cosine: bool = False
     level_ties: bool = False
     block_values: int = BLOCK_VALUES
+    max_clusters: int = 16_384
+    seed: int = 42
 
     def run(self, queries: DataFrame, items: DataFrame, barred: DataFrame | None = None) -> DataFrame:
         """Search ``(item_id, vector)`` for ``(query_id, vector)``; return ``query_id, rank, item_id, score``.
@@ -48,8 +67,42 @@ class DenseSearch:
         ``shard`` column, a query only meets the items of its shard; it may be listed under several shards.
         Queries and items are read twice, so pass stored or checkpointed tables.
         """
-        shard = ["shard"] if "shard" in items.columns else []
-        layout, n_tiles = self._layout(queries, items, shard)
+        layout = self._layout(queries, items)
+        if layout.shard or layout.n_item_blocks == 1:
+            return self._scan(queries, items, barred, layout)
+        index = self._index(items, layout.n_item_blocks)
+        return self._search_index(index, queries, barred, _FIRST_VISITS, floor=F.col("score"))
+
+    def neighbors(self, items: DataFrame, of: DataFrame | None = None) -> DataFrame:
+        """Search ``items`` for the best other items of each, or only of the rows in ``of``."""
+        queries = (items if of is None else of).withColumn("query_id", F.col("item_id"))
+        return self.run(queries.drop("item_id"), items, barred=queries)
+
+    def _index(self, items: DataFrame, n_clusters: int) -> VectorIndex:
+        return VectorIndex.build(items, min(n_clusters, self.max_clusters), self.cosine, self.seed)
+
+    def _search_index(
+        self, index: VectorIndex, queries: DataFrame, barred: DataFrame | None, visits: int, floor: Column
+    ) -> DataFrame:
+        """Search each query's first cells, then those of the others that can reach the ``floor`` of its full list."""
+        if barred is not None:
+            shards = index.items.select("item_id", "shard")
+            barred = checkpoint(barred.select("query_id", "item_id").join(shards, "item_id"))
+
+        def visit(routes: DataFrame) -> DataFrame:
+            return self._scan(checkpoint(routes).withColumn("shard", F.explode("route")), index.items, barred)
+
+        early = checkpoint(visit(index.routes(queries, stop=visits)))
+        floors = early.where(F.col("rank") == self.k).select("query_id", floor.alias("floor"))
+        unsettled = queries.join(floors, "query_id", "left").where(~F.col("floor").eqNullSafe(math.inf))
+        return self._ranked(early.union(visit(index.routes(unsettled, first=visits))))
+
+    def _scan(
+        self, queries: DataFrame, items: DataFrame, barred: DataFrame | None, layout: _Layout | None = None
+    ) -> DataFrame:
+        """Let every query meet every item, or every item of its shards."""
+        layout = layout or self._layout(queries, items)
+        shard = layout.shard
         id_types = dict(queries.dtypes)["query_id"], dict(items.dtypes)["item_id"]
 
         asked = queries.select(*shard, "query_id", "vector", F.lit(None).cast(id_types[1]).alias("item_id"))
@@ -60,24 +113,22 @@ class DenseSearch:
 
         keys = ["task", *shard, "query_block", "item_block"]
         left, right = (
-            task_per_block(_tiled(side, layout), "task", n_tiles).groupBy(*keys) for side in (asked, offered)
+            task_per_block(_tiled(side, layout), "task", layout.n_tiles).groupBy(*keys) for side in (asked, offered)
         )
         options = self.k, self.cosine, SCORE_DECIMALS if self.level_ties else _NOISE_DECIMALS
         best = left.cogroup(right).applyInArrow(
             lambda asked_tile, offered_tile: _search_tile(asked_tile, offered_tile, *options),
             "query_id {}, item_id {}, score double".format(*id_types),
         )
+        return self._ranked(best)
+
+    def _ranked(self, found: DataFrame) -> DataFrame:
         score = score_level() if self.level_ties else F.col("score")
-        ranked = top_k(best, self.k, ["query_id"], [score.desc(), "item_id"])
+        ranked = top_k(found, self.k, ["query_id"], [score.desc(), "item_id"])
         return ranked.select("query_id", "rank", "item_id", "score")
 
-    def neighbors(self, items: DataFrame, of: DataFrame | None = None) -> DataFrame:
-        """Search ``items`` for the best other items of each, or only of the rows in ``of``."""
-        queries = (items if of is None else of).withColumn("query_id", F.col("item_id"))
-        return self.run(queries.drop("item_id"), items, barred=queries)
-
-    def _layout(self, queries: DataFrame, items: DataFrame, shard: list[str]) -> tuple[DataFrame | dict, int]:
-        """Decide the numbers of query and item blocks, per shard if there are shards, and count the tiles."""
+    def _layout(self, queries: DataFrame, items: DataFrame) -> _Layout:
+        shard = ["shard"] if "shard" in items.columns else []
         sizes = queries.select(*shard, F.size("vector").alias("asked")).unionByName(
             items.select(*shard, F.size("vector").alias("offered")), allowMissingColumns=True
         )
@@ -89,21 +140,22 @@ class DenseSearch:
         layout = sizes.groupBy(*shard).agg(query_blocks.alias("query_blocks"), item_blocks.alias("item_blocks"))
         if not shard:
             counts = layout.first().asDict()
-            return {name: F.lit(count) for name, count in counts.items()}, math.prod(counts.values())
+            blocks = {name: F.lit(count) for name, count in counts.items()}
+            return _Layout(shard, blocks, counts["item_blocks"], math.prod(counts.values()))
         layout = checkpoint(layout)
-        return layout, layout.agg(F.sum(F.col("query_blocks") * F.col("item_blocks"))).first()[0] or 1
+        totals = layout.agg(F.sum("item_blocks"), F.sum(F.col("query_blocks") * F.col("item_blocks"))).first()
+        return _Layout(shard, layout, *(total or 1 for total in totals))
 
 
-def _tiled(side: DataFrame, layout: DataFrame | dict[str, Column]) -> DataFrame:
+def _tiled(side: DataFrame, layout: _Layout) -> DataFrame:
     """Copy each row to its tiles: one block where it has an id of that kind, every block where it has none."""
-    sharded = isinstance(layout, DataFrame)
-    tiled = side.join(layout, "shard") if sharded else side.withColumns(layout)
+    tiled = side.join(layout.blocks, "shard") if layout.shard else side.withColumns(layout.blocks)
     for kind in ("query", "item"):
         key, count = F.col(f"{kind}_id"), F.col(f"{kind}_blocks").cast("int")
         blocks = F.when(key.isNull(), F.sequence(F.lit(0), count - 1)).otherwise(F.array(block_of(key, count)))
         tiled = tiled.withColumn(f"{kind}_block", F.explode(blocks))
     tile = F.col("query_block").cast("long") * F.col("item_blocks") + F.col("item_block")
-    task = F.pmod(tile + (F.hash("shard") if sharded else 0), F.lit(MAX_TASKS)).cast("int")
+    task = F.pmod(tile + (F.hash("shard") if layout.shard else 0), F.lit(MAX_TASKS)).cast("int")
     # Fresh aliases keep the two sides of the cogroup apart when both come from one table.
     kept = (F.col(name).alias(name) for name in (*side.columns, "query_block", "item_block"))
     return tiled.select(task.alias("task"), *kept)

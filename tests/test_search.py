@@ -10,6 +10,7 @@ from playmill.operators.clustered_search import ClusteredSearch
 from playmill.operators.dense_search import DenseSearch
 from playmill.operators.sparse_search import sparse_neighbors
 from playmill.operators.substring_search import first_matches
+from playmill.operators.vector_index import VectorIndex
 from playmill.plans.neighborhood import user_based, vector_neighbors
 from playmill.queries import festivals, neighborhood, neighborhood_sql
 from playmill.queries.inputs import matrix_of
@@ -47,6 +48,24 @@ def test_dense_search_with_copies_zeros_and_barred_pairs(spark, cosine, block_va
     assert_rows(found, best_of(np.where(barred, -np.inf, scores), 5))
 
 
+def test_bounds_keep_the_scored_pairs_far_below_quadratic_growth(spark):
+    def scored_pairs(n_topics):
+        chance = np.random.default_rng(n_topics)
+        topics = np.repeat(chance.normal(size=(n_topics, 16)), 50, axis=0)
+        queries, items = (topics + chance.normal(scale=0.1, size=topics.shape) for _ in range(2))
+        scores = unit_rows(queries) @ unit_rows(items).T
+        floors = np.sort(scores, axis=1)[:, -5]
+        index = VectorIndex.build(vector_frame(spark, items, "item_id"), 2 * n_topics, cosine=True, seed=1)
+        shard_of = np.array([row.shard for row in sorted(index.items.collect())])
+        asked = zip(range(len(queries)), queries.tolist(), floors.tolist())
+        routes = index.routes(spark.createDataFrame(asked, "query_id long, vector array<double>, floor double"))
+        visited = np.array([np.isin(shard_of, row.route) for row in sorted(routes.collect())])
+        assert visited[scores >= floors[:, None]].all()
+        return visited.sum()
+
+    assert scored_pairs(40) < 20 * scored_pairs(4)
+
+
 def test_dense_search_orders_scores_that_single_precision_cannot_tell_apart(spark):
     items = np.column_stack([1 + np.random.default_rng(4).permutation(60) * 1e-8, np.zeros(60)])
     queries = np.array([[1.0, 0.0]])
@@ -122,6 +141,22 @@ def test_clustered_search_keeps_its_recall_on_vectors_without_structure(spark):
     assert np.mean([row.score >= fifth[row.query_id] - 1e-9 for row in found]) >= 0.85
 
 
+def test_clustered_lists_are_filled_when_the_nearest_clusters_are_barred(spark):
+    chance = np.random.default_rng(8)
+    items = np.repeat(chance.normal(size=(16, 12)), 40, axis=0) + chance.normal(scale=0.05, size=(640, 12))
+    nearest_first = np.argsort(items @ -items[0]).tolist()
+    barred = spark.createDataFrame([(0, item) for item in nearest_first[:-10]], "query_id bigint, item_id bigint")
+    asked, offered = (vector_frame(spark, items, key) for key in ("query_id", "item_id"))
+    rows = sorted(ClusteredSearch(10).run(asked, offered, barred).collect())
+    assert len(rows) == 640 * 10 and [row.item_id for row in rows[:10]] == nearest_first[-10:]
+
+
+@pytest.mark.parametrize("n_items", [0, 1])
+def test_clustered_search_among_next_to_no_items(spark, n_items):
+    queries, items = vector_frame(spark, np.eye(2), "query_id"), vector_frame(spark, np.zeros((n_items, 2)), "item_id")
+    assert_rows(ClusteredSearch(3).run(queries, items), [(0, 1, 0, 0.0), (1, 1, 0, 0.0)] * n_items)
+
+
 def test_approximate_festival_search_finds_most_exact_answers(spark, medium_tables):
     exact = festivals.festival_search(spark, medium_tables).collect()
     weakest = {row.question_id: row.score for row in exact if row.rank == 5}
