@@ -2,20 +2,25 @@
 
 The cells are hashed into blocks of bounded size, once by row and once by column. Half an iteration is one
 cogroup: a block's cells meet the vectors of the other side that they touch, and each new vector is addressed
-to just the blocks that will need it. A row or column too long for a block is cut into pieces whose partial
-sums are added up afterwards, so a hot user or track never has to fit into one task.
+to just the blocks that will need it. The cells stay on their executors' disks throughout, so only vectors are
+shuffled; cells on a lost executor are read again from the shared folder.
+
+A row or column too long for a block is cut into pieces whose partial sums are added up afterwards, so a hot user or
+track never has to fit into one task.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -130,18 +135,21 @@ class BlockedMatrix:
 
     def random_columns(self, width: int, seed: int) -> Factors:
         """Small random column vectors to start from."""
-        _, columns = self._sides
+        columns = self._by_block(self._sides[1].select("block", "id", "readers"))
         return Factors(columns.applyInArrow(lambda own: _start_block(own, width, seed), _UPDATE_SCHEMA), width)
 
     def alternate(self, rule: WeightedSum, columns: Factors, iterations: int) -> tuple[Factors, Factors]:
         """Starting from ``columns``, update rows and then columns ``iterations`` times; return both sides."""
         if iterations < 1:
             raise ValueError("iterations must be at least 1")
+        with self._settled_sides() as sides:
+            return self._take_turns(sides * iterations, rule, columns)
+
+    def _take_turns(self, turns: list[GroupedData], rule: WeightedSum, columns: Factors) -> tuple[Factors, Factors]:
         width, previous, current = columns.width, None, columns.update
         readers = F.coalesce("readers", F.sequence(F.lit(0), F.lit(self.n_blocks - 1)))
         addressed = [F.explode(readers).alias("block"), F.col("id"), F.col("vector"), or_empty("partial")]
 
-        turns = self._sides * iterations
         for turn, side in enumerate(turns, 1):
             updated = side.cogroup(self._by_block(current.select(addressed))).applyInArrow(
                 lambda own, inbox: _update_block(own, inbox, rule, width), _UPDATE_SCHEMA
@@ -153,11 +161,23 @@ class BlockedMatrix:
             previous, current = current, updated
         return Factors(previous, width), Factors(current, width)
 
+    @contextmanager
+    def _settled_sides(self) -> Iterator[list[GroupedData]]:
+        """Both sides, dealt to their blocks once. Spark relies on a cache's partitioning only after it is filled."""
+        dealt = (task_per_block(side, "block", self.n_blocks).sortWithinPartitions("block") for side in self._sides)
+        sides = [side.persist(StorageLevel.DISK_ONLY) for side in dealt]
+        try:
+            concurrently(self.cells.sparkSession, *(side.count for side in sides))
+            yield [side.groupBy("block") for side in sides]
+        finally:
+            for side in sides:
+                side.unpersist()
+
     @cached_property
-    def _sides(self) -> list[GroupedData]:
+    def _sides(self) -> list[DataFrame]:
         """The rows and the columns, each with its cells and with the blocks that read its vector."""
 
-        def gathered(side: str, other: str) -> GroupedData:
+        def gathered(side: str, other: str) -> DataFrame:
             names = {f"{side}_block": "block", side: "id", other: "other"}
             lines = (
                 self.cells.withColumnsRenamed(names)
@@ -168,7 +188,7 @@ class BlockedMatrix:
                 )
                 .withColumn("cells", F.sort_array("cells"))
             )
-            return self._by_block(checkpoint(lines.select("*", "cells.other", "cells.weight").drop("cells")))
+            return checkpoint(lines.select("*", "cells.other", "cells.weight").drop("cells"))
 
         spark = self.cells.sparkSession
         return concurrently(spark, lambda: gathered("row", "column"), lambda: gathered("column", "row"))
