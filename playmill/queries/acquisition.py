@@ -61,4 +61,4 @@ def extract_year_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listen files of 2025, pulled out of the full-history archives."""
     output = scratch_folder(spark, "year")
     jobs.extract_year(spark, table_path(data_dir, "store_objects"), output, YEAR)
-    return read_parquet(spark, f"{output}/manifest").dropna(subset="member_path").drop("outcome")
+    return read_parquet(spark, f"{output}/manifest").dropna(subset="member_path").drop("outcome", "stored_path")

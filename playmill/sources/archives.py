@@ -1,7 +1,8 @@
 """Compressed tar archives of the object store, read as streams inside tasks.
 
-An archive counts whole or not at all. A first pass proves that it can be read to its end and finds the last
-entry of each path; a second pass hands out the contents. Neither holds more than a chunk in memory.
+An archive counts whole or not at all, and no task holds more than a chunk of one. Unpacking reads it once into a
+staging folder and moves the files into place if it proves whole. Lines that have gone downstream cannot be taken
+back, so reading an archive as lines checks it in a pass of its own first.
 """
 
 from __future__ import annotations
@@ -12,15 +13,17 @@ import lzma
 import posixpath
 import re
 import tarfile
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import IO, Any
+from typing import IO, Any, TypeVar
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame
 
 from playmill.sources import files
+from playmill.sources.member_paths import canonical, storable_paths
 from playmill.sources.store import StoredObject, map_objects
 from playmill.sources.text_chunks import CHUNK_BYTES, line_chunks, object_lines
 
@@ -28,6 +31,8 @@ _ARROW_CODECS = {"zst": "zstd", "gz": "gzip", "tgz": "gzip", "bz2": "bz2"}
 # Arrow raises OSError both for damaged data and for a store that cannot be reached; the latter must fail the task.
 _CODEC_FAILURE = re.compile("(ZSTD|zlib|bz2) .*failed|Truncated compressed stream")
 
+_Result = TypeVar("_Result")
+
 
 class _StrictEntry(tarfile.TarInfo):
     """Treats a missing or garbled header as damage, where ``tarfile`` would take it for the archive's end."""
@@ -56,10 +61,12 @@ def _regular_files(archive: StoredObject) -> Iterator[tuple[tarfile.TarInfo, IO[
             pass
 
 
-def _last_entries(archive: StoredObject) -> dict[str, int] | None:
-    """Map each file's path to the offset of its last entry; ``None`` if the archive is unreadable."""
+def _last_entries(
+    archive: StoredObject, read: Callable[[tarfile.TarInfo, IO[bytes]], _Result]
+) -> list[_Result] | None:
+    """What ``read`` makes of the last entry of each file; ``None`` if the archive is unreadable."""
     try:
-        return {entry.name: entry.offset for entry, _ in _regular_files(archive)}
+        return list({canonical(entry.name): read(entry, data) for entry, data in _regular_files(archive)}.values())
     except (tarfile.TarError, lzma.LZMAError, EOFError):
         return None
     except OSError as error:
@@ -68,18 +75,13 @@ def _last_entries(archive: StoredObject) -> dict[str, int] | None:
         raise
 
 
-def _members(archive: StoredObject, entries: dict[str, int]) -> Iterator[tuple[str, IO[bytes]]]:
-    if entries:
-        for entry, content in _regular_files(archive):
-            if entries.get(entry.name) == entry.offset:
-                yield entry.name, content
-
-
 def _text_chunks(archive: StoredObject) -> Iterator[dict[str, Any]]:
-    entries = _last_entries(archive)
-    yield {"readable": entries is not None, "n_files": len(entries or {})}
-    for path, content in _members(archive, entries or {}):
-        yield from ({"member_path": path, **chunk} for chunk in line_chunks(content))
+    offsets = _last_entries(archive, lambda entry, _: entry.offset)
+    wanted = set(offsets or ())
+    yield {"readable": offsets is not None, "n_files": len(wanted)}
+    for entry, content in _regular_files(archive) if wanted else ():
+        if entry.offset in wanted:
+            yield from ({"member_path": entry.name, **chunk} for chunk in line_chunks(content))
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
@@ -96,8 +98,8 @@ def unpack_archives(archives: DataFrame, output: str, prefix: str, place: Callab
 
     ``place`` gives a member's path inside that folder, or ``None`` to leave it out. The work is done when the
     result is computed. The result has ``object_key``, the ``outcome`` (``extracted``, ``skipped``, ``failed``)
-    and, per written file, ``member_path, out_path, member_bytes, sha256``; an archive that yields no file has
-    one row with those null.
+    and, per written file, ``member_path, out_path, stored_path, member_bytes, sha256``; an archive that yields no
+    file has one row with those null. ``stored_path`` is where the file lies: ``out_path``, if that can be written.
 
     A receipt is written after an archive's last file. Archives with a receipt are skipped and described from
     it, and the others are unpacked from the start, so a stopped run or a lost task can simply be repeated.
@@ -106,6 +108,7 @@ def unpack_archives(archives: DataFrame, output: str, prefix: str, place: Callab
         "outcome": pa.string(),
         "member_path": pa.string(),
         "out_path": pa.string(),
+        "stored_path": pa.string(),
         "member_bytes": pa.int64(),
         "sha256": pa.string(),
     }
@@ -120,27 +123,41 @@ class _Unpacker:
 
     def __call__(self, archive: StoredObject) -> list[dict[str, Any]]:
         filesystem, root = files.task_filesystem(self.output)
-        name = _confined(re.sub(r"(?<=[^/])\.tar(\.\w+)?$", "", archive.key.removeprefix(self.prefix)))
-        receipt = f"{root}/_receipts/{name}.json"
+        [name] = storable_paths([re.sub(r"(?<=[^/])\.tar(\.\w+)?$", "", archive.key.removeprefix(self.prefix))])
+        receipt = f"{root}/_receipts/{storable_paths([f'{name}.json'])[0]}"
 
         written, outcome = _read_receipt(filesystem, receipt), "skipped"
         if written is None:
-            entries = _last_entries(archive)
-            if entries is None:
+            staging = f"{root}/_staging/{uuid.uuid4().hex}"
+            filesystem.create_dir(staging)
+            try:
+                written, outcome = self._unpack(archive, filesystem, staging, f"{root}/{name}"), "extracted"
+            finally:
+                filesystem.delete_dir(staging)
+            if written is None:
                 return [{"outcome": "failed"}]
-            wanted = {path: offset for path, offset in entries.items() if self.place(path) is not None}
-            written, outcome = [], "extracted"
-            for path, content in _members(archive, wanted):
-                out_path = self.place(path)
-                copied = _copy(content, filesystem, f"{root}/{name}/{_confined(out_path)}")
-                written.append({"member_path": path, "out_path": out_path, **copied})
             _copy(pa.BufferReader(json.dumps(written).encode()), filesystem, receipt)
         return [{"outcome": outcome, **member} for member in written or [{}]]
 
-
-def _confined(path: str) -> str:
-    """Make a path that came from the data relative, and unable to climb out of its folder."""
-    return "/".join("%2E%2E" if part == ".." else part for part in path.split("/") if part not in ("", "."))
+    def _unpack(
+        self, archive: StoredObject, filesystem: pyarrow.fs.FileSystem, staging: str, folder: str
+    ) -> list[dict[str, Any]] | None:
+        def stage(entry: tarfile.TarInfo, content: IO[bytes]) -> dict[str, Any] | None:
+            out_path, staged = self.place(entry.name), f"{staging}/{entry.offset}"
+            if out_path is None:
+                return None
+            copied = _copy(content, filesystem, staged)
+            return {"member_path": entry.name, "out_path": out_path, "stored_path": staged, **copied}
+
+        entries = _last_entries(archive, stage)
+        if entries is None:
+            return None
+        members = list(filter(None, entries))
+        for member, path in zip(members, storable_paths([member["out_path"] for member in members])):
+            filesystem.create_dir(posixpath.dirname(f"{folder}/{path}"))
+            filesystem.move(member["stored_path"], f"{folder}/{path}")
+            member["stored_path"] = path
+        return members
 
 
 def _read_receipt(filesystem: pyarrow.fs.FileSystem, path: str) -> list[dict[str, Any]] | None:

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmill.operators.partitioning import fan_out, spread
+from playmill.operators.partitioning import MAX_TASKS, cores, fan_out, spread, task_per_block
+from playmill.operators.ranking import with_preceding
 from playmill.scratch import checkpoint
 from playmill.session import allow_hot_key_splits
 from playmill.sources import files
@@ -37,6 +38,9 @@ _LISTING = pa.schema({"path": pa.string(), "modificationTime": pa.timestamp("us"
 # The folders at this depth of a store are shared out, each to be listed in full by one task.
 _SHARED_LEVELS = 3
 _ROWS_PER_BATCH = 64
+# The bytes of objects that one task reads, and the bytes for which opening an object counts.
+_TASK_BYTES = 128 << 20
+_OPENING_BYTES = 64 << 10
 
 
 @dataclass(frozen=True)
@@ -61,13 +65,25 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
         return objects_of_table(read_parquet(spark, path, OBJECTS_SCHEMA))
     allow_hot_key_splits(spark)
     root = files.qualified(spark, path).rstrip("/")
+    if not files.exists(spark, root):
+        raise FileNotFoundError(f"no store at {path}")
     listing = spark.range(1, numPartitions=1).select(
         F.lit(root).alias("path"), F.lit(None).cast("long").alias("length")
     )
     for depth in range(_SHARED_LEVELS + 1):
         descend = partial(_descend, to_the_end=depth == _SHARED_LEVELS)
         listing = fan_out(listing.mapInArrow(descend, from_arrow_schema(_LISTING)))
-    return objects_of_listing(checkpoint(listing), root)
+    return objects_of_listing(_dealt_by_size(checkpoint(listing)), root)
+
+
+def _dealt_by_size(listing: DataFrame) -> DataFrame:
+    """Give each task a like share of the files' bytes. Spark would size the tasks by the small listing itself."""
+    cost = F.col("length") + _OPENING_BYTES
+    total = listing.agg(F.sum(cost)).first()[0] or 0
+    n_tasks = min(max(total // _TASK_BYTES, cores(listing)), MAX_TASKS)
+    placed = with_preceding(listing, [], ["path"], {"before": (F.sum, cost)})
+    task = (F.zeroifnull("before") / (total // n_tasks + 1)).cast("int")
+    return task_per_block(placed.withColumn("task", task), "task", n_tasks)
 
 
 def _descend(batches: Iterator[pa.RecordBatch], to_the_end: bool) -> Iterator[pa.RecordBatch]:

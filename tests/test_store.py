@@ -11,11 +11,12 @@ from datetime import date
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from playmill.jobs import acquisition
 from playmill.plans import store_audit
 from playmill.queries import acquisition as queries
-from playmill.sources.archives import archive_lines
+from playmill.sources.archives import archive_lines, unpack_archives
 from playmill.sources.metadata_lines import read_metadata_lines
 from playmill.sources.store import DAILY_DUMPS, FULL_DUMPS, OBJECTS_SCHEMA, read_store
 from tests.builders import START, at, tar_bytes, write_files, zstd
@@ -63,6 +64,27 @@ def test_archives_count_whole_or_not_at_all(spark, store_of, tmp_path):
     assert_rows(manifest, [(path, len(content), sha256(content)) for path, content in members[2:]])
 
 
+def test_members_whose_paths_cannot_be_written_as_they_are_stop_nothing(spark, tmp_path):
+    awkward = ["top/a", "top/a/b", "top/c/d", "top/c", f"top/{'é' * 150}", f"{'n' * 300}/x", "deep/" * 999 + "x", "."]
+    members = [("top/alias", b"old"), *((path, path.encode()) for path in [*awkward, "top/./alias"])]
+    archives = {"odd": members, "good": [("f", b"f")]}
+    store = write_files(tmp_path / "in", {f"{name}.tar.zst": zstd(tar_bytes(own)) for name, own in archives.items()})
+    rows = unpack_archives(read_store(spark, store), str(tmp_path / "out"), "", str).collect()
+
+    assert sorted(row.member_path for row in rows) == sorted([*awkward, "top/./alias", "f"])
+    places = [tmp_path / "out" / row.object_key.removesuffix(".tar.zst") / row.stored_path for row in rows]
+    assert [place.read_text() for place in places] == [row.member_path for row in rows]
+    assert {path for path in tmp_path.glob("out/**/*") if path.is_file() and path.suffix != ".json"} == set(places)
+
+
+def test_tasks_get_like_shares_of_the_bytes(spark, tmp_path):
+    n_tasks = spark.sparkContext.defaultParallelism
+    large = {f"a/{number}": bytes(1_000_000) for number in range(2 * n_tasks)}
+    objects = read_store(spark, write_files(tmp_path, large | {f"b/{number}": b"" for number in range(40)}))
+    loads = objects.groupBy(F.spark_partition_id()).agg(F.sum("size_bytes").alias("load")).collect()
+    assert len(loads) >= n_tasks and max(row.load for row in loads) <= 4_000_000
+
+
 def test_a_rerun_skips_finished_archives_and_redoes_interrupted_ones(spark, store_of, tmp_path):
     store = store_of({f"{DAILY_DUMPS}{name}.tar.zst": zstd(tar_bytes([("f", name.encode())])) for name in "abc"})
     output = tmp_path / "out"
