@@ -4,25 +4,64 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "problem"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "problem"}
+_SEAL = "#"
 
 
-def _parse_enclosed(line: str, fields: str) -> Column:
-    # On its own, from_json ignores whatever follows the first value. Enclosed, all of the line must be read
-    # before the closing field is reached.
-    enclosed = F.concat(F.lit('{"objects":['), line, F.lit('],"closed":true}'))
-    return F.from_json(enclosed, f"objects array<struct<{fields}>>, closed boolean, problem string", _STRICT)
+def _seal_of(line: str) -> Column:
+    return F.hex(F.xxhash64(line))
+
+
+def _parse_sealed(line: str, fields: list[StructField]) -> Column:
+    """Parse the line as the middle one of three ``objects``.
+
+    On its own, from_json ignores whatever follows the first value. Here the outer two objects carry a hash of the
+    line, which the line cannot foresee, so both turn up only if it holds exactly one value and closes nothing else.
+    """
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), _seal_of(line), F.lit('"}'))
+    sealed = F.concat(F.lit('{"objects":['), seal, F.lit(","), line, F.lit(","), seal, F.lit("]}"))
+    objects = ArrayType(StructType([*fields, StructField(_SEAL, StringType())]))
+    return F.from_json(sealed, StructType().add("objects", objects).add("problem", StringType()), _STRICT)
+
+
+def _with_variants(declared: DataType) -> DataType:
+    if isinstance(declared, StructType):
+        return StructType([StructField(field.name, _with_variants(field.dataType)) for field in declared])
+    if isinstance(declared, ArrayType):
+        return ArrayType(_with_variants(declared.elementType))
+    return VariantType() if isinstance(declared, StringType) else declared
+
+
+def _texts_only(value: Column, typed: Column, declared: DataType) -> Column:
+    """Blank the objects, lists and booleans that Spark hands over as their JSON text where a string is declared.
+
+    ``typed`` is a second parse that keeps the JSON types. It is evaluated only for a text that looks like one of those.
+    """
+    if isinstance(declared, StructType):
+        fields = (_texts_only(value[each.name], typed[each.name], each.dataType).alias(each.name) for each in declared)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(declared, ArrayType):
+        return F.transform(value, lambda element, at: _texts_only(element, F.get(typed, at), declared.elementType))
+    if not isinstance(declared, StringType):
+        return value
+    is_doubtful = value.startswith("{") | value.startswith("[") | value.isin("true", "false")
+    return F.when(is_doubtful, F.when(F.schema_of_variant(typed) == "STRING", value)).otherwise(value)
 
 
 def with_json_object(frame: DataFrame, name: str, fields: str, line: str = "line") -> DataFrame:
     """Add the struct ``name`` with the declared ``fields``; null unless the line is exactly one JSON object.
 
-    A field of the wrong type is null and does not spoil the others.
+    A field of the wrong type is null and does not spoil the others. A number counts as its text.
     """
-    # Passing the parse through a generator keeps later filters from each repeating it.
-    parsed = frame.withColumn("_json", F.explode(F.array(_parse_enclosed(line, fields))))
+    declared, objects = StructType.fromDDL(fields), F.col("_json.objects")
+    # Passing a value through a generator keeps later filters from each computing it again.
+    parsed = frame.withColumn("_json", F.explode(F.array(_parse_sealed(line, declared.fields))))
     # Spark reports bad syntax and wrong types alike; a second parse that asks for nothing tells them apart.
-    well_formed = F.col("_json.problem").isNull() | _parse_enclosed(line, "` `: string")["problem"].isNull()
-    whole = F.col("_json.closed") & (F.size("_json.objects") == 1) & well_formed
-    return parsed.withColumn(name, F.when(whole, F.get("_json.objects", 0))).drop("_json")
+    well_formed = F.col("_json.problem").isNull() | _parse_sealed(line, [])["problem"].isNull()
+    opens, closes = (F.get(objects, place)[_SEAL] == _seal_of(line) for place in (0, 2))
+    typed = F.get(_parse_sealed(line, _with_variants(declared).fields)["objects"], 1)
+    whole = (F.size(objects) == 3) & opens & closes & well_formed
+    record = F.when(whole, _texts_only(F.get(objects, 1), typed, declared))
+    return parsed.withColumn(name, F.explode(F.array(record))).drop("_json")

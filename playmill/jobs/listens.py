@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmill.operators.totals import row_counts
@@ -14,16 +14,27 @@ from playmill.plans import listens as listen_plans
 from playmill.scratch import checkpoint
 from playmill.sources import files, play_csv
 from playmill.sources.batch_store import BatchStore, StoredTable
-from playmill.sources.dump_lines import read_dump_lines
+from playmill.sources.dump_lines import read_dump_files, read_dump_lines
 from playmill.sources.export_files import read_export, with_export_file
 from playmill.sources.tables import read_parquet, write_table
 
 MAX_BATCH_DUMPS = 1000
 
 
+def _dump_listens(
+    spark: SparkSession, dumps: str, condition: Column | None = None, max_files: int | None = None
+) -> DataFrame:
+    """The listens of the listen files that meet the condition; no other file is read."""
+
+    def choose(rows: DataFrame) -> DataFrame:
+        return dump_plans.of_listen_files(rows if condition is None else rows.where(condition), max_files)
+
+    return dump_plans.accepted_listens(read_dump_lines(spark, dumps, choose))
+
+
 def parse_dumps(spark: SparkSession, dumps: str, output: str, max_files: int | None = None) -> DataFrame:
     """Parse the listen files of unpacked dumps into the flat table ``listens``, skipping bad lines."""
-    flat = dump_plans.dump_listens(read_dump_lines(spark, dumps), max_files)
+    flat = _dump_listens(spark, dumps, max_files=max_files)
     return listen_plans.summary(write_table(flat, output, "listens"))
 
 
@@ -71,7 +82,7 @@ def partition_history(spark: SparkSession, listens: str, output: str) -> DataFra
 
 def consolidate(spark: SparkSession, export: str, dumps: str, output: str) -> DataFrame:
     """Combine the export and the daily dumps into the table ``plays``, in which each play appears once."""
-    daily = dump_plans.dump_listens(read_dump_lines(spark, dumps))
+    daily = _dump_listens(spark, dumps)
     history = listen_plans.consolidate(read_parquet(spark, export), daily)
     return write_table(history, output, "plays").agg(
         F.count("*").alias("n_plays"), F.sum("n_export").alias("n_from_export"), F.sum("n_dump").alias("n_from_dumps")
@@ -114,8 +125,7 @@ def merge_dumps(spark: SparkSession, export: str, dumps: str, output: str, batch
     The first run starts the counts from ``export``. A batch's counts and its dump names are committed
     together, so a run that stops loses no dump and counts none twice.
     """
-    store, lines = running_counts(spark, output), read_dump_lines(spark, dumps)
-    names = lines.select("dump_name").distinct()
+    store, names = running_counts(spark, output), read_dump_files(spark, dumps).select("dump_name").distinct()
     if store.next_batch() == 0:
         start = listen_plans.play_counts(read_parquet(spark, export)).withColumn("new_plays", F.lit(0))
         store.commit(0, counts=start, dumps=names.limit(0))
@@ -127,7 +137,7 @@ def merge_dumps(spark: SparkSession, export: str, dumps: str, output: str, batch
         # As a list of names, the batch reaches the scan, which then skips the other dumps.
         batch = pending.orderBy("dump_name").offset(first).limit(batch_size).collect()
         in_batch = F.col("dump_name").isin([row.dump_name for row in batch])
-        counts = listen_plans.play_counts(dump_plans.dump_listens(lines.where(in_batch)))
+        counts = listen_plans.play_counts(_dump_listens(spark, dumps, in_batch))
         new_counts = counts.withColumn("new_plays", F.col("play_count"))
         store.commit(store.next_batch(), counts=new_counts, dumps=pending.where(in_batch))
     sizes = row_counts(n_dumps=store.read("dumps"), n_pairs=store.read("counts"))

@@ -64,12 +64,17 @@ def accepted_listens(lines: DataFrame) -> DataFrame:
     return decode_lines(lines).where(is_accepted()).drop("line", "is_object")
 
 
-def dump_listens(dump_lines: DataFrame, max_files: int | None = None) -> DataFrame:
-    """The listens in the listen files of unpacked dumps, or in the first ``max_files`` of them by path."""
-    chosen = dump_lines.where(is_listen_file())
-    if max_files is not None:
-        chosen = chosen.join(chosen.select(_FILE).distinct().orderBy(_FILE).limit(max_files), _FILE, "left_semi")
-    return accepted_listens(chosen)
+def of_listen_files(rows: DataFrame, max_files: int | None = None) -> DataFrame:
+    """The lines or listed files that belong to listen files, or to the first ``max_files`` of them by path."""
+    chosen = rows.where(is_listen_file())
+    if max_files is None:
+        return chosen
+    return chosen.join(chosen.select(_FILE).distinct().orderBy(_FILE).limit(max_files), _FILE, "left_semi")
+
+
+def dump_listens(dump_lines: DataFrame) -> DataFrame:
+    """The listens in the listen files of unpacked dumps."""
+    return accepted_listens(of_listen_files(dump_lines))
 
 
 def archive_listens(archives: DataFrame) -> DataFrame:

@@ -3,46 +3,37 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmill.session import allow_hot_key_splits
-from playmill.sources import files
-from playmill.sources.store import StoredObject
+from playmill.sources.store import StoredObject, read_store
 from playmill.sources.tables import is_table, read_parquet
 from playmill.sources.text_chunks import line_chunks, object_lines
 
 DUMP_LINES_SCHEMA = "dump_name string, member_path string, line_no bigint, line string"
 
 
-def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read the lines from a Parquet table (``*.parquet``) or from a folder with one subfolder per dump."""
-    return read_parquet(spark, path, DUMP_LINES_SCHEMA) if is_table(path) else _read_folder(spark, path)
+def read_dump_lines(
+    spark: SparkSession, path: str, choose: Callable[[DataFrame], DataFrame] = lambda everything: everything
+) -> DataFrame:
+    """Read the lines from a Parquet table (``*.parquet``) or from a folder with one subfolder per dump.
 
+    ``choose`` filters a table by ``dump_name`` and ``member_path``. In a folder it is applied to the listing, which
+    hides no name, so only the chosen files are opened, once each.
+    """
+    if is_table(path):
+        return choose(read_parquet(spark, path, DUMP_LINES_SCHEMA))
+    return lines_of_files(choose(read_dump_files(spark, path)))
 
-def _read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Number the lines of all files, however many splits Spark cuts a file into.
 
-    A split is read by one task in order, so its lines get consecutive ids. Counting the lines of each split
-    then tells how far each split's ids are from its line numbers.
-    """
-    allow_hot_key_splits(spark)
-    lines = spark.read.text(root, recursiveFileLookup=True, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("url"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("id"),
-        F.make_valid_utf8("value").alias("line"),
-    )
-    prefix = files.qualified(spark, root).rstrip("/") + "/"
-    path = F.substr(F.url_decode(F.replace("url", F.lit("+"), F.lit("%2B"))), F.lit(len(prefix) + 1))
-    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("url").orderBy("split"))
-    splits = lines.groupBy("url", "split").agg((last_line_no - F.max("id")).alias("shift"), *_dump_and_member(path))
-    return lines.join(splits, ["url", "split"]).select(
-        "dump_name", "member_path", (F.col("id") + F.col("shift")).alias("line_no"), "line"
-    )
+def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``dump_name`` and ``member_path`` of every file, perhaps repeatedly, without reading any text."""
+    if is_table(path):
+        return read_parquet(spark, path, DUMP_LINES_SCHEMA).select("dump_name", "member_path")
+    return read_store(spark, path).select("*", *_dump_and_member())
 
 
 def lines_of_files(objects: DataFrame) -> DataFrame:
@@ -52,11 +43,11 @@ def lines_of_files(objects: DataFrame) -> DataFrame:
         with io.BufferedReader(stored.open()) as content:
             yield from line_chunks(content)
 
-    return object_lines(objects, read, {}).select(*_dump_and_member(F.col("object_key")), "line_no", "line")
+    return object_lines(objects, read, {}).select(*_dump_and_member(), "line_no", "line")
 
 
-def _dump_and_member(path: Column) -> list[Column]:
+def _dump_and_member() -> list[Column]:
     return [
-        F.regexp_extract(path, "^([^/]*)/", 1).alias("dump_name"),
-        F.regexp_replace(path, "^[^/]*/", "").alias("member_path"),
+        F.regexp_extract("object_key", "^([^/]*)/", 1).alias("dump_name"),
+        F.regexp_replace("object_key", "^[^/]*/", "").alias("member_path"),
     ]

@@ -24,14 +24,17 @@ def test_every_line_falls_into_one_class(spark):
         "n_malformed": [
             *(GOOD[:cut] for cut in range(1, len(GOOD))),
             *(GOOD + tail for tail in (" x", "}", GOOD, f",{GOOD}", ",", "]}")),
+            *(GOOD + tail for tail in ('],"x":[1', '],"closed":true} junk', f'],"objects":[{{}},{GOOD}', ",{}]}")),
             *("null", "3", '"text"', f"[{GOOD}]", GOOD.replace('"', "'"), GOOD.replace("Tide", "Ti\tde"), " "),
-            *(GOOD.replace('"Ana"', bad) for bad in ("Ana", "01", '"A" "B"', '"\\q"', "[1,]")),
+            *(GOOD.replace('"Ana"', bad) for bad in ("Ana", "01", '"A" "B"', '"\\q"', "[1,]", "NaN", "-Infinity")),
         ],
         "n_incomplete": [
-            "{}", listen_line("", "Tide"), listen_line("ana", None), '{"user_name":"a","track_metadata":7}'
+            *("{}", listen_line("", "Tide"), listen_line("ana", None), '{"user_name":"a","track_metadata":7}'),
+            *(listen_line(*names) for names in [({}, []), ("ana", ["Tide"]), ({"a": 1}, "Tide"), (True, "Tide")]),
         ],
         "n_accepted": [
-            GOOD, f" {GOOD}\r", listen_line(" ", "null"), GOOD.replace('"Ana"', '"Ana", "additional_info": []')
+            *(GOOD, f" {GOOD}\r", listen_line(" ", "null"), GOOD.replace('"Ana"', '"Ana", "additional_info": []')),
+            *(listen_line("{}", "[untitled]", "never"), listen_line("true", "false"), GOOD.replace("{", '{"#":[],')),
         ],
     }
     lines = [(line, name) for name, members in classes.items() for line in members]
@@ -60,13 +63,19 @@ def test_fields_are_taken_as_sent(spark):
     assert_rows(parsed, [("dump", "0", 1, "7", None, " é ", None, None, "R", None, "first")])
 
 
+def test_only_strings_and_numbers_count_as_text(spark):
+    line = GOOD.replace('"Ana"', '["Ana"], "release_name": 1.5, "additional_info": {"artist_mbids": [{}, "second"]}')
+    parsed = dumps.dump_listens(one_line_per_file(spark, [line]))
+    assert_rows(parsed.select("artist_name", "release_name", "artist_mbid"), [(None, "1.5", None)])
+
+
 def test_listen_files_are_found_in_nested_folders(spark, tmp_path):
-    chosen = ["a.b/2025/12", "deep/er/My_LISTENS.json", "listens-1.jsonl"]
+    chosen = [".listens.json", "_listens.json", "_part/x", "a.b/2025/12", "deep/er/My_LISTENS.json", "listens-1.jsonl"]
     ignored = ["listens.JSON", "12.listens", "listens/feedback.jsonl"]
     root = write_files(tmp_path / "in", {f"dump 1+/{name}": f"{GOOD}\nbroken\n{GOOD}" for name in chosen + ignored})
     output = str(tmp_path / "out")
 
-    assert parse_dumps(spark, root, output).first().n_rows == 6
+    assert parse_dumps(spark, root, output).first().n_rows == 2 * len(chosen)
     written = spark.read.parquet(f"{output}/listens").select("dump_name", "member_path", "line_no")
     assert_rows(written, [("dump 1+", name, line_no) for name in chosen for line_no in (1, 3)])
 
@@ -74,8 +83,15 @@ def test_listen_files_are_found_in_nested_folders(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{output}/listens").select("member_path").distinct(), [(chosen[0],)])
 
 
-def test_lines_keep_their_numbers_however_a_file_is_cut(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "300k"})
+def test_files_that_are_not_chosen_are_never_opened(spark, tmp_path):
+    root = write_files(tmp_path, {"dump/a": GOOD, "dump/b": GOOD, "dump/notes.txt": GOOD})
+    lines = read_dump_lines(spark, root, lambda listed: dumps.of_listen_files(listed, max_files=1))
+    for name in ("b", "notes.txt"):
+        (tmp_path / "dump" / name).unlink()
+    assert_rows(lines, [("dump", "a", 1, GOOD)])
+
+
+def test_lines_keep_their_numbers_however_a_file_is_cut(spark, tmp_path):
     lines = [f"{number} " + "é" * (number % 700) if number % 9 else "" for number in range(1, 9000)]
     root = write_files(tmp_path, {"dump/big": "\n".join(lines) + "\n"})
     expected = [("dump", "big", number, line) for number, line in enumerate(lines, 1)]
