@@ -85,15 +85,17 @@ class TrackDedup:
     def scored_pairs(self) -> DataFrame:
         """Every compared pair with its two scores and whether the titles hold the same numbers."""
         same_numbers = F.col("a.numbers") == F.col("b.numbers")
-        return self._pairs().select(*_pair_names(), "block_key", *_pair_scores(), same_numbers.alias("same_numbers"))
+        scores = _pair_scores(in_full=F.lit(True))
+        return self._pairs().select(*_pair_names(), "block_key", *scores, same_numbers.alias("same_numbers"))
 
     @cached_property
     def _links(self) -> DataFrame:
         promising = self._pairs("numbers").where(may_score("a.title_words", "b.title_words", self.threshold))
+        short_title = F.col("a.short_title") | F.col("b.short_title")
         scored = promising.select(
             *_pair_names(),
-            *_pair_scores(),
-            (F.col("a.short_title") | F.col("b.short_title")).alias("short_title"),
+            *_pair_scores(in_full=short_title),
+            short_title.alias("short_title"),
             "block_key",
             F.array("a.norm_id", "b.norm_id").alias("ends"),
         )
@@ -106,7 +108,8 @@ class TrackDedup:
         Their titles hold the same numbers and reach the threshold. A short title such as "Intro" proves
         little, so then artist and title together must reach it too.
         """
-        return self._links.drop("block_key", "ends")
+        full_score = subsequence_score(sorted_words("norm_a"), sorted_words("norm_b"))
+        return self._links.withColumn("full_score", full_score).drop("block_key", "ends")
 
     def exact_redirects(self) -> DataFrame:
         """Redirect each key to the oldest key of the same norm."""
@@ -187,10 +190,11 @@ def _pair_names() -> list[Column]:
     return [F.col("a.norm").alias("norm_a"), F.col("b.norm").alias("norm_b")]
 
 
-def _pair_scores() -> list[Column]:
+def _pair_scores(in_full: Column) -> list[Column]:
+    """The score of the titles and, where ``in_full`` holds, that of artist and title together."""
     return [
         subsequence_score("a.title_words", "b.title_words").alias("title_score"),
-        subsequence_score("a.words", "b.words").alias("full_score"),
+        subsequence_score(F.when(in_full, F.col("a.words")), "b.words").alias("full_score"),
     ]
 
 
