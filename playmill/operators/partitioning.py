@@ -44,3 +44,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     already has the join's partitioning, so without the rebalance a hot key's rows would meet in one task.
     """
     return rows.join(summary.hint("rebalance"), on, how)
+
+
+def join_optional(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join on a key that is often null. Those rows go around the shuffle, where they would all meet."""
+    joined = rows.where(F.col(key).isNotNull()).join(table, key, "left")
+    return joined.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)

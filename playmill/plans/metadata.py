@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmill.functions.json_lines import with_json_object
 from playmill.functions.text import has_text
 from playmill.functions.track_keys import track_key
-from playmill.operators.partitioning import join_summary
+from playmill.operators.partitioning import join_optional, join_summary
 from playmill.plans.dedup import with_norms
 from playmill.plans.listens import plays
 from playmill.scratch import checkpoint
@@ -90,12 +90,14 @@ def lineage(entities: DataFrame) -> DataFrame:
 
 
 def _with_recording_link(listens: DataFrame) -> DataFrame:
-    return plays(listens).select("user_name", "listened_at", "track_key", F.lower("recording_mbid").alias("link"))
+    link = F.when(has_text("recording_mbid"), F.lower("recording_mbid"))
+    return plays(listens).select("user_name", "listened_at", "track_key", link.alias("link"))
 
 
 def enrich(listens: DataFrame, entities: DataFrame) -> DataFrame:
     """Every play with its recording, release, release group and artist, as far as the links hold."""
-    joined = _with_recording_link(listens).join(lineage(entities), F.col("link") == F.col("recording_mbid"), "left")
+    recordings = lineage(entities).withColumn("link", F.col("recording_mbid"))
+    joined = join_optional(_with_recording_link(listens), recordings, "link")
     return joined.select("user_name", "listened_at", "track_key", *_LEVEL_COLUMNS)
 
 
