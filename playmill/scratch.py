@@ -7,12 +7,18 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmill.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,8 +42,24 @@ def _local_folder(master: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Return a new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """Return a new, unused path in the shared folder, inside the current :func:`scratch_scope` if there is one."""
+    return f"{_scope.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate tables in a new folder, and remove that folder when the block ends.
+
+    Whatever must outlive the block has to be written elsewhere or collected inside it.
+    """
+    folder = scratch_folder(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        filesystem, own_folder = files.resolve(spark, folder)
+        filesystem.delete(own_folder, True)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 
 # Lets adaptive execution split a hot join key even when the step after the join must then shuffle again.
 SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,9 +29,17 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's defaults; without ``master``, spark-submit's choice stands."""
+    """Return a session with the library's defaults; without ``master``, spark-submit's choice stands.
+
+    Unless they are set, shuffles get four partitions for each core of a large cluster. Adaptive execution merges
+    partitions that turn out small, but never adds any.
+    """
     builder = SparkSession.builder.appName("playmill").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        spark.conf.set(SHUFFLE_PARTITIONS, max(usual, 4 * spark.sparkContext.defaultParallelism))
+    return spark
 
 
 def allow_hot_key_splits(spark: SparkSession) -> None:
@@ -41,5 +51,5 @@ def allow_hot_key_splits(spark: SparkSession) -> None:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

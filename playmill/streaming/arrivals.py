@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from playmill.scratch import scratch_scope
 from playmill.session import allow_hot_key_splits
 from playmill.sources.store import objects_of_listing
 
@@ -31,3 +34,13 @@ def arriving_objects(spark: SparkSession, inbox: str, files_per_batch: int | Non
 def catch_up(writer: DataStreamWriter, output: str) -> None:
     """Process everything that has arrived and stop. Progress is kept under ``output``, for the next start."""
     writer.option("checkpointLocation", f"{output}/_progress").trigger(availableNow=True).start().awaitTermination()
+
+
+def catch_up_by_batch(rows: DataFrame, output: str, add: Callable[[DataFrame, int], None]) -> None:
+    """Hand each batch that has arrived to ``add``, with its number. Its intermediate tables go once it returns."""
+
+    def add_and_release(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            add(batch, number)
+
+    catch_up(rows.writeStream.foreachBatch(add_and_release), output)

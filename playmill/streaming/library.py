@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmill.plans import library
 from playmill.scratch import checkpoint
 from playmill.sources.batch_store import BatchStore, StoredTable
-from playmill.streaming.arrivals import catch_up
+from playmill.streaming.arrivals import catch_up_by_batch
 
 _Standing = Callable[[DataFrame], DataFrame]
 
@@ -28,7 +28,7 @@ def _follow(events: DataFrame, output: str, standing: _Standing) -> None:
     def add(batch: DataFrame, number: int) -> None:
         _store(batch.sparkSession, output, standing).commit(number, events=batch)
 
-    catch_up(events.writeStream.foreachBatch(add), output)
+    catch_up_by_batch(events, output, add)
 
 
 def stored_likes(spark: SparkSession, output: str) -> DataFrame:

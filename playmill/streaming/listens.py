@@ -10,7 +10,7 @@ from playmill.scratch import checkpoint
 from playmill.sources.archives import archive_lines
 from playmill.sources.batch_store import BatchStore, StoredTable
 from playmill.sources.store import DAILY_DUMPS, LISTEN_ARCHIVE, key_between
-from playmill.streaming.arrivals import catch_up
+from playmill.streaming.arrivals import catch_up, catch_up_by_batch
 
 _LEDGER_SCHEMA = """
     object_key string, status string, n_files bigint, n_listens bigint,
@@ -40,7 +40,7 @@ def count_plays(lines: DataFrame, output: str) -> DataFrame:
     def add(batch: DataFrame, number: int) -> None:
         play_count_store(batch.sparkSession, output).commit(number, counts=listens.play_counts(batch))
 
-    catch_up(dumps.dump_listens(lines).writeStream.foreachBatch(add), output)
+    catch_up_by_batch(dumps.dump_listens(lines), output, add)
     return play_count_store(lines.sparkSession, output).read("counts")
 
 
@@ -78,5 +78,5 @@ def ingest_archives(objects: DataFrame, output: str) -> DataFrame:
         )
         store.commit(number, listens=rows.where(is_listen).drop("readable", "n_files", "is_object"), ledger=ledger)
 
-    catch_up(objects.where(key_between(DAILY_DUMPS, LISTEN_ARCHIVE)).writeStream.foreachBatch(add), output)
+    catch_up_by_batch(objects.where(key_between(DAILY_DUMPS, LISTEN_ARCHIVE)), output, add)
     return archive_store(objects.sparkSession, output).read("ledger")

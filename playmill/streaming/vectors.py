@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from playmill.plans.festival_index import FestivalIndex
-from playmill.streaming.arrivals import catch_up
+from playmill.streaming.arrivals import catch_up_by_batch
 
 
 def follow_writes(writes: DataFrame, output: str) -> FestivalIndex:
@@ -14,5 +14,5 @@ def follow_writes(writes: DataFrame, output: str) -> FestivalIndex:
     def add(batch: DataFrame, number: int) -> None:
         FestivalIndex(batch.sparkSession, output).upsert(batch)
 
-    catch_up(writes.writeStream.foreachBatch(add), output)
+    catch_up_by_batch(writes, output, add)
     return FestivalIndex(writes.sparkSession, output)

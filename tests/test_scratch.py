@@ -5,6 +5,8 @@ from unittest.mock import Mock
 import pytest
 
 from playmill import scratch
+from playmill.session import concurrently
+from playmill.sources import files
 
 
 def cluster_session(settings):
@@ -30,3 +32,15 @@ def test_a_checkpoint_outlives_the_shuffles_that_made_it(spark):
     for _ in range(3):
         frame = scratch.checkpoint_and_release(frame.repartition(3).selectExpr("id + 1 AS id"))
     assert sorted(row.id for row in frame.collect()) == list(range(3, 13))
+
+
+def test_a_scope_releases_its_own_tables_and_no_others(spark):
+    def tables():
+        return files.matching(spark, f"{scratch.shared_folder(spark)}/{{table,scope}}-*")
+
+    outside = scratch.checkpoint(spark.range(3))
+    before = tables()
+    with scratch.scratch_scope(spark):
+        [inside] = concurrently(spark, lambda: scratch.checkpoint(outside))
+        assert inside.count() == 3 and len(tables()) == len(before) + 1
+    assert tables() == before and outside.count() == 3

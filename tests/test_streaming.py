@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from playmill.jobs import streams
 from playmill.plans import dumps, library, listens
 from playmill.plans.festival_index import WRITES_SCHEMA, FestivalIndex
+from playmill.scratch import shared_folder
+from playmill.sources import files
 from playmill.sources.batch_store import BatchStore, StoredTable
 from playmill.sources.dump_lines import DUMP_LINES_SCHEMA
 from playmill.sources.store import DAILY_DUMPS
@@ -112,6 +114,15 @@ def test_the_ledger_goes_on_past_failed_archives(spark, tmp_path, inbox, output)
     assert_rows(store.read("listens").select("user_name"), [("ana",), ("ana",), ("bo",)])
 
 
+def test_a_committed_batch_leaves_no_intermediate_table(spark, tmp_path, inbox, output):
+    archive = zstd(tar_bytes([("f", listen_line("ana", "Tide").encode())]))
+    write_files(tmp_path / "inbox", {f"{DAILY_DUMPS}a.tar.zst": archive})
+    tables = f"{shared_folder(spark)}/{{table,scope}}-*"
+    before = files.matching(spark, tables)
+    assert_rows(streams.follow_archives(spark, inbox, output, raw=True), [("ingested", 1, 1)])
+    assert files.matching(spark, tables) == before
+
+
 def test_likes_and_playlists_follow_the_sequence_and_not_the_arrival(spark, inbox, output):
     log = library_log(seed=15)
     for start in range(3):
