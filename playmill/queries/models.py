@@ -86,13 +86,16 @@ def resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("request_id", "endpoint", "status", "list_size", "user_id", "user_name")
 
 
+def _answered(spark: SparkSession, data_dir: str, endpoint: str, **lookups: str) -> DataFrame:
+    asked, matrix = table_path(data_dir, "api_requests"), saved_matrix_of(spark, data_dir)
+    output = scratch_folder(spark, "answers")
+    recommendations.answer_requests(spark, asked, _trained(spark, matrix), matrix, output, [endpoint], **lookups)
+    return read_parquet(spark, f"{output}/{endpoint}_answers")
+
+
 def answer_recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all recommendation requests, each with its own user, length and heard-track switch."""
-    matrix, output = saved_matrix_of(spark, data_dir), scratch_folder(spark, "answers")
-    recommendations.answer_requests(
-        spark, table_path(data_dir, "api_requests"), _trained(spark, matrix), matrix, output
-    )
-    return read_parquet(spark, f"{output}/answers")
+    return _answered(spark, data_dir, "recommend")
 
 
 def answer_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +104,22 @@ def answer_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_similar_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers to all requests for tracks similar to one that the model knows."""
-    asked, index = read_table(spark, data_dir, "api_requests"), read_table(spark, data_dir, "track_index")
-    return answers.similar_answers(asked, _model(spark, data_dir), index)
+    """Every request for similar tracks, answered under any known spelling of its track or else given its status."""
+    index, folder = table_path(data_dir, "track_index"), scratch_folder(spark, "dedup")
+    tracks.deduplicate(spark, index, folder)
+    return _answered(spark, data_dir, "similar", track_index=index, redirects=f"{folder}/redirects")
+
+
+def similar_to_searched_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every text that was searched for among tracks, the model's first match and the ten tracks most like it."""
+    searches = read_table(spark, data_dir, "api_requests").where("endpoint = 'track_search'")
+    return answers.similar_by_name(searches, _model(spark, data_dir))
+
+
+def model_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved factor model's settings, with the size and sparsity of its matrix."""
+    matrix = saved_matrix_of(spark, data_dir)
+    return recommendations.describe_model(spark, _trained(spark, matrix), matrix)
 
 
 def evaluate_als_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +169,7 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_hybrid_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two shelves of ten per user from one model of tracks, artists and genres: known tracks, and new ones."""
+    """Two shelves of ten per user from one model of tracks, artists and genres: all tracks, and only new ones."""
     matrix, entities = _matrix_and_entities(spark, data_dir)
     model = FeatureHybrid.fit(matrix, _track_artists(spark, data_dir, matrix, entities), genres.artist_terms(entities))
     return model.shelves(metadata.unheard_recordings(read_table(spark, data_dir, "listens"), entities))

@@ -7,6 +7,8 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -58,3 +60,13 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     columns, rows = run_sql(data_dir, statement)
     assert actual.columns == columns
     assert_rows(actual, rows)
+
+
+def assert_best(rows: list, scores: np.ndarray, n: int) -> None:
+    """Assert that ``owner, rank, item, score`` rows are each owner's ``n`` best, in order and without repeats."""
+    assert sorted(row[:2] for row in rows) == [(owner, rank + 1) for owner in range(len(scores)) for rank in range(n)]
+    assert len({(row[0], row[2]) for row in rows}) == len(rows)
+    ordered = -np.sort(-scores, axis=1)
+    for owner, rank, item, score in rows:
+        assert scores[owner, item] == pytest.approx(ordered[owner, rank - 1], abs=1e-9)
+        assert score == pytest.approx(scores[owner, item], abs=5.1e-5)

@@ -18,7 +18,7 @@ from playmill.queries import inputs, models, neighborhood_sql
 from playmill.scratch import checkpoint
 from playmill.sources.tables import read_table
 from tests.builders import LISTENS_SCHEMA, REQUESTS_SCHEMA, at, requests_of
-from tests.comparison import assert_rows, run_sql
+from tests.comparison import assert_best, assert_rows, run_sql
 
 QUICK = AlsSettings(factors=24, iterations=4)
 
@@ -61,16 +61,6 @@ def heard(matrix, factors):
     return marks
 
 
-def assert_best(rows, scores, n):
-    """Assert that ``owner, rank, item, score`` rows are each owner's ``n`` best, in order and without repeats."""
-    assert sorted(row[:2] for row in rows) == [(owner, rank + 1) for owner in range(len(scores)) for rank in range(n)]
-    assert len({(row[0], row[2]) for row in rows}) == len(rows)
-    ordered = -np.sort(-scores, axis=1)
-    for owner, rank, item, score in rows:
-        assert scores[owner, item] == pytest.approx(ordered[owner, rank - 1], abs=1e-9)
-        assert score == pytest.approx(scores[owner, item], abs=5.1e-5)
-
-
 def recall_of(lists, split, matrix):
     return headline(Evaluation(lists, split, matrix.tracks, [10]).ranking_report()).first().recall_at_10
 
@@ -117,13 +107,18 @@ def test_each_request_gets_its_own_length_and_switch(spark, model, matrix, facto
     assert_rows(found.select("request_id", "rank", "track_id"), expected)
 
 
-def test_similar_requests_reach_the_model_through_the_track_key(spark, model):
+def test_similar_requests_reach_the_model_through_any_spelling_or_are_reported(spark, model):
     key = model.tracks.where("track_id = 5").first().track_key
-    index = spark.createDataFrame([(900, key), (5, "not in the model")], "item_id bigint, track_key string")
-    asked = requests_of(*({"endpoint": "similar", "item_id": item, "max_rows": 3} for item in (900, 5, None)))
-    found = answers.similar_answers(spark.createDataFrame(asked, REQUESTS_SCHEMA), model, index)
-    expected = model.similar_tracks(3).where("track_id = 5").withColumn("request_id", F.lit(0))
-    assert_rows(found, expected.select(found.columns))
+    spellings = [(900, key), (5, "not in the model"), (7, "an older spelling")]
+    index = spark.createDataFrame(spellings, "item_id bigint, track_key string")
+    redirects = spark.createDataFrame([(900, 7)], "item_id bigint, canonical_id bigint")
+    arguments = [(900, 3), (7, 3), (5, 3), (None, 3), (900, 51)]
+    asked = requests_of(*({"endpoint": "similar", "item_id": item, "max_rows": size} for item, size in arguments))
+    resolved = answers.resolve_items(spark.createDataFrame(asked, REQUESTS_SCHEMA), model, index, redirects)
+    found = answers.similar_answers(resolved, model)
+    nearest = model.similar_tracks(3).where("track_id = 5").select(found.columns[2:]).collect()
+    reported = [(request, status, *[None] * 6) for request, status in enumerate(["not_found"] * 2 + ["invalid"], 2)]
+    assert_rows(found, [(request, "ok", *row) for request in (0, 1) for row in nearest] + reported)
 
 
 def test_the_blend_mixes_model_scores_with_the_cosine_of_genres(model, matrix, entities, track_artists, factors, heard):
@@ -191,10 +186,31 @@ def test_the_feature_model_finds_the_listeners_of_tracks_it_never_saw(matrix, en
     assert np.mean([heard[row.user_id, int(row.recording_mbid)] for row in offers]) > 3 * by_chance
 
 
-def test_the_session_model_beats_the_charts_on_held_out_plays(spark, small_tables):
+def test_the_session_model_beats_the_charts_and_its_untrained_self(spark, small_tables):
     rows = {row.model: row for row in models.sequence_model_accuracy(spark, small_tables).collect()}
     assert rows["sessions"].n_sessions == rows["popularity"].n_sessions > 200
     assert rows["sessions"].hit_rate > 2 * rows["popularity"].hit_rate
+    plays = sequence.in_order(sessions.session_plays(read_table(spark, small_tables, "listens")))
+    untrained = sequence.held_out_accuracy(plays, epochs=0).where("model = 'sessions'").first()
+    assert rows["sessions"].hit_rate > untrained.hit_rate + 0.2
+
+
+def test_every_step_of_a_long_session_is_a_lesson_in_every_epoch(spark, monkeypatch):
+    seeds = []
+    monkeypatch.setattr(sequence, "_train_epoch", lambda stretches, network, seed: seeds.append(seed) or network)
+    titles = np.random.default_rng(19).integers(30, size=600)
+    rows = [("ana", at(step), "A", str(title)) for step, title in enumerate(titles)]
+    plays = sequence.in_order(sessions.session_plays(spark.createDataFrame(rows, LISTENS_SCHEMA)))
+    model = sequence.SessionModel.fit(plays, width=8, epochs=5)
+    assert len(set(seeds)) == 5
+
+    embeddings = {row.track_key: row.vector for row in model.tracks.collect()}
+    vectors = np.array([embeddings[f"A - {title}"] for title in titles])
+    means = vectors.cumsum(axis=0) / np.arange(1, 601)[:, None]
+    [stretches] = model.stretches.orderBy("stretch").toArrow().combine_chunks().to_batches()
+    contexts, targets = sequence.lessons(stretches)
+    np.testing.assert_allclose(contexts, np.hstack([vectors, means])[:599], atol=1e-4)
+    np.testing.assert_allclose(targets, vectors[1:])
 
 
 def test_the_session_model_learns_order_and_reads_long_sessions_to_their_end(spark):
