@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmill.llm.arrays import lists, scramble
+from playmill.llm.arrays import lists, run_offsets, scramble
 from playmill.llm.frames import bind, document_key, look_up, map_texts, materialize
 from playmill.llm.spans import merged_spans, pack_extents, without_spans
 from playmill.llm.words import joined
@@ -38,8 +38,8 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _cut_points(data: bytes) -> np.ndarray:
-    """Whether a chunk starts at each byte: at a word if one starts nearby, and never inside a character."""
+def _cut_points(data: bytes, text_edges: np.ndarray) -> np.ndarray:
+    """Where chunks start: at a word if one starts nearby, and never inside a character."""
     padded = np.frombuffer(_GAP + data + _GAP, np.uint8)
     before, here = padded[:-1], padded[1:]
     scores = gear_hashes(before) >> 2
@@ -50,18 +50,23 @@ def _cut_points(data: bytes) -> np.ndarray:
     for step in _DOUBLINGS:
         lowest = np.minimum(lowest[:-step], lowest[step:])
     first, size = len(_GAP) - 1, len(data)
-    own = scores[first:][:size]
-    return (own < lowest[first - _REACH :][:size]) & (own <= lowest[first + 1 :][:size])
+    own, behind, ahead = scores[first:][:size], lowest[first - _REACH :][:size], lowest[first + 1 :][:size]
+    minima = np.flatnonzero(own <= np.minimum(behind, ahead))
+    is_tied = own[minima] == behind[minima]
+    cuts, ties = np.union1d(minima[~is_tied], text_edges), minima[is_tied]
+
+    # A text that repeats a few bytes over and over ties in every period. It is cut at the usual spacing.
+    last_cut = cuts[np.searchsorted(cuts, ties, "right") - 1]
+    laps = (ties - last_cut) // (2 * _REACH)
+    firsts = run_offsets(last_cut, laps)[:-1]
+    return np.sort(np.append(cuts, ties[firsts[laps[firsts] > 0]]))
 
 
 def chunks_of(texts: pa.Array) -> pa.Array:
     """Each text's chunks, with their extents and 128-bit digests, whose halves are ``digest`` and ``check``."""
     data, offsets = joined(texts, _GAP)
     text_ends = offsets[1:] - len(_GAP)
-    is_cut = _cut_points(data)
-    is_cut[offsets[:-1]] = is_cut[text_ends] = True
-
-    cuts = np.flatnonzero(is_cut)
+    cuts = _cut_points(data, np.concatenate([offsets[:-1], text_ends]))
     text = np.searchsorted(offsets, cuts, "right") - 1
     inside = np.flatnonzero(cuts < text_ends[text])
     starts, ends, origins = cuts[inside], cuts[inside + 1], offsets[text[inside]]

@@ -48,7 +48,7 @@ def test_chunks_make_up_the_text_and_never_split_a_character():
 
 
 def test_chunks_do_not_depend_on_the_other_texts_of_a_batch():
-    texts = [prose(number, number) for number in range(60)]
+    texts = [prose(number, number) if number % 3 else "\n" * number + "la " * number for number in range(60)]
     assert chunks_of(pa.array(texts)).to_pylist() == [chunks_of(pa.array([text]))[0].as_py() for text in texts]
 
 
@@ -65,6 +65,12 @@ def test_passages_of_fifty_words_go_and_stock_phrases_stay():
     assert not any(removed[:300]) and all(removed[300:])
 
 
+def test_a_word_that_is_repeated_over_and_over_is_a_repeated_passage():
+    (_, first, _), (_, second, _) = deduplicated([(1, "One " + "la " * 300), (2, "Another " + "la " * 100 + "end")])
+    assert len(first) < 200 and len(second) < 150 and second.endswith("end")
+    assert len(chunks("a" * 32_000)) < 1100
+
+
 def test_removals_equal_one_pass_over_the_corpus(spark, like_a_cluster):
     passage = prose("hot", 80).replace("w", "é")
     rows = [*ODD_ROWS, (9999, f"ahead {LONG_TEXT}"), (50, f"{prose(0, 60)}\n" * 3)]
