@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import logging
 import os
-import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +28,13 @@ WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
 SECRET_SETTING = "spark.playmill.pseudonyms.secret"
+_TRIAL_SECRET = "public key for trial runs"
 
 # Spark gives a task at least this much of a file, so a smaller share for each core leaves cores idle.
 _SPLIT_BYTES = 4 << 20
 
+log = logging.getLogger(__name__)
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -96,12 +99,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal identifiers replaced by pseudonyms.
 
-    The key is the setting ``spark.playmill.pseudonyms.secret``. A session without one gets a random key, so that its
-    pseudonyms agree with each other but with those of no other session.
+    The key is the setting ``spark.playmill.pseudonyms.secret``. Without it a public key is used, with a warning: trial
+    runs then agree with each other, but anyone can reverse their pseudonyms.
     """
-    if not spark.conf.get(SECRET_SETTING, None):
-        spark.conf.set(SECRET_SETTING, secrets.token_hex())
-    return pseudonymize(_texts(spark, data_dir), spark.conf.get(SECRET_SETTING))
+    secret = spark.conf.get(SECRET_SETTING, None)
+    if not secret:
+        log.warning("%s is not set; the pseudonyms use a public key and protect nobody", SECRET_SETTING)
+    return pseudonymize(_texts(spark, data_dir), secret or _TRIAL_SECRET)
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
