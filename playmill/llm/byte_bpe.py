@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import json
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +19,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.llm.arrays import lists, offsets_of
-from playmill.llm.frames import bind, extend_batches, text_slices, unused_name
+from playmill.llm.frames import bind, extend_batches, in_large_tasks, text_slices, unused_name
 from playmill.llm.word_cache import CAPACITY, WordIds, WordNumbers
-from playmill.llm.words import text_bytes
 
 # How GPT-2 and its relatives split a text into the words that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Spreads the pairs with one left token over the buckets of the rank map; small enough never to overflow an int.
-_STRIDE = 1021
+# The shift that spreads pairs of small ids, which are the most common, over the buckets of the rank map.
+_SPREAD = 6
+_ID_BITS = 32
+_NEVER = 1 << 62
 
 # Up to this many tokens, a step of the fold merges one pair; beyond it, all occurrences of that pair.
 _SHORT_WORD = 48
 
+# A fold cannot stop early, and even an idle step copies its state. So a long word is folded in growing instalments.
+_STEP_BUDGETS = [_SHORT_WORD, 1 << 9, 1 << 13, 1 << 30]
+
 
 class Vocabulary:
     """Tokens and their ranks, which are also their ids.
@@ -81,62 +85,82 @@ def _literal(value: list, json_type: str, data_type: str) -> Column:
 
 
 def merge_bytes(word: Column, vocabulary: Vocabulary) -> Column:
-    """The token ids of a word that is given as an array of byte values."""
+    """The token ids of a word that is given as a non-empty array of byte values."""
     # Spark searches a map entry by entry, so the rank map is cut into as many tiny maps as there are ids.
     # The bucket and the left id together determine the right id.
-    n_buckets = vocabulary.size
-    buckets = [{} for _ in range(n_buckets)]
+    last_bucket = (1 << vocabulary.size.bit_length()) - 1
+    buckets = [{} for _ in range(last_bucket + 1)]
     for left, right, rank in vocabulary.merges():
-        buckets[(left * _STRIDE + right) % n_buckets][left] = rank
-    rank_map = _literal(buckets, "array<map<string, int>>", "array<map<int, int>>")
-    byte_ids = _literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<int>", "array<int>")
+        buckets[(left << _SPREAD ^ right) & last_bucket][left] = rank << _ID_BITS
+    rank_map = _literal(buckets, "array<map<string, long>>", "array<map<long, long>>")
+    byte_ids = _literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<long>", "array<long>")
+    return bind(rank_map, lambda bound: _fold(word, byte_ids, bound, last_bucket))
+
+
+def _fold(word: Column, byte_ids: Column, rank_map: Column, last_bucket: int) -> Column:
+    """The state is an array of links behind a start marker, and becomes the plain ids when none of them can merge.
+
+    A link packs the rank at which a token would merge with the next one above the token's own id. The least link is
+    thus the next merge, and a merge changes only two links.
+    """
 
-    def pair_ranks(ids: Column) -> Column:
-        return F.transform(ids, lambda left, at: rank_map[(left * _STRIDE + F.get(ids, at + 1)) % n_buckets][left])
+    def link(left: Column, right: Column) -> Column:
+        bucket = rank_map[F.shiftleft(left, _SPREAD).bitwiseXOR(right).bitwiseAND(last_bucket)]
+        return F.coalesce(bucket[left], F.lit(_NEVER)).bitwiseOR(left)
 
-    def step(state: Column, _: Column) -> Column:
-        ids = state["ids"]
-        return F.when(state["done"], state).otherwise(bind(pair_ranks(ids), lambda ranks: _merge_lowest(ids, ranks)))
+    def linked(ids: Column) -> Column:
+        return F.zip_with(F.array_prepend(ids, last_bucket), ids, link)
 
-    start = _state(F.transform(word, lambda byte: byte_ids[byte]), done=False)
-    return F.aggregate(word, start, step, lambda state: state["ids"])
+    def merge_at(links: Column, at: Column) -> Column:
+        before, own, after = F.get(links, at - 2), F.element_at(links, at), F.get(links, at + 1)
+        merged = F.shiftright(own, _ID_BITS)
+        changed = F.array(link(_token(before), merged), link(merged, _token(after)))
+        once = F.concat(F.slice(links, 1, at - 2), changed, F.slice(links, at + 2, _SHORT_WORD))
 
+        ids = F.transform(F.slice(links, 2, F.size(links)), _token)
+        everywhere = bind(_replaced(ids, F.array(_token(own), _token(links[at])), F.array(merged)), linked)
+        return F.when(own >= _NEVER, ids).when(F.size(links) <= _SHORT_WORD, once).otherwise(everywhere)
 
-def _state(ids: Column, done: bool) -> Column:
-    return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
+    def step(links: Column, _: Column) -> Column:
+        least = F.array_position(links, F.array_min(links)).cast("int")
+        return F.when(links[0] < _NEVER, links).otherwise(bind(least, lambda at: merge_at(links, at)))
 
+    def take_steps(links: Column, most: Column) -> Column:
+        return F.when(links[0] < _NEVER, links).otherwise(F.aggregate(F.slice(word, 1, most), links, step))
 
-def _merge_lowest(ids: Column, ranks: Column) -> Column:
-    """Merge the pair of the lowest rank. No merge makes a pair of lower rank, so all its occurrences may go at once."""
+    return F.aggregate(F.lit(_STEP_BUDGETS), bind(F.transform(word, lambda byte: byte_ids[byte]), linked), take_steps)
+
+
+def _token(link: Column) -> Column:
+    return link.bitwiseAND((1 << _ID_BITS) - 1)
+
+
+def _replaced(ids: Column, old: Column, new: Column) -> Column:
+    """Replace all occurrences of a pair from left to right, which is safe as no merge makes a pair of lower rank."""
 
     def spaced(tokens: Column) -> Column:
         return F.concat(F.lit(" "), F.array_join(tokens.cast("array<string>"), "  "), F.lit(" "))
 
-    def merge_at(at: Column) -> Column:
-        merged = F.slice(ranks, at, 1)
-        first = F.concat(F.slice(ids, 1, at - 1), merged, F.slice(ids, at + 2, F.size(ids)))
-        every = F.split(F.trim(F.replace(spaced(ids), spaced(F.slice(ids, at, 2)), spaced(merged))), "  ")
-        shorter = F.when(F.size(ids) <= _SHORT_WORD, first).otherwise(every.cast("array<int>"))
-        return F.when(at.isNull(), _state(ids, done=True)).otherwise(_state(shorter, done=False))
+    return F.split(F.trim(F.replace(spaced(ids), spaced(old), spaced(new))), "  ").cast("array<long>")
 
-    return bind(F.array_position(ranks, F.array_min(ranks)).cast("int"), merge_at)
 
+def _byte_runs(pieces: list[str], split: regex.Pattern, joinable: np.ndarray) -> pa.Array:
+    """Each piece of text as the runs of byte values to fold: its words, cut where no token could cross.
 
-def _byte_runs(words: list[str], joinable: np.ndarray) -> pa.Array:
-    """Each word as runs of byte values that no token crosses; this keeps the folds short even for an endless word."""
-    encoded = list(map(str.encode, words))
+    The extra cuts change no result, but keep the folds short even for an endless word.
+    """
+    words = [split.findall(piece, concurrent=False) for piece in pieces]
+    encoded = list(map(str.encode, chain.from_iterable(words)))
     data, offsets = np.frombuffer(b"".join(encoded), np.uint8), offsets_of(list(map(len, encoded)))
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = ~joinable[data[:-1], data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return lists(np.searchsorted(cuts, offsets), lists(cuts, data.astype(np.int16)))
+    return lists(np.searchsorted(cuts, offsets[offsets_of(list(map(len, words)))]), lists(cuts, data.astype(np.int16)))
 
 
-def encode(
-    docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, cached_words: int = CAPACITY
-) -> DataFrame:
-    """Replace ``text`` by ``ids``, the tokens of the whole text. Each match of ``pattern`` is merged on its own.
+def encode(docs: DataFrame, vocabulary: Vocabulary, cached_words: int = CAPACITY) -> DataFrame:
+    """Replace ``text`` by ``ids``, the tokens of the whole text. Each match of ``SPLIT_PATTERN`` is merged on its own.
 
     A null text is empty and has no ids. There are no special tokens: their spellings are ordinary text. Bytes that
     are not UTF-8 become U+FFFD. Every row is encoded by itself, whatever its id.
@@ -146,13 +170,12 @@ def encode(
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator:
         """The first row of each slice carries the words that are new in the slice."""
-        find_words, known = regex.compile(pattern).findall, WordNumbers(cached_words)
+        pattern, known = regex.compile(SPLIT_PATTERN), WordNumbers(cached_words)
         for rows in text_slices(batches):
-            texts = (text.decode(errors="replace") for text in text_bytes(rows["text"]))
-            found = known.number(find_words(text, concurrent=False) for text in texts)
+            found = known.number(rows["text"])
             carried = np.minimum(np.arange(len(rows) + 1), 1) * len(found.new_words)
             first = pa.array([found.first_new] + [None] * (len(rows) - 1), pa.int32())
-            runs = lists(carried, _byte_runs(found.new_words, joinable))
+            runs = lists(carried, _byte_runs(found.new_words, pattern, joinable))
             yield rows, [lists(found.offsets, found.numbers), first, runs]
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator:
@@ -169,7 +192,7 @@ def encode(
 
     fields = f"{numbers} array<int>, {first_new} int, {new_words} array<array<array<smallint>>>"
     merged = F.transform(new_words, lambda runs: F.flatten(F.transform(runs, lambda run: merge_bytes(run, vocabulary))))
-    folded = extend_batches(docs, fields, split, drop=["text"]).withColumn(new_words, merged)
+    folded = extend_batches(in_large_tasks(docs), fields, split, drop=["text"]).withColumn(new_words, merged)
     return extend_batches(folded, "ids array<int>", assemble, drop=[numbers, first_new, new_words])
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmill.llm.arrays import offsets_of, stretches
+from playmill.operators.partitioning import MAX_TASKS, cores
 from playmill.scratch import checkpoint
 from playmill.session import allow_hot_key_splits
 
@@ -21,6 +22,7 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A task works on this much text at a time, so that its temporary arrays stay in the processor's cache.
 _SLICE_BYTES = 1 << 19
+_LARGE_TASK_BYTES = 128 << 20
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -84,6 +86,12 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, use: Callable[[Colum
     return with_fields(found, use(F.col(value))).drop(row_key, value)
 
 
+def in_large_tasks(frame: DataFrame) -> DataFrame:
+    """Merge small partitions, without a shuffle or idle cores, for work that gets cheaper the more a task has seen."""
+    n_tasks = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) // _LARGE_TASK_BYTES
+    return frame if n_tasks > MAX_TASKS else frame.coalesce(max(n_tasks, cores(frame)))
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches to slices that hold little text, or one long text."""
     for batch in batches:

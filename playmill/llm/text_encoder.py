@@ -2,20 +2,52 @@
 
 from __future__ import annotations
 
-from itertools import chain
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from itertools import chain, count, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from playmill.llm.arrays import offsets_of
-from playmill.llm.word_cache import CAPACITY, WordIds, WordNumbers
+from playmill.llm.word_cache import WordIds
 from playmill.llm.words import text_bytes
 
 # A word that texts hardly ever hold. It lets many words share one call of the tokenizer, at half the cost.
 _DIVIDER = "\x01"
 _WORDS_PER_CALL = 500
 
+# The number of words beyond which a task starts afresh; they take about 100 MB.
+CAPACITY = 650_000
+
+
+class NumberedTexts(NamedTuple):
+    """Texts as word numbers. ``new_words`` had no number before and are numbered from ``first_new``."""
+
+    offsets: np.ndarray
+    numbers: np.ndarray
+    first_new: int
+    new_words: list
+
+
+class WordNumbers:
+    """Numbers words in the order in which they first occur, from 0 again once it holds ``capacity`` of them."""
+
+    def __init__(self, capacity: int = CAPACITY):
+        self._capacity = capacity
+        self._known = None
+
+    def number(self, texts: Iterable[Sequence]) -> NumberedTexts:
+        """Number the words of one or more texts."""
+        if self._known is None or len(self._known) >= self._capacity:
+            self._known = defaultdict(count().__next__)
+        known, first_new = self._known, len(self._known)
+        numbers = [np.fromiter(map(known.__getitem__, words), np.int32, len(words)) for words in texts]
+        new_words = list(islice(reversed(known), len(known) - first_new))[::-1]
+        return NumberedTexts(offsets_of(list(map(len, numbers))), np.concatenate(numbers), first_new, new_words)
+
 
 class TextEncoder:
     """Encodes batches of whole texts without adding special tokens. Null is empty; broken UTF-8 becomes U+FFFD.

@@ -3,17 +3,63 @@
 from __future__ import annotations
 
 from array import array
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 
-from playmill.llm.arrays import offsets_of, ranges
+from playmill.llm.arrays import offsets_of, ranges, scramble
+from playmill.llm.words import joined, octets_at
 
-# The number of words beyond which a task starts afresh; they take about 100 MB.
-CAPACITY = 650_000
+# The number of words beyond which a task starts afresh; with their ids they take about 100 MB.
+CAPACITY = 2_000_000
+
+# A word shorter than this is its own key, together with its length. A longer one is known by a digest.
+_KEY_BYTES = 16
+
+_OTHER, _LETTER, _STOP, _DOUBTFUL, _SPACE, _BREAK = range(6)
+_MEMBERS = {
+    _LETTER: b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
+    _STOP: b".,;:!?",
+    # The bytes with which the white space characters beyond ASCII begin.
+    _DOUBTFUL: b"\xc2\xe1\xe2\xe3",
+    _SPACE: b" ",
+    _BREAK: b"\t\n\x0b\x0c\r",
+}
+_KINDS = bytes(next((kind for kind, members in _MEMBERS.items() if byte in members), _OTHER) for byte in range(256))
+
+
+def rough_cuts(data: bytes, offsets: np.ndarray) -> np.ndarray:
+    """The offsets of texts in ``data``, and the places within them where a tokenizer's own split is sure to cut too.
+
+    Those are before the last character of a run of ASCII white space, after it too unless it is a space, and between
+    a letter and a punctuation mark.
+    """
+    kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
+    run_ends = (kinds[:-1] >= _SPACE) & (kinds[1:] < _DOUBTFUL)
+    run_ends[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
+
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = run_ends & (kinds[:-1] == _BREAK) | (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
+    is_cut[: len(run_ends)] |= run_ends
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)
+
+
+def _keys(data: bytes, cuts: np.ndarray) -> np.ndarray:
+    """Two rows that hold the halves of each word's 128-bit key."""
+    padded, starts, lengths = np.frombuffer(data + bytes(_KEY_BYTES), np.uint8), cuts[:-1], np.diff(cuts)
+    keys = np.stack([octets_at(padded, starts + shift, lengths - shift) for shift in (0, 8)])
+    longer = np.flatnonzero(lengths >= _KEY_BYTES)
+    digests = b"".join(map(xxhash.xxh3_128_digest, _spelled(data, cuts, longer)))
+    keys[:, longer] = np.frombuffer(digests, "<u8").reshape(-1, 2).T
+    keys[1] |= np.minimum(lengths, _KEY_BYTES).view(np.uint64) << 56
+    return keys
+
+
+def _spelled(data: bytes, cuts: np.ndarray, words: np.ndarray) -> list[bytes]:
+    return [data[start:end] for start, end in zip(cuts[words].tolist(), cuts[words + 1].tolist())]
 
 
 class NumberedTexts(NamedTuple):
@@ -22,24 +68,49 @@ class NumberedTexts(NamedTuple):
     offsets: np.ndarray
     numbers: np.ndarray
     first_new: int
-    new_words: list
+    new_words: list[str]
 
 
 class WordNumbers:
-    """Numbers words in the order in which they first occur, from 0 again once it holds ``capacity`` of them."""
+    """Numbers the pieces between :func:`rough_cuts`, from 0 again when they would exceed ``capacity``."""
 
     def __init__(self, capacity: int = CAPACITY):
         self._capacity = capacity
-        self._known = None
-
-    def number(self, texts: Iterable[Sequence]) -> NumberedTexts:
-        """Number the words of one or more texts."""
-        if self._known is None or len(self._known) >= self._capacity:
-            self._known = defaultdict(count().__next__)
-        known, first_new = self._known, len(self._known)
-        numbers = [np.fromiter(map(known.__getitem__, words), np.int32, len(words)) for words in texts]
-        new_words = list(islice(reversed(known), len(known) - first_new))[::-1]
-        return NumberedTexts(offsets_of(list(map(len, numbers))), np.concatenate(numbers), first_new, new_words)
+        self._clear(0)
+
+    def _clear(self, room: int) -> None:
+        self._slots, self._keys = np.full(2 << room.bit_length(), -1, np.int32), np.empty((2, room), np.uint64)
+        self._n_words = self._n_bytes = 0
+
+    def number(self, texts: pa.Array) -> NumberedTexts:
+        """Number the words of some texts. In the new words, bytes that are not UTF-8 become U+FFFD."""
+        data, offsets = joined(texts, b"")
+        cuts = rough_cuts(data, offsets)
+        if max(self._n_words, self._n_bytes // _KEY_BYTES) + len(cuts) > self._keys.shape[1]:
+            self._clear(max(self._capacity, len(cuts)))
+        first_new = self._n_words
+        numbers, new = self._find_or_add(_keys(data, cuts))
+        self._n_bytes += int((cuts[new + 1] - cuts[new]).sum())
+        new_words = [word.decode(errors="replace") for word in _spelled(data, cuts, new)]
+        return NumberedTexts(np.searchsorted(cuts, offsets), numbers, first_new, new_words)
+
+    def _find_or_add(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All keys probe the hash table in step. Returns their numbers, and the places of those that were added."""
+        numbers, waiting, added = np.empty(keys.shape[1], np.int32), np.arange(keys.shape[1]), [np.empty(0, np.int64)]
+        slots = scramble(scramble(keys[0]) + keys[1]).view(np.int64)
+        while len(waiting):
+            slots &= len(self._slots) - 1
+            vacant = np.flatnonzero(self._slots.take(slots) < 0)
+            settlers = vacant[np.unique(slots[vacant], return_index=True)[1]]
+            given = self._n_words + np.arange(len(settlers))
+            self._slots[slots[settlers]], self._keys[:, given] = given, keys[:, settlers]
+            self._n_words += len(settlers)
+            added.append(waiting[settlers])
+
+            numbers[waiting] = holders = self._slots.take(slots)
+            displaced = np.flatnonzero((self._keys.take(holders, axis=1) != keys).any(axis=0))
+            waiting, keys, slots = waiting[displaced], keys[:, displaced], slots[displaced] + 1
+        return numbers, np.concatenate(added)
 
 
 class WordIds:
@@ -57,7 +128,7 @@ class WordIds:
 
     def gather(self, offsets: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Turn texts of word numbers into texts of token ids, again as offsets and values."""
-        word_offsets = np.frombuffer(self._offsets, np.int64)
+        word_offsets, numbers = np.frombuffer(self._offsets, np.int64), numbers.astype(np.int64)
         starts = word_offsets.take(numbers)
         lengths = word_offsets[1:].take(numbers) - starts
         return offsets_of(lengths)[offsets], np.frombuffer(self._ids, np.int32).take(ranges(starts, lengths))

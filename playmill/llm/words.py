@@ -28,6 +28,11 @@ def joined(texts: pa.Array, ending: bytes) -> tuple[bytes, np.ndarray]:
     return ending.join([*each, b""]), offsets_of(np.fromiter(map(len, each), np.int64) + len(ending))
 
 
+def octets_at(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight bytes from each start as one number. ``data`` must reach eight bytes past the last start."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[starts] & _LOW_BYTES.take(lengths, mode="clip")
+
+
 def word_set(text: bytes) -> set[bytes]:
     """The distinct words of one text."""
     return set(text.translate(_FOLD).split())
@@ -46,13 +51,12 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, made of all its bytes, eight at a time."""
-        octets = np.ndarray(len(self._folded) - 7, "<u8", self._folded, strides=(1,))
-        hashes = scramble(octets[self.starts] & _LOW_BYTES.take(self.lengths, mode="clip"))
+        hashes = scramble(octets_at(self._folded, self.starts, self.lengths))
 
         longer = np.flatnonzero(self.lengths > 8)
         n_more = (self.lengths[longer] - 1) >> 3
         word, shift = np.repeat(longer, n_more), 8 * ranges(np.ones_like(longer), n_more)
-        more = octets[self.starts[word] + shift] & _LOW_BYTES.take(self.lengths[word] - shift, mode="clip")
+        more = octets_at(self._folded, self.starts[word] + shift, self.lengths[word] - shift)
         np.add.at(hashes, word, scramble(scramble(more) + shift.view(np.uint64)))
         return hashes
 
