@@ -2,58 +2,26 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from itertools import chain, count, islice
-from typing import NamedTuple
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from playmill.llm.arrays import offsets_of
-from playmill.llm.word_cache import WordIds
+from playmill.llm.word_cache import CAPACITY, WordIds, WordNumbers, rough_cuts
 from playmill.llm.words import text_bytes
 
 # A word that texts hardly ever hold. It lets many words share one call of the tokenizer, at half the cost.
 _DIVIDER = "\x01"
 _WORDS_PER_CALL = 500
 
-# The number of words beyond which a task starts afresh; they take about 100 MB.
-CAPACITY = 650_000
-
-
-class NumberedTexts(NamedTuple):
-    """Texts as word numbers. ``new_words`` had no number before and are numbered from ``first_new``."""
-
-    offsets: np.ndarray
-    numbers: np.ndarray
-    first_new: int
-    new_words: list
-
-
-class WordNumbers:
-    """Numbers words in the order in which they first occur, from 0 again once it holds ``capacity`` of them."""
-
-    def __init__(self, capacity: int = CAPACITY):
-        self._capacity = capacity
-        self._known = None
-
-    def number(self, texts: Iterable[Sequence]) -> NumberedTexts:
-        """Number the words of one or more texts."""
-        if self._known is None or len(self._known) >= self._capacity:
-            self._known = defaultdict(count().__next__)
-        known, first_new = self._known, len(self._known)
-        numbers = [np.fromiter(map(known.__getitem__, words), np.int32, len(words)) for words in texts]
-        new_words = list(islice(reversed(known), len(known) - first_new))[::-1]
-        return NumberedTexts(offsets_of(list(map(len, numbers))), np.concatenate(numbers), first_new, new_words)
-
 
 class TextEncoder:
     """Encodes batches of whole texts without adding special tokens. Null is empty; broken UTF-8 becomes U+FFFD.
 
-    Set ``by_words`` for a tokenizer that drops white space. Its tokens never depend on the neighbouring words, so each
-    distinct word is encoded once and remembered, which gives the same ids several times as fast.
+    Set ``by_words`` for a tokenizer that drops white space and splits off punctuation. Its tokens never depend on the
+    neighbouring words, so each distinct word is encoded once and remembered: the same ids, several times as fast.
     """
 
     def __init__(self, tokenizer_path: str, by_words: bool = False, cached_words: int = CAPACITY):
@@ -64,19 +32,20 @@ class TextEncoder:
         self._by_words, self._numbers, self._word_ids = by_words, WordNumbers(cached_words), WordIds()
         self._divider_ids = self._encode_each([_DIVIDER])[1]
 
-        probe = " It's\t1 2,\r\n\x0b\x0c  again .\n"
-        if by_words and not np.array_equal(self._encode_each([probe])[1], self._encode_each(probe.split())[1]):
-            raise ValueError("by_words needs a tokenizer that drops white space")
+        probe = " It's\t1 2, a;b:c!d?\r\n\x0b\x0c  again.\n"
+        words = [probe[start:end] for start, end in pairwise(rough_cuts(probe.encode(), np.array([0, len(probe)])))]
+        if by_words and not np.array_equal(self._encode_each([probe])[1], self._encode_words(words)[1]):
+            raise ValueError("by_words needs a tokenizer that drops white space and splits off punctuation")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of the texts in their concatenated ids, and those ids."""
         if not self._by_words:
             lengths, ids = self._encode_each([text.decode(errors="replace") for text in text_bytes(texts)])
             return offsets_of(lengths), ids
-        found = self._numbers.number(map(bytes.split, text_bytes(texts)))
+        found = self._numbers.number(texts)
         for first in range(0, len(found.new_words), _WORDS_PER_CALL):
-            words = [word.decode(errors="replace") for word in found.new_words[first : first + _WORDS_PER_CALL]]
-            self._word_ids.store(found.first_new + first, *self._encode_words(words))
+            some = found.new_words[first : first + _WORDS_PER_CALL]
+            self._word_ids.store(found.first_new + first, *self._encode_words(some))
         return self._word_ids.gather(found.offsets, found.numbers)
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
