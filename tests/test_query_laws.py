@@ -191,9 +191,9 @@ def test_the_best_of_four_settings_meets_the_targets(spark, medium_tables):
     assert all(best[metric] > TARGETS[metric] for metric in ("precision_at_10", "recall_at_10", "ndcg_at_10"))
 
 
-def test_the_factor_model_recalls_and_covers_more_than_the_charts(spark, small_tables):
-    rows = {row.model: row for row in models.compare_recommenders(spark, small_tables).collect()}
-    assert set(rows) == {"popularity", "item_based", "als"}
+def test_the_factor_model_recalls_and_covers_more_than_the_charts(spark, medium_tables):
+    rows = {row.model: row for row in models.compare_recommenders(spark, medium_tables).collect()}
+    assert set(rows) == {"popularity", "item_based", "als"} and rows["als"].n_users >= 500
     assert all(rows["als"][metric] > rows["popularity"][metric] for metric in ("recall_at_10", "coverage"))
 
 
