@@ -24,6 +24,9 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SLICE_BYTES = 1 << 19
 _LARGE_TASK_BYTES = 128 << 20
 
+# The most 64-bit keys that are broadcast; their hash table takes about 60 MB.
+BROADCAST_KEYS = 1_000_000
+
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` into the shared folder and free the shuffle files behind it, which can be corpus-sized."""
@@ -86,6 +89,14 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, use: Callable[[Colum
     return with_fields(found, use(F.col(value))).drop(row_key, value)
 
 
+def having_key(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows whose 64-bit ``key`` is in a stored table of one column. Few keys are broadcast and many are joined."""
+    name = unused_name(rows, "wanted")
+    keys = keys.toDF(name)
+    wanted = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys.distinct().hint("rebalance")
+    return rows.join(wanted, key == F.col(name), "left_semi")
+
+
 def in_large_tasks(frame: DataFrame) -> DataFrame:
     """Merge small partitions, without a shuffle or idle cores, for work that gets cheaper the more a task has seen."""
     n_tasks = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) // _LARGE_TASK_BYTES

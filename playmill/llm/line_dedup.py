@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.llm.arrays import lists, scramble
-from playmill.llm.frames import bind, document_key, look_up, map_texts, materialize, share, text_slices
+from playmill.llm.frames import bind, document_key, having_key, look_up, map_texts, materialize, share, text_slices
 from playmill.llm.set_join import BLOCK_SETS, SUMMARY_FIELDS, later_matches, summarize, token_levels
 from playmill.llm.words import WORD_CHARACTER, Words, text_bytes, word_set
 
@@ -40,7 +40,7 @@ def _summarize_lines(texts: pa.Array, levels: np.ndarray, threshold: Fraction) -
 
 
 def _first_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The first of all lines with the same words: ``doc``, ``number``, its summary, and an ``id`` in corpus order."""
+    """The first of all lines with the same words: ``doc``, ``number``, its summary, ``id`` and ``rank``."""
     levels = share(texts.sparkSession, token_levels(texts.select("text"), _word_hashes))
     lines = map_texts(
         texts,
@@ -50,29 +50,31 @@ def _first_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     ).select("doc", F.inline("lines"))
     line = F.struct("doc", "number", "size", "bitmap", "prefix")
     firsts = lines.groupBy("digest", "check").agg(F.min(line).alias("line")).select("line.*")
-    ordered = firsts.orderBy("doc.doc_id", "doc.text_hash", "number")
-    return materialize(ordered.withColumn("id", F.monotonically_increasing_id()))
+    rank = F.coalesce("doc.doc_id", F.lit(-(2**63)))
+    return materialize(firsts.withColumns({"id": F.monotonically_increasing_id(), "rank": rank}))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Fetch the lines of the candidate pairs and keep the pairs whose actual words are similar enough."""
-    needed = lines.join(materialize(pairs.select(F.explode(F.array("id", "partner")).alias("id")).distinct()), "id")
+    """Fetch the lines of the candidate pairs, and return those whose partner is earlier and similar enough."""
+    needed = having_key(lines, F.col("id"), pairs.select(F.explode(F.array("id", "partner"))))
     wanted = materialize(needed.groupBy("doc").agg(F.collect_list(F.struct("id", "number")).alias("wanted")))
 
     def pick(all_lines: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("line", all_lines[line["number"]]))
 
-    fetched = texts.join(wanted, "doc").select(F.inline(bind(F.split("text", "\n"), pick)))
-    fetched = materialize(fetched.select("id", "line").distinct())
+    holders = having_key(texts, F.xxhash64("doc"), wanted.select(F.xxhash64("doc"))).dropDuplicates(["doc"])
+    fetched = materialize(holders.join(wanted, "doc").select("doc", F.inline(bind(F.split("text", "\n"), pick))))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = zip(*(map(word_set, text_bytes(batch[side])) for side in ("line", "partner_line")))
             alike = [len(a & b) * threshold.denominator >= len(a | b) * threshold.numerator for a, b in sets]
-            yield batch.select(["id"]).filter(pa.array(alike, pa.bool_()))
+            yield batch.select(["id", "doc", "number"]).filter(pa.array(alike, pa.bool_()))
 
-    both = pairs.join(fetched, "id").join(fetched.toDF("partner", "partner_line"), "partner")
-    return both.mapInArrow(compare, "id long")
+    place = F.struct("doc", "number")
+    partners = fetched.select("id", place, "line").toDF("partner", "partner_place", "partner_line")
+    both = pairs.join(fetched, "id").join(partners, "partner").where(F.col("partner_place") < place)
+    return both.drop("partner", "partner_place").mapInArrow(compare, fetched.select("id", "doc", "number").schema)
 
 
 def _without_repeats(kept: Column) -> Column:
@@ -112,5 +114,6 @@ def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD, block_se
     texts = docs.select(document_key().alias("doc"), "text")
     lines = _first_lines(texts, exact)
     later = later_matches(lines, exact, lambda pairs: _verified(pairs, lines, texts, exact), block_sets)
-    kept = lines.join(later, "id", "left_anti").groupBy("doc").agg(F.collect_list("number").alias("numbers"))
+    both = lines.select("doc", "number").unionByName(later.selectExpr("doc", "number gone"), allowMissingColumns=True)
+    kept = both.groupBy("doc").agg(F.array_except(F.collect_list("number"), F.collect_list("gone")).alias("kept"))
     return look_up(docs, document_key(), materialize(kept), _without_repeats)

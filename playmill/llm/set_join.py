@@ -5,7 +5,7 @@ With tokens ordered by rarity, two similar sets share one of their first few tok
 "Efficient Similarity Joins for Near Duplicate Detection" (2008). A parity bitmap then bounds from below how many
 tokens they differ in; see Sandes, Teodoro and Melo, "Bitmap Filter" (2020). No filter turns away a true match.
 
-One match settles a set, so candidates are not listed in full. A set gets a few, and more in each further round for as
+One match settles a set, so candidates are not listed in full. A set gets a few, and more in each further pass for as
 long as all of them have failed and any remain. A large family of similar sets thus costs rows in line with its size.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from playmill.llm.arrays import (
     run_offsets,
     whole_groups,
 )
-from playmill.llm.frames import materialize
+from playmill.llm.frames import having_key, materialize
 from playmill.operators.partitioning import block_of
 
 SUMMARY_FIELDS = "size: int, bitmap: binary, prefix: array<long>"
@@ -45,9 +46,12 @@ _COUNTERS = 1 << 22
 # A token is its level of commonness followed by this many bits of its hash.
 _HASH_BITS = SORT_BITS - 7
 
+# A tile is a token with a number in its spare bits. Numbers that do not fit wrap around, and those tiles share a task.
+_MAX_TILES = (1 << 64 - SORT_BITS) - 1
+
 _MAX_BITMAP_WORDS = 64
 _PAIRS_AT_ONCE = 1 << 17
-_MORE_EACH_ROUND = 64
+_MORE_EACH_PASS = 64
 
 
 def _counters_of(hashes: np.ndarray) -> np.ndarray:
@@ -70,8 +74,8 @@ def token_levels(frame: DataFrame, hashes_of: Callable[[Iterator[pa.RecordBatch]
         used = np.flatnonzero(counts)
         yield pa.record_batch({"counter": used.astype(np.int32), "n": counts[used]})
 
-    totals = frame.mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    repeated = materialize(totals.where(F.col("n") > 1)).toArrow()
+    subtotals = frame.mapInArrow(count, "counter int, n long").repartition("counter")
+    repeated = materialize(subtotals.groupBy("counter").agg(F.sum("n").alias("n")).where(F.col("n") > 1)).toArrow()
     levels = np.zeros(_COUNTERS, np.uint8)
     levels[repeated["counter"].to_numpy()] = _level(repeated["n"].to_numpy())
     return levels
@@ -127,17 +131,24 @@ class _Bitmaps:
 
 
 def _first_candidates(batch: pa.RecordBatch, limit: int, threshold: Fraction) -> pa.RecordBatch:
-    """For each seeking row, the first ``limit`` earlier sets of its group that pass all filters."""
-    group, ids, sizes, positions = columns_of(batch, "group", "id", "size", "position")
-    seeks, is_sought, unfinished = (flags.copy() for flags in columns_of(batch, "seeks", "is_sought", "sees_part"))
+    """For each seeking row, the first ``limit`` sets of its tile that may be earlier and pass all filters.
+
+    Rows either seek or are sought. Without the column ``seeks`` they do both, and a hot token's tile is only a part of
+    what they have to see.
+    """
+    tiles, ids, ranks, sizes, positions = columns_of(batch, "tile", "id", "rank", "size", "position")
+    if "seeks" in batch.schema.names:
+        [seeks] = columns_of(batch, "seeks")
+        sought, unfinished = np.flatnonzero(~seeks), np.zeros(len(ids), bool)
+    else:
+        seeks, sought, unfinished = True, np.arange(len(ids)), tiles >> SORT_BITS != 0
     shared, whole = threshold.numerator, threshold.denominator
-    group, sizes, bitmaps = owners_of(run_offsets(group)) << 32, sizes.astype(np.int64), _Bitmaps(batch["bitmap"])
+    group, sizes, bitmaps = owners_of(run_offsets(tiles)) << 32, sizes.astype(np.int64), _Bitmaps(batch["bitmap"])
     # The largest partner with which the tokens from this position on could still be overlap enough.
     reach = np.minimum((sizes - positions) * (whole + shared) // shared - sizes, 1 << 31)
 
-    sought = np.flatnonzero(is_sought)
-    sought = sought[np.lexsort((ids[sought], (group | sizes)[sought]))]
-    sought_keys, sought_ids, sought_reach = (group | sizes)[sought], ids[sought], reach[sought]
+    sought = sought[np.lexsort((ranks[sought], (group | sizes)[sought]))]
+    sought_keys, sought_ranks, sought_reach = (group | sizes)[sought], ranks[sought], reach[sought]
     cursor = np.searchsorted(sought_keys, group | _least_overlap(sizes, threshold))
     stop = np.searchsorted(sought_keys, group | reach, "right")
 
@@ -146,9 +157,10 @@ def _first_candidates(batch: pa.RecordBatch, limit: int, threshold: Fraction) ->
         steps = np.minimum(stop[active] - cursor[active], max(_PAIRS_AT_ONCE // len(active), 1))
         rows, places = np.repeat(active, steps), ranges(cursor[active], steps)
         cursor[active] += steps
-        fitting = np.flatnonzero((sought_ids[places] < ids[rows]) & (sought_reach[places] >= sizes[rows]))
+        fitting = np.flatnonzero((sought_ranks[places] <= ranks[rows]) & (sought_reach[places] >= sizes[rows]))
         rows, partners = rows[fitting], sought[places[fitting]]
         close = bitmaps.within(rows, partners, (sizes[rows] + sizes[partners]) * (whole - shared) // (whole + shared))
+        close = close[ids[rows[close]] != ids[partners[close]]]
         rows, partners = rows[close], partners[close]
         in_time = n_found[rows] + np.arange(len(rows)) - np.searchsorted(rows, rows) < limit
         found.append(np.stack([rows[in_time], ids[partners[in_time]]]))
@@ -157,78 +169,76 @@ def _first_candidates(batch: pa.RecordBatch, limit: int, threshold: Fraction) ->
     rows, partners = np.concatenate(found, axis=1)
     unfinished |= n_found > limit
     partners = lists(offsets_of(np.minimum(n_found, limit)), partners[np.argsort(rows, kind="stable")])
-    report = {"id": ids, "token": batch["token"], "partners": partners, "unfinished": unfinished}
+    report = {"id": ids, "token": tiles & (1 << SORT_BITS) - 1, "partners": partners, "unfinished": unfinished}
     return pa.record_batch(report).filter(unfinished | (n_found > 0))
 
 
-def _search(tiles: DataFrame, limit: int, threshold: Fraction, **roles: Column) -> DataFrame:
-    """Bring together the postings of each ``token`` and ``tile`` and report their first candidates."""
-    grouped = tiles.repartition("token", "tile").withColumn("group", F.xxhash64("token", "tile"))
-    reports = (
-        grouped.sortWithinPartitions("group")
-        .withColumns(roles)
-        .mapInArrow(
-            lambda batches: (_first_candidates(rows, limit, threshold) for rows in whole_groups(batches, "group")),
-            "id long, token long, partners array<long>, unfinished boolean",
-        )
+def _search(seats: DataFrame, limit: int, threshold: Fraction) -> DataFrame:
+    """Bring together the postings with one ``token`` and tile ``number``, and report their first candidates."""
+    tile = F.shiftleft(F.col("number").cast("long"), SORT_BITS).bitwiseOR(F.col("token"))
+    tiles = seats.withColumn("tile", tile).drop("token", "number").repartition("tile").sortWithinPartitions("tile")
+    reports = tiles.mapInArrow(
+        lambda batches: (_first_candidates(rows, limit, threshold) for rows in whole_groups(batches, "tile")),
+        "id long, token long, partners array<long>, unfinished boolean",
     )
     return materialize(reports)
 
 
+def _postings(sets: DataFrame) -> DataFrame:
+    """A row for each token of each prefix, but for tokens that the corpus holds only once."""
+    postings = sets.select("id", "rank", "size", "bitmap", F.posexplode("prefix").alias("position", "token"))
+    return postings.where(F.shiftright("token", _HASH_BITS) > 0)
+
+
 def _block(n_blocks: str) -> Column:
     return block_of(F.struct("token", "id"), F.col(n_blocks))
 
 
-def _search_within_blocks(postings: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
-    """The first round, in which every set seeks. A hot token is cut into blocks that are searched separately."""
-    maybe_hot = postings.where(F.col("token") >= int(_level(block_sets)) << _HASH_BITS)
+def _search_within_blocks(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """The first pass, in which every set seeks. A hot token is cut into blocks that are searched separately."""
+    maybe_hot = _postings(sets).where(F.col("token") >= int(_level(block_sets)) << _HASH_BITS)
     blocks = maybe_hot.groupBy("token").agg(F.ceil(F.count("*") / block_sets).alias("n_blocks"))
-    tiles = postings.join(materialize(blocks.where(F.col("n_blocks") > 1)), "token", "left")
-    tiles = tiles.withColumn("tile", _block("n_blocks")).drop("n_blocks")
-    return _search(tiles, 1, threshold, seeks=F.lit(True), is_sought=F.lit(True), sees_part=F.col("tile").isNotNull())
+    seats = _postings(sets).join(materialize(blocks.where(F.col("n_blocks") > 1)), "token", "left")
+    number = F.zeroifnull(_block("n_blocks") % _MAX_TILES + 1)
+    return _search(seats.withColumn("number", number).drop("n_blocks"), 1, threshold)
 
 
 def _search_across_blocks(
     postings: DataFrame, seekers: DataFrame, limit: int, threshold: Fraction, block_sets: int
 ) -> DataFrame:
-    """A later round, in which each block of a token's seekers meets each block of all its sets."""
-    marked = postings.join(seekers.withColumn("seeks", F.lit(True)), ["id", "token"], "left")
-    grid = marked.groupBy("token").agg(
-        F.ceil(F.count("seeks") / block_sets).alias("n_rows"), F.ceil(F.count("*") / block_sets).alias("n_columns")
-    )
-
-    def seats(count: str, tile: Callable[[Column], Column], seeks: bool) -> Column:
-        others = F.sequence(F.lit(0), F.col(count) - 1)
-        return F.transform(others, lambda other: F.struct(tile(other).alias("tile"), F.lit(seeks).alias("seeks")))
-
-    as_sought = seats("n_rows", lambda row: row * F.col("n_columns") + _block("n_columns"), seeks=False)
-    as_seeker = seats("n_columns", lambda column: _block("n_rows") * F.col("n_columns") + column, seeks=True)
-    tiles = marked.join(materialize(grid), "token").select(
-        *postings.columns, F.inline(F.when(F.col("seeks"), F.concat(as_sought, as_seeker)).otherwise(as_sought))
+    """A later pass, in which each block of a token's seekers meets each block of all its sets."""
+    posting = F.xxhash64("id", "token")
+    seeking = having_key(postings, posting, seekers.select(posting))
+    rows = postings.withColumn("seeks", F.lit(False)).union(seeking.withColumn("seeks", F.lit(True)))
+    seeks, n_rows, n_columns = F.col("seeks"), F.col("n_rows"), F.col("n_columns")
+    grids = rows.groupBy("token").agg(
+        F.ceil(F.count_if(seeks) / block_sets).alias("n_rows"),
+        F.ceil(F.count_if(~seeks) / block_sets).alias("n_columns"),
     )
-    return _search(tiles, limit, threshold, is_sought=~F.col("seeks"), sees_part=F.lit(False))
+    placed = rows.join(materialize(grids.where(n_columns > 1)), "token", "left").fillna(1, ["n_rows", "n_columns"])
+    own_row = F.sequence(_block("n_rows") * n_columns, (_block("n_rows") + 1) * n_columns - 1)
+    own_column = F.sequence(_block("n_columns"), n_rows * n_columns - 1, n_columns)
+    numbers = F.explode(F.when(seeks, own_row).otherwise(own_column))
+    return _search(placed.select(*rows.columns, numbers.alias("number")), limit, threshold)
 
 
 def later_matches(
     sets: DataFrame, threshold: Fraction, verify: Callable[[DataFrame], DataFrame], block_sets: int = BLOCK_SETS
 ) -> DataFrame:
-    """The ``id`` of every set that matches one with a smaller id.
+    """A row from ``verify`` for every set that matches an earlier one.
 
-    ``sets`` holds ``id`` and the ``SUMMARY_FIELDS``. ``verify`` is given candidates as ``id`` and ``partner``, compares
-    the sets themselves and returns the ``id`` of the true matches.
+    ``sets`` holds a unique ``id``, the ``SUMMARY_FIELDS`` and a ``rank``, which is never greater for an earlier set.
+    ``verify`` is given candidates as ``id`` and ``partner``. It compares the sets themselves and returns the ``id``,
+    with any further facts about that set, where the partner is indeed similar and earlier.
     """
-    postings = sets.select("id", "size", "bitmap", F.posexplode("prefix").alias("position", "token"))
-    postings = postings.where(F.shiftright("token", _HASH_BITS) > 0)
-    limit, reports = 1, _search_within_blocks(postings, threshold, block_sets)
-    matched = sets.select("id").where(F.lit(False))
+    postings, limit, matched = _postings(sets), 1, []
+    reports = _search_within_blocks(sets, threshold, block_sets)
     while True:
         pairs = materialize(reports.select("id", F.explode("partners").alias("partner")).distinct())
-        settled = materialize(verify(pairs).distinct())
-        matched = matched.union(settled)
-        unsettled = reports.where("unfinished").join(settled, "id", "left_anti")
-        seekers = materialize(unsettled.select("id", "token").distinct())
+        matched.append(materialize(verify(pairs).distinct()))
+        seekers = materialize(reports.where("unfinished").select("id", "token").join(matched[-1], "id", "left_anti"))
         if seekers.isEmpty():
-            return matched
-        limit *= _MORE_EACH_ROUND
-        postings = materialize(postings.join(materialize(seekers.select("token").distinct()), "token", "left_semi"))
+            return reduce(DataFrame.union, matched)
+        limit *= _MORE_EACH_PASS
+        postings = materialize(having_key(postings, F.col("token"), seekers.select("token")))
         reports = _search_across_blocks(postings, seekers, limit, threshold, block_sets)
