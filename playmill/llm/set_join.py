@@ -190,8 +190,8 @@ def _postings(sets: DataFrame) -> DataFrame:
     return postings.where(F.shiftright("token", _HASH_BITS) > 0)
 
 
-def _block(n_blocks: str) -> Column:
-    return block_of(F.struct("token", "id"), F.col(n_blocks))
+def _block(n_blocks: Column) -> Column:
+    return block_of(F.struct("token", "id"), n_blocks)
 
 
 def _search_within_blocks(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
@@ -199,27 +199,47 @@ def _search_within_blocks(sets: DataFrame, threshold: Fraction, block_sets: int)
     maybe_hot = _postings(sets).where(F.col("token") >= int(_level(block_sets)) << _HASH_BITS)
     blocks = maybe_hot.groupBy("token").agg(F.ceil(F.count("*") / block_sets).alias("n_blocks"))
     seats = _postings(sets).join(materialize(blocks.where(F.col("n_blocks") > 1)), "token", "left")
-    number = F.zeroifnull(_block("n_blocks") % _MAX_TILES + 1)
+    number = F.zeroifnull(_block(F.col("n_blocks")) % _MAX_TILES + 1)
     return _search(seats.withColumn("number", number).drop("n_blocks"), 1, threshold)
 
 
+def _by_shelf(postings: DataFrame, seeking: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """Put each posting on a ``shelf`` of its token, and each seeker on those where it can find a partner.
+
+    Sets from one template crowd a token with the same size and position, and often fail the filters among themselves.
+    Such a crowd gets a shelf of its own, to which only seekers that pass the filters are sent. All else shares one.
+    """
+    shape = ["token", "size", "position"]
+    crowds = postings.groupBy(shape).count().where(F.col("count") > block_sets)
+    crowds = materialize(crowds.select(*shape, F.hash(*shape).alias("shelf")))
+
+    total = F.col("size").cast("long") + F.col("their_size")
+    overlap = F.least(F.col("size") - F.col("position"), F.col("their_size") - F.col("their_position")).cast("long")
+    visits = seeking.join(crowds.toDF("token", "their_size", "their_position", "shelf"), "token").where(
+        overlap * threshold.denominator >= (total - overlap) * threshold.numerator
+    )
+    seekers = visits.drop("their_size", "their_position").unionByName(seeking, allowMissingColumns=True)
+    sought = postings.join(crowds, shape, "left").withColumn("seeks", F.lit(False))
+    return sought.unionByName(seekers.withColumn("seeks", F.lit(True))).fillna(0, ["shelf"])
+
+
 def _search_across_blocks(
     postings: DataFrame, seekers: DataFrame, limit: int, threshold: Fraction, block_sets: int
 ) -> DataFrame:
-    """A later pass, in which each block of a token's seekers meets each block of all its sets."""
+    """A later pass, in which each block of a shelf's seekers meets each block of its sets."""
     posting = F.xxhash64("id", "token")
-    seeking = having_key(postings, posting, seekers.select(posting))
-    rows = postings.withColumn("seeks", F.lit(False)).union(seeking.withColumn("seeks", F.lit(True)))
-    seeks, n_rows, n_columns = F.col("seeks"), F.col("n_rows"), F.col("n_columns")
-    grids = rows.groupBy("token").agg(
+    rows = _by_shelf(postings, having_key(postings, posting, seekers.select(posting)), threshold, block_sets)
+    seeks, n_rows, n_columns = F.col("seeks"), F.coalesce("n_rows", F.lit(1)), F.coalesce("n_columns", F.lit(1))
+    grids = rows.groupBy("token", "shelf").agg(
         F.ceil(F.count_if(seeks) / block_sets).alias("n_rows"),
         F.ceil(F.count_if(~seeks) / block_sets).alias("n_columns"),
     )
-    placed = rows.join(materialize(grids.where(n_columns > 1)), "token", "left").fillna(1, ["n_rows", "n_columns"])
-    own_row = F.sequence(_block("n_rows") * n_columns, (_block("n_rows") + 1) * n_columns - 1)
-    own_column = F.sequence(_block("n_columns"), n_rows * n_columns - 1, n_columns)
-    numbers = F.explode(F.when(seeks, own_row).otherwise(own_column))
-    return _search(placed.select(*rows.columns, numbers.alias("number")), limit, threshold)
+    placed = rows.join(materialize(grids.where(n_rows * n_columns != 1)), ["token", "shelf"], "left")
+    own_row = F.sequence(_block(n_rows) * n_columns, (_block(n_rows) + 1) * n_columns - 1)
+    own_column = F.sequence(_block(n_columns), n_rows * n_columns - 1, n_columns)
+    cells = F.when(n_rows * n_columns > 0, F.when(seeks, own_row).otherwise(own_column))
+    seats = placed.withColumn("cell", F.explode(cells)).withColumn("number", F.col("cell") + F.col("shelf"))
+    return _search(seats.select(*postings.columns, "seeks", "number"), limit, threshold)
 
 
 def later_matches(

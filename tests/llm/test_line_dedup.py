@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from playmill.llm import frames, queries
+from playmill.llm import frames, queries, set_join
 from playmill.llm.line_dedup import remove_similar_lines
 from playmill.llm.set_join import BLOCK_SETS, SUMMARY_FIELDS, later_matches
 from tests.comparison import assert_rows
@@ -73,6 +73,15 @@ def test_a_large_family_is_settled_without_listing_its_pairs(spark):
     assert len(n_pairs) > 1 and sum(n_pairs) < 3 * len(alike)
 
 
+def test_lines_from_one_template_that_cannot_match_are_not_paired_up(spark, monkeypatch):
+    n_seats, search = [], set_join._search
+    monkeypatch.setattr(set_join, "_search", lambda seats, *rest: n_seats.append(seats.count()) or search(seats, *rest))
+    rows = [(number, f"order {number} has been shipped") for number in range(600)] + [(400, "order has been shipped")]
+    found = remove_similar_lines(documents(spark, rows), block_sets=10).select("doc_id", "text", "removed_lines")
+    assert_rows(found, deduplicated(rows))
+    assert sum(n_seats) < 5 * len(rows)
+
+
 def test_an_empty_table_and_a_wrong_threshold(spark):
     assert remove_similar_lines(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
