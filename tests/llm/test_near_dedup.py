@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playmill.llm import queries
+from playmill.llm import near_dedup, queries
 from playmill.llm.components import connected_components
 from playmill.llm.near_dedup import MinHashSettings, drop_near_duplicates, near_duplicate_classes
 from playmill.llm.prob_minhash import WeightedShingles
@@ -91,6 +91,16 @@ def test_classes_equal_brute_force_however_small_the_tiles(spark, rows, block_by
     assert_rows([(row.doc_id, row.class_id, row.class_size, row.kept) for row in found], list(classes_of(rows)))
 
 
+def test_texts_that_only_share_a_passage_are_not_paired_up(spark, monkeypatch):
+    n_seats, links = [], near_dedup._links
+    monkeypatch.setattr(near_dedup, "_links", lambda seats, *rest: n_seats.append(seats.count()) or links(seats, *rest))
+    texts = [f"{prose('passage', 100)} {prose(number, 30)}" for number in range(400)]
+    docs = documents(spark, list(enumerate([*texts, edited(texts[7], 1, 0)])))
+    found = near_duplicate_classes(docs, MinHashSettings(block_bytes=4000))
+    assert_rows(found.select("doc_id", "class_id"), [*((number, number) for number in range(400)), (400, 7)])
+    assert sum(n_seats) < 4 * len(texts)
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     docs = documents(spark, ODD_ROWS)
     kept = drop_near_duplicates(docs)
