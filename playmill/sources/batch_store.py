@@ -8,7 +8,7 @@ often a batch is written as a snapshot, merged with all before it, which bounds
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,8 +47,7 @@ class BatchStore:
 
     def next_batch(self) -> int:
         """The number after that of the last committed batch."""
-        batches = self._committed()
-        return batches[-1].number + 1 if batches else 0
+        return next((batch.number + 1 for batch in self._committed()), 0)
 
     def commit(self, number: int, **rows: DataFrame) -> None:
         """Add a batch of rows to each table. A batch whose number is already committed is ignored."""
@@ -69,13 +68,17 @@ class BatchStore:
         return merge(rows) if merge else rows
 
     def _unmerged(self, name: str) -> DataFrame:
-        table, batches = self.tables[name], self._committed()
-        if table.merge:
-            batches = batches[max((at for at, batch in enumerate(batches) if batch.is_snapshot), default=0) :]
+        table, paths = self.tables[name], []
+        for batch in self._committed():
+            paths.append(f"{batch.folder}/{name}")
+            if table.merge and batch.is_snapshot:
+                break
         allow_hot_key_splits(self.spark)
-        return self.spark.read.schema(table.schema).parquet(*(f"{batch.folder}/{name}" for batch in batches))
-
-    def _committed(self) -> list[_Batch]:
-        markers = files.matching(self.spark, f"{self.path}/batch-*/{files.MARKER}")
-        found = (re.fullmatch(rf"(.*/batch-(\d+)(-snapshot)?)/{files.MARKER}", marker) for marker in markers)
-        return [_Batch(int(match[2]), bool(match[3]), match[1]) for match in found if match]
+        return self.spark.read.schema(table.schema).parquet(*paths)
+
+    def _committed(self) -> Iterator[_Batch]:
+        """From the newest batch back. A marker is looked up only if its batch is reached."""
+        for folder in reversed(files.matching(self.spark, f"{self.path}/batch-*")):
+            name = re.fullmatch(r".*/batch-(\d+)(-snapshot)?", folder)
+            if name and files.exists(self.spark, f"{folder}/{files.MARKER}"):
+                yield _Batch(int(name[1]), bool(name[2]), folder)
