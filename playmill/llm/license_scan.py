@@ -11,17 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmill.llm.frames import bind, look_up, materialize, unused_name
-from playmill.llm.license_templates import builtin_templates
+from playmill.llm.license_templates import RIGHTS_RESERVED, builtin_templates
 from playmill.operators.partitioning import fan_out
 
-MIN_COSINE = 0.75
+MIN_COSINE = 0.8
 
 # The SPDX word for a licence that is there but was not recognised.
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)?)?(?:\.(?:txt|md|rst|lesser))?$"
+_LICENSE_FILE = r"(?:^|/)(?i:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)?|\.[A-Z]{3,})?(?i:\.(?:txt|md|rst))?$"
 _LEGAL_WORDS = (
-    r"(?=[CcLlPpRr])(?i:licen[cs]|copyright|rights reserved|permission|redistribut|public domain|released under)"
+    r"(?=[CcLlPpRr])(?i:licen[cs]|copyright|rights reserved|permission|redistribut|public domain|released under|cc0 )"
 )
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;-]*+\n"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|--|;|/?\*)[^\n]*+\n?)++"
@@ -132,7 +132,8 @@ def _own_licenses(files: DataFrame, templates: DataFrame, min_cosine: float) ->
     passages = materialize(_passages(files).withColumn("passage", F.unhex(F.sha2("text", 256))))
     distinct = fan_out(passages.select("passage", "text").distinct(), "passage")
     matches = materialize(match_templates(distinct, templates).where(F.col("cosine") >= min_cosine))
-    strongest = F.min(F.struct((-F.col("evidence")).alias("weakness"), "license", "cosine")).alias("finding")
+    precedence = (F.col("license") == RIGHTS_RESERVED).alias("grants_nothing"), (-F.col("evidence")).alias("weakness")
+    strongest = F.min(F.struct(*precedence, "license", "cosine")).alias("finding")
     return materialize(passages.join(matches, "passage").groupBy("file").agg(strongest))
 
 
@@ -156,8 +157,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
 
     The columns are ``license``; ``license_origin``, which is ``own`` or ``inherited``; ``license_path``, the file in
     which it was found; and ``license_cosine``. All are null where no licence applies. Of several notices in a file,
-    the one that matches most template text wins. Several licence files in one directory are joined by ``AND``. One
-    that matches no template gives ``NOASSERTION`` and hides the directories above it.
+    the one that matches most template text wins, and any licence beats "all rights reserved". Several licence files in
+    one directory are joined by ``AND``. One that matches no template gives ``NOASSERTION`` and hides those above it.
 
     A null or empty text has no notice and inherits. A null path lies at the top of its repository, and the files of a
     null repository form one. Repeated rows, and rows that share a path, are each judged by their own text.

@@ -7,6 +7,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # SPDX identifiers and the names that notices use for them.
 _NAMES = {
     "MIT": ["MIT License"],
@@ -86,14 +88,24 @@ MPL was not distributed with this file, You can obtain one at https://mozilla.or
     "LGPL-3.0": _GNU_HEADER.format("Lesser General", "3"),
     "AGPL-3.0": _GNU_HEADER.format("Affero General", "3"),
     "Unlicense": "This is free and unencumbered software released into the public domain.",
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    RIGHTS_RESERVED: "All rights reserved.",
 }
 
+# The title of the full Apache licence, and the header that the Apache Software Foundation's own projects use.
+APACHE_VARIANTS = (
+    "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    """Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the NOTICE
+file distributed with this work for additional information regarding copyright ownership. The ASF licenses this file to
+You under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+License. You may obtain a copy of the License at""",
+)
+
 
 def builtin_templates(spark: SparkSession) -> DataFrame:
     """The built-in templates as a table of ``license`` and ``text``. Add rows to it for further licences."""
     templates = [
         *STANDARD_TEXTS.items(),
+        *(("Apache-2.0", text) for text in APACHE_VARIANTS),
         *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in {**_NAMES, **STANDARD_TEXTS}),
         *((spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in names for notice in _NOTICES),
     ]

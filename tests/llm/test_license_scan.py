@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 
 from playmill.llm.license_scan import match_templates, scan_licenses
-from playmill.llm.license_templates import STANDARD_TEXTS
+from playmill.llm.license_templates import APACHE_VARIANTS, STANDARD_TEXTS
 from tests.comparison import assert_rows
 from tests.llm.corpora import LONG_TEXT, collected, prose, with_clashes
 
@@ -41,11 +41,13 @@ def test_files_take_their_own_notice_or_else_the_nearest_licence_file(spark, lik
         ("b", "src/main.py", prose(2, 40), *NONE),
         ("b", "long", f"{LONG_TEXT}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "own", "long"),
         ("b", "closed", HOLDER, "LicenseRef-All-Rights-Reserved", "own", "closed"),
+        ("b", "open", f"{HOLDER}\n" * 40 + "\nMIT License", "MIT", "own", "open"),
         (None, "d/UNLICENSE", STANDARD_TEXTS["Unlicense"], "Unlicense", "own", "d/UNLICENSE"),
         (None, "d/e", None, "Unlicense", "inherited", "d/UNLICENSE"),
         (None, None, None, *NONE),
     ]
     files += [("c", name, commented(text), name, "own", name) for name, text in STANDARD_TEXTS.items()]
+    files += [("d", "x.py", commented(text), "Apache-2.0", "own", "x.py") for text in APACHE_VARIANTS]
     scanned = collected(scan_licenses(with_clashes(spark.createDataFrame([file[:3] for file in files], SCHEMA))))
     found = [(row.repo, row.path, row.text, row.license, row.license_origin, row.license_path) for row in scanned]
     assert_rows(found, files)
