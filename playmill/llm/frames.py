@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,7 +18,11 @@ from playmill.operators.partitioning import MAX_TASKS, cores
 from playmill.scratch import checkpoint
 from playmill.session import allow_hot_key_splits
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The shuffles behind an intermediate table can be as large as the corpus, and its hashes fit no dictionary.
+_SCRATCH_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "parquet.enable.dictionary": "false",
+}
 
 # A task works on this much text at a time, so that its temporary arrays stay in the processor's cache.
 _SLICE_BYTES = 1 << 19
@@ -28,16 +32,21 @@ _LARGE_TASK_BYTES = 128 << 20
 BROADCAST_KEYS = 1_000_000
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` into the shared folder and free the shuffle files behind it, which can be corpus-sized."""
-    spark = frame.sparkSession
+def materialize(frame: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``frame`` into the shared folder, under any further ``settings``, and free its shuffle files."""
+    spark, wanted = frame.sparkSession, {**_SCRATCH_SETTINGS, **(settings or {})}
     allow_hot_key_splits(spark)
-    earlier = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    earlier = {name: spark.conf.get(name, None) for name in wanted}
     try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
         return checkpoint(frame)
     finally:
-        spark.conf.set(_FREE_SHUFFLES, earlier)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @dataclass

@@ -77,6 +77,16 @@ def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, threshold: F
     return both.drop("partner", "partner_place").mapInArrow(compare, fetched.select("id", "doc", "number").schema)
 
 
+def _staying(lines: DataFrame, later: DataFrame) -> DataFrame:
+    """For each ``doc``, the numbers of its first lines that matched no earlier one."""
+    gone = later.selectExpr("doc.*", "number gone")
+    both = lines.select("doc.*", "number").unionByName(gone, allowMissingColumns=True)
+    # The lines of a document lie scattered over all tasks, so gathering them before the shuffle would save nothing.
+    grouped = both.repartition("text_hash", "doc_id").groupBy("text_hash", "doc_id")
+    numbers = grouped.agg(F.array_except(F.collect_list("number"), F.collect_list("gone")).alias("numbers"))
+    return materialize(numbers.select(F.struct("doc_id", "text_hash").alias("doc"), "numbers"))
+
+
 def _without_repeats(kept: Column) -> Column:
     """A document's new text and counts, given the numbers of its worded lines that stay."""
 
@@ -114,6 +124,4 @@ def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD, block_se
     texts = docs.select(document_key().alias("doc"), "text")
     lines = _first_lines(texts, exact)
     later = later_matches(lines, exact, lambda pairs: _verified(pairs, lines, texts, exact), block_sets)
-    both = lines.select("doc", "number").unionByName(later.selectExpr("doc", "number gone"), allowMissingColumns=True)
-    kept = both.groupBy("doc").agg(F.array_except(F.collect_list("number"), F.collect_list("gone")).alias("kept"))
-    return look_up(docs, document_key(), materialize(kept), _without_repeats)
+    return look_up(docs, document_key(), _staying(lines, later), _without_repeats)

@@ -11,6 +11,7 @@ long as all of them have failed and any remain. A large family of similar sets t
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import reduce
@@ -42,6 +43,7 @@ BLOCK_SETS = 1 << 14
 # Tokens are counted in this many counters, however many there are. Sharing a counter only makes a token seem more
 # common; any fixed order of tokens gives the same matches.
 _COUNTERS = 1 << 22
+_PAGES = 256
 
 # A token is its level of commonness followed by this many bits of its hash.
 _HASH_BITS = SORT_BITS - 7
@@ -53,6 +55,9 @@ _MAX_BITMAP_WORDS = 64
 _PAIRS_AT_ONCE = 1 << 17
 _MORE_EACH_PASS = 64
 
+# A posting has a few hundred bytes at most, so Spark need not weigh its batches after every row.
+_SMALL_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 
 def _counters_of(hashes: np.ndarray) -> np.ndarray:
     """The counter in which each hashed token is counted."""
@@ -71,14 +76,22 @@ def token_levels(frame: DataFrame, hashes_of: Callable[[Iterator[pa.RecordBatch]
         counts = np.zeros(_COUNTERS, np.int64)
         for hashes in hashes_of(batches):
             np.add.at(counts, _counters_of(hashes), 1)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"counter": used.astype(np.int32), "n": counts[used]})
+        for page, some in enumerate(counts.reshape(_PAGES, -1)):
+            yield pa.record_batch({"page": [page], "data": [some.astype(np.float32).tobytes()]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(float)
+        for batch in batches:
+            for page, data in zip(batch["page"].to_pylist(), batch["data"]):
+                totals[page] += np.frombuffer(data.as_buffer(), np.float32).astype(np.float64)
+        for page, counts in totals.items():
+            yield pa.record_batch({"page": [page], "data": [_level(counts).tobytes()]})
 
-    subtotals = frame.mapInArrow(count, "counter int, n long").repartition("counter")
-    repeated = materialize(subtotals.groupBy("counter").agg(F.sum("n").alias("n")).where(F.col("n") > 1)).toArrow()
-    levels = np.zeros(_COUNTERS, np.uint8)
-    levels[repeated["counter"].to_numpy()] = _level(repeated["n"].to_numpy())
-    return levels
+    pages = frame.mapInArrow(count, "page long, data binary")
+    levels = np.zeros((_PAGES, _COUNTERS // _PAGES), np.uint8)
+    for page, data in pages.repartition("page").mapInArrow(add_up, pages.schema).collect():
+        levels[page] = np.frombuffer(data, np.uint8)
+    return levels.ravel()
 
 
 def summarize(offsets: np.ndarray, hashes: np.ndarray, levels: np.ndarray, threshold: Fraction) -> list:
@@ -181,7 +194,7 @@ def _search(seats: DataFrame, limit: int, threshold: Fraction) -> DataFrame:
         lambda batches: (_first_candidates(rows, limit, threshold) for rows in whole_groups(batches, "tile")),
         "id long, token long, partners array<long>, unfinished boolean",
     )
-    return materialize(reports)
+    return materialize(reports, _SMALL_ROWS)
 
 
 def _postings(sets: DataFrame) -> DataFrame:
