@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "problem"}
-_SEAL = "#"
+_SEAL = "_seal"
 
 
 def _seal_of(line: str) -> Column:
@@ -34,20 +37,27 @@ def _with_variants(declared: DataType) -> DataType:
     return VariantType() if isinstance(declared, StringType) else declared
 
 
-def _texts_only(value: Column, typed: Column, declared: DataType) -> Column:
-    """Blank the objects, lists and booleans that Spark hands over as their JSON text where a string is declared.
+def _is_doubtful(value: Column, declared: DataType) -> Column:
+    """Whether a string may have been an object, a list or a boolean, all of which Spark hands over as JSON text."""
+    if isinstance(declared, StructType):
+        return reduce(operator.or_, (_is_doubtful(value[field.name], field.dataType) for field in declared))
+    if isinstance(declared, ArrayType):
+        return F.exists(value, lambda element: _is_doubtful(element, declared.elementType))
+    if isinstance(declared, StringType):
+        return value.startswith("{") | value.startswith("[") | value.isin("true", "false")
+    return F.lit(False)
 
-    ``typed`` is a second parse that keeps the JSON types. It is evaluated only for a text that looks like one of those.
-    """
+
+def _texts_only(value: Column, typed: Column, declared: DataType) -> Column:
+    """Blank the strings that were objects, lists or booleans, going by a second parse that has kept the types."""
     if isinstance(declared, StructType):
         fields = (_texts_only(value[each.name], typed[each.name], each.dataType).alias(each.name) for each in declared)
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(declared, ArrayType):
-        return F.transform(value, lambda element, at: _texts_only(element, F.get(typed, at), declared.elementType))
-    if not isinstance(declared, StringType):
-        return value
-    is_doubtful = value.startswith("{") | value.startswith("[") | value.isin("true", "false")
-    return F.when(is_doubtful, F.when(F.schema_of_variant(typed) == "STRING", value)).otherwise(value)
+        return F.zip_with(value, typed, lambda element, its_type: _texts_only(element, its_type, declared.elementType))
+    if isinstance(declared, StringType):
+        return F.when(~F.schema_of_variant(typed).rlike("^(OBJECT|ARRAY|BOOLEAN)"), value)
+    return value
 
 
 def with_json_object(frame: DataFrame, name: str, fields: str, line: str = "line") -> DataFrame:
@@ -63,5 +73,7 @@ def with_json_object(frame: DataFrame, name: str, fields: str, line: str = "line
     opens, closes = (F.get(objects, place)[_SEAL] == _seal_of(line) for place in (0, 2))
     typed = F.get(_parse_sealed(line, _with_variants(declared).fields)["objects"], 1)
     whole = (F.size(objects) == 3) & opens & closes & well_formed
-    record = F.when(whole, _texts_only(F.get(objects, 1), typed, declared))
-    return parsed.withColumn(name, F.explode(F.array(record))).drop("_json")
+    record = F.get(objects, 1)
+    checked = F.transform(F.array(typed), lambda types: _texts_only(record, types, declared))[0]
+    strict = F.when(whole, F.when(_is_doubtful(record, declared), checked).otherwise(record.dropFields(_SEAL)))
+    return parsed.withColumn("_json", strict).withColumn(name, F.explode(F.array("_json"))).drop("_json")

@@ -34,7 +34,8 @@ def test_every_line_falls_into_one_class(spark):
         ],
         "n_accepted": [
             *(GOOD, f" {GOOD}\r", listen_line(" ", "null"), GOOD.replace('"Ana"', '"Ana", "additional_info": []')),
-            *(listen_line("{}", "[untitled]", "never"), listen_line("true", "false"), GOOD.replace("{", '{"#":[],')),
+            *(listen_line("{}", "[untitled]", "never"), listen_line("true", "false")),
+            GOOD.replace("{", '{"_seal":[],'),
         ],
     }
     lines = [(line, name) for name, members in classes.items() for line in members]
