@@ -18,6 +18,12 @@ SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
 
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/Sao_Paulo",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -65,10 +71,4 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 @pytest.fixture
 def like_a_cluster(configure: Callable[[dict[str, str]], None]) -> None:
     """Keep small data in many partitions, join it by shuffling, and leave UTC, as a real cluster might."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "America/Sao_Paulo",
-        }
-    )
+    configure(CLUSTER_SETTINGS)
