@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.llm.arrays import lists, run_offsets, scramble
-from playmill.llm.frames import bind, document_key, look_up, map_texts, materialize
+from playmill.llm.frames import bind, document_key, look_up, map_texts, materialize, materialize_only
 from playmill.llm.spans import merged_spans, pack_extents, without_spans
 from playmill.llm.words import joined
 from playmill.operators.partitioning import join_summary
@@ -97,6 +97,13 @@ def _later_chunks(docs: DataFrame) -> DataFrame:
     return join_summary(shared, firsts, ["digest", "check"]).where(place != F.col("first")).select("doc", "extent")
 
 
+def _removals(docs: DataFrame, min_span_bytes: int) -> DataFrame:
+    """Each ``doc`` that has long runs of such chunks, with their ``spans``."""
+    repeats = _later_chunks(docs).groupBy("doc").agg(merged_spans(F.collect_set("extent")).alias("spans"))
+    long_enough = F.filter("spans", lambda span: span["end"] - span["start"] >= min_span_bytes)
+    return repeats.withColumn("spans", long_enough).where(F.size("spans") > 0)
+
+
 def remove_repeated_passages(docs: DataFrame, min_span_bytes: int = MIN_SPAN_BYTES) -> DataFrame:
     """Cut from ``text`` every run of at least ``min_span_bytes`` whose chunks have all occurred before.
 
@@ -108,9 +115,7 @@ def remove_repeated_passages(docs: DataFrame, min_span_bytes: int = MIN_SPAN_BYT
     unchanged. A null id comes first, texts that share an id are ordered by their hashes, and repeated rows count as
     one document and get the same result.
     """
-    repeats = _later_chunks(docs).groupBy("doc").agg(merged_spans(F.collect_set("extent")).alias("spans"))
-    long_enough = F.filter("spans", lambda span: span["end"] - span["start"] >= min_span_bytes)
-    removals = materialize(repeats.withColumn("spans", long_enough).where(F.size("spans") > 0))
+    removals = materialize_only(docs.sparkSession, lambda: _removals(docs, min_span_bytes))
 
     def cut(spans: Column) -> Column:
         n_bytes = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])

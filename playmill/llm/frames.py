@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextvars import copy_context
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from playmill.llm.arrays import offsets_of, stretches
 from playmill.operators.partitioning import MAX_TASKS, cores
-from playmill.scratch import checkpoint
+from playmill.scratch import checkpoint, scratch_scope
 from playmill.session import allow_hot_key_splits
 
 # The shuffles behind an intermediate table can be as large as the corpus, and its hashes fit no dictionary.
@@ -49,6 +50,13 @@ def materialize(frame: DataFrame, settings: Mapping[str, str] | None = None) ->
                 spark.conf.set(name, value)
 
 
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the intermediate tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, build())
+
+
 @dataclass
 class _WithCode:
     value: object
@@ -88,7 +96,8 @@ def document_key() -> Column:
 
     Rows that share an id but not the text are different documents; repeated rows are one.
     """
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # With the very type that a stored key has, a join needs no cast and so can reuse an earlier shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
 def look_up(rows: DataFrame, key: Column, table: DataFrame, use: Callable[[Column], Column]) -> DataFrame:

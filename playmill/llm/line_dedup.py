@@ -11,7 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.llm.arrays import lists, scramble
-from playmill.llm.frames import bind, document_key, having_key, look_up, map_texts, materialize, share, text_slices
+from playmill.llm.frames import (
+    bind,
+    document_key,
+    having_key,
+    look_up,
+    map_texts,
+    materialize,
+    materialize_only,
+    share,
+    text_slices,
+)
 from playmill.llm.set_join import BLOCK_SETS, SUMMARY_FIELDS, later_matches, summarize, token_levels
 from playmill.llm.words import WORD_CHARACTER, Words, text_bytes, word_set
 
@@ -77,14 +87,16 @@ def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, threshold: F
     return both.drop("partner", "partner_place").mapInArrow(compare, fetched.select("id", "doc", "number").schema)
 
 
-def _staying(lines: DataFrame, later: DataFrame) -> DataFrame:
-    """For each ``doc``, the numbers of its first lines that matched no earlier one."""
+def _staying(texts: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """For each ``doc``, the numbers of its lines that have words and match no earlier line."""
+    lines = _first_lines(texts, threshold)
+    later = later_matches(lines, threshold, lambda pairs: _verified(pairs, lines, texts, threshold), block_sets)
     gone = later.selectExpr("doc.*", "number gone")
     both = lines.select("doc.*", "number").unionByName(gone, allowMissingColumns=True)
     # The lines of a document lie scattered over all tasks, so gathering them before the shuffle would save nothing.
     grouped = both.repartition("text_hash", "doc_id").groupBy("text_hash", "doc_id")
     numbers = grouped.agg(F.array_except(F.collect_list("number"), F.collect_list("gone")).alias("numbers"))
-    return materialize(numbers.select(F.struct("doc_id", "text_hash").alias("doc"), "numbers"))
+    return numbers.select(F.struct("doc_id", "text_hash").alias("doc"), "numbers")
 
 
 def _without_repeats(kept: Column) -> Column:
@@ -122,6 +134,5 @@ def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD, block_se
         raise ValueError("the threshold must lie between 0.001 and 1")
     exact = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(document_key().alias("doc"), "text")
-    lines = _first_lines(texts, exact)
-    later = later_matches(lines, exact, lambda pairs: _verified(pairs, lines, texts, exact), block_sets)
-    return look_up(docs, document_key(), _staying(lines, later), _without_repeats)
+    staying = materialize_only(docs.sparkSession, lambda: _staying(texts, exact, block_sets))
+    return look_up(docs, document_key(), staying, _without_repeats)

@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from playmill.llm.arrays import columns_of, lists, offsets_of, run_offsets, whole_groups
 from playmill.llm.components import connected_components
-from playmill.llm.frames import document_key, look_up, map_texts, materialize, text_slices
+from playmill.llm.frames import (
+    document_key,
+    having_key,
+    look_up,
+    map_texts,
+    materialize,
+    materialize_only,
+    text_slices,
+)
 from playmill.llm.prob_minhash import WeightedShingles, band_keys
 from playmill.operators.partitioning import block_of, fan_out, join_summary
 from playmill.operators.ranking import top_k
@@ -193,8 +201,9 @@ def _labelled_texts(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     texts = _distinct_texts(docs, settings)
     members = _bucket_members(texts)
     colliding = materialize(texts.join(members.select("node").distinct(), "node").select("doc", "node", "bands"))
-    contents = docs.select(document_key().alias("doc"), "text").join(colliding, "doc")
-    contents = materialize(top_k(contents, 1, ["doc"], ["node"]).select("node", "bands", "text"))
+    keyed = docs.select(document_key().alias("doc"), "text")
+    fetched = having_key(keyed, F.xxhash64("doc"), colliding.select(F.xxhash64("doc"))).dropDuplicates(["doc"])
+    contents = materialize(fetched.join(colliding, "doc").drop("doc"))
 
     roots = connected_components(_links(_family_tiles(members), contents, settings))
     further = materialize(_links(_bucket_tiles(members, roots, contents, settings), contents, settings))
@@ -204,6 +213,16 @@ def _labelled_texts(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     return texts.join(roots, "node", "left").select("digest", "doc", "n_rows", label)
 
 
+def _classes(texts: DataFrame) -> DataFrame:
+    """For each ``label``, a ``class`` with its ``first`` document and its ``size`` in rows."""
+    summary = F.struct(F.min("doc").alias("first"), F.sum("n_rows").alias("size"))
+    return texts.groupBy("label").agg(summary.alias("class"))
+
+
+def _class_of_each(texts: DataFrame) -> DataFrame:
+    return join_summary(texts, _classes(texts), "label").select("digest", "class")
+
+
 def near_duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """Add each row's ``class_id`` (the class's smallest ``doc_id``), ``class_size`` in rows, and ``kept``.
 
@@ -211,9 +230,7 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashS
     texts that share an id are ordered by their hashes. A null text is empty. A text without words is in a class with
     its exact copies only, and one of fewer words than a shingle only with texts of the same words.
     """
-    texts = _labelled_texts(docs, settings)
-    summary = F.struct(F.min("doc").alias("first"), F.sum("n_rows").alias("size")).alias("class")
-    classes = materialize(join_summary(texts, texts.groupBy("label").agg(summary), "label").select("digest", "class"))
+    classes = materialize_only(docs.sparkSession, lambda: _class_of_each(_labelled_texts(docs, settings)))
 
     def describe(found: Column) -> Column:
         first, kept = found["first"], found["first"] == document_key()
@@ -224,7 +241,7 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashS
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """Keep exactly one row of each class of :func:`near_duplicate_classes`, that of its first document, unchanged."""
-    firsts = materialize(_labelled_texts(docs, settings).groupBy("label").agg(F.min("doc").alias("doc")).select("doc"))
-    kept = docs.select(document_key().alias("doc"), F.struct("*").alias("row")).join(firsts, "doc", "left_semi")
-    other_columns = F.to_json(F.col("row").dropFields("text"))
-    return top_k(kept, 1, ["doc"], [other_columns]).select("row.*")
+    classes = materialize_only(docs.sparkSession, lambda: _classes(_labelled_texts(docs, settings)))
+    keyed = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
+    one_row_each = top_k(keyed, 1, ["doc"], [F.to_json(F.col("row").dropFields("text"))])
+    return one_row_each.join(classes.select(F.col("class.first").alias("doc")), "doc").select("row.*")
