@@ -28,6 +28,7 @@ from playmill.llm.frames import (
     materialize,
     materialize_only,
     text_slices,
+    unused_name,
 )
 from playmill.llm.prob_minhash import WeightedShingles, band_keys
 from playmill.operators.partitioning import block_of, fan_out, join_summary
@@ -231,12 +232,14 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashS
     its exact copies only, and one of fewer words than a shingle only with texts of the same words.
     """
     classes = materialize_only(docs.sparkSession, lambda: _class_of_each(_labelled_texts(docs, settings)))
+    own_key = unused_name(docs, "doc")
 
     def describe(found: Column) -> Column:
-        first, kept = found["first"], found["first"] == document_key()
+        first, kept = found["first"], found["first"] == F.col(own_key)
         return F.struct(first["doc_id"].alias("class_id"), found["size"].alias("class_size"), kept.alias("kept"))
 
-    return look_up(docs, _digest(), classes, describe)
+    # With the key taken before the join, texts are shuffled only if the caller goes on to use them.
+    return look_up(docs.withColumn(own_key, document_key()), _digest(), classes, describe).drop(own_key)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
