@@ -7,8 +7,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmill.llm import byte_bpe, chunk_dedup, decontamination, license_scan, line_dedup, pseudonyms, quality_rules
+from playmill.llm import (
+    best_fit,
+    byte_bpe,
+    chunk_dedup,
+    decontamination,
+    license_scan,
+    line_dedup,
+    periodic_runs,
+    pseudonyms,
+    quality_rules,
+)
 from playmill.llm.chat_format import collapse_snapshots, render_conversations
+from playmill.llm.conversation_repair import repair_conversations, repaired_turns
 from playmill.llm.near_dedup import MinHashSettings, drop_near_duplicates
 from playmill.llm.text_encoder import TextEncoder
 from playmill.llm.token_files import write_token_files
@@ -30,6 +41,13 @@ def format_chats(spark: SparkSession, conversations: str, output: str) -> DataFr
     return _totals(write_table(rendered, output, "chats"), "n_turns")
 
 
+def repair_chats(spark: SparkSession, conversations: str, output: str) -> DataFrame:
+    """Write the repaired ``conversations``, and the ``edits`` that led to them; count the edits by kind."""
+    edits = write_table(repair_conversations(read_parquet(spark, conversations)), output, "edits")
+    write_table(repaired_turns(edits), output, "conversations")
+    return edits.groupBy("edit").agg(F.count("*").alias("n_edits"), F.sum("cost").alias("cost"))
+
+
 def scan_licenses(spark: SparkSession, files: str, output: str, templates: str | None = None) -> DataFrame:
     """Write the table ``licenses`` for a table of ``repo``, ``path`` and ``text``, and count the files by licence."""
     scanned = license_scan.scan_licenses(read_parquet(spark, files), templates and read_parquet(spark, templates))
@@ -60,6 +78,14 @@ def dedup_passages(
     return _totals(write_table(cleaned, output, "documents"), "n_removed_bytes")
 
 
+def collapse_runs(
+    spark: SparkSession, documents: str, output: str, min_repeats: int = periodic_runs.MIN_REPEATS
+) -> DataFrame:
+    """Write the ``documents`` with each stretch of periodically repeated words cut down to one period."""
+    collapsed = periodic_runs.collapse_runs(read_parquet(spark, documents), min_repeats=min_repeats)
+    return _totals(write_table(collapsed, output, "documents").withColumn("n_runs", F.size("runs")), "n_runs")
+
+
 def dedup_documents(
     spark: SparkSession, documents: str, output: str, threshold: float = MinHashSettings.threshold
 ) -> DataFrame:
@@ -97,15 +123,33 @@ def pack_tokens(
     return _totals(manifest, "n_docs", "n_tokens").withColumnRenamed("n_rows", "n_shards")
 
 
+def pack_sequences(
+    spark: SparkSession,
+    documents: str,
+    tokenizer: str,
+    end_id: int,
+    output: str,
+    length: int = best_fit.SEQUENCE_LENGTH,
+    by_words: bool = False,
+) -> DataFrame:
+    """Write the table ``sequences``, in which documents share training sequences, and show how full those are."""
+    packed = best_fit.pack_sequences(read_parquet(spark, documents), TextEncoder(tokenizer, by_words), end_id, length)
+    sized = write_table(packed, output, "sequences").withColumn("n_tokens", F.expr("length(packed_ids) div 4"))
+    return _totals(sized, "n_tokens").withColumn("fill", F.try_divide("n_tokens", F.col("n_rows") * length))
+
+
 JOBS = (
+    repair_chats,
     format_chats,
     scan_licenses,
     filter_quality,
     dedup_lines,
     dedup_passages,
+    collapse_runs,
     dedup_documents,
     decontaminate,
     pseudonymize,
     encode_bytes,
     pack_tokens,
+    pack_sequences,
 )

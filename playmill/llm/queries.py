@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmill.llm import byte_bpe
+from playmill.llm.best_fit import pack_sequences, unpack_pieces
 from playmill.llm.chat_format import collapse_snapshots, render_conversations
 from playmill.llm.chunk_dedup import remove_repeated_passages
 from playmill.llm.decontamination import find_overlaps
@@ -26,6 +27,7 @@ from playmill.sources.tables import read_table, table_path
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+END_OF_PACKED_DOCUMENT = 0
 
 SECRET_SETTING = "spark.playmill.pseudonyms.secret"
 _TRIAL_SECRET = "public key for trial runs"
@@ -122,3 +124,11 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line."""
     return remove_similar_lines(_texts(spark, data_dir))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the corpus into sequences of 2,048 tokens, and report each piece's place and checksum as found in them."""
+    encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER_FILE), by_words=True)
+    pieces = unpack_pieces(pack_sequences(_texts(spark, data_dir), encoder, END_OF_PACKED_DOCUMENT))
+    checksum = F.crc32("packed_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
