@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# So many gathered values stay in the processor's cache.
+_GATHERED_VALUES = 65_536
+
 
 def vector_fault(vector: Column | str, length: int | None = None) -> Column:
     """Why a vector has no direction (``missing``, ``wrong_length``, ``not_finite``, ``zero``), else null."""
@@ -66,6 +69,26 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
+def pair_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    """The dot product of each listed row of one matrix with its listed partner in another."""
+    products, step = np.empty(len(left_rows), left.dtype), _GATHERED_VALUES // (left.shape[1] + 1) + 1
+    for some in (slice(first, first + step) for first in range(0, len(products), step)):
+        np.einsum("pd,pd->p", left.take(left_rows[some], 0), right.take(right_rows[some], 0), out=products[some])
+    return products
+
+
+def to_packed(matrix: np.ndarray) -> pa.Array:
+    """Turn the rows of a matrix into an Arrow column of bytes, which Spark moves far faster than arrays."""
+    rows = np.ascontiguousarray(matrix)
+    fixed = pa.Array.from_buffers(pa.binary(rows.itemsize * rows.shape[1]), len(rows), [None, pa.py_buffer(rows)])
+    return fixed.cast(pa.binary())
+
+
+def from_packed(packed: pa.Array | pa.ChunkedArray, dtype: type = np.float32) -> np.ndarray:
+    """The matrix behind a non-empty column of :func:`to_packed`."""
+    return np.frombuffer(b"".join(packed.to_pylist()), dtype).reshape(len(packed), -1)
+
+
 def falling_order(scores: np.ndarray, decimals: int) -> np.ndarray:
     """Each row's columns from the best score down; scores that agree to ``decimals`` keep their order."""
     return np.argsort(-np.round(scores.astype(np.float64), decimals), axis=1, kind="stable")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from playmill.functions.track_keys import key_artist, key_title
 from playmill.operators.clustered_search import ClusteredSearch
 from playmill.operators.dense_search import DenseSearch
+from playmill.operators.mutual_search import all_neighbors
+from playmill.operators.neighbor_descent import NeighborDescent
 from playmill.scratch import checkpoint
 from playmill.sources import files
 from playmill.sources.tables import read_parquet, write_tables
@@ -51,7 +53,7 @@ class FactorModel:
         return self.load(spark, folder)
 
     def approximate(self) -> FactorModel:
-        """The same model, searched through clusters: for catalogues too large to score in full for everyone."""
+        """The same model, searched through clusters or a neighbour graph: for catalogues too large to score in full."""
         return replace(self, search=ClusteredSearch)
 
     def factor_table(self) -> DataFrame:
@@ -109,9 +111,15 @@ def _vectors(side: DataFrame, id_column: str, only: DataFrame | None = None) ->
 
 def _similar(side: DataFrame, search: DenseSearch, of: DataFrame | None, similar_name: str) -> DataFrame:
     key, name, _ = side.columns
+    items = _vectors(side, "item_id")
+    if of is not None:
+        found = search.neighbors(items, _vectors(side, "item_id", only=of))
+    elif isinstance(search, ClusteredSearch):
+        found = NeighborDescent(search.k).neighbors(items)
+    else:
+        found = all_neighbors(items, search)
     return (
-        search.neighbors(_vectors(side, "item_id"), _vectors(side, "item_id", only=of))
-        .toDF(key, "rank", "similar_id", "score")
+        found.toDF(key, "rank", "similar_id", "score")
         .join(side, key)
         .join(side.selectExpr(f"{key} similar_id", f"{name} {similar_name}"), "similar_id")
         .select(key, "rank", name, "similar_id", similar_name, "score")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playmill.operators.dense_search import DenseSearch
 from playmill.operators.ranking import draw
+from playmill.operators.vector_index import VectorIndex
 from playmill.scratch import checkpoint
 from playmill.session import concurrently
 
@@ -22,12 +23,15 @@ class ClusteredSearch(DenseSearch):
     cluster costs as much as scoring hundreds of items. How many cells a query visits is calibrated: ``trial_queries``
     are answered exactly, and the number is the least that would have found ``target_recall`` of their answers.
     A query whose list is still short, for instance because those cells' items are barred, goes on to the others.
+    ``max_clusters`` bounds the centres that are shipped to every task; beyond it, clusters grow larger.
     """
 
     target_recall: float = 0.93
     cluster_items: int = 1000
     min_clusters: int = 16
+    max_clusters: int = 16_384
     trial_queries: int = 256
+    seed: int = 42
 
     def run(self, queries: DataFrame, items: DataFrame, barred: DataFrame | None = None) -> DataFrame:
         n_items = items.count()
@@ -36,9 +40,10 @@ class ClusteredSearch(DenseSearch):
 
         trial = checkpoint(draw(queries, self.trial_queries, "query_id", self.seed))
         trial_barred = None if barred is None else barred.join(trial, "query_id", "left_semi")
+        n_clusters = min(max(n_items // self.cluster_items, self.min_clusters), self.max_clusters)
         index, answers = concurrently(
             items.sparkSession,
-            lambda: self._index(items, max(n_items // self.cluster_items, self.min_clusters)),
+            lambda: VectorIndex.build(items, n_clusters, self.cosine, self.seed),
             lambda: checkpoint(self._scan(trial, items, trial_barred)),
         )
         visits_needed = (
@@ -47,4 +52,8 @@ class ClusteredSearch(DenseSearch):
             .agg(F.percentile(F.array_position("route", F.col("shard")), self.target_recall))
         )
         visits = math.ceil(visits_needed.first()[0] or 1)
-        return self._search_index(index, queries, barred, visits, floor=F.lit(math.inf))
+
+        def other_cells(floored: DataFrame) -> DataFrame:
+            return index.routes(floored.where(F.col("floor").isNull()), first=visits)
+
+        return self._in_two_passes(index.routes(queries, stop=visits), index.items, barred, other_cells)

@@ -3,36 +3,39 @@
 Queries and items are hashed into blocks of bounded size. A task multiplies one block of each and emits only
 the ``k`` best items per query, so the full table of scores is never shuffled, stored or held in memory.
 
-Items that fill several blocks are filed by direction and length first. A query then takes its ``k``-th score from
-its most promising cells, and goes on only to the cells whose upper bound can match it. The answers stay exact; how
-much is saved depends on how clustered the vectors are and how much their lengths differ.
+Within a tile, bounds spare most pairs from being scored in full (:mod:`playmill.operators.score_bounds`). Items that
+fill several blocks are also sorted by length: a query takes its ``k``-th score from the longest, and is sent on only
+to those that are long enough to match it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmill.functions.vectors import falling_order, or_empty, to_matrix, top_columns, unit_rows
+from playmill.functions.vectors import or_empty, to_matrix, unit_rows, vector_length
 from playmill.operators.partitioning import MAX_TASKS, block_of, cores, task_per_block
 from playmill.operators.ranking import SCORE_DECIMALS, score_level, top_k
-from playmill.operators.vector_index import VectorIndex
+from playmill.operators.score_bounds import BoundedTile, Pairs
 from playmill.scratch import checkpoint
 
-# Vector values in one block, and scores that a task holds at a time.
+# Vector values in one block.
 BLOCK_VALUES = 8_000_000
-_SCORES_AT_ONCE = 16_000_000
 # The fewest queries for which it pays to send a task its own copy of the items.
 _FEWEST_QUERIES = 500
 # Beyond this many decimals, a matrix product may give equal vectors different scores.
 _NOISE_DECIMALS = 12
-_FIRST_VISITS = 2
+# Each band of items is shorter than the one before by this factor, and the last band takes all that are left.
+_BAND_RATIO = 1.25
+_LAST_BAND = 24
 
 
 @dataclass(frozen=True)
@@ -50,15 +53,21 @@ class DenseSearch:
     """A search for each query's ``k`` best items, by dot product or by ``cosine``.
 
     Ties go to the smaller item id. With ``level_ties``, scores that agree to nine decimals are tied.
-    ``max_clusters`` bounds the centres that are shipped to every task; beyond it, clusters grow larger.
+    ``scored_pairs`` counts the pairs that are scored in full, if it is given. ``item_matrix`` turns the rows of a
+    tile's items into vectors.
     """
 
     k: int
     cosine: bool = False
     level_ties: bool = False
     block_values: int = BLOCK_VALUES
-    max_clusters: int = 16_384
-    seed: int = 42
+    scored_pairs: Accumulator | None = None
+    item_matrix: Callable[[pa.Table], np.ndarray] = lambda items: to_matrix(items["vector"])
+
+    @property
+    def decimals(self) -> int:
+        """The decimals to which scores are compared within a tile."""
+        return SCORE_DECIMALS if self.level_ties else _NOISE_DECIMALS
 
     def run(self, queries: DataFrame, items: DataFrame, barred: DataFrame | None = None) -> DataFrame:
         """Search ``(item_id, vector)`` for ``(query_id, vector)``; return ``query_id, rank, item_id, score``.
@@ -68,34 +77,48 @@ class DenseSearch:
         Queries and items are read twice, so pass stored or checkpointed tables.
         """
         layout = self._layout(queries, items)
-        if layout.shard or layout.n_item_blocks == 1:
+        if layout.shard or self.cosine or layout.n_item_blocks == 1:
             return self._scan(queries, items, barred, layout)
-        index = self._index(items, layout.n_item_blocks)
-        return self._search_index(index, queries, barred, _FIRST_VISITS, floor=F.col("score"))
+        return self._by_length(queries, items, barred, layout.n_item_blocks)
 
     def neighbors(self, items: DataFrame, of: DataFrame | None = None) -> DataFrame:
         """Search ``items`` for the best other items of each, or only of the rows in ``of``."""
         queries = (items if of is None else of).withColumn("query_id", F.col("item_id"))
         return self.run(queries.drop("item_id"), items, barred=queries)
 
-    def _index(self, items: DataFrame, n_clusters: int) -> VectorIndex:
-        return VectorIndex.build(items, min(n_clusters, self.max_clusters), self.cosine, self.seed)
+    def _by_length(self, queries: DataFrame, items: DataFrame, barred: DataFrame | None, n_blocks: int) -> DataFrame:
+        """Shard 0 is a block of the longest items. The others lie in bands, and a query visits those it must."""
+        measured = checkpoint(items.select("item_id", "vector", vector_length("vector").alias("length")))
+        cut = measured.approxQuantile("length", [1 - 1 / n_blocks], 0.1 / n_blocks)[0]
+
+        def band(length: Column) -> Column:
+            steps = F.floor(F.log(_BAND_RATIO, F.try_divide(F.lit(cut), length)))
+            return F.least(steps + 1, F.lit(_LAST_BAND)).cast("int")
+
+        def later_routes(floored: DataFrame) -> DataFrame:
+            least_length = F.try_divide(F.col("floor") - 10.0**-self.decimals, vector_length("vector") * (1 + 1e-9))
+            reaching = floored.withColumn("last_band", band(least_length)).where(F.col("last_band") > 0)
+            return reaching.withColumn("route", F.sequence(F.lit(1), "last_band"))
+
+        banded = measured.withColumn("shard", F.when(F.col("length") >= cut, 0).otherwise(band(F.col("length"))))
+        return self._in_two_passes(queries.withColumn("route", F.array(F.lit(0))), banded, barred, later_routes)
 
-    def _search_index(
-        self, index: VectorIndex, queries: DataFrame, barred: DataFrame | None, visits: int, floor: Column
+    def _in_two_passes(
+        self, queries: DataFrame, items: DataFrame, barred: DataFrame | None, later: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """Search each query's first cells, then those of the others that can reach the ``floor`` of its full list."""
+        """Search the shards on each query's ``route``, and then on the one that ``later`` gives it.
+
+        ``later`` gets the queries with their ``floor``, the last score of a full list and otherwise null.
+        """
         if barred is not None:
-            shards = index.items.select("item_id", "shard")
-            barred = checkpoint(barred.select("query_id", "item_id").join(shards, "item_id"))
+            barred = checkpoint(barred.select("query_id", "item_id").join(items.select("item_id", "shard"), "item_id"))
 
         def visit(routes: DataFrame) -> DataFrame:
-            return self._scan(checkpoint(routes).withColumn("shard", F.explode("route")), index.items, barred)
+            return self._scan(checkpoint(routes).withColumn("shard", F.explode("route")), items, barred)
 
-        early = checkpoint(visit(index.routes(queries, stop=visits)))
-        floors = early.where(F.col("rank") == self.k).select("query_id", floor.alias("floor"))
-        unsettled = queries.join(floors, "query_id", "left").where(~F.col("floor").eqNullSafe(math.inf))
-        return self._ranked(early.union(visit(index.routes(unsettled, first=visits))))
+        early = checkpoint(visit(queries))
+        floors = early.where(F.col("rank") == self.k).selectExpr("query_id", "score floor")
+        return self.ranked(early.union(visit(later(queries.drop("route").join(floors, "query_id", "left")))))
 
     def _scan(
         self, queries: DataFrame, items: DataFrame, barred: DataFrame | None, layout: _Layout | None = None
@@ -105,7 +128,8 @@ class DenseSearch:
         shard = layout.shard
         id_types = dict(queries.dtypes)["query_id"], dict(items.dtypes)["item_id"]
 
-        asked = queries.select(*shard, "query_id", "vector", F.lit(None).cast(id_types[1]).alias("item_id"))
+        floor = ["floor"] if "floor" in queries.columns else []
+        asked = queries.select(*shard, *floor, "query_id", "vector", F.lit(None).cast(id_types[1]).alias("item_id"))
         if barred is not None:
             asked = asked.unionByName(barred.select(*shard, "query_id", "item_id"), allowMissingColumns=True)
             asked = asked.withColumn("vector", or_empty("vector"))
@@ -115,14 +139,15 @@ class DenseSearch:
         left, right = (
             task_per_block(_tiled(side, layout), "task", layout.n_tiles).groupBy(*keys) for side in (asked, offered)
         )
-        options = self.k, self.cosine, SCORE_DECIMALS if self.level_ties else _NOISE_DECIMALS
+        options = self.k, self.cosine, self.decimals, self.item_matrix, self.scored_pairs
         best = left.cogroup(right).applyInArrow(
             lambda asked_tile, offered_tile: _search_tile(asked_tile, offered_tile, *options),
             "query_id {}, item_id {}, score double".format(*id_types),
         )
-        return self._ranked(best)
+        return self.ranked(best)
 
-    def _ranked(self, found: DataFrame) -> DataFrame:
+    def ranked(self, found: DataFrame) -> DataFrame:
+        """Rank scored pairs and keep each query's first ``k``."""
         score = score_level() if self.level_ties else F.col("score")
         ranked = top_k(found, self.k, ["query_id"], [score.desc(), "item_id"])
         return ranked.select("query_id", "rank", "item_id", "score")
@@ -161,27 +186,29 @@ def _tiled(side: DataFrame, layout: _Layout) -> DataFrame:
     return tiled.select(task.alias("task"), *kept)
 
 
-def _search_tile(asked: pa.Table, offered: pa.Table, k: int, cosine: bool, decimals: int) -> pa.Table:
+def _search_tile(
+    asked: pa.Table,
+    offered: pa.Table,
+    k: int,
+    cosine: bool,
+    decimals: int,
+    item_matrix: Callable[[pa.Table], np.ndarray],
+    scored_pairs: Accumulator | None,
+) -> pa.Table:
     queries, items = asked.filter(pc.is_null(asked["item_id"])), offered.sort_by("item_id")
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    found = Pairs.joined([])
     if len(queries) and len(items):
-        left, right = to_matrix(queries["vector"]), to_matrix(items["vector"])
+        left, right = to_matrix(queries["vector"]), item_matrix(items)
         if cosine:
             left, right = unit_rows(left), unit_rows(right)
-        block = _ItemBlock(right, k, decimals)
         barred = _barred_cells(asked, queries["query_id"], items["item_id"])
-        step = max(1, _SCORES_AT_ONCE // max(len(right), block.shortlist * right.shape[1]))
-        for start in range(0, len(left), step):
-            first, last = np.searchsorted(barred, [start * len(right), (start + step) * len(right)])
-            columns, scores = block.best(left[start : start + step], barred[first:last] - start * len(right))
-            allowed = np.isfinite(scores)
-            found.append((np.nonzero(allowed)[0] + start, columns[allowed], scores[allowed]))
-    rows, columns, scores = map(np.concatenate, zip(*found))
+        floors = queries["floor"] if "floor" in queries.column_names else pa.nulls(len(left), pa.float64())
+        found = BoundedTile(left, right, barred, k, decimals, scored_pairs).best(floors.fill_null(-np.inf).to_numpy())
     return pa.table(
         {
-            "query_id": queries["query_id"].take(rows),
-            "item_id": items["item_id"].take(columns),
-            "score": scores.clip(-1, 1) if cosine else scores,
+            "query_id": queries["query_id"].take(found.query),
+            "item_id": items["item_id"].take(found.item),
+            "score": found.score.clip(-1, 1) if cosine else found.score,
         }
     )
 
@@ -191,40 +218,3 @@ def _barred_cells(asked: pa.Table, query_ids: pa.ChunkedArray, item_ids: pa.Chun
     rows = pc.index_in(asked["query_id"], query_ids).cast(pa.int64())
     cells = pc.add(pc.multiply(rows, len(item_ids)), pc.index_in(asked["item_id"], item_ids))
     return np.sort(cells.drop_null().to_numpy())
-
-
-class _ItemBlock:
-    """Item vectors in id order. They are shortlisted in single precision and ranked in double precision."""
-
-    def __init__(self, vectors: np.ndarray, k: int, decimals: int) -> None:
-        self._vectors, self._coarse = vectors, vectors.astype(np.float32)
-        self._k, self._decimals = min(k, len(vectors)), decimals
-        self.shortlist = min(k + 6, len(vectors))
-        self._error = np.linalg.norm(vectors, axis=1).max() * (vectors.shape[1] + 2) * np.finfo(np.float32).eps
-
-    def best(self, queries: np.ndarray, barred: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return each query's best columns and their scores; a barred column scores minus infinity."""
-        coarse = queries.astype(np.float32) @ self._coarse.T
-        coarse.ravel()[barred] = -np.inf
-        shortlist = top_columns(coarse, self.shortlist, self._decimals)
-        columns, scores = self._rescore(queries, shortlist, coarse)
-
-        # Where an item off the shortlist may be within the error of single precision, look again in full.
-        cut = np.take_along_axis(coarse, shortlist[:, -1:], axis=1)[:, 0]
-        unsure = cut + np.linalg.norm(queries, axis=1) * self._error + 10.0**-self._decimals > scores[:, -1]
-        if unsure.any():
-            fine = queries[unsure] @ self._vectors.T
-            fine[np.isneginf(coarse[unsure])] = -np.inf
-            shortlist = top_columns(fine, self._k, self._decimals)
-            columns[unsure], scores[unsure] = self._rescore(queries[unsure], shortlist, fine)
-        return columns, scores
-
-    def _rescore(
-        self, queries: np.ndarray, shortlist: np.ndarray, table: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Score pair by pair, so that a score does not depend on where in a tile its vectors lie."""
-        columns = np.sort(shortlist, axis=1)
-        scores = np.einsum("qd,qcd->qc", queries, self._vectors[columns])
-        scores[np.isneginf(np.take_along_axis(table, columns, axis=1))] = -np.inf
-        order = falling_order(scores, self._decimals)[:, : self._k]
-        return np.take_along_axis(columns, order, axis=1), np.take_along_axis(scores, order, axis=1)

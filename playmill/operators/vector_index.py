@@ -1,4 +1,4 @@
-"""Item vectors filed by direction and length, so that a query can tell which cells are worth a visit."""
+"""Item vectors filed by direction and length, so that a query can tell which cells are most promising."""
 
 from __future__ import annotations
 
@@ -12,39 +12,27 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmill.functions.vectors import to_matrix, unit_rows
+from playmill.functions.vectors import from_matrix, to_matrix, unit_rows
 from playmill.operators.partitioning import fan_out
 from playmill.scratch import checkpoint
 
 # A cluster is cut into cells at each halving of the length, down to this many cells.
 _LENGTH_BANDS = 6
 _SCORES_AT_ONCE = 4_000_000
-# Covers the rounding in angles and scores, so that a bound never falls below a true score.
-_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
 class _Cells:
-    """Each cell's cluster, the widest angle between its items and the cluster's centre, and their extreme lengths."""
+    """The clusters' centres, and each cell's number and greatest length."""
 
     centres: np.ndarray
     shard: np.ndarray
-    spread: np.ndarray
-    shortest: np.ndarray
     longest: np.ndarray
-    cosine: bool
-
-    def visits(self, queries: np.ndarray, floors: np.ndarray, first: int, stop: int | None) -> pa.Array:
-        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
-        scale = np.sign(lengths) if self.cosine else lengths
-        cosines = (unit_rows(queries) @ self.centres.T)[:, self.shard // _LENGTH_BANDS].clip(-1, 1)
-        at_best = np.cos(np.maximum(np.arccos(cosines) - self.spread, 0)) + _SLACK
-        bounds = scale * at_best * np.where(at_best > 0, self.longest, self.shortest) + _SLACK
 
+    def visits(self, queries: np.ndarray, first: int, stop: int | None) -> pa.Array:
+        cosines = (unit_rows(queries) @ self.centres.T)[:, self.shard // _LENGTH_BANDS]
         route = np.argsort(-(cosines * self.longest).round(9), axis=1, kind="stable")[:, first:stop]
-        worthwhile = np.take_along_axis(bounds, route, axis=1) >= floors[:, None]
-        offsets = np.append(0, worthwhile.sum(axis=1).cumsum()).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, self.shard[route[worthwhile]])
+        return from_matrix(self.shard[route])
 
 
 @dataclass(frozen=True)
@@ -63,38 +51,32 @@ class VectorIndex:
         fitted = kmeans.fit(directions.transform(items.select(array_to_vector("vector").alias("vector"))))
         centres = unit_rows(np.array(fitted.clusterCenters()))
 
-        @F.arrow_udf("cluster int, angle double, length double")
+        @F.arrow_udf("cluster int, length double")
         def place(vectors: pa.Array) -> pa.Array:
             matrix = to_matrix(vectors)
             units, lengths = unit_rows(matrix), np.linalg.norm(matrix, axis=1)
             cluster = np.concatenate([(units[some] @ centres.T).argmax(axis=1) for some in _steps(units, centres)])
-            angles = np.arccos(np.einsum("id,id->i", units, centres[cluster]).clip(-1, 1)) * (lengths > 0)
-            fields = [cluster.astype(np.int32), angles, np.sign(lengths) if cosine else lengths]
-            return pa.StructArray.from_arrays(fields, ["cluster", "angle", "length"])
+            fields = [cluster.astype(np.int32), np.sign(lengths) if cosine else lengths]
+            return pa.StructArray.from_arrays(fields, ["cluster", "length"])
 
         placed = checkpoint(items.withColumn("place", place("vector")).select("item_id", "vector", "place.*"))
         halvings = F.log2(F.try_divide(F.lit(placed.agg(F.max("length")).first()[0]), "length"))
         band = F.least(F.floor(halvings), F.lit(_LENGTH_BANDS - 1))
         filed = placed.withColumn("shard", (F.col("cluster") * _LENGTH_BANDS + band).cast("int"))
-        summary = filed.groupBy("shard").agg(F.max("angle"), F.min("length"), F.max("length"))
-        cells = _Cells(centres, *(column.to_numpy() for column in summary.toArrow().sort_by("shard")), cosine)
+        summary = filed.groupBy("shard").agg(F.max("length"))
+        cells = _Cells(centres, *(column.to_numpy() for column in summary.toArrow().sort_by("shard")))
         return cls(filed.select("item_id", "vector", "shard"), cells)
 
     def routes(self, queries: DataFrame, first: int = 0, stop: int | None = None) -> DataFrame:
-        """``query_id, vector, route``: a stretch of each query's cells, from the most promising down.
-
-        Where the queries have a ``floor``, cells in which no item can score that much are left out.
-        """
+        """``query_id, vector, route``: a stretch of each query's cells, from the most promising down."""
         cells = self.cells
 
         @F.arrow_udf("array<int>")
-        def route(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-            matrix, least = to_matrix(vectors), floors.fill_null(-np.inf).to_numpy()
-            steps = _steps(matrix, cells.shard)
-            return pa.concat_arrays([cells.visits(matrix[some], least[some], first, stop) for some in steps])
+        def route(vectors: pa.Array) -> pa.Array:
+            matrix = to_matrix(vectors)
+            return pa.concat_arrays([cells.visits(matrix[some], first, stop) for some in _steps(matrix, cells.shard)])
 
-        floor = F.col("floor") if "floor" in queries.columns else F.lit(None).cast("double")
-        return fan_out(queries).select("query_id", "vector", route("vector", floor).alias("route"))
+        return fan_out(queries).select("query_id", "vector", route("vector").alias("route"))
 
 
 def _steps(rows: np.ndarray, columns: np.ndarray) -> list[slice]:

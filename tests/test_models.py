@@ -82,9 +82,9 @@ def test_approximate_lists_hold_most_of_the_exact_ones(model, matrix, heard):
         return set(map(tuple, lists.select(columns).collect()))
 
     exact, near = (pairs(each.recommend(10, matrix.cells), CELL) for each in (model, model.approximate()))
-    assert len(near & exact) >= 0.85 * len(exact) and not any(heard[cell] for cell in near)
+    assert len(near & exact) >= 0.9 * len(exact) and not any(heard[cell] for cell in near)
     exact, near = (pairs(each.similar_tracks(), ["track_id", "similar_id"]) for each in (model, model.approximate()))
-    assert len(near & exact) >= 0.85 * len(exact) and all(track != other for track, other in near)
+    assert len(near & exact) >= 0.9 * len(exact) and all(track != other for track, other in near)
 
 
 def test_similar_users_and_tracks_are_the_nearest_by_cosine(model, factors):

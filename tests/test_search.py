@@ -10,7 +10,6 @@ from playmill.operators.clustered_search import ClusteredSearch
 from playmill.operators.dense_search import DenseSearch
 from playmill.operators.sparse_search import sparse_neighbors
 from playmill.operators.substring_search import first_matches
-from playmill.operators.vector_index import VectorIndex
 from playmill.plans.neighborhood import user_based, vector_neighbors
 from playmill.queries import festivals, neighborhood, neighborhood_sql
 from playmill.queries.inputs import matrix_of
@@ -48,24 +47,6 @@ def test_dense_search_with_copies_zeros_and_barred_pairs(spark, cosine, block_va
     assert_rows(found, best_of(np.where(barred, -np.inf, scores), 5))
 
 
-def test_bounds_keep_the_scored_pairs_far_below_quadratic_growth(spark):
-    def scored_pairs(n_topics):
-        chance = np.random.default_rng(n_topics)
-        topics = np.repeat(chance.normal(size=(n_topics, 16)), 50, axis=0)
-        queries, items = (topics + chance.normal(scale=0.1, size=topics.shape) for _ in range(2))
-        scores = unit_rows(queries) @ unit_rows(items).T
-        floors = np.sort(scores, axis=1)[:, -5]
-        index = VectorIndex.build(vector_frame(spark, items, "item_id"), 2 * n_topics, cosine=True, seed=1)
-        shard_of = np.array([row.shard for row in sorted(index.items.collect())])
-        asked = zip(range(len(queries)), queries.tolist(), floors.tolist())
-        routes = index.routes(spark.createDataFrame(asked, "query_id long, vector array<double>, floor double"))
-        visited = np.array([np.isin(shard_of, row.route) for row in sorted(routes.collect())])
-        assert visited[scores >= floors[:, None]].all()
-        return visited.sum()
-
-    assert scored_pairs(40) < 20 * scored_pairs(4)
-
-
 def test_dense_search_orders_scores_that_single_precision_cannot_tell_apart(spark):
     items = np.column_stack([1 + np.random.default_rng(4).permutation(60) * 1e-8, np.zeros(60)])
     queries = np.array([[1.0, 0.0]])
@@ -138,7 +119,7 @@ def test_clustered_search_keeps_its_recall_on_vectors_without_structure(spark):
     assert len({(row.query_id, row.item_id) for row in found}) == len(found) == 400 * 5
     assert all(row.score == pytest.approx(scores[row.query_id, row.item_id]) for row in found)
     fifth = np.sort(scores, axis=1)[:, -5]
-    assert np.mean([row.score >= fifth[row.query_id] - 1e-9 for row in found]) >= 0.85
+    assert np.mean([row.score >= fifth[row.query_id] - 1e-9 for row in found]) >= 0.9
 
 
 def test_clustered_lists_are_filled_when_the_nearest_clusters_are_barred(spark):
@@ -162,7 +143,7 @@ def test_approximate_festival_search_finds_most_exact_answers(spark, medium_tabl
     weakest = {row.question_id: row.score for row in exact if row.rank == 5}
     found = festivals.approx_festival_search(spark, medium_tables).collect()
     assert len(found) == len(exact)
-    assert np.mean([row.score >= weakest[row.question_id] - 1e-5 for row in found]) >= 0.85
+    assert np.mean([row.score >= weakest[row.question_id] - 1e-5 for row in found]) >= 0.9
 
 
 def test_long_libraries_vote_exactly_without_being_copied(spark, small_tables):
