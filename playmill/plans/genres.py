@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmill.functions.text import has_text
+from playmill.operators.hashed_neighbors import HashedNeighbors
 from playmill.operators.partitioning import join_summary
 from playmill.operators.ranking import score_level, top_k
 from playmill.operators.sparse_search import sparse_neighbors
@@ -44,6 +45,12 @@ def similar_artists(entities: DataFrame, n: int = 10) -> DataFrame:
     return sparse_neighbors(entries, n).selectExpr("id artist_mbid", "rank", "neighbor_id similar_mbid", "score")
 
 
+def approximate_similar_artists(entities: DataFrame, n: int = 10) -> DataFrame:
+    """Lists as long and nearly as good as those of :func:`similar_artists`, for work in proportion to the artists."""
+    entries = artist_vectors(entities).selectExpr("artist_mbid id", "term feature", "unit_weight weight")
+    return HashedNeighbors(n).neighbors(entries).toDF("artist_mbid", "rank", "similar_mbid", "score")
+
+
 def artist_recommendations(heard: DataFrame, similar: DataFrame, n: int = 10) -> DataFrame:
     """Recommend unheard artists similar to those in ``heard`` (``user_name, artist_mbid, plays``).
 
