@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,9 @@ from playmill.plans import dumps as dump_plans
 from playmill.plans import listens as listen_plans
 from playmill.scratch import checkpoint
 from playmill.sources import files, play_csv
-from playmill.sources.batch_store import BatchStore, StoredTable
+from playmill.sources.batch_store import BatchStore, StoredTable, hashed
 from playmill.sources.dump_lines import read_dump_files, read_dump_lines
-from playmill.sources.export_files import read_export, with_export_file
+from playmill.sources.export_files import read_period, read_zone_map, with_export_file, zone_map
 from playmill.sources.tables import read_parquet, write_table
 
 MAX_BATCH_DUMPS = 1000
@@ -38,13 +39,29 @@ def parse_dumps(spark: SparkSession, dumps: str, output: str, max_files: int | N
     return listen_plans.summary(write_table(flat, output, "listens"))
 
 
-def filter_export(spark: SparkSession, export: str, output: str, start: datetime, end: datetime) -> DataFrame:
+def map_export(spark: SparkSession, export: str, output: str) -> DataFrame:
+    """Write the table ``zone_map``, with the rows and the period of each file of an export.
+
+    Of a file that an earlier map in ``output`` knows with the same size and date, not even the footer is read.
+    """
+    path = f"{output}/zone_map"
+    earlier = read_zone_map(spark, path) if files.exists(spark, f"{path}/_SUCCESS") else None
+    zones = write_table(checkpoint(zone_map(spark, export, earlier)), output, "zone_map")
+    return zones.agg(
+        F.count("*").alias("n_files"), F.count("problem").alias("n_unusable"), F.sum("n_rows").alias("n_rows")
+    )
+
+
+def filter_export(
+    spark: SparkSession, export: str, output: str, start: datetime, end: datetime, zones: str | None = None
+) -> DataFrame:
     """Cut an export down to a period (UTC, both ends included) and publish it as ``listens``.
 
     Kept rows are filed by source file. The run's metadata and then a completion marker are written last.
+    ``zones`` is a table from ``map_export``, which saves reading the footers of the files that it knows.
     """
-    source = read_export(spark, export)
-    kept = source.between(start, end).withColumn("source_file", F.col("export_file"))
+    source = read_period(zone_map(spark, export, zones and read_zone_map(spark, zones)), start, end)
+    kept = source.rows.withColumn("source_file", F.col("export_file"))
     with files.completion_marker(spark, output):
         written = write_table(kept, output, "listens", partition_by=["source_file"])
         metadata = {
@@ -112,33 +129,42 @@ def running_counts(spark: SparkSession, path: str) -> BatchStore:
         play_count, *times = listen_plans.merged_play_totals()
         return counts.groupBy(listen_plans.PAIR).agg(play_count, F.sum("new_plays").alias("new_plays"), *times)
 
+    by_pair = hashed(*listen_plans.PAIR)
     tables = {
-        "counts": StoredTable(f"{listen_plans.PLAY_COUNTS_SCHEMA}, new_plays bigint", merge),
+        "counts": StoredTable(f"{listen_plans.PLAY_COUNTS_SCHEMA}, new_plays bigint", merge, by_pair),
         "dumps": StoredTable("dump_name string", lambda names: names.distinct()),
     }
     return BatchStore(spark, path, tables)
 
 
+def pending_dumps(
+    spark: SparkSession, dumps: str, taken: DataFrame, batches: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The names and the listens of the dumps that are not yet ``taken``, in name order, in about so many batches."""
+    names = read_dump_files(spark, dumps).select("dump_name").distinct()
+    pending = checkpoint(names.join(taken, "dump_name", "left_anti"))
+    n_pending = pending.count()
+    batch_size = min(math.ceil(n_pending / batches), MAX_BATCH_DUMPS) or 1
+    for first in range(0, n_pending, batch_size):
+        # As a list of names, the batch reaches the scan, which then skips the other dumps.
+        batch = pending.orderBy("dump_name").offset(first).limit(batch_size).collect()
+        in_batch = F.col("dump_name").isin([row.dump_name for row in batch])
+        yield pending.where(in_batch), _dump_listens(spark, dumps, in_batch)
+
+
 def merge_dumps(spark: SparkSession, export: str, dumps: str, output: str, batches: int = 1) -> DataFrame:
     """Merge the dumps not seen before into stored play counts, without counting the history again.
 
     The first run starts the counts from ``export``. A batch's counts and its dump names are committed
     together, so a run that stops loses no dump and counts none twice.
     """
-    store, names = running_counts(spark, output), read_dump_files(spark, dumps).select("dump_name").distinct()
+    store = running_counts(spark, output)
     if store.next_batch() == 0:
-        start = listen_plans.play_counts(read_parquet(spark, export)).withColumn("new_plays", F.lit(0))
-        store.commit(0, counts=start, dumps=names.limit(0))
-
-    pending = checkpoint(names.join(store.read("dumps"), "dump_name", "left_anti"))
-    n_pending = pending.count()
-    batch_size = min(math.ceil(n_pending / batches), MAX_BATCH_DUMPS) or 1
-    for first in range(0, n_pending, batch_size):
-        # As a list of names, the batch reaches the scan, which then skips the other dumps.
-        batch = pending.orderBy("dump_name").offset(first).limit(batch_size).collect()
-        in_batch = F.col("dump_name").isin([row.dump_name for row in batch])
-        counts = listen_plans.play_counts(_dump_listens(spark, dumps, in_batch))
-        new_counts = counts.withColumn("new_plays", F.col("play_count"))
-        store.commit(store.next_batch(), counts=new_counts, dumps=pending.where(in_batch))
-    sizes = row_counts(n_dumps=store.read("dumps"), n_pairs=store.read("counts"))
-    return sizes.withColumn("n_dumps_merged_now", F.lit(n_pending))
+        store.commit(0, counts=listen_plans.play_counts(read_parquet(spark, export)).withColumn("new_plays", F.lit(0)))
+
+    merged_before = store.read("dumps")
+    for names, listens in pending_dumps(spark, dumps, merged_before, batches):
+        counts = listen_plans.play_counts(listens).withColumn("new_plays", F.col("play_count"))
+        store.commit(store.next_batch(), counts=counts, dumps=names)
+    merged = store.read("dumps")
+    return row_counts(n_dumps=merged, n_pairs=store.read("counts"), n_dumps_merged_now=merged.subtract(merged_before))

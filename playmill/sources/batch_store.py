@@ -1,84 +1,137 @@
-"""Parquet tables that are kept current batch by batch, without rewriting their history each time.
+"""Parquet tables that are kept current batch by batch, with writes in proportion to what changes.
 
-A batch is a folder that counts only once its marker is written, so readers never see half a batch and a
-batch can be repeated after a crash. A table's ``merge`` combines the rows of all batches on reading. Every so
-often a batch is written as a snapshot, merged with all before it, which bounds the work of a read.
+A batch is a folder that counts only once its marker is written, so readers never see half a batch and a batch can be
+repeated after a crash. A table's rows are dealt into buckets by key, and a batch adds one *segment* to each bucket that
+it touches. The table's ``merge`` combines a bucket's segments on reading.
+
+A new segment absorbs the latest ones of its bucket as long as they are less than twice its size. A bucket thus has only
+logarithmically many segments, a row is rewritten only that often, and a small batch never rewrites a large state. The
+newest batch's ``manifest.json`` lists the segments that are still in use.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from playmill.session import allow_hot_key_splits
+from playmill.operators.partitioning import block_of
+from playmill.scratch import checkpoint, scratch_scope
+from playmill.session import concurrently
 from playmill.sources import files
-from playmill.sources.tables import write_tables
+from playmill.sources.tables import read_parquet, write_table
+
+_MAX_BUCKETS = 1024
+_GROWTH = 2
+
+# For each bucket, its segments from the oldest on: the batch that wrote it, and the rows that have gone into it.
+_Segments = dict[str, list[tuple[int, int]]]
+
+
+def hashed(*key: str) -> Callable[[int], Column]:
+    """Buckets by a hash of some columns."""
+    return lambda n_buckets: block_of(F.struct(*key), n_buckets)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's schema and how its rows combine; a table without ``merge`` is only appended to.
+    """A table's schema, how its rows combine, and a row's ``bucket`` given their number.
 
-    ``merge`` must give the same rows however often and on whichever parts of the data it was applied before.
+    A table without ``merge`` is only appended to. ``merge`` must give the same rows however often and on whichever
+    parts of the data it was applied before.
     """
 
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-
-
-@dataclass(frozen=True)
-class _Batch:
-    number: int
-    is_snapshot: bool
-    folder: str
+    bucket: Callable[[int], Column] = lambda n_buckets: F.lit(0)
 
 
 @dataclass(frozen=True)
 class BatchStore:
-    """A set of tables under ``path`` whose batches are committed together, by one writer at a time."""
+    """A set of tables under ``path`` whose batches are committed together, by one writer at a time.
+
+    The first batch fixes the number of hashed buckets, at one for each core of the cluster.
+    """
 
     spark: SparkSession
     path: str
     tables: Mapping[str, StoredTable]
-    snapshot_every: int = 16
 
     def next_batch(self) -> int:
-        """The number after that of the last committed batch."""
-        return next((batch.number + 1 for batch in self._committed()), 0)
+        """The number of committed batches. They are numbered without gaps, so a few probes find it."""
+        known, step = 0, 1
+        while self._is_committed(known + step - 1):
+            known, step = known + step, 2 * step
+        while step := step // 2:
+            known += step * self._is_committed(known + step - 1)
+        return known
 
     def commit(self, number: int, **rows: DataFrame) -> None:
-        """Add a batch of rows to each table. A batch whose number is already committed is ignored."""
-        if number < self.next_batch():
+        """Add a batch of rows to some of the tables. A batch whose number is already committed is ignored."""
+        if number < (expected := self.next_batch()):
             return
-        is_snapshot = number > 0 and number % self.snapshot_every == 0
-        for name, table in self.tables.items():
-            if table.merge:
-                earlier = self._unmerged(name) if is_snapshot else None
-                rows[name] = table.merge(rows[name] if earlier is None else earlier.unionByName(rows[name]))
-        folder = f"{self.path}/batch-{number:010d}{'-snapshot' if is_snapshot else ''}"
-        with files.completion_marker(self.spark, folder):
-            write_tables(folder, **rows)
+        if number > expected:
+            raise ValueError(f"batch {number} cannot be committed before batch {expected}")
+        manifest = self._manifest()
+        with files.completion_marker(self.spark, self._folder(number)), scratch_scope(self.spark):
+            writes = (partial(self._write, name, frame, number, manifest) for name, frame in rows.items())
+            written = dict(zip(rows, concurrently(self.spark, *writes)))
+            tables = {name: written.get(name, manifest["tables"].get(name, {})) for name in self.tables}
+            files.write_json(self.spark, f"{self._folder(number)}/manifest.json", {**manifest, "tables": tables})
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        merge, rows = self.tables[name].merge, self._unmerged(name)
+        merge, rows = self.tables[name].merge, self.segments(name)
         return merge(rows) if merge else rows
 
-    def _unmerged(self, name: str) -> DataFrame:
-        table, paths = self.tables[name], []
-        for batch in self._committed():
-            paths.append(f"{batch.folder}/{name}")
-            if table.merge and batch.is_snapshot:
-                break
-        allow_hot_key_splits(self.spark)
-        return self.spark.read.schema(table.schema).parquet(*paths)
-
-    def _committed(self) -> Iterator[_Batch]:
-        """From the newest batch back. A marker is looked up only if its batch is reached."""
-        for folder in reversed(files.matching(self.spark, f"{self.path}/batch-*")):
-            name = re.fullmatch(r".*/batch-(\d+)(-snapshot)?", folder)
-            if name and files.exists(self.spark, f"{folder}/{files.MARKER}"):
-                yield _Batch(int(name[1]), bool(name[2]), folder)
+    def segments(self, name: str, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some or all buckets of a table, not yet merged. No other bucket is opened or listed."""
+        segments = self._manifest()["tables"].get(name, {})
+        wanted = segments if buckets is None else segments.keys() & set(map(str, buckets))
+        return self._rows(name, {bucket: segments[bucket] for bucket in wanted})
+
+    def buckets_of(self, name: str, rows: DataFrame) -> list[int]:
+        """The buckets of a table into which some rows with its key would fall."""
+        bucket = self.tables[name].bucket(self._manifest()["n_buckets"])
+        return [row[0] for row in rows.select(bucket).distinct().collect()]
+
+    def _write(self, name: str, rows: DataFrame, number: int, manifest: dict) -> _Segments:
+        table, folder = self.tables[name], self._folder(number)
+        segments = {bucket: list(own) for bucket, own in manifest["tables"].get(name, {}).items()}
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)))
+        bucket, sizes = table.bucket(manifest["n_buckets"]).alias("bucket"), {}
+        if table.merge:
+            rows = checkpoint(table.merge(rows))
+            sizes = {str(key): count for key, count in rows.select(bucket).groupBy("bucket").count().collect()}
+            absorbed: _Segments = {}
+            for key in sizes:
+                while segments.get(key) and segments[key][-1][1] < _GROWTH * sizes[key]:
+                    absorbed.setdefault(key, []).append(segments[key].pop())
+                    sizes[key] += absorbed[key][-1][1]
+            if absorbed:
+                rows = table.merge(rows.unionByName(self._rows(name, absorbed)))
+        dealt = rows.select("*", bucket)
+        write_table(dealt.hint("rebalance", "bucket") if len(sizes) > 1 else dealt, folder, name, ["bucket"])
+        for path in files.matching(self.spark, f"{folder}/{name}/bucket=*"):
+            key = path.rpartition("=")[2]
+            segments.setdefault(key, []).append((number, sizes.get(key, 0)))
+        return segments
+
+    def _rows(self, name: str, segments: _Segments) -> DataFrame:
+        paths = [f"{self._folder(batch)}/{name}/bucket={key}" for key, own in segments.items() for batch, _ in own]
+        return read_parquet(self.spark, paths, self.tables[name].schema)
+
+    def _manifest(self) -> dict:
+        if n_batches := self.next_batch():
+            return files.read_json(self.spark, f"{self._folder(n_batches - 1)}/manifest.json")
+        return {"n_buckets": min(self.spark.sparkContext.defaultParallelism, _MAX_BUCKETS), "tables": {}}
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/batch-{number:010d}"
+
+    def _is_committed(self, number: int) -> bool:
+        return files.exists(self.spark, f"{self._folder(number)}/{files.MARKER}")

@@ -1,8 +1,14 @@
-"""A columnar listen export: Parquet files that need not all be readable or share one schema."""
+"""A columnar listen export: Parquet files that need not all be readable or share one schema.
+
+A *zone map* is a table of what the files' footers say. It is filtered in Spark, so only the paths of the files that
+can hold rows of a period reach the driver, and only those files are planned.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -12,53 +18,78 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import NumericType, TimestampType
 
 from playmill.functions.times import instant
+from playmill.operators.partitioning import fan_out
 from playmill.sources import files
 
 # The names under which an export may hold the time of a play, in order of preference.
 TIME_COLUMNS = ("listened_at", "timestamp", "ts", "created")
 
-_FOOTER = pa.schema(dict.fromkeys(("path", "layout", "time_column", "problem"), pa.string()))
+_FILE = ["path", "size_bytes", "modified_ms"]
+# The times are in epoch seconds, and infinite where a footer does not bound them.
+_ZONE = pa.schema(
+    {
+        "path": pa.string(),
+        **dict.fromkeys(("size_bytes", "modified_ms", "n_rows"), pa.int64()),
+        **dict.fromkeys(("layout", "time_column", "problem"), pa.string()),
+        **dict.fromkeys(("first_time", "last_time"), pa.float64()),
+    }
+)
+_PER_SECOND = {"milliseconds": 1e3, "microseconds": 1e6, "nanoseconds": 1e9}
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Export:
-    """The usable files as one table per schema, each with its time column, and the paths of the others."""
+class Period:
+    """The ``rows`` of an export that lie in a period, and the paths of the files that had to be ``skipped``."""
 
-    parts: list[tuple[DataFrame, str]]
+    rows: DataFrame
     skipped: list[str]
 
-    def between(self, start: datetime, end: datetime) -> DataFrame:
-        """The rows timed from ``start`` to ``end`` (UTC), both included. The test reaches the Parquet scan."""
-        kept = (part.where(_in_period(part, time, start, end)) for part, time in self.parts)
-        return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), kept)
+
+def zone_map(spark: SparkSession, path: str, earlier: DataFrame | None = None) -> DataFrame:
+    """One row for each file under ``path``. Footers are read in tasks, unless an ``earlier`` map knows the file."""
+    found = spark.read.load(path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    listing = found.select("path", "length", F.unix_millis("modificationTime")).toDF(*_FILE)
+    if earlier is None:
+        return listing.mapInArrow(_read_footers, from_arrow_schema(_ZONE))
+    unknown = fan_out(listing.join(earlier, _FILE, "left_anti")).mapInArrow(_read_footers, earlier.schema)
+    return earlier.join(listing, _FILE, "left_semi").unionByName(unknown)
+
+
+def read_zone_map(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored :func:`zone_map`."""
+    return spark.read.schema(from_arrow_schema(_ZONE)).parquet(path)
 
 
-def read_export(spark: SparkSession, path: str) -> Export:
-    """Inspect every file's footer in tasks, warn about unusable files and read the rest.
+def read_period(zones: DataFrame, start: datetime, end: datetime) -> Period:
+    """Read the rows timed from ``start`` to ``end`` (UTC), both included, and warn about unusable files.
 
-    Rows get their file's name as ``export_file`` unless they have that column already. What is collected is
-    the list of paths, which Spark needs anyway to plan a scan.
+    The test of the time reaches the Parquet scan. The rows have the columns of all usable files, also of those outside
+    the period, and their file's name as ``export_file`` unless they have that column already.
     """
-    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    footers = listing.select("path").mapInArrow(_read_footers, ", ".join(f"{name} string" for name in _FOOTER.names))
-    groups = footers.groupBy("layout", "time_column", "problem").agg(F.sort_array(F.collect_list("path")))
+    first, last = (_in_utc(bound).timestamp() for bound in (start, end))
+    overlaps = (F.col("first_time") <= math.ceil(last)) & (F.col("last_time") >= math.floor(first))
+    wanted = F.when(F.col("problem").isNotNull() | overlaps, F.col("path"))
+    groups = zones.groupBy("layout", "time_column", "problem").agg(F.min("path"), F.sort_array(F.collect_list(wanted)))
 
-    parts, skipped = [], []
-    for _, time_column, problem, paths in sorted(groups.collect(), key=lambda group: group[-1]):
+    read, parts, skipped = zones.sparkSession.read, [], []
+    for _, time_column, problem, example, paths in sorted(groups.collect(), key=lambda group: group[-2]):
         if problem:
             log.warning("skipping %s: %s", ", ".join(paths), problem)
             skipped += paths
-            continue
-        part = spark.read.parquet(*paths)
-        parts.append((with_export_file(part), time_column))
+        elif paths:
+            part = with_export_file(read.parquet(*paths))
+            parts.append(part.where(_in_period(part, time_column, start, end)))
+        else:
+            parts.append(with_export_file(read.parquet(example)).limit(0))
     if not parts:
-        raise ValueError(f"no readable Parquet file with a time column under {path}")
-    return Export(parts, skipped)
+        raise ValueError("the export has no readable Parquet file with a time column")
+    return Period(reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts), skipped)
 
 
 def with_export_file(scan: DataFrame) -> DataFrame:
@@ -68,27 +99,55 @@ def with_export_file(scan: DataFrame) -> DataFrame:
 
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([_footer(path) for path in batch["path"].to_pylist()], _FOOTER)
+        yield pa.RecordBatch.from_pylist([file | _footer(file["path"]) for file in batch.to_pylist()], _ZONE)
 
 
-def _footer(path: str) -> dict[str, str]:
+def _footer(path: str) -> dict[str, object]:
     filesystem, inner_path = files.task_filesystem(path)
     with filesystem.open_input_file(inner_path) as source:
         try:
-            schema = pq.read_schema(source)
+            footer = pq.read_metadata(source)
         except (pa.ArrowInvalid, OSError) as error:
             if isinstance(error, OSError) and "thrift" not in str(error):
                 raise
-            return {"path": path, "problem": "unreadable"}
+            return {"problem": "unreadable"}
+    schema = footer.schema.to_arrow_schema()
     time_column = next((name for name in TIME_COLUMNS if name in schema.names), None)
     if time_column is None:
-        return {"path": path, "problem": "no time column"}
-    return {"path": path, "layout": str(schema.remove_metadata()), "time_column": time_column}
+        return {"problem": "no time column"}
+    times = list(_extreme_times(footer, time_column))
+    return {
+        "n_rows": footer.num_rows,
+        "layout": str(schema.remove_metadata()),
+        "time_column": time_column,
+        "first_time": min(times, default=None),
+        "last_time": max(times, default=None),
+    }
+
+
+def _extreme_times(footer: pq.FileMetaData, time_column: str) -> Iterator[float]:
+    """The least and the greatest time of each row group that has any."""
+    paths = [column.path for column in footer.schema]
+    for group in map(footer.row_group, range(footer.num_row_groups)):
+        known = group.column(paths.index(time_column)).statistics if time_column in paths else None
+        if not group.num_rows or (known and known.null_count == group.num_rows):
+            continue
+        kind = json.loads(known.logical_type.to_json()) if known and known.has_min_max else {}
+        if kind.get("Type") == "Timestamp":
+            yield from (value / _PER_SECOND[kind["timeUnit"]] for value in (known.min_raw, known.max_raw))
+        elif kind and type(known.min) in (int, float):
+            yield from map(float, (known.min, known.max))
+        else:
+            yield from (-math.inf, math.inf)
+
+
+def _in_utc(time: datetime) -> datetime:
+    return time.replace(tzinfo=time.tzinfo or timezone.utc)
 
 
 def _in_period(part: DataFrame, time: str, start: datetime, end: datetime) -> Column:
     """Compare the column as stored with bounds of its own type: epoch seconds, instants or wall-clock times."""
-    bounds = [bound.replace(tzinfo=bound.tzinfo or timezone.utc) for bound in (start, end)]
+    bounds = [_in_utc(start), _in_utc(end)]
     stored = part.schema[time].dataType
     if isinstance(stored, NumericType):
         return F.col(time).between(*(int(bound.timestamp()) for bound in bounds))

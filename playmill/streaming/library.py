@@ -2,7 +2,7 @@
 
 An event may arrive twice or after later ones, and no event is too late, so the lists alone are not enough
 state: a late unlike between two likes moves the item to the second. The state is the events that can still
-matter. Each batch and each snapshot drops those that a later removal, creation or deletion has overruled.
+matter. Each batch and each compaction drops those that a later removal, creation or deletion has overruled.
 """
 
 from __future__ import annotations
@@ -13,38 +13,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmill.plans import library
 from playmill.scratch import checkpoint
-from playmill.sources.batch_store import BatchStore, StoredTable
+from playmill.sources.batch_store import BatchStore, StoredTable, hashed
 from playmill.streaming.arrivals import catch_up_by_batch
 
-_Standing = Callable[[DataFrame], DataFrame]
 
+def _events(standing: Callable[[DataFrame], DataFrame], *key: str) -> StoredTable:
+    return StoredTable(library.EVENTS_SCHEMA, lambda events: standing(events).distinct(), hashed(*key))
 
-def _store(spark: SparkSession, output: str, standing: _Standing) -> BatchStore:
-    table = StoredTable(library.EVENTS_SCHEMA, lambda events: standing(events).distinct())
+
+_LIKES = _events(library.standing_like_events, "user_name", "item_id")
+_PLAYLISTS = _events(library.standing_playlist_events, "user_name", "playlist_id")
+
+
+def _store(spark: SparkSession, output: str, table: StoredTable) -> BatchStore:
     return BatchStore(spark, output, {"events": table})
 
 
-def _follow(events: DataFrame, output: str, standing: _Standing) -> None:
+def _follow(events: DataFrame, output: str, table: StoredTable) -> None:
     def add(batch: DataFrame, number: int) -> None:
-        _store(batch.sparkSession, output, standing).commit(number, events=batch)
+        _store(batch.sparkSession, output, table).commit(number, events=batch)
 
     catch_up_by_batch(events, output, add)
 
 
 def stored_likes(spark: SparkSession, output: str) -> DataFrame:
     """The likes as of the last batch that :func:`follow_likes` has committed."""
-    return library.likes(checkpoint(_store(spark, output, library.standing_like_events).read("events")))
+    return library.likes(checkpoint(_store(spark, output, _LIKES).read("events")))
 
 
 def follow_likes(events: DataFrame, output: str) -> DataFrame:
     """Apply a stream of library events to the stored likes, and return them."""
-    _follow(events, output, library.standing_like_events)
+    _follow(events, output, _LIKES)
     return stored_likes(events.sparkSession, output)
 
 
 def stored_playlists(spark: SparkSession, output: str) -> DataFrame:
     """The live playlists as of the last batch that :func:`follow_playlists` has committed."""
-    events = checkpoint(_store(spark, output, library.standing_playlist_events).read("events"))
+    events = checkpoint(_store(spark, output, _PLAYLISTS).read("events"))
     return library.playlists_with_tracks(events).selectExpr(
         "user_name", "playlist_id", "playlist_name", "created_seq", "tracks.item_id item_ids"
     )
@@ -52,5 +57,5 @@ def stored_playlists(spark: SparkSession, output: str) -> DataFrame:
 
 def follow_playlists(events: DataFrame, output: str) -> DataFrame:
     """Apply a stream of library events to the stored playlists, and return them."""
-    _follow(events, output, library.standing_playlist_events)
+    _follow(events, output, _PLAYLISTS)
     return stored_playlists(events.sparkSession, output)

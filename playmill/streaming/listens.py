@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmill.plans import dumps, listens
 from playmill.scratch import checkpoint
 from playmill.sources.archives import archive_lines
-from playmill.sources.batch_store import BatchStore, StoredTable
+from playmill.sources.batch_store import BatchStore, StoredTable, hashed
 from playmill.sources.store import DAILY_DUMPS, LISTEN_ARCHIVE, key_between
 from playmill.streaming.arrivals import catch_up, catch_up_by_batch
 
@@ -31,7 +31,7 @@ def play_count_store(spark: SparkSession, output: str) -> BatchStore:
     def merge(counts: DataFrame) -> DataFrame:
         return counts.groupBy(listens.PAIR).agg(*listens.merged_play_totals())
 
-    return BatchStore(spark, output, {"counts": StoredTable(listens.PLAY_COUNTS_SCHEMA, merge)})
+    return BatchStore(spark, output, {"counts": StoredTable(listens.PLAY_COUNTS_SCHEMA, merge, hashed(*listens.PAIR))})
 
 
 def count_plays(lines: DataFrame, output: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs on the listen history. The odd names and the broken files are made up for the tests."""
 
 import json
+import os
 from collections import Counter
 from datetime import datetime, timezone
 
@@ -14,7 +15,7 @@ from playmill.plans import listens, sessions
 from playmill.queries.listens import YEAR_BOUNDS, approx_listening_stats
 from playmill.sources import files
 from playmill.sources.dump_lines import DUMP_LINES_SCHEMA
-from playmill.sources.export_files import read_export
+from playmill.sources.export_files import read_period, read_zone_map, zone_map
 from tests.builders import LISTENS_SCHEMA, at, listen_line, write_files
 from tests.comparison import assert_rows, run_sql
 
@@ -49,10 +50,47 @@ def test_the_year_filter_probes_each_file_and_skips_the_unusable(spark, tmp_path
 
 
 def test_the_year_filter_reaches_the_parquet_scan(spark, tiny_tables, capsys):
-    read_export(spark, f"{tiny_tables}/listens.parquet").between(*YEAR_BOUNDS).explain("formatted")
+    read_period(zone_map(spark, f"{tiny_tables}/listens.parquet"), *YEAR_BOUNDS).rows.explain("formatted")
     assert "GreaterThanOrEqual(listened_at" in capsys.readouterr().out
 
 
+def test_only_files_that_can_hold_the_period_are_planned(spark, tmp_path):
+    before, inside, after = datetime(2024, 12, 31, 23, 59, 58), YEAR_BOUNDS[1], datetime(2026, 1, 1)
+    contents = {
+        "before": {"listened_at": [before, None]},
+        "after": {"listened_at": pa.array([after], pa.timestamp("ms")), "extra": [1]},
+        "seconds_before": {"ts": [5]},
+        "untimed": {"listened_at": pa.array([None], pa.timestamp("us"))},
+        "around": {"listened_at": [before, after]},
+        "inside": {"listened_at": [None, inside]},
+        "unbounded": {"listened_at": [before, inside]},
+    }
+    for name, columns in contents.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet", 1, write_statistics=name != "unbounded")
+    rows = read_period(zone_map(spark, str(tmp_path)), *YEAR_BOUNDS).rows
+    assert sorted(map(os.path.basename, rows.inputFiles())) == ["around.parquet", "inside.parquet", "unbounded.parquet"]
+    kept = [(f"{name}.parquet", inside, None) for name in ("inside", "unbounded")]
+    assert_rows(rows.select("export_file", "listened_at", "extra"), kept)
+
+
+def test_a_stored_zone_map_is_trusted_only_for_unchanged_files(spark, tmp_path):
+    export, output = tmp_path / "export", str(tmp_path)
+    export.mkdir()
+    for name in ("kept", "changed", "gone"):
+        pq.write_table(pa.table({"ts": [5]}), export / f"{name}.parquet")
+    assert_rows(jobs.map_export(spark, str(export), output), [(3, 0, 3)])
+
+    # Spoiled but of the same size and date, this file shows whether its footer is read again.
+    known = (export / "kept.parquet").stat()
+    (export / "kept.parquet").write_bytes(bytes(known.st_size))
+    os.utime(export / "kept.parquet", ns=(known.st_atime_ns, known.st_mtime_ns))
+    pq.write_table(pa.table({"ts": [7, 9]}), export / "changed.parquet")
+    (export / "gone.parquet").rename(export / "new.parquet")
+    assert_rows(jobs.map_export(spark, str(export), output), [(3, 0, 4)])
+    zones = read_zone_map(spark, f"{output}/zone_map").select(F.substring_index("path", "/", -1), "last_time")
+    assert_rows(zones, [("kept.parquet", 5.0), ("changed.parquet", 9.0), ("new.parquet", 5.0)])
+
+
 def test_one_year_of_the_history_is_read_alone(spark, tmp_path):
     rows = [("ana", time, "A", "t") for time in (datetime(2024, 12, 31, 23), datetime(2025, 1, 1), None)]
     months = jobs.partition_history(spark, stored(spark, rows, tmp_path / "in"), str(tmp_path))

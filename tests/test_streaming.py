@@ -11,7 +11,7 @@ from playmill.plans import dumps, library, listens
 from playmill.plans.festival_index import WRITES_SCHEMA, FestivalIndex
 from playmill.scratch import shared_folder
 from playmill.sources import files
-from playmill.sources.batch_store import BatchStore, StoredTable
+from playmill.sources.batch_store import BatchStore
 from playmill.sources.dump_lines import DUMP_LINES_SCHEMA
 from playmill.sources.store import DAILY_DUMPS
 from playmill.streaming.library import stored_likes, stored_playlists
@@ -84,18 +84,6 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, inbox, output
     assert_rows(play_count_store(spark, output).read("counts"), expected)
 
 
-def test_snapshots_bound_what_a_read_touches(spark, output):
-    totals = StoredTable("n bigint", lambda rows: rows.agg(F.sum("n").alias("n")))
-    store = BatchStore(spark, output, {"total": totals, "log": StoredTable("n bigint")}, snapshot_every=3)
-    assert store.read("log").collect() == []
-    for number in (0, 1, 2, 3, 3, 4):
-        rows = spark.createDataFrame([(10**number,)], "n bigint")
-        store.commit(number, total=rows, log=rows)
-    assert_rows(store.read("total"), [(11111,)])
-    assert len(store.read("total").inputFiles()) == 2
-    assert store.read("log").count() == 5
-
-
 def test_the_ledger_goes_on_past_failed_archives(spark, tmp_path, inbox, output):
     lines = "\n".join(
         [listen_line("ana", "Tide", 60), "broken", listen_line("ana", "Tide", None), listen_line("bo", "Ebb", 0)]
