@@ -11,22 +11,29 @@ from pyspark.sql import functions as F
 
 from playmill.sources.store import StoredObject, read_store
 from playmill.sources.tables import is_table, read_parquet
-from playmill.sources.text_chunks import line_chunks, object_lines
+from playmill.sources.text_chunks import RANGE_BYTES, line_chunks, object_lines, range_lines
 
 DUMP_LINES_SCHEMA = "dump_name string, member_path string, line_no bigint, line string"
 
 
 def read_dump_lines(
-    spark: SparkSession, path: str, choose: Callable[[DataFrame], DataFrame] = lambda everything: everything
+    spark: SparkSession,
+    path: str,
+    choose: Callable[[DataFrame], DataFrame] = lambda everything: everything,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Read the lines from a Parquet table (``*.parquet``) or from a folder with one subfolder per dump.
 
     ``choose`` filters a table by ``dump_name`` and ``member_path``. In a folder it is applied to the listing, which
-    hides no name, so only the chosen files are opened, once each.
+    hides no name, so only the chosen files are opened. A file of over ``range_bytes`` is shared by several tasks.
     """
     if is_table(path):
         return choose(read_parquet(spark, path, DUMP_LINES_SCHEMA))
-    return lines_of_files(choose(read_dump_files(spark, path)))
+    chosen, is_huge = choose(read_dump_files(spark, path)), F.col("size_bytes") > range_bytes
+    lines = lines_of_files(chosen.where(~is_huge))
+    if chosen.where(is_huge).isEmpty():
+        return lines
+    return lines.union(range_lines(chosen.where(is_huge), range_bytes).select(*_dump_and_member(), "line_no", "line"))
 
 
 def read_dump_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Turning byte streams that only one task can read into numbered lines that many tasks can parse."""
+"""Turning files and byte streams into numbered lines that many tasks can parse."""
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Iterable, Iterator
 from typing import IO, Any
 
@@ -9,11 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmill.operators.partitioning import task_per_block
+from playmill.operators.ranking import with_preceding
+from playmill.scratch import checkpoint
+from playmill.sources import files
 from playmill.sources.store import StoredObject, map_objects
 
 CHUNK_BYTES = 1 << 20
 # The text of an object above this size is shuffled before it is parsed; smaller ones are parsed where read.
 LARGE_OBJECT_BYTES = 4 << 20
+RANGE_BYTES = 128 << 20
 
 
 def line_chunks(content: IO[bytes]) -> Iterator[dict[str, Any]]:
@@ -36,6 +42,65 @@ def object_lines(
     chunks = map_objects(objects.where(~is_large), read, with_chunk).union(
         map_objects(objects.where(is_large), read, with_chunk).hint("rebalance")
     )
+    return _numbered_lines(chunks, list(fields))
+
+
+def range_lines(objects: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """``object_key, line_no, line`` for plain files, each of which many tasks read in ranges of bytes.
+
+    A range owns the lines that follow its line feeds, however far they reach, so a cut may fall anywhere, even inside
+    a character. A first pass counts the line feeds of each range, and their running sum numbers the lines.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(range_bytes))
+    ranges = checkpoint(objects.select("object_key", "location", F.explode(starts).alias("start")))
+    n_ranges = ranges.count()
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        task = F.pmod(F.hash("object_key") + F.floor(F.col("start") / range_bytes), F.lit(max(n_ranges, 1)))
+        return task_per_block(rows.withColumn("task", task.cast("int")), "task", n_ranges).drop("task")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [_count_line_feeds(row["location"], row["start"], range_bytes) for row in batch.to_pylist()]
+            yield batch.append_column("n_feeds", pa.array(counts, pa.int64()))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            for chunk in _range_chunks(row["location"], row["start"], range_bytes, row["feeds_before"] or 0):
+                yield pa.RecordBatch.from_pylist([{"object_key": row["object_key"], **chunk}])
+
+    counted = checkpoint(dealt(ranges).mapInArrow(count, f"{ranges.schema.toDDL()}, n_feeds long"))
+    placed = with_preceding(counted, ["object_key"], ["start"], {"feeds_before": (F.sum, F.col("n_feeds"))})
+    with_lines = placed.where((F.col("start") == 0) | (F.col("n_feeds") > 0))
+    return _numbered_lines(dealt(with_lines).mapInArrow(read, "object_key string, first_line long, chunk binary"), [])
+
+
+def _open_at(location: str, start: int) -> io.BufferedReader:
+    filesystem, path = files.task_filesystem(location)
+    content = io.BufferedReader(filesystem.open_input_file(path), CHUNK_BYTES)
+    content.seek(start)
+    return content
+
+
+def _count_line_feeds(location: str, start: int, size: int) -> int:
+    with _open_at(location, start) as content:
+        return sum(content.read(min(CHUNK_BYTES, size - done)).count(b"\n") for done in range(0, size, CHUNK_BYTES))
+
+
+def _range_chunks(location: str, start: int, size: int, feeds_before: int) -> Iterator[dict[str, Any]]:
+    with _open_at(location, start) as content:
+        first_line = 1
+        if start:
+            content.readline()
+            first_line = feeds_before + 2
+        while (left := start + size - content.tell()) >= 0:
+            if not (chunk := content.read(min(left, CHUNK_BYTES)) + content.readline()):
+                break
+            yield {"first_line": first_line, "chunk": chunk.removesuffix(b"\n")}
+            first_line += chunk.count(b"\n")
+
+
+def _numbered_lines(chunks: DataFrame, fields: list[str]) -> DataFrame:
     lines = F.split(F.make_valid_utf8(F.col("chunk").cast("string")), "\n")
     return chunks.select("*", F.posexplode_outer(lines).alias("offset", "line")).select(
         "object_key", *fields, (F.col("first_line") + F.col("offset")).alias("line_no"), "line"

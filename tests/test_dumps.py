@@ -2,6 +2,9 @@
 
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from playmill.jobs.listens import parse_dumps
 from playmill.plans import dumps
 from playmill.sources.dump_lines import DUMP_LINES_SCHEMA, lines_of_files, read_dump_lines
@@ -98,3 +101,17 @@ def test_lines_keep_their_numbers_however_a_file_is_cut(spark, tmp_path):
     expected = [("dump", "big", number, line) for number, line in enumerate(lines, 1)]
     assert_rows(read_dump_lines(spark, root), expected)
     assert_rows(lines_of_files(read_store(spark, root)), expected)
+
+
+@pytest.mark.parametrize("range_bytes", [1, 7])
+def test_many_tasks_read_one_file_wherever_the_cuts_fall(spark, tmp_path, range_bytes):
+    texts = {"open": "é🎵\n\nlonger than a range\r\n日", "closed": "\nsix b.\nabcdef\n", "short": "a", "empty": ""}
+    folder = write_files(tmp_path, {f"dump/{name}": text for name, text in texts.items()})
+    rows = read_dump_lines(spark, folder, range_bytes=range_bytes).withColumn("task", F.spark_partition_id()).collect()
+    expected = [
+        ("dump", name, number, line)
+        for name, text in texts.items()
+        for number, line in enumerate(text.removesuffix("\n").split("\n") if text else [], 1)
+    ]
+    assert_rows([row[:4] for row in rows], expected)
+    assert len({row.task for row in rows if row.member_path == "open"}) >= 3
