@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmill.operators.quantizer import TRAINING_VECTORS
+from playmill.operators.ranking import draw
 from playmill.operators.totals import row_counts
 from playmill.plans import festival_index
 from playmill.plans.festival_index import FestivalIndex
@@ -47,6 +49,22 @@ def upsert_vectors(spark: SparkSession, writes: str, index: str) -> DataFrame:
     return stored.report()
 
 
+def file_vectors(spark: SparkSession, index: str, training_vectors: int = TRAINING_VECTORS) -> DataFrame:
+    """File the index in cells for approximate search. Later upserts keep the cells current."""
+    stored = FestivalIndex(spark, index)
+    stored.file_in_cells(training_vectors)
+    return row_counts(n_vectors=stored.vectors())
+
+
+def measure_recall(
+    spark: SparkSession, questions: str, index: str, visits: int | None = None, n_questions: int = 1000, seed: int = 42
+) -> DataFrame:
+    """Compare approximate with exact answers on drawn questions, to choose ``visits`` or the time to file anew."""
+    asked = checkpoint(draw(festival_index.valid(read_parquet(spark, questions)), n_questions, "question_id", seed))
+    stored = FestivalIndex(spark, index)
+    return festival_index.recall(stored.nearest(asked, visits=visits), festival_index.search(asked, stored.vectors()))
+
+
 def search_festivals(
     spark: SparkSession,
     questions: str,
@@ -54,13 +72,19 @@ def search_festivals(
     output: str,
     k: int = festival_index.RESULTS,
     approximate: bool = False,
+    visits: int | None = None,
     embed: bool = False,
 ) -> DataFrame:
     """Write each question's closest festivals to the table ``answers``.
 
     Use ``embed`` for an index filled by ``index_festivals``; otherwise the questions bring their embeddings.
+    An ``approximate`` search ``visits`` only some of the cells that ``file_vectors`` has made.
     """
     asked = read_parquet(spark, questions)
     embedded = festival_index.embed_questions(asked) if embed else asked
-    found = festival_index.search(embedded, FestivalIndex(spark, index).vectors(), k, approximate)
+    stored = FestivalIndex(spark, index)
+    if approximate:
+        found = festival_index.with_metadata(stored.nearest(embedded, k, visits), stored.vectors())
+    else:
+        found = festival_index.search(embedded, stored.vectors(), k)
     return row_counts(n_questions=asked, n_answered=write_table(found, output, "answers").where(F.col("rank") == 1))

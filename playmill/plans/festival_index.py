@@ -3,27 +3,32 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmill.functions.vectors import vector_fault
-from playmill.operators.clustered_search import ClusteredSearch
+from playmill.operators import cell_index
 from playmill.operators.dense_search import DenseSearch
 from playmill.operators.partitioning import fan_out
+from playmill.operators.quantizer import TRAINING_VECTORS, Quantizer
 from playmill.operators.text_embedding import with_embedding
 from playmill.plans.festivals import LINEUP_SEPARATOR
 from playmill.scratch import checkpoint
-from playmill.sources.batch_store import BatchStore, StoredTable
+from playmill.sources.batch_store import BatchStore, StoredTable, hashed
 
 DIMENSIONS = 512
 RESULTS = 5
 WEAK_SCORE = 0.3
+_SCORE_ERROR = 1e-5
 
 WRITES_SCHEMA = """
     vector_id string, write_seq bigint, written_at timestamp_ntz, embedding array<float>,
     metadata struct<nom: string, dates: string, lieu: string, billetterie: string, text: string>
 """
+_ANSWER = ("question_id", "rank", "vector_id", "score")
 
 
 def _fault() -> Column:
@@ -53,56 +58,122 @@ def latest_writes(valid_writes: DataFrame) -> DataFrame:
     return valid_writes.groupBy("vector_id").agg(latest.alias("latest")).select("vector_id", "latest.*")
 
 
+def _as_items(writes: DataFrame) -> DataFrame:
+    return writes.selectExpr("vector_id item_id", "write_seq version", "embedding vector")
+
+
+def _as_queries(questions: DataFrame) -> DataFrame:
+    return checkpoint(valid(questions).selectExpr("question_id query_id", "embedding vector"))
+
+
+def _changes(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The offered writes that are newer than what is stored, and as ``withdrawn`` the stored ones that they replace."""
+    new, old = (
+        _as_items(writes).select("item_id", F.struct("version", "vector", F.lit(gone).alias("withdrawn")).alias(name))
+        for writes, name, gone in [(offered, "new", False), (stored, "old", True)]
+    )
+    newer = new.join(old, "item_id", "left").where("old IS NULL OR new.version > old.version")
+    return newer.select("item_id", F.inline(F.array_compact(F.array("new", "old"))))
+
+
 @dataclass(frozen=True)
 class FestivalIndex:
     """A stored index, with a log of every write that it was offered.
 
-    The order and the batching of writes do not matter, and offering a write again changes nothing.
+    The order and the batching of writes do not matter, and offering a write again changes nothing. Once the index is
+    filed in cells, every upsert keeps the cells current in the same commit.
     """
 
     spark: SparkSession
     path: str
 
-    @property
-    def _store(self) -> BatchStore:
+    def _store(self, filing: int | None = None) -> BatchStore:
+        """Each filing has a table of cells of its own, named after the batch that made it."""
+        by_id = hashed("vector_id")
         tables = {
-            "vectors": StoredTable(WRITES_SCHEMA, latest_writes),
-            "log": StoredTable("vector_id string, write_seq bigint, fault string", lambda log: log.distinct()),
+            "vectors": StoredTable(WRITES_SCHEMA, latest_writes, by_id),
+            "log": StoredTable("vector_id string, write_seq bigint, fault string", DataFrame.distinct, by_id),
+            "quantizer": StoredTable("filing int, data binary", lambda rows: rows.orderBy(F.desc("filing")).limit(1)),
         }
+        if filing is not None:
+            entries = cell_index.ENTRIES_SCHEMA, cell_index.latest_entries
+            tables[f"cells_{filing}"] = StoredTable(*entries, lambda n_buckets: F.col("cell"))
         return BatchStore(self.spark, self.path, tables)
 
+    def _filing(self) -> tuple[int, Quantizer] | tuple[None, None]:
+        latest = self._store().read("quantizer").first()
+        return (latest.filing, Quantizer.from_bytes(latest.data)) if latest else (None, None)
+
     def upsert(self, writes: DataFrame) -> None:
         """Merge a batch of writes in; those with an unusable embedding are logged and replace nothing."""
-        log = writes.select("vector_id", "write_seq", _fault().alias("fault"))
-        self._store.commit(self._store.next_batch(), vectors=valid(writes), log=log)
+        filing, quantizer = self._filing()
+        store = self._store(filing)
+        rows = {"vectors": valid(writes), "log": writes.select("vector_id", "write_seq", _fault().alias("fault"))}
+        if quantizer:
+            offered = rows["vectors"] = checkpoint(latest_writes(rows["vectors"]))
+            stored = store.segments("vectors", store.buckets_of("vectors", offered))
+            replaced = latest_writes(stored.join(offered.select("vector_id"), "vector_id", "left_semi"))
+            rows[f"cells_{filing}"] = cell_index.entries(quantizer, _changes(offered, replaced))
+        store.commit(store.next_batch(), **rows)
+
+    def file_in_cells(self, training_vectors: int = TRAINING_VECTORS) -> None:
+        """Learn cells and codes from a sample, and file all vectors by them. An empty index stays as it is.
+
+        Do this again when the index has grown severalfold or its contents have drifted.
+        """
+        items = checkpoint(_as_items(self.vectors()).withColumn("withdrawn", F.lit(False)))
+        if items.isEmpty():
+            return
+        quantizer, filing = Quantizer.fit(items, training_vectors), self._store().next_batch()
+        saved = self.spark.createDataFrame(pa.table({"filing": [filing], "data": [quantizer.to_bytes()]}))
+        self._store(filing).commit(filing, quantizer=saved, **{f"cells_{filing}": cell_index.entries(quantizer, items)})
+
+    def nearest(self, questions: DataFrame, k: int = RESULTS, visits: int | None = None) -> DataFrame:
+        """``question_id, rank, vector_id, score`` from the ``visits`` cells nearest to each valid question.
+
+        Nothing is fitted and no other cell is read. An index that has never been filed is searched in full.
+        """
+        filing, quantizer = self._filing()
+        if not quantizer:
+            return search(questions, self.vectors(), k).select(*_ANSWER)
+        cells = cell_index.CellIndex(quantizer, partial(self._store(filing).segments, f"cells_{filing}"))
+        return cells.search(_as_queries(questions), k, visits).toDF(*_ANSWER)
 
     def vectors(self) -> DataFrame:
         """The current write of each id."""
-        return self._store.read("vectors")
+        return self._store().read("vectors")
 
     def write_counts(self) -> DataFrame:
         """``n_writes``, the number of valid writes, for each id."""
-        accepted = self._store.read("log").where(F.col("fault").isNull())
+        accepted = self._store().read("log").where(F.col("fault").isNull())
         return accepted.groupBy("vector_id").agg(F.count("*").alias("n_writes"))
 
     def report(self) -> DataFrame:
         """The number of writes that were accepted, and of those rejected for each reason."""
         outcome = F.coalesce("fault", F.lit("accepted")).alias("outcome")
-        return self._store.read("log").groupBy(outcome).agg(F.count("*").alias("n_writes"))
+        return self._store().read("log").groupBy(outcome).agg(F.count("*").alias("n_writes"))
 
 
-def search(questions: DataFrame, index: DataFrame, k: int = RESULTS, approximate: bool = False) -> DataFrame:
+def search(questions: DataFrame, index: DataFrame, k: int = RESULTS) -> DataFrame:
     """Answer each valid question with its ``k`` closest festivals by cosine, and their metadata."""
     index = checkpoint(index)
-    queries = checkpoint(valid(questions).selectExpr("question_id query_id", "embedding vector"))
     items = index.selectExpr("vector_id item_id", "embedding vector")
-    method = ClusteredSearch(k, cosine=True) if approximate else DenseSearch(k, cosine=True, level_ties=True)
-    return (
-        method.run(queries, items)
-        .toDF("question_id", "rank", "vector_id", "score")
-        .join(index, "vector_id")
-        .select("question_id", "rank", "vector_id", "score", "metadata.*")
-        .withColumnRenamed("text", "lineup_text")
+    found = DenseSearch(k, cosine=True, level_ties=True).run(_as_queries(questions), items)
+    return with_metadata(found.toDF(*_ANSWER), index)
+
+
+def with_metadata(answers: DataFrame, index: DataFrame) -> DataFrame:
+    """Add the name, dates, place, ticket address and line-up of each festival found."""
+    return answers.join(index, "vector_id").select(*_ANSWER, "metadata.*").withColumnRenamed("text", "lineup_text")
+
+
+def recall(answers: DataFrame, exact_answers: DataFrame) -> DataFrame:
+    """One row: the share of the exact answers for which ``answers`` has one that is no worse than their last."""
+    exact = exact_answers.groupBy("question_id").agg(F.min("score").alias("least"), F.count("*").alias("n_exact"))
+    is_good = F.col("score") >= F.col("least") - _SCORE_ERROR
+    found = exact.join(answers, "question_id", "left").groupBy("question_id", "n_exact")
+    return found.agg(F.count_if(is_good).alias("n_good")).agg(
+        F.count("*").alias("n_questions"), F.try_divide(F.sum("n_good"), F.sum("n_exact")).alias("recall")
     )
 
 

@@ -57,10 +57,11 @@ def festival_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_festival_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five close festivals for each question, found among the nearest clusters of the index only."""
-    questions = read_table(spark, data_dir, "festival_questions")
-    found = festival_index.search(questions, _current_vectors(spark, data_dir), approximate=True)
-    return found.select("question_id", "rank", "vector_id", "score")
+    """Five close festivals for each question, found in the nearest cells of a stored index only."""
+    index = festival_index.FestivalIndex(spark, scratch_folder(spark, "index"))
+    index.upsert(read_table(spark, data_dir, "festival_vectors"))
+    index.file_in_cells()
+    return index.nearest(read_table(spark, data_dir, "festival_questions"))
 
 
 def festival_low_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
