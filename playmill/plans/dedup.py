@@ -36,6 +36,11 @@ def with_norms(keys: DataFrame) -> DataFrame:
     return keys.withColumns(parts).withColumn("norm", norm)
 
 
+def family() -> Column:
+    """A number that all keys share which could ever be linked: a hash of their ``block_key`` or else ``norm``."""
+    return F.xxhash64(F.coalesce("block_key", "norm")).alias("family")
+
+
 @dataclass(frozen=True)
 class TrackDedup:
     """The stages of de-duplicating a table of ``item_id, track_key``; shared stages are computed once."""
@@ -133,11 +138,16 @@ class TrackDedup:
         canonical = self._norms.join(roots, "norm_id", "left").select(
             "norm",
             "norm_id",
+            "block_key",
             F.coalesce("root_id", "norm_id").alias("canonical_id"),
             F.coalesce("root_key", "norm_key").alias("canonical_key"),
         )
         return self._keys.join(canonical, "norm")
 
+    def memberships(self) -> DataFrame:
+        """Every row of the tracks with its ``canonical_id``, ``canonical_key`` and :func:`family`."""
+        return self._clustered_keys().select(*self.tracks.columns, "canonical_id", "canonical_key", family())
+
     def redirects(self) -> DataFrame:
         """Redirect each key to the oldest key that any chain of equal or near-equal norms links it to."""
         redirected = self._clustered_keys().where("item_id != canonical_id")

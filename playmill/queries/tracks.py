@@ -8,6 +8,7 @@ from playmill.jobs import tracks as jobs
 from playmill.operators.partitioning import spread
 from playmill.plans import catalog
 from playmill.plans.dedup import REDIRECTS_SCHEMA, TrackDedup, with_norms
+from playmill.plans.track_index import TrackIndex
 from playmill.scratch import scratch_folder
 from playmill.sources.tables import read_parquet, read_table, table_path
 
@@ -48,6 +49,13 @@ def track_dedup_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, f"{output}/redirects", REDIRECTS_SCHEMA)
 
 
+def extend_track_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored track index and its clusters, after the new keys of the daily dumps are taken in in three batches."""
+    index, dumps = scratch_folder(spark, "track-index"), table_path(data_dir, "dump_lines")
+    jobs.extend_index(spark, table_path(data_dir, "track_index"), dumps, index, batches=3)
+    return TrackIndex(spark, index).keys()
+
+
 def dedup_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters of merged track keys with their members, largest first."""
     return _dedup(spark, data_dir).clusters()

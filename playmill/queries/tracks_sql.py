@@ -4,6 +4,8 @@ DuckDB has neither Unicode word boundaries nor decomposition. The statements spe
 accents instead, which agrees with the library for Latin, Cyrillic and kana.
 """
 
+from playmill.queries.listens_sql import PARSED_LISTENS, TRACK_KEY
+
 _EDGE = r"[^\pL\pN_)\]）]"
 # A bracket that holds one of the variant tags as a whole word.
 _VARIANT = (
@@ -127,6 +129,22 @@ FUZZY_PAIRS = f"WITH {_DEDUP} SELECT norm_a, norm_b, title_score, full_score, sh
 
 REDIRECTS = f"WITH {_DEDUP} SELECT * FROM redirects"
 
+_CLUSTERED = f"WITH {_DEDUP} SELECT * FROM clustered"
+EXTENDED_INDEX = f"""
+WITH at_first AS MATERIALIZED ({_CLUSTERED}),
+added AS MATERIALIZED (
+    SELECT (SELECT coalesce(max(item_id), -1) FROM at_first) + row_number() OVER (ORDER BY first_dump, track_key)
+        AS item_id, track_key, first_dump
+    FROM (SELECT {TRACK_KEY} AS track_key, min(dump_name) AS first_dump FROM ({PARSED_LISTENS}) GROUP BY ALL)
+    ANTI JOIN at_first USING (track_key)
+),
+extended AS MATERIALIZED (SELECT item_id, track_key FROM at_first UNION ALL SELECT item_id, track_key FROM added)
+SELECT item_id, at_last.track_key, first_dump, at_last.canonical_id, at_last.canonical_key,
+    coalesce(at_last.canonical_id <> at_first.canonical_id, false) AS changed
+FROM ({_CLUSTERED.replace("track_index", "extended")}) at_last
+LEFT JOIN at_first USING (item_id) LEFT JOIN added USING (item_id)
+"""
+
 CLUSTERS = f"""
 WITH {_DEDUP}
 SELECT canonical_id, canonical_key, count(*) AS n_keys, count(DISTINCT norm) AS n_norms,
