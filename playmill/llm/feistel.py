@@ -22,7 +22,7 @@ class Feistel:
 
     def __init__(self, secret: str, tweak: str, inverse: bool = False):
         self._key = hmac.new(secret.encode(), tweak.encode(), hashlib.sha256).hexdigest()
-        self._inverse = inverse
+        self.inverse = inverse
 
     def __call__(self, values: Column, lows: Column, highs: Column) -> Column:
         """Permute an array of integers so that each stays between its low and its high, both included."""
@@ -39,7 +39,7 @@ class Feistel:
             def shifted(value: Column, place: Column, seed: Column) -> Column:
                 low, high = limits["lows"][place], limits["highs"][place]
                 shift = F.conv(F.substring(self._keyed_hash(seed, place), 1, 15), 16, 10).cast("long")
-                moved = low + F.pmod(value - low + (-shift if self._inverse else shift), high - low + 1)
+                moved = low + F.pmod(value - low + (-shift if self.inverse else shift), high - low + 1)
                 return F.when((place + number) % 2 == 0, moved.cast("int")).otherwise(value)
 
             resting = F.filter(state, lambda _, place: (place + number) % 2 == 1)
@@ -47,4 +47,4 @@ class Feistel:
             return bind(seed, lambda fixed: F.transform(state, lambda value, place: shifted(value, place, fixed)))
 
         numbers = F.sequence(F.lit(0), F.lit(ROUNDS - 1))
-        return F.aggregate(F.reverse(numbers) if self._inverse else numbers, values.cast("array<int>"), one_round)
+        return F.aggregate(F.reverse(numbers) if self.inverse else numbers, values.cast("array<int>"), one_round)

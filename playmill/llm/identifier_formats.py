@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import calendar
+import json
 import re
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,7 +42,7 @@ def _refill(text: Column, pattern: str, values: Column) -> Column:
     return F.array_join(F.zip_with(F.split(text, pattern), values, lambda gap, new: F.concat_ws("", gap, new)), "")
 
 
-def _permute_digits(digits: Column, permute: Feistel, n_kept: int) -> Column:
+def _permute_digits(digits: Column, permute: Feistel, n_kept: Column | int) -> Column:
     """Permute all digits but the first ``n_kept``."""
     lows, highs = (
         F.concat(F.slice(digits, 1, n_kept), F.array_repeat(F.lit(limit), F.size(digits) - n_kept)) for limit in (0, 9)
@@ -53,9 +57,9 @@ def _with_luhn_digit(digits: Column) -> Column:
 
 
 def _card(text: Column, permute: Feistel) -> Column:
-    """The first digit, which names the network, stays; the last is the Luhn digit of the others."""
+    """The first digit names the network and stays, and after a 2 so does the second. The last is the Luhn digit."""
     body = _digits(F.substring(text, 1, F.length(text) - 1))
-    new = bind(_permute_digits(body, permute, n_kept=1), _with_luhn_digit)
+    new = bind(_permute_digits(body, permute, n_kept=1 + text.startswith("2").cast("int")), _with_luhn_digit)
     return F.when(_with_luhn_digit(body) == _digits(text), _refill(text, r"\d", new))
 
 
@@ -82,7 +86,18 @@ def _north_american_phone(text: Column, permute: Feistel) -> Column:
 
 
 def _international_phone(text: Column, permute: Feistel) -> Column:
-    return _refill(text, r"\d", _permute_digits(_digits(text), permute, n_kept=2))
+    """Two digits stay. The end of a number may be unclear, so no digit's pseudonym depends on one past the shortest."""
+
+    def rewrite(digits: Column) -> Column:
+        def extend(new: Column, digit: Column) -> Column:
+            clear = new if permute.inverse else F.slice(digits, 1, F.size(new))
+            moved = _permute_digits(F.array_append(clear, digit), permute, F.size(new))
+            return F.array_append(new, F.element_at(moved, -1))
+
+        head = _permute_digits(F.slice(digits, 1, _SHORTEST_PHONE), permute, n_kept=2)
+        return F.aggregate(F.slice(digits, _SHORTEST_PHONE + 1, F.size(digits)), head, extend)
+
+    return _refill(text, r"\d", bind(_digits(text), rewrite))
 
 
 def _social_security_number(text: Column, permute: Feistel) -> Column:
@@ -103,72 +118,173 @@ def _ip_address(text: Column, permute: Feistel) -> Column:
     return F.when(is_valid, _refill(text, r"\d+", permute(values, lows, highs)))
 
 
-def _email_address(text: Column, permute: Feistel) -> Column:
-    """Letters stay letters of their case and digits stay digits. Case is no part of the value; the ending stays."""
-    ending = F.regexp_extract(text, r"\.[A-Za-z]+$", 0)
-    name = F.substring(text, 1, F.length(text) - F.length(ending))
+def _table(values: list, data_type: str) -> Column:
+    """A constant array that reaches the JVM as one string."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{data_type}>")
 
-    def rewrite(symbols: Column) -> Column:
-        def limits(digit: str, letter: str) -> Column:
-            return F.transform(symbols, lambda symbol: F.when(symbol <= "9", ord(digit)).otherwise(ord(letter)))
 
-        def in_old_case(old: Column, code: Column) -> Column:
-            return F.when(old.between("A", "Z"), F.upper(F.char(code))).otherwise(F.char(code))
+def _class_limits(place: Column, classes: Sequence[Sequence]) -> tuple[Column, Column]:
+    """The first and the last place of a place's class, where the classes lie end to end and places count from 1."""
+    ends = _table([0, *accumulate(map(len, classes))], "int")
+    earlier, later = (F.filter(ends, lambda end: end < place), F.filter(ends, lambda end: end >= place))
+    return F.array_max(earlier) + 1, F.array_min(later)
 
-        codes = F.transform(symbols, lambda symbol: F.ascii(F.lower(symbol)))
-        return F.zip_with(symbols, permute(codes, limits("0", "a"), limits("9", "z")), in_old_case)
 
-    return F.concat(_refill(name, "[A-Za-z0-9]", bind(_all(name, "[A-Za-z0-9]"), rewrite)), ending)
+def _small_letters(first: str, last: str) -> str:
+    letters = map(chr, range(ord(first), ord(last) + 1))
+    return "".join(letter for letter in letters if letter.upper() != letter == letter.upper().lower())
 
 
-_MONTHS = "January February March April May June July August September October November December".split()
-_DATE_PARTS = {"yyyy": r"\d{4}", "MMMM": "|".join(_MONTHS), "MM": r"\d\d", "dd": r"\d\d", "d": r"[1-9]\d?"}
+# A character of an e-mail address is exchanged for one of its own alphabet.
+ALPHABETS = (string.digits, string.ascii_lowercase, *(_small_letters(*ends) for ends in ("àž", "άώ", "аџ")))
 
-# The years 1900 to 2099 have 17 * 4297 days, so a day's number splits into two values that permute freely.
-_FIRST_DAY = "1900-01-01"
-_ERAS, _ERA_DAYS = 17, 4297
 
+def _email_address(text: Column, permute: Feistel) -> Column:
+    """Letters keep their alphabet and case, and digits stay digits. Case is no part of the value; the ending stays."""
+    ending = F.concat(F.lit("."), F.substring_index(text, ".", -1))
+    name, small = F.substring(text, 1, F.length(text) - F.length(ending)), "".join(ALPHABETS)
 
-def date_format(layout: str) -> Format:
-    """The format of the real dates from 1900 to 2099 in a layout such as ``dd.MM.yyyy`` or ``MMMM d, yyyy``."""
-    pieces = re.findall("[yMd]+|[^yMd]+", layout)
-    parts = [piece for piece in pieces if piece in _DATE_PARTS]
-    pattern = "".join(f"({_DATE_PARTS[piece]})" if piece in parts else re.escape(piece) for piece in pieces)
-
-    def spell(day: Column) -> Column:
-        spelled = {
-            "yyyy": F.year(day).cast("string"),
-            "MMMM": F.element_at(F.lit(_MONTHS), F.month(day)),
-            "MM": F.format_string("%02d", F.month(day)),
-            "dd": F.format_string("%02d", F.day(day)),
-            "d": F.day(day).cast("string"),
-        }
-        return F.concat(*(spelled.get(piece, F.lit(piece)) for piece in pieces))
+    def rewrite(symbols: Column) -> Column:
+        def moved(places: Column) -> Column:
+            lows = F.transform(places, lambda place: _class_limits(place, ALPHABETS)[0])
+            return permute(places, lows, F.transform(places, lambda place: _class_limits(place, ALPHABETS)[1]))
+
+        def in_old_case(old: Column, place: Column) -> Column:
+            return F.substring(F.when(F.lit(small).contains(old), small).otherwise(small.upper()), place, 1)
+
+        places = F.transform(symbols, lambda symbol: F.instr(F.lit(small), F.translate(symbol, small.upper(), small)))
+        return F.zip_with(symbols, bind(places, moved), in_old_case)
+
+    exchanged = f"[{small}{small.upper()}]"
+    return F.concat(_refill(name, exchanged, bind(_all(name, exchanged), rewrite)), ending)
 
-    def rewrite(text: Column, permute: Feistel) -> Column:
-        found = {part[0]: F.regexp_extract(text, pattern, group) for group, part in enumerate(parts, 1)}
-        month = F.array_position(F.lit(_MONTHS), found["M"]) if "MMMM" in parts else found["M"]
-        first_day = F.lit(_FIRST_DAY).cast("date")
 
-        def moved(number: Column) -> Column:
-            values = F.array(F.floor(number / _ERA_DAYS), number % _ERA_DAYS)
-            new = permute(values, F.lit([0, 0]), F.lit([_ERAS - 1, _ERA_DAYS - 1]))
-            day = bind(new, lambda to: F.date_add(first_day, to[0] * _ERA_DAYS + to[1]))
-            return F.when(number.between(0, _ERAS * _ERA_DAYS - 1), bind(day, spell))
+_MONTHS = "January February March April May June July August September October November December".split()
+_DATE_PARTS = {
+    "yyyy": r"\d{4}",
+    "MMMM": "|".join(_MONTHS),
+    "MMM": "|".join(month[:3] for month in _MONTHS),
+    **dict.fromkeys(("MM", "dd"), r"\d\d"),
+    **dict.fromkeys(("M", "d"), r"\d\d?"),
+}
+_FIRST_YEAR, _LAST_YEAR, _LEAP_DAY = 1900, 2099, 229
+
+# The days of the year as 100 * month + day. Those of a class have as many digits, can or cannot be read with day and
+# month exchanged, and do or do not fall in May, whose name has no short form. So a date reads the same way after the
+# exchange as before it.
+DAY_CLASSES = [
+    *(
+        [100 * month + day for month in months for day in days if day <= calendar.mdays[month]]
+        for months in ((1, 2, 3, 4, 6, 7, 8, 9), (5,), (10, 11, 12))
+        for days in (range(1, 10), range(10, 13), range(13, 32))
+    ),
+    [_LEAP_DAY],
+]
+
+
+def _layout_pieces(layout: str) -> list[str]:
+    return re.findall("[yMd]+|[^yMd]+", layout)
+
+
+def _date_pattern(layout: str) -> str:
+    pieces = _layout_pieces(layout)
+    return "".join(f"({_DATE_PARTS[piece]})" if piece in _DATE_PARTS else re.escape(piece) for piece in pieces)
+
+
+def _read_date(text: Column, layout: str) -> Column:
+    """For a real date in the layout, its ``day`` and a ``template`` that spells another likewise; else null."""
+    pieces, pattern = _layout_pieces(layout), _date_pattern(layout)
+    parts = [piece for piece in pieces if piece in _DATE_PARTS]
+    found = {part[0]: F.regexp_extract(text, f"^{pattern}$", group) for group, part in enumerate(parts, 1)}
+    named = F.array_position(_table([month[:3] for month in _MONTHS], "string"), F.left(found["M"], F.lit(3)))
+    day = F.concat_ws("-", found["y"], named if "MMM" in layout else found["M"], found["d"]).try_cast("date")
 
-        return bind(F.datediff(F.concat_ws("-", found["y"], month, found["d"]).try_cast("date"), first_day), moved)
+    def spelling(piece: str) -> Column:
+        if piece in ("M", "MM", "d", "dd"):
+            return F.concat(F.lit(f"%{'yMd'.index(piece[0]) + 1}$0"), F.length(found[piece[0]]), F.lit("d"))
+        return F.lit({"yyyy": "%1$d", "MMMM": "%4$s", "MMM": "%4$.3s"}.get(piece, piece.replace("%", "%%")))
 
-    return Format("date", pattern, rewrite)
+    template = F.concat(*map(spelling, pieces))
+    return F.when(day.isNotNull(), F.struct(day.alias("day"), template.alias("template")))
 
 
-EMAIL = Format("email", r"[\w.%+-]++@(?:[A-Za-z0-9-]++\.){1,8}[A-Za-z]{2,}", _email_address)
+def date_format(layouts: Sequence[str]) -> Format:
+    """The real dates from 1900 to 2099 in the first that fits of some layouts, such as ``MMM d, yyyy``."""
+
+    def rewrite(text: Column, permute: Feistel) -> Column:
+        days = _table([day for own in DAY_CLASSES for day in own], "int")
+
+        def moved(read: Column) -> Column:
+            year, day = F.year(read["day"]), 100 * F.month(read["day"]) + F.day(read["day"])
+            place = F.array_position(days, day).cast("int")
+            # A leap day moves by whole leap years, and 1900 is none.
+            stride = F.when(day == _LEAP_DAY, 4).otherwise(1)
+            first = _FIRST_YEAR + F.when(day == _LEAP_DAY, 4).otherwise(0)
+            years = (F.floor(value / stride).cast("int") for value in (year, first, F.lit(_LAST_YEAR)))
+            new = permute(*map(F.array, years, (place, *_class_limits(place, DAY_CLASSES))))
+
+            def spell(to: Column) -> Column:
+                month, number = (F.element_at(days, to[1]) / 100).cast("int"), F.element_at(days, to[1]) % 100
+                name = F.element_at(_table(_MONTHS, "string"), month)
+                return F.printf(read["template"], to[0] * stride, month, number, name)
+
+            return F.when(year.between(_FIRST_YEAR, _LAST_YEAR), bind(new, spell))
+
+        return bind(F.coalesce(*(_read_date(text, layout) for layout in layouts)), moved)
+
+    return Format("date", "|".join(map(_date_pattern, layouts)), rewrite)
+
+
+def _by_length(codes: dict[int, str], rest: Callable[[int], str]) -> str:
+    return "|".join(f"(?:{'|'.join(listed.split())}){rest(length)}" for length, listed in codes.items())
+
+
+# The countries whose IBANs have each length.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# The calling codes after which numbers always have so many digits.
+_PHONE_LENGTHS = {8: "45 47 65 852", 9: "27 31 33 34 41 48 61 351 420", 10: "7 30 44 52 90 91"}
+_SHORTEST_PHONE = 8
+
+
+def _iban_rest(length: int) -> str:
+    groups, more = divmod(length - 4, 4)
+    return rf"\d\d(?:[A-Z\d]{{{length - 4}}}|(?: [A-Z\d]{{4}}){{{groups}}}{' ' * bool(more)}[A-Z\d]{{{more}}})"
+
+
+# Digits, and Latin, Greek and Cyrillic letters with their accents.
+_IN_NAME = r"a-zA-Z0-9À-ÖØ-öø-ɏ̀-ԯ"
+IN_MAILBOX = f"[{_IN_NAME}_.%+-]"
+EMAIL = Format("email", rf"{IN_MAILBOX}++@[{_IN_NAME}.-]+\.(?:[A-Za-z]{{2,}}|[а-я]{{2,}})", _email_address)
+
+# Four groups that a fifth follows are a card only if the first could not be a year or another stray number.
+_CARD_GROUPS = r"(?:[3-6]\d|2[2-7])\d\d(?:[ -]\d{4}){3}|\d{4}(?:[ -]\d{4}){3}(?![ -]\d{4})"
+_FIXED_PHONE = _by_length(_PHONE_LENGTHS, lambda length: rf"(?:[ .-]?\d){{{length}}}")
 
 NUMBERS = (
-    Format("card", r"[2-6]\d{12,18}|\d{16}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)", _iban),
+    Format("card", rf"[2-6]\d{{12,18}}|\d{{16}}|{_CARD_GROUPS}|3\d{{3}}[ -]\d{{6}}[ -]\d{{4,5}}", _card),
+    Format("iban", rf"(?=[A-Z]{{2}}\d\d)(?:{_by_length(IBAN_LENGTHS, _iban_rest)}|[A-Z\d]{{15,34}})", _iban),
     Format("phone", r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}", _north_american_phone),
     Format("phone", r"(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}", _north_american_phone),
-    Format("phone", r"\+[2-9](?:[ .-]?\d){7,14}", _international_phone),
+    Format("phone", rf"\+(?:{_FIXED_PHONE}|[2-9](?:[ .-]?\d){{7,14}})", _international_phone),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
 )

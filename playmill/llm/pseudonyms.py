@@ -5,63 +5,114 @@ and then permuted within their format: a card number stays Luhn-valid and a date
 equal pseudonyms in every document and different values never collide, without a lookup table. The work is one scan
 with built-in expressions: no shuffle, and no Python on the executors.
 
+Every place at which an identifier could start is tried, so a look-alike that fails validation hides nothing that it
+overlaps. Of valid candidates that overlap, the first wins.
+
 Keys derived from the secret stand in the query plan, so guard plans and event logs as you guard the secret.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.llm.feistel import Feistel
 from playmill.llm.frames import bind, with_fields
-from playmill.llm.identifier_formats import EMAIL, NUMBERS, Format, date_format
-
-DATE_LAYOUTS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "MMMM d, yyyy", "d MMMM yyyy")
-
-# A number or date is no part of a longer word or number, though a time may follow as in 2024-02-29T12:00.
+from playmill.llm.identifier_formats import EMAIL, IN_MAILBOX, NUMBERS, Format, date_format
+
+DATE_LAYOUTS = (
+    "yyyy-MM-dd",
+    "yyyy/M/d",
+    "d.M.yyyy",
+    "M/d/yyyy",
+    "d/M/yyyy",
+    "MMMM d, yyyy",
+    "MMM d, yyyy",
+    "d MMMM yyyy",
+    "d MMM yyyy",
+)
+
+# A number or date is no part of a longer word or number, though a time (T12:00) or an extension (x12) may follow.
 _NUMBER_START = r"(?=[\dA-Z+(])(?<![A-Za-z\d])(?<!\d\.)"
-_NUMBER_END = r"(?:(?=T\d\d:)|(?![A-Za-z\d]|\.\d))"
+_NUMBER_END = r"(?:(?=T\d\d:|(?i:x|ext)\.? ?\d)|(?![A-Za-z\d]|\.\d))"
+_FOLD_LENGTH = 256
 
 
 def _replacement(match: Column, formats: Sequence[Format], secret: str, inverse: bool) -> Column:
-    """The ``kind`` and new ``text`` of a match, by the first format that fits; the text is null if it is not valid."""
+    """The ``kind`` and ``new`` text of a match, by the first format that fits; the text is null if it is not valid."""
     options = []
     for form in formats:
         new = form.rewrite(match, Feistel(secret, form.kind, inverse))
-        fits = match.rlike(f"^(?:{form.pattern})$")
-        options.append(F.when(fits, F.struct(F.lit(form.kind).alias("kind"), new.alias("text"))))
+        fields = F.lit(form.kind).alias("kind"), new.alias("new"), F.length(match).alias("length")
+        options.append(F.when(match.rlike(f"^(?:{form.pattern})$"), F.struct(*fields)))
     return F.coalesce(*options)
 
 
+def _states(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """A fold's state before each value, from 0. A fold copies its state at each step, so it runs in short stretches."""
+
+    def extend(states: Column, value: Column) -> Column:
+        return F.array_append(states, step(F.element_at(states, -1), value))
+
+    def stretch(done: Column, first: Column) -> Column:
+        states = F.aggregate(F.slice(values, first, _FOLD_LENGTH), F.slice(F.element_at(done, -1), -1, 1), extend)
+        return F.array_append(done, F.slice(states, 2, _FOLD_LENGTH))
+
+    firsts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(_FOLD_LENGTH))
+    return F.slice(F.flatten(F.aggregate(firsts, F.lit([[0]]).cast("array<array<int>>"), stretch)), 1, F.size(values))
+
+
+def _spliced(pieces: Column, replacements: Column) -> Column:
+    """The new ``text`` and its counts. The old one is cut into ``pieces`` before each candidate."""
+
+    def is_chosen(covered: Column, candidate: Column) -> Column:
+        return (covered == 0) & candidate["new"].isNotNull()
+
+    def covered_after(covered: Column, candidate: Column) -> Column:
+        return F.when(is_chosen(covered, candidate), candidate["length"]).otherwise(covered)
+
+    def carried(covered: Column, candidate: Column) -> Column:
+        return F.greatest(covered_after(covered, candidate) - F.length(candidate["piece"]), F.lit(0))
+
+    def written(covered: Column, candidate: Column) -> Column:
+        chosen = F.when(is_chosen(covered, candidate), candidate)
+        rest = F.substr(candidate["piece"], covered_after(covered, candidate) + 1)
+        return F.struct(F.concat_ws("", chosen["new"], rest).alias("text"), chosen["kind"].alias("kind"))
+
+    def report(parts: Column) -> Column:
+        kinds, text = F.array_compact(parts["kind"]), F.concat_ws("", F.substr(pieces[0], F.lit(2)), parts["text"])
+        return F.struct(
+            F.when(F.size(kinds) > 0, text).otherwise(F.col("text")).alias("text"),
+            F.size(kinds).cast("long").alias("n_pseudonyms"),
+            F.sort_array(F.array_distinct(kinds)).alias("pseudonym_kinds"),
+        )
+
+    candidates = F.transform(replacements, lambda found, place: found.withField("piece", pieces[place + 1]))
+    return bind(bind(candidates, lambda bound: F.zip_with(_states(bound, carried), bound, written)), report)
+
+
 def pseudonymize(
     docs: DataFrame, secret: str, date_layouts: Sequence[str] = DATE_LAYOUTS, inverse: bool = False
 ) -> DataFrame:
     """Replace every valid identifier in ``text``; with ``inverse``, turn pseudonyms back into the originals.
 
     Adds ``n_pseudonyms`` and ``pseudonym_kinds``, the distinct kinds found, sorted. Look-alikes that fail validation
-    stay as they are, and so do null and empty texts. Every row is treated by itself, whatever its id.
+    stay as they are, and so do null and empty texts. Every row is treated by itself, whatever its id. The way back can
+    fail only where a look-alike overlaps an identifier from the left and happens to be valid beside its pseudonym.
     """
     if not secret:
         raise ValueError("pseudonyms need a secret")
-    numbers = [*NUMBERS, *map(date_format, date_layouts)]
-    any_number = "|".join(form.pattern for form in numbers)
-    pattern = rf"(?<![\w.%+-]){EMAIL.pattern}|{_NUMBER_START}(?:{any_number}){_NUMBER_END}"
-    text = F.col("text")
+    formats = [EMAIL, *NUMBERS, *([date_format(date_layouts)] if date_layouts else [])]
+    any_number = "|".join(form.pattern for form in formats[1:])
+    start = f"(?=((?<!{IN_MAILBOX}){EMAIL.pattern}|{_NUMBER_START}(?:{any_number}){_NUMBER_END}))"
+    # A split gives no piece before a candidate at the very start, so the text begins with a space that is dropped.
+    text = F.concat_ws("", F.lit(" "), "text")
 
     def rewrite(matches: Column) -> Column:
-        def report(replacements: Column) -> Column:
-            valid = F.filter(replacements, lambda replacement: replacement["text"].isNotNull())
-            fillers = F.zip_with(replacements["text"], matches, lambda new, old: F.coalesce(new, old))
-            pieces = F.zip_with(F.split(text, pattern), fillers, lambda gap, filler: F.concat_ws("", gap, filler))
-            return F.struct(
-                F.when(F.size(valid) > 0, F.array_join(pieces, "")).otherwise(text).alias("text"),
-                F.size(valid).cast("long").alias("n_pseudonyms"),
-                F.sort_array(F.array_distinct(valid["kind"])).alias("pseudonym_kinds"),
-            )
-
-        return bind(F.transform(matches, lambda match: _replacement(match, [EMAIL, *numbers], secret, inverse)), report)
-
-    return with_fields(docs, bind(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0), rewrite))
+        pieces = F.when(F.size(matches) > 0, F.split(text, start))
+        replacements = F.transform(matches, lambda match: _replacement(match, formats, secret, inverse))
+        return bind(pieces, lambda bound: _spliced(bound, replacements))
+
+    return with_fields(docs, bind(F.regexp_extract_all(text, F.lit(start), 1), rewrite))

@@ -1,7 +1,11 @@
 """Pseudonyms: format, validity, linkage and the way back. All identifiers and secrets are made up for the tests."""
 
+import hashlib
+import hmac
 import ipaddress
+import random
 import re
+import unicodedata
 from datetime import datetime
 
 import pytest
@@ -20,16 +24,20 @@ DATES = {
     "02/29/2024": "%m/%d/%Y",
     "February 29, 2024": "%B %d, %Y",
     "29 February 2024": "%d %B %Y",
+    "29/2/2024": "%d/%m/%Y",
+    "2024/02/29": "%Y/%m/%d",
+    "Feb 29, 2024": "%b %d, %Y",
 }
 IDENTIFIERS = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "5555-5555-5555-4444", "3782 822463 10005"],
-    "iban": ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89370400440532013000"],
+    "iban": ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89370400440532013000", "BE68 5390 0754 7034"],
     "phone": ["+1 (212) 555-0142", "212.555.0142", "+12125550142", "+1 (017) 555-0100", "+44 20 7946 0958"],
     "ssn": ["078-05-1120", "899-99-9999", "667-01-0001"],
     "ip": ["192.0.2.15", "203.0.113.255"],
     "email": ["Ana.Lee7@mail.example.com", "ana.lee7@MAIL.example.com", "4111111111111111@example.org"],
-    "date": [*DATES, "1900-01-01", "2099-12-31"],
+    "date": [*DATES, "1900-01-01", "2099-12-31", "25/12/1990", "3/5/1990", "5 May 1990"],
 }
+IDENTIFIERS["email"] += ["josé@example.com", "François.MÜLLER@bücher.example", "ana@a.b.c.d.e.f.g.h.i.j.example"]
 LOOK_ALIKES = [
     "4111111111111112",
     "x4111111111111111",
@@ -59,7 +67,7 @@ def passes_luhn(card):
 
 
 def shape(text):
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "0", text)))
+    return [(unicodedata.category(symbol), symbol.isascii()) if symbol.isalnum() else symbol for symbol in text]
 
 
 @pytest.fixture(scope="module")
@@ -112,6 +120,53 @@ def test_a_value_keeps_its_pseudonym_however_it_is_written(new):
         assert len({new[value].lower().replace(" ", "") for value in IDENTIFIERS[kind][:2]}) == 1
 
 
+def test_a_value_keeps_its_pseudonym_whatever_stands_beside_it(spark, new):
+    settings = ["{}", "paid in 2024 {}", "ref 0042 {}", "{} 100 EUR", "{} 24 hours", "{} 2024", "🎵({})"]
+    expected = {setting.format(value): setting.format(new[value]) for value in VALUES for setting in settings}
+    expected["212.555.0142x12"] = f"{new['212.555.0142']}x12"
+    series = random.Random(1).choices(VALUES, k=600)
+    expected[" ".join(series)] = " ".join(map(new.get, series))
+    rows = sorted(pseudonymize(documents(spark, list(enumerate(expected))), SECRET).collect())
+    assert [row.text for row in rows] == list(expected.values())
+
+
+def plain_feistel(kind, values, lows, highs):
+    key = hmac.new(SECRET.encode(), kind.encode(), "sha256").hexdigest()
+
+    def keyed(*parts):
+        spelled = (",".join(map(str, part)) if isinstance(part, list) else str(part) for part in parts)
+        return hashlib.sha256("|".join([key, *spelled]).encode()).hexdigest()
+
+    for turn in range(10):
+        seed = keyed(lows + highs, turn, values[1 - turn % 2 :: 2])
+        for place in range(turn % 2, len(values), 2):
+            shifted = values[place] - lows[place] + int(keyed(seed, place)[:15], 16)
+            values[place] = lows[place] + shifted % (highs[place] - lows[place] + 1)
+    return values
+
+
+def with_cards_replaced(groups):
+    """Go through groups of four digits from the left, and replace the first four that are a card number."""
+    if len(groups) < 4:
+        return groups
+    card = "".join(groups[:4])
+    if not passes_luhn(card) or (groups[4:] and not ("22" <= card < "28" or "3" <= card < "7")):
+        return groups[:1] + with_cards_replaced(groups[1:])
+    body = list(map(int, card[:15]))
+    kept = body[: 1 + (body[0] == 2)]
+    body = "".join(map(str, plain_feistel("card", body, *((kept + [limit] * 15)[:15] for limit in (0, 9)))))
+    card = next(body + last for last in "0123456789" if passes_luhn(body + last))
+    return re.findall("....", card) + with_cards_replaced(groups[4:])
+
+
+def test_overlapping_candidates_come_out_as_from_a_plain_scanner_and_network(spark):
+    chance = random.Random(2)
+    series = [[f"{chance.randrange(10_000):04d}" for _ in range(length)] for length in [*range(12)] * 20 + [700]]
+    rows = sorted(pseudonymize(documents(spark, list(enumerate(map(" ".join, series)))), SECRET).collect())
+    assert [row.text.split() for row in rows] == list(map(with_cards_replaced, series))
+    assert sum(row.n_pseudonyms for row in rows) > 40
+
+
 def test_the_secret_leads_back_to_every_text(spark):
     rows = [*ODD_ROWS, (1, ", ".join(VALUES + LOOK_ALIKES)), (2, f"{LONG_TEXT} 192.0.2.15 2024-02-29T12:00")]
     hidden = collected(pseudonymize(documents(spark, rows), SECRET))
@@ -120,16 +175,18 @@ def test_the_secret_leads_back_to_every_text(spark):
     assert_rows(restored.select("doc_id", "text"), rows)
 
 
-def test_an_empty_table_and_an_empty_secret(spark):
+def test_an_empty_table_and_an_empty_secret(spark, tiny_tables):
     assert pseudonymize(documents(spark, []), SECRET).collect() == []
     with pytest.raises(ValueError):
         pseudonymize(documents(spark, []), "")
+    with pytest.raises(ValueError):
+        queries.pseudonymized_documents(spark, tiny_tables)
 
 
 def test_the_query_changes_the_valid_identifiers_and_nothing_else(spark, small_tables):
     private = re.compile(r"\S+@\S+\.com\b|\b\d{16}\b|\+1 \(\d{3}\) \d{3}-\d{4}\b|\b\d+\.\d+\.\d+\.\d+\b")
     originals = dict(stored_texts(small_tables))
-    rows = queries.pseudonymized_documents(spark, small_tables).collect()
+    rows = queries.pseudonymized_documents(spark, small_tables, SECRET).collect()
     assert len(rows) == len(originals) and sum(row.n_pseudonyms for row in rows) > 50
     for row in rows:
         found = [value for value in private.findall(originals[row.doc_id]) if not value.isdigit() or passes_luhn(value)]
