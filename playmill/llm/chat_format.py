@@ -2,7 +2,7 @@
 
 A service that logs the whole history with every request stores each conversation many times, each a prefix of the
 next. A rolling hash identifies every prefix of every conversation, and an anti-join keeps the conversations that are
-no other's prefix. Only built-in expressions are used, and no task holds more than one part of a conversation.
+no other's prefix. Only built-in expressions are used, and hashing shares a long conversation among many tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from playmill.llm.frames import materialize
 from playmill.operators.partitioning import join_summary
 from playmill.operators.ranking import number_within, with_preceding
 
-PART_TURNS = 1024
 UNKNOWN_ROLE = "unknown"
 
 
@@ -47,6 +46,20 @@ def _hash_term() -> Column:
     return (high.cast("decimal(14, 0)") * 2**45 + low).cast("decimal(28, 0)")
 
 
+def _maximal(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``conversation`` to keep, and the keys of all messages with their ``position``."""
+    numbered = number_within(messages.select("key.*").distinct(), "position", ["conv_id"], ["turn", "digest"])
+    terms = materialize(numbered.withColumn("term", _hash_term()))
+    prefixes = with_preceding(terms, ["conv_id"], ["position"], {"hash": (F.sum, F.col("term"))})
+
+    conversation = F.struct("conv_id").alias("conversation")
+    wholes = terms.groupBy(conversation).agg(F.sum("term").alias("hash"))
+    distinct = wholes.groupBy("hash").agg(F.min("conversation").alias("conversation"))
+    maximal = distinct.join(prefixes.select("hash").dropna().distinct(), "hash", "left_anti")
+    placed = terms.select(conversation, F.struct("conv_id", "turn", "digest").alias("key"), "position")
+    return maximal.select("conversation"), placed
+
+
 def collapse_snapshots(turns: DataFrame) -> DataFrame:
     """Keep the conversations that no other one starts with; of equal conversations, that with the smallest id.
 
@@ -56,39 +69,47 @@ def collapse_snapshots(turns: DataFrame) -> DataFrame:
     A null role is ``unknown`` and a null text is empty. Rows with a null id form one conversation, which comes first.
     """
     messages = _messages(turns)
-    numbered = number_within(messages.select("key.*").distinct(), "position", ["conv_id"], ["turn", "digest"])
-    terms = materialize(numbered.withColumn("term", _hash_term()))
-    prefixes = with_preceding(terms, ["conv_id"], ["position"], {"hash": (F.sum, F.col("term"))})
+    maximal, placed = _maximal(messages)
+    kept = join_summary(placed, maximal, "conversation", "left_semi")
+    return kept.join(messages.dropDuplicates(["key"]), "key").select("key.conv_id", "position", "role", "text")
 
-    conversation = F.struct("conv_id").alias("conversation")
-    wholes = terms.groupBy(conversation).agg(F.sum("term").alias("hash"))
-    distinct = wholes.groupBy("hash").agg(F.min("conversation").alias("conversation"))
-    maximal = distinct.join(prefixes.select("hash").dropna().distinct(), "hash", "left_anti")
 
-    placed = terms.select(conversation, F.struct("conv_id", "turn", "digest").alias("key"), "position")
-    kept = join_summary(placed, maximal.select("conversation"), "conversation", "left_semi")
-    return kept.join(messages.dropDuplicates(["key"]), "key").select("key.conv_id", "position", "role", "text")
+def training_texts(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+    """The conversations of :func:`collapse_snapshots` as ``conv_id``, ``n_turns``, ``text`` and ``trained_spans``.
+
+    A conversation of any length is one row, and texts are shuffled once. ``trained_spans`` are the stretches of
+    ``text`` on which to take the loss: the trained role's texts with their closings, in characters from 0. Texts are
+    not escaped, so trust the spans rather than the markers. An empty table gives no rows.
+    """
+    messages = _messages(turns)
+    kept = (
+        messages.withColumn("conversation", F.struct(F.col("key.conv_id").alias("conv_id")))
+        .repartition("conversation")
+        .join(_maximal(messages)[0], "conversation", "left_semi")
+    )
+    in_order = Window.partitionBy("conversation").orderBy("key")
+    numbered = kept.withColumns({"position": F.dense_rank().over(in_order), "before": F.lag("key").over(in_order)})
+    rendered = _rendered(numbered.where(~F.col("key").eqNullSafe(F.col("before"))), ["conversation"], template)
+    return rendered.select("conversation.conv_id", *rendered.columns[1:])
 
 
-def render_conversations(turns: DataFrame, template: ChatTemplate = CHATML, part_turns: int = PART_TURNS) -> DataFrame:
-    """Render collapsed conversations as ``conv_id``, ``part``, ``n_turns``, ``text`` and ``trained_spans``.
+def training_parts(turns: DataFrame, part_turns: int, template: ChatTemplate = CHATML) -> DataFrame:
+    """Like :func:`training_texts`, for logs with conversations too long for one row or one task.
 
-    A conversation is one row, with part 0, unless it has over ``part_turns`` turns; then its parts in order make up
-    the whole. ``trained_spans`` are the stretches of ``text`` on which to take the loss: the trained role's texts with
-    their closings, in characters from 0. Texts are not escaped, so trust the spans rather than the markers.
+    Each is cut after every ``part_turns`` turns. A row has its ``part`` from 0, and spans count from its own start.
     """
+    parts = collapse_snapshots(turns).withColumn("part", F.floor((F.col("position") - 1) / part_turns))
+    return _rendered(parts, ["conv_id", "part"], template)
+
+
+def _rendered(turns: DataFrame, keys: list[str], template: ChatTemplate) -> DataFrame:
     opening = F.replace(F.lit(template.opening), F.lit("{role}"), F.col("role"))
-    pieces = turns.withColumns(
-        {
-            "part": F.floor((F.col("position") - 1) / part_turns),
-            "piece": F.concat(opening, "text", F.lit(template.closing)),
-        }
-    )
-    end = F.sum(F.length("piece")).over(Window.partitionBy("conv_id", "part").orderBy("position"))
+    end = F.sum(F.length("piece")).over(Window.partitionBy(keys).orderBy("position"))
     span = F.struct((F.col("end") - F.length("piece") + F.length(opening)).alias("start"), "end")
     return (
-        pieces.withColumn("end", end)
-        .groupBy("conv_id", "part")
+        turns.withColumn("piece", F.concat(opening, "text", F.lit(template.closing)))
+        .withColumn("end", end)
+        .groupBy(keys)
         .agg(
             F.count("*").alias("n_turns"),
             F.array_join(F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"], "").alias("text"),

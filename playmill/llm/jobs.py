@@ -18,7 +18,7 @@ from playmill.llm import (
     pseudonyms,
     quality_rules,
 )
-from playmill.llm.chat_format import collapse_snapshots, render_conversations
+from playmill.llm.chat_format import training_parts, training_texts
 from playmill.llm.conversation_repair import repair_conversations, repaired_turns
 from playmill.llm.near_dedup import MinHashSettings, drop_near_duplicates
 from playmill.llm.text_encoder import TextEncoder
@@ -35,9 +35,10 @@ def _write_kept(docs: DataFrame, kept: DataFrame, output: str) -> DataFrame:
     return row_counts(n_read=docs, n_kept=write_table(kept, output, "documents"))
 
 
-def format_chats(spark: SparkSession, conversations: str, output: str) -> DataFrame:
-    """Write the table ``chats``: the conversations that are no other's snapshot, rendered in ChatML."""
-    rendered = render_conversations(collapse_snapshots(read_parquet(spark, conversations)))
+def format_chats(spark: SparkSession, conversations: str, output: str, part_turns: int | None = None) -> DataFrame:
+    """Write the table ``chats``: the conversations that are no other's snapshot, in ChatML, whole or in parts."""
+    turns = read_parquet(spark, conversations)
+    rendered = training_parts(turns, part_turns) if part_turns else training_texts(turns)
     return _totals(write_table(rendered, output, "chats"), "n_turns")
 
 

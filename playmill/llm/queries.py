@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmill.llm import byte_bpe
 from playmill.llm.best_fit import pack_sequences, unpack_pieces
-from playmill.llm.chat_format import collapse_snapshots, render_conversations
+from playmill.llm.chat_format import training_texts
 from playmill.llm.chunk_dedup import remove_repeated_passages
 from playmill.llm.decontamination import find_overlaps
 from playmill.llm.line_dedup import remove_similar_lines
@@ -30,13 +29,10 @@ END_OF_DOCUMENT = 1
 END_OF_PACKED_DOCUMENT = 0
 
 SECRET_SETTING = "spark.playmill.pseudonyms.secret"
-_TRIAL_SECRET = "public key for trial runs"
 
 # Spark gives a task at least this much of a file, so a smaller share for each core leaves cores idle.
 _SPLIT_BYTES = 4 << 20
 
-log = logging.getLogger(__name__)
-
 
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -56,7 +52,7 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_training_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maximal conversations in ChatML, with the spans of the assistant's answers."""
-    return render_conversations(collapse_snapshots(read_table(spark, data_dir, "conversations")))
+    return training_texts(read_table(spark, data_dir, "conversations"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,16 +94,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(_texts(spark, data_dir)).drop("text")
 
 
-def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def pseudonymized_documents(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """Every document with its personal identifiers replaced by pseudonyms.
 
-    The key is the setting ``spark.playmill.pseudonyms.secret``. Without it a public key is used, with a warning: trial
-    runs then agree with each other, but anyone can reverse their pseudonyms.
+    The key is ``secret``, or else the setting ``spark.playmill.pseudonyms.secret``. One of them is required.
     """
-    secret = spark.conf.get(SECRET_SETTING, None)
-    if not secret:
-        log.warning("%s is not set; the pseudonyms use a public key and protect nobody", SECRET_SETTING)
-    return pseudonymize(_texts(spark, data_dir), secret or _TRIAL_SECRET)
+    return pseudonymize(_texts(spark, data_dir), secret or spark.conf.get(SECRET_SETTING, None))
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ WITH messages AS (
         ) AS trained_spans
     FROM placed GROUP BY conv_id
 )
-SELECT conv_id, 0::BIGINT AS part, n_turns, text, trained_spans FROM chats
+SELECT conv_id, n_turns, text, trained_spans FROM chats
 WHERE NOT EXISTS (
     SELECT 1 FROM chats longer WHERE longer.n_turns > chats.n_turns AND starts_with(longer.trail, chats.trail)
 )
