@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import chain, pairwise
 
 import numpy as np
@@ -25,6 +25,14 @@ from playmill.llm.word_cache import CAPACITY, WordIds, WordNumbers
 # How GPT-2 and its relatives split a text into the words that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode has added since version 16. The tokenizers in use do not know them as such.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 # The shift that spreads pairs of small ids, which are the most common, over the buckets of the rank map.
 _SPREAD = 6
 _ID_BITS = 32
@@ -144,12 +152,20 @@ def _replaced(ids: Column, old: Column, new: Column) -> Column:
     return F.split(F.trim(F.replace(spaced(ids), spaced(old), spaced(new))), "  ").cast("array<long>")
 
 
-def _byte_runs(pieces: list[str], split: regex.Pattern, joinable: np.ndarray) -> pa.Array:
+def word_splitter() -> Callable[[str], list[str]]:
+    """A function that lists the matches of ``SPLIT_PATTERN`` under Unicode 16, though the library knows a later one."""
+    newer = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CHARACTERS)
+    pinned = regex.compile(regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--[{newer}]]", SPLIT_PATTERN), regex.VERSION1)
+    plain = regex.compile(SPLIT_PATTERN)
+    return lambda text: (plain if text.isascii() else pinned).findall(text, concurrent=False)
+
+
+def _byte_runs(pieces: list[str], split: Callable[[str], list[str]], joinable: np.ndarray) -> pa.Array:
     """Each piece of text as the runs of byte values to fold: its words, cut where no token could cross.
 
     The extra cuts change no result, but keep the folds short even for an endless word.
     """
-    words = [split.findall(piece, concurrent=False) for piece in pieces]
+    words = list(map(split, pieces))
     encoded = list(map(str.encode, chain.from_iterable(words)))
     data, offsets = np.frombuffer(b"".join(encoded), np.uint8), offsets_of(list(map(len, encoded)))
     is_cut = np.ones(len(data) + 1, bool)
@@ -170,12 +186,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, cached_words: int = CAPACITY
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator:
         """The first row of each slice carries the words that are new in the slice."""
-        pattern, known = regex.compile(SPLIT_PATTERN), WordNumbers(cached_words)
+        splitter, known = word_splitter(), WordNumbers(cached_words)
         for rows in text_slices(batches):
             found = known.number(rows["text"])
             carried = np.minimum(np.arange(len(rows) + 1), 1) * len(found.new_words)
             first = pa.array([found.first_new] + [None] * (len(rows) - 1), pa.int32())
-            runs = lists(carried, _byte_runs(found.new_words, pattern, joinable))
+            runs = lists(carried, _byte_runs(found.new_words, splitter, joinable))
             yield rows, [lists(found.offsets, found.numbers), first, runs]
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator:

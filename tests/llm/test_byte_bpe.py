@@ -9,7 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from playmill.llm import queries
-from playmill.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode, encode
+from playmill.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, decode, encode, word_splitter
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_ROWS, collected, documents, stored_texts
 
@@ -31,6 +31,7 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, configure, vo
     texts = ["".join(chance.choices("aaes'll12.=é日\U0001f3b5 \x1c  \n", k=size)) for size in range(150)]
     texts += [symbol * size for symbol in "a =0" for size in (2, 3, 5, 47, 48, 49, 50, 333)]
     texts += ["".join(chance.choices(string.ascii_lowercase, k=20_000)), "".join(chance.choices("acgt", k=5000))]
+    texts.append("a\u0558's")
     texts.append("\n".join(token.decode(errors="ignore") for token in vocabulary.ranks))
     rows = [*ODD_ROWS, *enumerate(texts)]
     encoded = encode(documents(spark, rows), vocabulary, cached_words=200)
@@ -41,6 +42,23 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, configure, vo
     )
 
 
+def test_every_code_point_is_a_letter_number_or_space_just_as_for_tiktoken():
+    characters = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    single_bytes, split, others = {bytes([byte]): byte for byte in range(256)}, word_splitter(), set(characters)
+    for kind, example in {r"\p{L}": "a", r"\p{N}": "1", r"\s": "\n"}.items():
+        sieve = tiktoken.Encoding("sieve", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+        members = example + sieve.decode(sieve.encode_ordinary(characters))
+        assert split(members) == [members]
+        others -= set(members)
+    assert len(split("!" + "".join(others))) == 1
+
+
+def test_no_shuffle_parts_the_steps_that_share_word_numbers(spark, vocabulary, capsys):
+    encode(documents(spark, ODD_ROWS[:3]).repartition(2), vocabulary).explain()
+    steps = capsys.readouterr().out.split("MapInArrow")
+    assert len(steps) == 3 and "Exchange" not in steps[1]
+
+
 def test_an_endless_word_and_broken_utf8(spark, vocabulary, expected_ids):
     # The second text is deliberately corrupted for the test.
     raw = spark.createDataFrame([(0, b"ab" * 200_000), (1, b"caf\xe9 ok")], "doc_id long, text binary")
