@@ -6,14 +6,17 @@ document whose hash is in the set is compared word by word before it counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.llm.arrays import lists, owners_of, ranges, run_offsets
-from playmill.llm.frames import map_texts, materialize, share, unused_name
+from playmill.llm.frames import look_up, map_texts, materialize, share, unused_name
 from playmill.llm.spans import merged_spans, pack_extents, without_spans
 from playmill.llm.words import Words, window_hashes
 from playmill.operators.ranking import with_preceding
@@ -111,33 +114,41 @@ def find_overlaps(
     ``item_ids``, the distinct items with an occurring window, as sorted strings.
 
     A null text has no words, on either side. An item without an id hits words but is not listed. A benchmark of
-    more than ``pass_bytes`` is broadcast part by part, and the corpus is scanned once for each part.
+    more than ``pass_bytes`` is broadcast part by part, and the corpus is scanned once for each part. Only the hits
+    are stored between the scans.
     """
     items = benchmark.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
     size = F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1
     items = with_preceding(items, [], [F.xxhash64("item_id", "text")], {"before": (F.sum, size)})
     items = materialize(items.withColumn("part", F.floor(F.coalesce("before", F.lit(0)) / pass_bytes)))
 
-    hits, ids, new_hits, new_ids = (unused_name(docs, name) for name in ("hits", "ids", "new_hits", "new_ids"))
-    docs = docs.withColumns({hits: F.array().cast("array<long>"), ids: F.array().cast("array<string>")})
-    for part in range((items.agg(F.max("part")).first()[0] or 0) + 1):
-        if part:
-            docs = materialize(docs)
-        index = BenchmarkIndex(items.where(F.col("part") == part).toArrow(), window_words)
-        docs = _scanned(docs, index, f"n_words long, {new_hits} array<long>, {new_ids} array<string>")
-        docs = docs.withColumns({hits: F.array_union(hits, new_hits), ids: F.array_union(ids, new_ids)})
+    def scanned(texts: DataFrame, part: int, hits: str, ids: str, drop: Sequence[str] = ()) -> DataFrame:
+        index = share(docs.sparkSession, BenchmarkIndex(items.where(F.col("part") == part).toArrow(), window_words))
+        fields = f"n_words long, {hits} array<long>, {ids} array<string>"
+        return map_texts(texts, fields, lambda some: index.value.scan(some), drop)
+
+    hits, ids = unused_name(docs, "hits"), unused_name(docs, "ids")
+    found = scanned(docs, 0, hits, ids)
+    if last_part := items.agg(F.max("part")).first()[0]:
+        digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+        texts = docs.select(digest.alias("digest"), "text")
+        scans = (scanned(texts, part, "hits", "ids", ["text"]) for part in range(1, last_part + 1))
+        stored = [materialize(scan.where(F.size("hits") > 0).distinct()) for scan in scans]
+        gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in ("hits", "ids")))
+        later = reduce(DataFrame.union, stored).groupBy("digest").agg(gathered)
+
+        def merged(more: Column) -> Column:
+            pairs = (hits, more["hits"]), (ids, more["ids"])
+            return F.struct(*(F.coalesce(F.array_union(name, added), name).alias(name) for name, added in pairs))
+
+        found = look_up(found, digest, later.hint("rebalance"), merged)
 
     findings = {
         "n_hit": F.size(hits).cast("long"),
         "hit_spans": merged_spans(F.col(hits)),
-        "item_ids": F.sort_array(F.array_compact(ids)),
+        "item_ids": F.sort_array(F.array_distinct(F.array_compact(ids))),
     }
-    return docs.withColumns(findings).drop(hits, ids, new_hits, new_ids)
-
-
-def _scanned(docs: DataFrame, index: BenchmarkIndex, fields: str) -> DataFrame:
-    shared = share(docs.sparkSession, index)
-    return map_texts(docs, fields, lambda texts: shared.value.scan(texts))
+    return found.withColumns(findings).drop(hits, ids)
 
 
 def decontaminate(

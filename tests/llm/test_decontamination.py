@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from playmill.llm import queries, queries_sql
@@ -52,7 +53,9 @@ def overlap(text):
 
 @pytest.mark.parametrize("pass_bytes", [PASS_BYTES, 300])
 def test_overlaps_equal_brute_force_in_one_pass_or_several(spark, pass_bytes):
-    found = collected(find_overlaps(documents(spark, ROWS), benchmark(spark), pass_bytes=pass_bytes))
+    overlaps = find_overlaps(documents(spark, ROWS), benchmark(spark), pass_bytes=pass_bytes)
+    assert not any("doc_id" in pq.read_schema(path.removeprefix("file://")).names for path in overlaps.inputFiles())
+    found = collected(overlaps)
     assert_rows(
         [(row.doc_id, row.n_words, row.n_hit, row.item_ids) for row in found],
         [(doc_id, *overlap(text)) for doc_id, text in ROWS],
