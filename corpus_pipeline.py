@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. ``sf_dir`` is the data
 folder, which holds ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns they are
-given, whatever their names, and an empty table passes through all of them.
+given, whatever their names, and an empty table passes through all of them. Texts of any length are taken whole.
+Repeated rows are treated alike, until the stage for near duplicates keeps one of them.
 """
 
 from __future__ import annotations
@@ -12,13 +13,17 @@ from pyspark.sql import functions as F
 
 from playmill.llm import byte_bpe
 from playmill.llm.decontamination import decontaminate
-from playmill.llm.frames import materialize
+from playmill.llm.frames import materialize_only
 from playmill.llm.line_dedup import remove_similar_lines
 from playmill.llm.near_dedup import drop_near_duplicates
-from playmill.llm.quality_rules import keep_good_documents, learn_quality_rules
+from playmill.llm.quality_rules import MIN_WORDS, keep_good_documents, learn_quality_rules
 from playmill.llm.queries import BYTE_RANKS_FILE, read_documents, tokenizer_file
+from playmill.llm.text_statistics import word_count
 from playmill.sources.tables import read_table
 
+# A document that keeps less of its text than this was a near copy, and what is left of it is its edits.
+MIN_KEPT_SHARE = 1 / 3
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the base rule or the learned rules reject; null and empty texts are among them."""
@@ -26,16 +31,20 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that nearly repeat earlier ones, update ``n_chars``, and drop documents that lose all their words.
+    """Cut the lines that nearly repeat earlier ones, and drop the documents of which only scraps remain.
 
-    Documents that lose nothing, null and empty texts among them, pass unchanged. Repeated rows are treated alike.
+    Scraps are under a third of the text, or fewer words than the quality rules ask for. Documents that lose nothing,
+    null and empty texts among them, pass unchanged. A column ``n_chars`` is kept up to date.
     """
-    packed = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "doc_id", "text")
-    cleaned = remove_similar_lines(packed)
-    is_whole = F.col("n_removed_lines") == 0
-    n_chars = F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("text"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cleaned.where(is_whole | (F.col("n_kept_lines") > 0)).select(row.alias("row")).select("row.*")
+    packed = docs.select(
+        F.struct("*").withField("text", F.lit("")).alias("row"), "doc_id", "text", F.octet_length("text").alias("size")
+    )
+    is_whole, text = F.col("n_removed_lines") == 0, F.col("text")
+    is_substantial = (F.octet_length(text) >= MIN_KEPT_SHARE * F.col("size")) & (word_count(text) >= MIN_WORDS)
+    row = F.col("row").withField("text", text)
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(is_whole, F.col("row.n_chars")).otherwise(F.length(text)))
+    return remove_similar_lines(packed).where(is_whole | is_substantial).select(row.alias("row")).select("row.*")
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +60,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids`` and add ``n_tokens`` and ``text_sha256``; a null text is empty.
 
-    ``round_trips`` says that decoding the ids gives the text back.
+    ``round_trips`` says that decoding the ids gives the text back. Columns of these four names are replaced.
     """
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(BYTE_RANKS_FILE))
     encoded = byte_bpe.encode(docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256)), vocabulary)
@@ -71,8 +80,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read from there."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder, read from there, and removed once the next is written.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_documents(spark, sf_dir)
+        return materialize_only(spark, lambda: STAGES[n_stages - 1][1](spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))

@@ -16,6 +16,11 @@ _COUNTED = {
 }
 
 
+def word_count(text: Column) -> Column:
+    """The number of words, without the cost of the other counts."""
+    return F.regexp_count(text, F.lit(_WORD))
+
+
 def text_statistics(text: Column) -> Column:
     """A struct of long counts over the whole text; null counts as empty.
 

@@ -3,9 +3,11 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from playmill.llm import byte_bpe, queries
 from playmill.llm.frames import materialize
 from tests.comparison import assert_rows
-from tests.llm.corpora import ODD_ROWS, collected, documents, prose
+from tests.llm.corpora import ODD_ROWS, collected, documents, prose, stored_texts
+from tests.llm.test_near_dedup import classes_of
 
 QUESTION = prose("question", 12)
 
@@ -24,9 +26,11 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     junk = range(100, 130)
     rows = [(number, f"{prose(number, 80)}\nAccept all cookies") for number in range(40)]
     rows += [(number, prose(number, 80).replace(" ", "$$ ")) for number in junk]
-    exact_copy, rewrapped, quoting = 200, 201, 202
+    exact_copy, rewrapped, quoting, original, extended, nearly_empty = range(200, 206)
     words = prose(2, 80).split()
     rows += [(exact_copy, rows[1][1]), (rewrapped, f"{' '.join(words[:40])}\n{' '.join(words[40:])}")]
+    rows += [(original, prose("original", 400)), (extended, f"{prose('original', 400)}\n{prose('added', 60)}")]
+    rows += [(nearly_empty, f"{prose('own', 48)}\nAccept all cookies")]
     rows += [(quoting, f"{prose('quoting', 70)} {QUESTION}"), *ODD_ROWS]
     docs = write_tables(spark, tmp_path, rows, [(number, int(number not in junk)) for number, _ in rows[:70]])
 
@@ -39,19 +43,29 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
         ids -= gone[name]
 
     too_short = {doc_id for doc_id, text in ODD_ROWS if len((text or "").split()) < 50} - {None}
-    assert list(gone.values()) == [{*junk, *too_short}, {exact_copy}, {rewrapped}, {quoting}, set()]
+    scraps = {exact_copy, extended, nearly_empty}
+    assert list(gone.values()) == [{*junk, *too_short}, scraps, {rewrapped}, {quoting}, set()]
     assert len(kept) == len(ids) and all(row.round_trips and row.n_tokens == len(row.ids) > 0 for row in kept)
     lengths = {row.doc_id: row.n_chars for row in kept}
     assert (lengths[0], lengths[1]) == (len(rows[0][1]), len(prose(1, 80)))
 
 
 def test_the_later_stages_take_texts_that_the_first_would_drop(spark, tmp_path):
-    docs = write_tables(spark, tmp_path, [(None, None), (1, ""), (2, "---"), (2, "---")], [])
+    docs = write_tables(spark, tmp_path, [(None, None), (1, ""), (2, "---"), (2, "---")], []).drop("n_chars")
     ids = [stage(spark, docs, str(tmp_path)).select("doc_id") for _, stage in corpus_pipeline.STAGES[1:]]
     for found, expected in zip(ids, ([None, 1, 2, 2], [None, 2], [None, 1, 2, 2], [None, 1, 2, 2]), strict=True):
         assert_rows(found, [(doc_id,) for doc_id in expected])
 
 
+def test_a_whole_run_leaves_no_scraps_and_one_document_of_each_class_of_near_copies(spark, small_tables):
+    vocabulary = byte_bpe.Vocabulary.read(queries.tokenizer_file(queries.BYTE_RANKS_FILE))
+    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
+    rows, stored = corpus_pipeline.run(spark, small_tables).collect(), stored_texts(small_tables)
+    texts = {row.doc_id: b"".join(map(tokens.get, row.ids)) for row in rows}
+    assert len(texts) > 2 / 3 * len(stored) and min(len(text.split()) for text in texts.values()) >= 50
+    assert len({class_id for doc_id, class_id, *_ in classes_of(stored) if doc_id in texts}) == len(texts)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
