@@ -46,6 +46,14 @@ def solve_als(confidences: BlockedMatrix, settings: AlsSettings) -> tuple[Factor
     return confidences.alternate(_LeastSquares(settings.regularization), start, settings.iterations)
 
 
+def fit_users(cells: DataFrame, model: FactorModel, block_values: int = BLOCK_VALUES) -> DataFrame:
+    """``id, vector``: for each user in a stored table of cells, the best vector given the model's track vectors."""
+    width = model.settings["factors"]
+    confidences = BlockedMatrix.of(as_weights(cells), width, block_values)
+    tracks = confidences.given_columns(model.tracks.selectExpr("track_id id", "factors vector"), width)
+    return confidences.solve_rows(_LeastSquares(model.settings["regularization"]), tracks).vectors()
+
+
 def as_weights(cells: DataFrame) -> DataFrame:
     """Matrix cells as ``row, column, weight``."""
     return cells.select("user_id", "track_id", "confidence").toDF("row", "column", "weight")

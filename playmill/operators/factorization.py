@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playmill.functions.vectors import from_matrix, or_empty
+from playmill.functions.vectors import from_matrix, or_empty, to_matrix
 from playmill.operators.partitioning import block_of, cores, join_summary, task_per_block
 from playmill.operators.vector_sums import sum_vectors
 from playmill.scratch import checkpoint, checkpoint_and_release
@@ -138,6 +138,22 @@ class BlockedMatrix:
         columns = self._by_block(self._sides[1].select("block", "id", "readers"))
         return Factors(columns.applyInArrow(lambda own: _start_block(own, width, seed), _UPDATE_SCHEMA), width)
 
+    def given_columns(self, vectors: DataFrame, width: int) -> Factors:
+        """Column vectors from a table of ``id, vector``. Those without a cell still count in the Gram matrix."""
+
+        def addressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                yield from _emit(batch, to_matrix(batch["vector"]), []).to_batches()
+
+        readers = self.cells.groupBy(F.col("column").alias("id")).agg(F.collect_set("row_block").alias("readers"))
+        rows = vectors.join(readers, "id", "left").select("id", "vector", or_empty("readers"))
+        update = checkpoint_and_release(rows.mapInArrow(addressed, _UPDATE_SCHEMA))
+        return Factors(_with_partials_added(update, WeightedSum(), width), width)
+
+    def solve_rows(self, rule: WeightedSum, columns: Factors) -> Factors:
+        """Update the rows once, and leave the columns as they are."""
+        return self._take_turns([self._by_block(self._gathered("row", "column"))], rule, columns)[1]
+
     def alternate(self, rule: WeightedSum, columns: Factors, iterations: int) -> tuple[Factors, Factors]:
         """Starting from ``columns``, update rows and then columns ``iterations`` times; return both sides."""
         if iterations < 1:
@@ -176,22 +192,21 @@ class BlockedMatrix:
     @cached_property
     def _sides(self) -> list[DataFrame]:
         """The rows and the columns, each with its cells and with the blocks that read its vector."""
-
-        def gathered(side: str, other: str) -> DataFrame:
-            names = {f"{side}_block": "block", side: "id", other: "other"}
-            lines = (
-                self.cells.withColumnsRenamed(names)
-                .groupBy("block", "id", (F.col(f"{side}_pieces") > 1).alias("is_piece"))
-                .agg(
-                    F.collect_list(F.struct("other", F.col("weight").cast("float").alias("weight"))).alias("cells"),
-                    F.collect_set(f"{other}_block").alias("readers"),
-                )
-                .withColumn("cells", F.sort_array("cells"))
-            )
-            return checkpoint(lines.select("*", "cells.other", "cells.weight").drop("cells"))
-
         spark = self.cells.sparkSession
-        return concurrently(spark, lambda: gathered("row", "column"), lambda: gathered("column", "row"))
+        return concurrently(spark, lambda: self._gathered("row", "column"), lambda: self._gathered("column", "row"))
+
+    def _gathered(self, side: str, other: str) -> DataFrame:
+        names = {f"{side}_block": "block", side: "id", other: "other"}
+        lines = (
+            self.cells.withColumnsRenamed(names)
+            .groupBy("block", "id", (F.col(f"{side}_pieces") > 1).alias("is_piece"))
+            .agg(
+                F.collect_list(F.struct("other", F.col("weight").cast("float").alias("weight"))).alias("cells"),
+                F.collect_set(f"{other}_block").alias("readers"),
+            )
+            .withColumn("cells", F.sort_array("cells"))
+        )
+        return checkpoint(lines.select("*", "cells.other", "cells.weight").drop("cells"))
 
     def _by_block(self, frame: DataFrame) -> GroupedData:
         return task_per_block(frame, "block", self.n_blocks).groupBy("block")

@@ -1,12 +1,16 @@
-"""Adding up vectors by key."""
+"""Adding up vectors and their outer products."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmill.functions.vectors import to_matrix
+
 
 def sum_vectors(frame: DataFrame, keys: Sequence[str], vector: str) -> DataFrame:
     """Return ``keys`` and the element-wise sum of their equally long vectors, as doubles.
@@ -20,3 +24,14 @@ def sum_vectors(frame: DataFrame, keys: Sequence[str], vector: str) -> DataFrame
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("_position", "_value")))["_value"].alias(vector))
     )
+
+
+def gram_matrix(frame: DataFrame, vector: str, width: int) -> np.ndarray:
+    """The ``width`` by ``width`` sum of the outer products of a column of vectors; each task sends one part."""
+
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = (to_matrix(batch[0]) for batch in filter(len, batches))
+        yield pa.record_batch({"part": [sum((rows.T @ rows for rows in matrices), np.zeros((width, width))).ravel()]})
+
+    total = sum_vectors(frame.select(vector).mapInArrow(part, "part array<double>"), [], "part").first()[0]
+    return np.reshape(total or np.zeros(width**2), (width, width))

@@ -64,11 +64,11 @@ def search_catalog(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     return answer_from_lists(asked, lists, ["needle"]).drop("needle")
 
 
-def search_tracks(requests: DataFrame, tracks: DataFrame) -> DataFrame:
+def search_tracks(requests: DataFrame, tracks: DataFrame, default_limit: int = TRACK_SEARCH_DEFAULT) -> DataFrame:
     """Answer ``track_search`` requests over all track keys, showing only the oldest spelling of each song."""
     asked = (
         requests.where((F.col("endpoint") == "track_search") & has_text("search_text"))
-        .withColumns({"needle": F.lower("search_text"), "limit": F.coalesce("max_rows", F.lit(TRACK_SEARCH_DEFAULT))})
+        .withColumns({"needle": F.lower("search_text"), "limit": F.coalesce("max_rows", F.lit(default_limit))})
         .where(F.col("limit") >= 1)
         .select("request_id", "needle", "limit")
     )

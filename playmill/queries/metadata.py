@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmill.jobs import refresh
+from playmill.jobs import recommendations, refresh
 from playmill.models.taste_clusters import taste_clusters
 from playmill.plans import genres, metadata
 from playmill.queries.inputs import entities_of
@@ -67,6 +67,18 @@ def content_similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.similar_artists(metadata.current_entities(read_table(spark, data_dir, "metadata_lines")))
 
 
+def approx_similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly each artist's ten nearest artists by genres, found by hashing instead of comparing whole genres."""
+    return genres.approximate_similar_artists(metadata.current_entities(read_table(spark, data_dir, "metadata_lines")))
+
+
+def album_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unheard albums for every listener, learned from the plays before the last week."""
+    folder = _joined(spark, data_dir)
+    recommendations.recommend_albums(spark, f"{folder}/joined", folder)
+    return read_parquet(spark, f"{folder}/album_recommendations")
+
+
 def content_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unheard artists per user whose genres resemble what the user plays, and because of whom."""
     listens, entities = read_table(spark, data_dir, "listens"), entities_of(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmill.jobs import recommendations, tracks, training
+from playmill.jobs import listens, recommendations, tracks, training
 from playmill.models import answers, selection, sequence
 from playmill.models.factors import FactorModel
 from playmill.models.feature_hybrid import FeatureHybrid
@@ -70,6 +70,27 @@ def approx_batch_recommendations(spark: SparkSession, data_dir: str) -> DataFram
     return _recommended(spark, data_dir, approximate=True)
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batch recommendation with the heard track that adds most to its score."""
+    matrix, output = saved_matrix_of(spark, data_dir), scratch_folder(spark, "recommendations")
+    model = _trained(spark, matrix)
+    recommendations.recommend(spark, model, matrix, output)
+    recommendations.explain(spark, f"{output}/recommendations", model, matrix, output)
+    return read_parquet(spark, f"{output}/explanations")
+
+
+def refresh_user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten tracks for every new or returning listener of the daily dumps, without training the model again."""
+    counts, output = scratch_folder(spark, "play-counts"), scratch_folder(spark, "refreshed")
+    model, _ = concurrently(
+        spark,
+        lambda: _trained(spark, saved_matrix_of(spark, data_dir)),
+        lambda: listens.merge_dumps(spark, table_path(data_dir, "listens"), table_path(data_dir, "dump_lines"), counts),
+    )
+    recommendations.refresh_users(spark, model, counts, output)
+    return read_parquet(spark, f"{output}/recommendations")
+
+
 def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track's ten nearest tracks in the factor model."""
     return _model(spark, data_dir).similar_tracks()
@@ -80,6 +101,16 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model(spark, data_dir).similar_users()
 
 
+def approx_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly every track's ten nearest tracks, from a graph in which neighbours introduce each other."""
+    return _model(spark, data_dir).approximate().similar_tracks()
+
+
+def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly every user's ten nearest users, from a graph in which neighbours introduce each other."""
+    return _model(spark, data_dir).approximate().similar_users()
+
+
 def resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each logged list request is valid, and the model's user for whom it asks."""
     resolved = requests.resolve(read_table(spark, data_dir, "api_requests"), interactions_of(spark, data_dir).users)
@@ -116,6 +147,17 @@ def similar_to_searched_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.similar_by_name(searches, _model(spark, data_dir))
 
 
+def search_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every track search, the model's distinct songs that match, each with its ten nearest tracks."""
+    return answers.similar_to_hits(read_table(spark, data_dir, "api_requests"), _model(spark, data_dir))
+
+
+def saved_model_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shape and sparsity of the saved matrix, beside the saved model's numbers of vectors and its settings."""
+    matrix = saved_matrix_of(spark, data_dir)
+    return recommendations.audit_model(spark, _trained(spark, matrix), matrix).drop("success")
+
+
 def model_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved factor model's settings, with the size and sparsity of its matrix."""
     matrix = saved_matrix_of(spark, data_dir)

@@ -1,4 +1,4 @@
-"""DuckDB statements of the request queries that do not depend on learned factors."""
+"""DuckDB statements of the model queries that do not depend on learned factors."""
 
 from playmill.queries.interactions_sql import PAIRS_CLAUSE, RANKED_HISTORY
 
@@ -30,3 +30,11 @@ WITH {_RESOLVED}
 SELECT request_id, rank, user_id, track_id, artist, track, confidence_score
 FROM resolved JOIN ({RANKED_HISTORY}) USING (user_id) WHERE endpoint = 'history' AND rank <= list_size
 """
+
+STORED_SIZES = f"""
+WITH {PAIRS_CLAUSE}
+SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT track_id) AS n_items, count(*) AS n_interactions,
+    1 - n_interactions / nullif(n_users * n_items, 0) AS sparsity, n_users AS n_user_vectors,
+    n_items AS n_item_vectors, 128 AS model_factors, 0.01::DOUBLE AS model_regularization
+FROM pairs
+"""

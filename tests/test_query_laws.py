@@ -1,5 +1,6 @@
 """The named queries that SQL cannot state, against the laws that their results must obey."""
 
+import re
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -149,6 +150,59 @@ def test_a_search_leads_to_the_neighbours_of_its_first_match(spark, small_tables
         assert [row.score for row in own] == ([None] if match is None else pytest.approx(nearest[match], abs=1e-4))
 
 
+def test_every_hit_of_a_search_comes_with_its_neighbours(spark, small_tables, sides, factors):
+    asked = "SELECT request_id, search_text, coalesce(max_rows, 50) FROM api_requests WHERE endpoint = 'track_search'"
+    hits = {}
+    for request, text, limit in run_sql(small_tables, asked)[1]:
+        needle, songs = (text or "").strip().lower(), {}
+        for track in (track for track in sides[1] if needle and needle in track.name.lower()):
+            songs.setdefault(re.sub("[^a-z0-9]", "", re.sub(r"[(\[{][^)\]}]*[)\]}]", "", track.name).lower()), track.id)
+        hits |= {(request, place): track for place, track in zip(range(1, limit + 1), songs.values())}
+    found = lists_by(models.search_similar_tracks(spark, small_tables).collect(), "request_id", "hit_rank")
+    assert hits and {hit: own[0].track_id for hit, own in found.items()} == hits
+    nearest = -np.sort(-cosines_of(factors[1]), axis=1)[:, :10]
+    assert all([row.score for row in found[hit]] == pytest.approx(nearest[hits[hit]], abs=1e-4) for hit in hits)
+
+
+def test_explanations_split_the_scores_of_the_batch_lists(spark, small_tables, factors, confidences, unheard_scores):
+    rows, tracks = models.explain_recommendations(spark, small_tables).collect(), factors[1]
+    assert_best([row[:4] for row in rows], unheard_scores, 10)
+    for user, own in lists_by(rows, "user_id").items():
+        weights = confidences[user]
+        inverse = np.linalg.inv(tracks.T * np.maximum(weights, 1) @ tracks + 0.01 * np.eye(128))
+        for row in own:
+            shares = weights * (tracks @ inverse @ tracks[row.track_id])
+            expected = np.count_nonzero(weights), shares[weights > 0].max(), shares[row.because_id], shares.sum()
+            assert (row.n_cells, row.contribution, row.contribution, row.total) == pytest.approx(expected, abs=1e-5)
+
+
+def test_listeners_of_the_dumps_get_the_best_tracks_for_their_new_vectors(spark, small_tables, sides, factors):
+    ids, tracks = {track.name: track.id for track in sides[1]}, factors[1]
+    plays, refreshed = defaultdict(lambda: np.zeros(len(ids))), set()
+    for user, key, count, new_plays, *_ in run_sql(small_tables, listens_sql.MERGED_PLAY_COUNTS)[1]:
+        if key in ids:
+            plays[user][ids[key]] = count
+            refreshed |= {user} if new_plays else set()
+    lists = lists_by(models.refresh_user_recommendations(spark, small_tables).collect(), "user_name")
+    assert set(lists) == refreshed
+    assert {user for user, own in lists.items() if own[0].is_new} == refreshed - {user.name for user in sides[0]}
+    for user, own in lists.items():
+        heard, weights = plays[user] > 0, 1 + 40 * np.log1p(plays[user])
+        vector = np.linalg.solve(tracks.T * weights @ tracks + 0.01 * np.eye(128), tracks.T @ (weights * heard))
+        scores = np.where(heard, -np.inf, tracks @ vector)
+        assert [row.score for row in own] == pytest.approx(-np.sort(-scores)[:10], abs=1e-3)
+        assert [row.score for row in own] == pytest.approx(scores[[row.track_id for row in own]], abs=1e-3)
+        assert own[0].n_tracks == heard.sum()
+
+
+@pytest.mark.parametrize(("query", "side"), [(models.approx_similar_users, 0), (models.approx_similar_tracks, 1)])
+def test_the_neighbour_graph_holds_most_of_the_nearest(spark, small_tables, factors, query, side):
+    rows, cosines = query(spark, small_tables).collect(), cosines_of(factors[side])
+    tenth = np.sort(cosines, axis=1)[:, -10]
+    assert len({(row[0], row.similar_id) for row in rows}) == len(rows) == 10 * len(cosines)
+    assert np.mean([cosines[row[0], row.similar_id] >= tenth[row[0]] - 1e-6 for row in rows]) >= 0.9
+
+
 def test_the_blend_reranks_the_models_hundred_best(spark, small_tables, unheard_scores, confidences):
     rows = models.hybrid_recommendations(spark, small_tables).collect()
     assert_ten_unheard_each(rows, confidences)
