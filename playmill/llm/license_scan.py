@@ -3,10 +3,17 @@
 Headers, notices and licence files are compared with templates by the cosine of sparse TF-IDF vectors, through a join
 on their terms. A file without a notice of its own inherits from the licence files of the nearest directory above it,
 through a join on path prefixes. Only built-in expressions are used.
+
+Most text is no notice. It is passed over by a pattern that is derived from the templates, such that no passage without
+a match can reach the least cosine.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,13 +27,18 @@ MIN_COSINE = 0.8
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?:^|/)(?i:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)?|\.[A-Z]{3,})?(?i:\.(?:txt|md|rst))?$"
-_LEGAL_WORDS = (
-    r"(?=[CcLlPpRr])(?i:licen[cs]|copyright|rights reserved|permission|redistribut|public domain|released under|cc0 )"
+_TAG = r"(?i)SPDX-License-Identifier:([^\r\n]*)"
+_EXPRESSION = r"^[ \t]*(\(*[\w.+-]*[\w+]\)*(?: +(?i:AND|OR|WITH) +\(*[\w.+-]*[\w+]\)*)*+)\W*$"
+# A sentence that declares a licence, whichever it may be.
+_DECLARATION = (
+    r"(?=[DLRdlr])(?i)\b(?:licen[cs]ed under|(?:released|distributed) under(?=[^\n]*?licen[cs]e))"
+    r"[^\n]*?(?=\.\s|[;(\r\n]|\z)"
 )
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;-]*+\n"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|--|;|/?\*)[^\n]*+\n?)++"
 # Who holds a copyright says nothing about the licence. The statement ends with its line or where the terms begin.
 _HOLDER = r"copyright (?:\(c\)|©|\d{4}).*?(?=all rights|licen[cs]|released under|this |\r|\n|$)"
+_BETWEEN_WORDS = r"(?:\.0)?[^\p{L}\d]*+"
 
 
 def _is_license_file() -> Column:
@@ -43,23 +55,43 @@ def _directory() -> Column:
     return F.struct(F.col("repo").alias("repo"), F.array_remove(names, ".").alias("names"))
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """Every line, paragraph and comment block with legal words, wherever it stands, and every whole licence file."""
+def _plain(text: Column) -> Column:
+    return F.replace(F.regexp_replace(F.lower(text), _HOLDER, " "), F.lit("licence"), F.lit("license"))
+
+
+def _declarations(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_DECLARATION), 0)
+
+
+def _passages(files: DataFrame, telling: str) -> DataFrame:
+    """Each ``file``'s SPDX tags, and its passages that declare a licence or hold a ``telling`` term.
+
+    Passages are the declarations, lines, paragraphs and comment blocks. A licence file speaks of other licences in
+    passing, so there they are its first line, its paragraphs and its whole text.
+    """
+
+    def is_wanted(text: Column) -> Column:
+        return _plain(text).rlike(telling) | text.rlike(_DECLARATION)
+
+    def pieces(text: Column) -> Column:
+        lines, blocks = F.split(text, "\n"), F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
+        usual = F.concat(_declarations(text), lines, blocks)
+        own = F.when(_is_license_file(), F.array(lines[0], text)).otherwise(usual)
+        return F.filter(F.array_union(own, F.split(text, _PARAGRAPH_BREAK)), is_wanted)
+
+    def expression(tag: Column) -> Column:
+        return F.coalesce(F.nullif(F.regexp_extract(tag, _EXPRESSION, 1), F.lit("")), F.lit(UNRECOGNISED))
+
     text = F.col("text")
-    pieces = F.concat(
-        F.split(text, "\n"),
-        F.split(text, _PARAGRAPH_BREAK),
-        F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0),
-        F.array(F.when(_is_license_file(), text)),
-    )
-    legal = F.filter(F.array_distinct(pieces), lambda piece: piece.rlike(_LEGAL_WORDS))
-    return files.where(text.rlike(_LEGAL_WORDS)).select(_file_key().alias("file"), F.explode(legal).alias("text"))
+    tags = F.transform(F.regexp_extract_all(text, F.lit(_TAG), 1), expression)
+    both = F.arrays_zip(bind(F.regexp_replace(text, _TAG, ""), pieces).alias("text"), tags.alias("tag"))
+    wanted = files.where(text.rlike(_TAG) | is_wanted(text))
+    return wanted.select(_file_key().alias("file"), _is_license_file().alias("in_license_file"), F.inline(both))
 
 
 def _term_weights(text: Column) -> Column:
     """Each distinct ``term`` of a text, a word or two words in a row, with its dampened frequency ``tf``."""
-    plain = F.replace(F.regexp_replace(F.lower(text), _HOLDER, " "), F.lit("licence"), F.lit("license"))
-    words = F.regexp_extract_all(plain, F.lit(r"(\p{L}+|\d+(?:\.[1-9]\d*)?)(?:\.0\b)?"), 1)
+    words = F.regexp_extract_all(_plain(text), F.lit(r"(\p{L}+|\d+(?:\.[1-9]\d*)?)(?:\.0\b)?"), 1)
 
     def sorted_terms(found: Column) -> Column:
         pairs = F.transform(found, lambda word, at: F.concat(word, F.lit(" "), F.get(found, at + 1)))
@@ -77,70 +109,128 @@ def _term_weights(text: Column) -> Column:
     return bind(bind(words, sorted_terms), counted)
 
 
-def _template_index(templates: DataFrame) -> tuple[DataFrame, Column]:
-    """Each template ``term`` with its ``idf`` and ``postings``, and the idf of terms that no template has.
+def _any_of(terms: Iterable[str]) -> str:
+    """A pattern for any of some terms, which branches letter by letter so that their number costs little."""
+    ordered = sorted(terms)
+    if "" in ordered:
+        return ""
+    branches = [
+        (_BETWEEN_WORDS if first == " " else re.escape(first)) + _any_of(term[1:] for term in own)
+        for first, own in groupby(ordered, lambda term: term[0])
+    ]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches) or '(?!)'})"
+
+
+class TemplateIndex:
+    """The terms of a table of ``license`` and ``text``, each with its ``idf`` and its postings.
 
     The searched collection is the set of licences, so a file's score does not depend on the other files.
     """
-    templates = templates.select("license", "text").dropna().distinct()
-    n_licenses = templates.select("license").distinct().count()
 
-    def idf(n_holders: Column) -> Column:
-        return 1 + F.log((1 + n_licenses) / (1 + n_holders))
-
-    template, weight = F.xxhash64("license", "text").alias("template"), F.col("tf") * F.col("idf")
-    weighted = (
-        templates.select(template, "license", F.inline(_term_weights(F.col("text"))))
-        .withColumn("idf", idf(F.size(F.collect_set("license").over(Window.partitionBy("term")))))
-        .withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template"))))
+    def __init__(self, templates: DataFrame) -> None:
+        templates = templates.select("license", "text").dropna().distinct()
+        self._n_licenses = templates.select("license").distinct().count()
+        template, weight = F.xxhash64("license", "text").alias("template"), F.col("tf") * F.col("idf")
+        whole = Window.partitionBy("template")
+        version = F.regexp_extract("license", r"-(\d+(?:\.[1-9]\d*)?)", 1)
+        self._postings = materialize(
+            templates.select(template, "license", F.inline(_term_weights(F.col("text"))))
+            .withColumn("idf", self._idf(F.size(F.collect_set("license").over(Window.partitionBy("term")))))
+            .withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(whole)))
+            .withColumn("agrees", (F.col("term") == version) | ~F.bool_or(F.col("term") == version).over(whole))
+            .coalesce(1)
+        )
+
+    def _idf(self, n_holders: Column) -> Column:
+        return 1 + F.log((1 + self._n_licenses) / (1 + n_holders))
+
+    def telling_pattern(self, min_cosine: float) -> str:
+        """A pattern for each template's longest terms, so many that the others alone stay below ``min_cosine``."""
+        shortest_first = Window.partitionBy("template").orderBy(F.length("term"), "term")
+        so_far = F.sum(F.col("weight") * F.col("weight")).over(shortest_first)
+        telling = self._postings.withColumn("so_far", so_far).where(F.col("so_far") >= (min_cosine - 1e-6) ** 2)
+        terms = [row.term for row in telling.select("term").distinct().collect()]
+        return rf"(?:(?<![a-z])|(?=\d)){_any_of(terms)}"
+
+    def match(self, passages: DataFrame) -> DataFrame:
+        """For each row of ``passage`` (a key) and ``text``: the ``license`` of the closest template and the ``cosine``.
+
+        A template that names its licence's version only counts if the passage names it too. ``evidence`` is the length
+        of the passage's vector along the template. Ties go to the first licence by name.
+        """
+        posting = F.struct("template", "license", "weight", "agrees")
+        index = self._postings.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
+        # A blank posting carries each term's part of the passage's own length.
+        postings = F.array_append(F.coalesce("postings", F.array()), F.get("postings", -1))
+        weight = F.col("tf") * F.coalesce("idf", self._idf(F.lit(0)))
+        products = (
+            passages.select("passage", F.inline(_term_weights(F.col("text"))))
+            .join(materialize(index), "term", "left")
+            .select("passage", weight.alias("own"), F.inline(postings))
+            .groupBy("passage", "template", "license")
+            .agg(F.sum(F.col("own") * F.coalesce("weight", "own")).alias("product"), F.max("agrees").alias("agrees"))
+        )
+        ranked = F.struct((-F.round("product", 9)).alias("distance"), "license")
+        length = F.sqrt(F.max(F.when(F.col("template").isNull(), F.col("product"))))
+        evidence = -F.col("best.distance")
+        cosine = F.round(evidence / F.col("length"), 6)
+        return (
+            products.groupBy("passage")
+            .agg(F.min(F.when(F.col("agrees"), ranked)).alias("best"), length.alias("length"))
+            .where(F.col("best").isNotNull())
+            .select("passage", "best.license", cosine.alias("cosine"), evidence.alias("evidence"))
+        )
+
+
+def _all_of(licenses: Column) -> Column:
+    """Some SPDX expressions as one."""
+    distinct = F.sort_array(F.array_distinct(licenses))
+
+    def bracketed(name: Column) -> Column:
+        return F.when((F.size(distinct) > 1) & name.rlike("(?i) OR "), F.format_string("(%s)", name)).otherwise(name)
+
+    return F.array_join(F.transform(distinct, bracketed), " AND ")
+
+
+def _own_licenses(files: DataFrame, templates: TemplateIndex, min_cosine: float) -> DataFrame:
+    """For each ``file`` that says anything about its licence, a ``finding`` with all that it says."""
+    found = _passages(files, templates.telling_pattern(min_cosine))
+    passages = materialize(found.withColumn("passage", F.unhex(F.sha2("text", 256))))
+    distinct = fan_out(passages.select("passage", "text").dropna().distinct(), "passage")
+    matched = passages.join(materialize(templates.match(distinct).where(F.col("cosine") >= min_cosine)), "passage")
+
+    def declared(rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("in_license_file")).select("file", F.explode(_declarations(F.col("text"))))
+
+    unrecognised = declared(passages).subtract(declared(matched)).select("file", F.lit(UNRECOGNISED))
+    stated = passages.selectExpr("file", "tag license").dropna(subset="license").union(unrecognised)
+    granted = matched.where(~F.col("in_license_file") | (F.col("license") != RIGHTS_RESERVED))
+    notices = (
+        granted.unionByName(stated, allowMissingColumns=True)
+        .groupBy("file", "license")
+        .agg(F.max(F.struct(F.col("text").isNull(), "evidence", "cosine", "license", "text")).alias("notice"))
+        .groupBy("file")
+        .agg(F.collect_list("notice").alias("notices"))
     )
-    postings = F.collect_list(F.struct("template", "license", "weight")).alias("postings")
-    return materialize(weighted.groupBy("term", "idf").agg(postings).coalesce(1)), idf(F.lit(0))
-
 
-def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
-    """For each row of ``passage`` (a key) and ``text``: the ``license`` of the closest template and their ``cosine``.
+    def stands(notice: Column) -> Column:
+        """Reserved rights yield to anything else, and a passage to one around it that matches at least as well."""
 
-    ``evidence`` is the length of the passage's vector along that template. Ties go to the first licence by name.
-    """
-    index, rarest = _template_index(templates)
-    # A blank posting carries each term's part of the passage's own length.
-    postings = F.array_append(F.coalesce("postings", F.array()), F.get("postings", -1))
-    weight = F.col("tf") * F.coalesce("idf", rarest)
-    products = (
-        passages.select("passage", F.inline(_term_weights(F.col("text"))))
-        .join(index, "term", "left")
-        .select("passage", weight.alias("own"), F.inline(postings))
-        .groupBy("passage", "template", "license")
-        .agg(F.sum(F.col("own") * F.coalesce("weight", "own")).alias("product"))
-    )
-    is_blank = F.col("template").isNull()
-    ranked = F.struct((-F.round("product", 9)).alias("distance"), "license")
-    length = F.sqrt(F.max(F.when(is_blank, F.col("product"))))
-    evidence = -F.col("best.distance")
-    cosine = F.round(evidence / F.col("length"), 6)
-    return (
-        products.groupBy("passage")
-        .agg(F.min(F.when(~is_blank, ranked)).alias("best"), length.alias("length"))
-        .where(F.col("best").isNotNull())
-        .select("passage", "best.license", cosine.alias("cosine"), evidence.alias("evidence"))
-    )
+        def outweighs(other: Column) -> Column:
+            encloses = (other["text"] != notice["text"]) & other["text"].contains(notice["text"])
+            return (encloses & (other["cosine"] >= notice["cosine"])).eqNullSafe(True)
 
+        return ~F.exists("notices", outweighs) & ((notice["license"] != RIGHTS_RESERVED) | (F.size("notices") == 1))
 
-def _own_licenses(files: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
-    """For each ``file`` with a recognised passage, the ``finding`` with the most evidence."""
-    passages = materialize(_passages(files).withColumn("passage", F.unhex(F.sha2("text", 256))))
-    distinct = fan_out(passages.select("passage", "text").distinct(), "passage")
-    matches = materialize(match_templates(distinct, templates).where(F.col("cosine") >= min_cosine))
-    precedence = (F.col("license") == RIGHTS_RESERVED).alias("grants_nothing"), (-F.col("evidence")).alias("weakness")
-    strongest = F.min(F.struct(*precedence, "license", "cosine")).alias("finding")
-    return materialize(passages.join(matches, "passage").groupBy("file").agg(strongest))
+    standing = F.filter("notices", stands)
+    finding = F.struct(_all_of(standing["license"]).alias("license"), F.array_min(standing["cosine"]).alias("cosine"))
+    return materialize(notices.select("file", finding.alias("finding")))
 
 
 def _inherited_licenses(files: DataFrame, own: DataFrame) -> DataFrame:
     """For each ``directory`` of a file, the ``finding`` of the nearest one with licence files, itself included."""
     license_files = files.where(_is_license_file()).select(_file_key().alias("file"), _directory().alias("ancestor"))
-    names = F.array_join(F.sort_array(F.collect_set(F.coalesce("finding.license", F.lit(UNRECOGNISED)))), " AND ")
+    names = _all_of(F.collect_set(F.coalesce("finding.license", F.lit(UNRECOGNISED))))
     cosine, path = F.min("finding.cosine"), F.min("file.path")
     finding = F.struct(names.alias("license"), cosine.alias("cosine"), path.alias("path"))
     declared = materialize(license_files.join(own, "file", "left").groupBy("ancestor").agg(finding.alias("finding")))
@@ -156,14 +246,16 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     """Add the licence of each file, given as ``repo``, ``path`` (with slashes) and ``text``.
 
     The columns are ``license``; ``license_origin``, which is ``own`` or ``inherited``; ``license_path``, the file in
-    which it was found; and ``license_cosine``. All are null where no licence applies. Of several notices in a file,
-    the one that matches most template text wins, and any licence beats "all rights reserved". Several licence files in
-    one directory are joined by ``AND``. One that matches no template gives ``NOASSERTION`` and hides those above it.
+    which it was found; and ``license_cosine``. All are null where no licence applies. An SPDX tag is taken at its
+    word and has no cosine. Several licences in a file, or licence files in a directory, are joined by ``AND``, and any
+    of them beats "all rights reserved". A licence file, tag or declaration that is not understood gives
+    ``NOASSERTION``, and nothing is inherited past it.
 
     A null or empty text has no notice and inherits. A null path lies at the top of its repository, and the files of a
     null repository form one. Repeated rows, and rows that share a path, are each judged by their own text.
     """
-    own = _own_licenses(files, builtin_templates(files.sparkSession) if templates is None else templates, min_cosine)
+    index = TemplateIndex(builtin_templates(files.sparkSession) if templates is None else templates)
+    own = _own_licenses(files, index, min_cosine)
     notice = unused_name(files, "notice")
 
     def verdict(above: Column) -> Column:

@@ -16,9 +16,19 @@ _NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "Artistic-1.0": ["Artistic License"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "EPL-1.0": ["Eclipse Public License v1.0"],
+    "EPL-2.0": ["Eclipse Public License v2.0"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License, version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, version 1.3"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2", "GPLv2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GPLv3"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
@@ -37,6 +47,18 @@ _NAMES = {
     ],
 }
 _NOTICES = ("{}", "Licensed under the {}", "Released under the {}", "This work is licensed under the {}")
+# The dates that follow the name in the titles of the full texts.
+_TITLE_DATES = {
+    "GFDL-1.2": "November 2002",
+    "GFDL-1.3": "3 November 2008",
+    "GPL-1.0": "February 1989",
+    "GPL-2.0": "June 1991",
+    "GPL-3.0": "29 June 2007",
+    "LGPL-2.0": "June 1991",
+    "LGPL-2.1": "February 1999",
+    "LGPL-3.0": "29 June 2007",
+    "AGPL-3.0": "19 November 2007",
+}
 
 # The published headers and grants of these licences.
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the
@@ -82,8 +104,10 @@ compliance with the License. You may obtain a copy of the License at http://www.
     "BSD-3-Clause": f"{_BSD_CONDITIONS}\n{_BSD_ENDORSEMENT}\n\n{_BSD_DISCLAIMER}",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "GPL-1.0": _GNU_HEADER.format("General", "1"),
     "GPL-2.0": _GNU_HEADER.format("General", "2"),
     "GPL-3.0": _GNU_HEADER.format("General", "3"),
+    "LGPL-2.0": _GNU_HEADER.format("Library General", "2"),
     "LGPL-2.1": _GNU_HEADER.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU_HEADER.format("Lesser General", "3"),
     "AGPL-3.0": _GNU_HEADER.format("Affero General", "3"),
@@ -100,15 +124,17 @@ You under the Apache License, Version 2.0 (the "License"); you may not use this
 License. You may obtain a copy of the License at""",
 )
 
+TEMPLATES = [
+    *STANDARD_TEXTS.items(),
+    ("MIT", STANDARD_TEXTS["MIT"].partition("\n\n")[0]),
+    *(("Apache-2.0", text) for text in APACHE_VARIANTS),
+    *((spdx, f"{_NAMES[spdx][0]}, {date}") for spdx, date in _TITLE_DATES.items()),
+    *((spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in names for notice in _NOTICES),
+]
+
 
 def builtin_templates(spark: SparkSession) -> DataFrame:
     """The built-in templates as a table of ``license`` and ``text``. Add rows to it for further licences."""
-    templates = [
-        *STANDARD_TEXTS.items(),
-        *(("Apache-2.0", text) for text in APACHE_VARIANTS),
-        *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in {**_NAMES, **STANDARD_TEXTS}),
-        *((spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in names for notice in _NOTICES),
-    ]
-    pairs = F.from_json(F.lit(json.dumps(templates)), "array<array<string>>")
+    pairs = F.from_json(F.lit(json.dumps(TEMPLATES)), "array<array<string>>")
     rows = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
     return rows.select(F.col("pair")[0].alias("license"), F.col("pair")[1].alias("text"))

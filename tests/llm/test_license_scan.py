@@ -4,17 +4,36 @@ import math
 import random
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
-from playmill.llm.license_scan import match_templates, scan_licenses
-from playmill.llm.license_templates import APACHE_VARIANTS, STANDARD_TEXTS
+from playmill.llm.license_scan import TemplateIndex, scan_licenses
+from playmill.llm.license_templates import STANDARD_TEXTS, TEMPLATES
 from tests.comparison import assert_rows
 from tests.llm.corpora import LONG_TEXT, collected, prose, with_clashes
 
 SCHEMA = "repo string, path string, text string"
 HOLDER = "Copyright (c) 2021 Example Works. All rights reserved."
 NONE = (None, None, None)
+TAGS = "GPL-2.0-only GPL-3.0-or-later LGPL-2.1-or-later AGPL-3.0-only EPL-2.0 BUSL-1.1 GPL-2.0+".split()
+HEADERS = {
+    **{f"// SPDX-License-Identifier: {tag}": tag for tag in [*TAGS, "MIT OR Apache-2.0"]},
+    "<!-- SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note -->": "GPL-2.0 WITH Linux-syscall-note",
+    "/* SPDX-License-Identifier: ask the landlord */": "NOASSERTION",
+    "# Licensed under the Example Works Fair Use License": "NOASSERTION",
+    "# Licensed under the GNU General Public License, version 7": "NOASSERTION",
+    "# This file is part of Example. Licensed under the MIT license. See the top folder for more.": "MIT",
+    "# SPDX-License-Identifier: MIT OR ISC\nx = 1\n# GPLv3": "GPL-3.0 AND (MIT OR ISC)",
+    f"{STANDARD_TEXTS['MIT']}\n\n{STANDARD_TEXTS['GPL-3.0']}": "GPL-3.0 AND MIT",
+}
+# Full texts that many systems have, by their file names there.
+SYSTEM_TEXTS = {
+    **{name: name for name in "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()},
+    **{name: f"{name}.0" for name in "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-3".split()},
+    "Artistic": "Artistic-1.0",
+    "BSD": "BSD-3-Clause",
+}
 
 
 def commented(text):
@@ -46,13 +65,33 @@ def test_files_take_their_own_notice_or_else_the_nearest_licence_file(spark, lik
         (None, "d/e", None, "Unlicense", "inherited", "d/UNLICENSE"),
         (None, None, None, *NONE),
     ]
-    files += [("c", name, commented(text), name, "own", name) for name, text in STANDARD_TEXTS.items()]
-    files += [("d", "x.py", commented(text), "Apache-2.0", "own", "x.py") for text in APACHE_VARIANTS]
+    files += [("c", name, commented(text), name, "own", name) for name, text in TEMPLATES]
+    files += [("a", "x.c", f"{header}\nint x;", name, "own", "x.c") for header, name in HEADERS.items()]
+    bundled = f"{STANDARD_TEXTS['MIT']}\n\n{STANDARD_TEXTS['Apache-2.0']}"
+    files += [("d", "LICENSE", bundled, "Apache-2.0 AND MIT", "own", "LICENSE")]
+    files += [("e", "LICENSE", f"{prose(3, 90)}\n\nAll Rights Reserved.", "NOASSERTION", "inherited", "LICENSE")]
+    for path in (path for path in Path("/usr/share/common-licenses").glob("*") if path.name in SYSTEM_TEXTS):
+        files.append((path.name, "COPYING", path.read_text(), SYSTEM_TEXTS[path.name], "own", "COPYING"))
     scanned = collected(scan_licenses(with_clashes(spark.createDataFrame([file[:3] for file in files], SCHEMA))))
     found = [(row.repo, row.path, row.text, row.license, row.license_origin, row.license_path) for row in scanned]
     assert_rows(found, files)
 
 
+def test_passing_text_over_loses_no_finding(spark, monkeypatch):
+    chance = random.Random(1)
+    templates = [*TEMPLATES, ("Own-1", "Ask Zoë first"), ("Own-2", "Kiwi"), ("Own-3", "7.5 in")]
+
+    def damaged(text):
+        return " ".join(chance.choice([word] * 6 + ["", f"x{word}", word.upper()]) for word in text.split())
+
+    files = [("r", str(number), damaged(text)) for number, (_, text) in enumerate(templates * 4)]
+    tables = spark.createDataFrame(files, SCHEMA), spark.createDataFrame(templates, "license string, text string")
+    found = scan_licenses(*tables).collect()
+    assert {"Own-1", "Own-2", "Own-3", None} <= {row.license for row in found}
+    monkeypatch.setattr(TemplateIndex, "telling_pattern", lambda index, min_cosine: "")
+    assert_rows(scan_licenses(*tables), found)
+
+
 def test_cosines_equal_those_of_whole_vectors(spark):
     chance = random.Random(2)
 
@@ -72,10 +111,8 @@ def test_cosines_equal_those_of_whole_vectors(spark):
         }
         return Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
 
-    found = match_templates(
-        spark.createDataFrame(passages, "passage int, text string"),
-        spark.createDataFrame([*templates, (None, "a"), ("no text", None)], "license string, text string"),
-    ).collect()
+    table = spark.createDataFrame([*templates, (None, "a"), ("no text", None)], "license string, text string")
+    found = TemplateIndex(table).match(spark.createDataFrame(passages, "passage int, text string")).collect()
     assert len(found) == len(passages)
     known = [(vector(body), name) for name, body in templates]
     for row in found:
