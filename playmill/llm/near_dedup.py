@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from playmill.llm.arrays import columns_of, lists, offsets_of, run_offsets, whole_groups
 from playmill.llm.components import connected_components
+from playmill.llm.crowded_buckets import ANY_BAND, seated_members
 from playmill.llm.frames import (
     document_key,
     having_key,
@@ -34,13 +35,9 @@ from playmill.llm.prob_minhash import WeightedShingles, band_keys
 from playmill.operators.partitioning import block_of, fan_out, join_summary
 from playmill.operators.ranking import top_k
 
-_ANY_BAND = -1
 _BLOCK_TEXTS = 512
 _ROUNDING = 1e-9
 
-# With more blocks than this to pair up, a bucket is worth the counting of its shingles.
-_CROWDED_BLOCKS = 3
-
 
 @dataclass(frozen=True)
 class MinHashSettings:
@@ -97,65 +94,23 @@ def _family_tiles(members: DataFrame) -> DataFrame:
         "deal", F.explode(F.sequence(F.lit(1), F.least("n_blocks", F.lit(2))))
     )
     tile = F.xxhash64("family", "deal", block_of(F.struct("deal", "node"), F.col("n_blocks")))
-    roles = {"band": F.lit(_ANY_BAND), "seeks": F.lit(True), "is_sought": F.lit(True)}
+    roles = {"band": F.lit(ANY_BAND), "seeks": F.lit(True), "is_sought": F.lit(True)}
     return dealt.select("node", F.col("node").alias("label"), tile.alias("tile")).withColumns(roles)
 
 
-def _mixed_buckets(labelled: DataFrame) -> DataFrame:
-    """The buckets that hold several components: the largest as ``core``, and the blocks for it and for the rest."""
-    total, largest = F.sum("share"), F.max("share")
-    return materialize(
-        labelled.groupBy("bucket", "label")
-        .agg(total.alias("share"))
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("share", "label"))["label"].alias("core"),
-            F.ceil(largest).alias("n_core"),
-            F.ceil(total - largest).alias("n_rest"),
-        )
-        .where(F.col("n_rest") > 0)
-    )
-
-
-def _without_loners(
-    labelled: DataFrame, crowded: DataFrame, contents: DataFrame, settings: MinHashSettings
-) -> DataFrame:
-    """Take out of the ``crowded`` buckets the nodes that share too little with all other components there together.
-
-    A common passage crowds a bucket with texts that are not alike. No similarity exceeds the weight of the shared
-    shingles, so counting those settles such texts exactly, and in linear time.
-    """
-
-    def list_shingles(texts: pa.Array) -> list[pa.Array]:
-        found = WeightedShingles(texts, settings.shingle_words)
-        entries = pa.StructArray.from_arrays([found.shingles.view(np.int64), found.weights], ["shingle", "weight"])
-        return [lists(found.offsets, entries)]
-
-    marked = labelled.join(crowded.select("bucket", F.lit(True).alias("crowded")), "bucket", "left")
-    crowd = marked.where("crowded").select("node", "label").distinct().join(contents.drop("bands"), "node")
-    listed = map_texts(crowd, "shingles array<struct<shingle: long, weight: double>>", list_shingles, drop=["text"])
-    shingles = listed.select("node", "label", F.inline("shingles"))
-    shared = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("shared")).where("shared")
-    private = join_summary(shingles, shared, "shingle", "left_anti").groupBy("node").agg(F.sum("weight").alias("own"))
-    is_loner = F.col("crowded") & (1 - F.col("own") < settings.threshold - _ROUNDING)
-    return materialize(marked.join(private, "node", "left").where(~is_loner.eqNullSafe(True)).select(labelled.columns))
-
-
 def _bucket_tiles(members: DataFrame, roots: DataFrame, contents: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Seat the nodes of the buckets that still hold several components so that all who could be linked meet.
 
     A bucket's largest component needs no comparing with itself: its blocks meet only the blocks of the rest.
     """
-    labelled = members.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
-    mixed = _mixed_buckets(labelled)
-    if not (crowded := mixed.where(F.col("n_rest") > _CROWDED_BLOCKS)).isEmpty():
-        labelled = _without_loners(labelled, crowded, contents, settings)
-        mixed = _mixed_buckets(labelled)
+    label = F.coalesce("root", "node").alias("label")
+    labelled = members.join(roots, "node", "left").select("node", label, "share", "band", "bucket")
+    seated = seated_members(labelled, contents, settings.shingle_words, settings.threshold - _ROUNDING)
 
     in_core, n_core, n_rest = F.col("label") == F.col("core"), F.col("n_core"), F.col("n_rest")
     own = F.when(in_core, n_rest + block_of("node", n_core)).otherwise(block_of("node", n_rest))
     met = F.sequence(F.lit(0), F.when(in_core, n_rest).otherwise(n_rest + n_core) - 1)
-    seats = labelled.join(mixed, "bucket").withColumn("other", F.explode(met))
+    seats = seated.withColumn("other", F.explode(met))
     return seats.select(
         "node",
         "label",
@@ -180,7 +135,7 @@ def _link_tiles(batch: pa.RecordBatch, settings: MinHashSettings) -> pa.RecordBa
             others = first + np.flatnonzero(waiting[first:stop] & (tile_roots != roots[row]))
             agree = keys[others] == keys[row]
             # A pair shares many buckets, and is tried in the first of them only.
-            others = others[agree.any(axis=1) if bands[row] == _ANY_BAND else agree.argmax(axis=1) == bands[row]]
+            others = others[agree.any(axis=1) if bands[row] == ANY_BAND else agree.argmax(axis=1) == bands[row]]
             if len(others):
                 for other in others[shingles.upper_bounds(row, others) >= bar]:
                     low, high = sorted((roots[row], roots[other]))

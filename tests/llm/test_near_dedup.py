@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +101,23 @@ def test_texts_that_only_share_a_passage_are_not_paired_up(spark, monkeypatch):
     assert sum(n_seats) < 4 * len(texts)
 
 
+def test_pages_made_of_reused_parts_cost_seats_in_line_with_their_number(spark, monkeypatch):
+    n_seats, links = [], near_dedup._links
+    monkeypatch.setattr(near_dedup, "_links", lambda seats, *rest: n_seats.append(seats.count()) or links(seats, *rest))
+
+    def seats_for(n_pages):
+        layouts = random.Random(n_pages).sample(list(product(range(20), range(20, 40), range(40, 60))), n_pages)
+        pages = [" ".join([prose("passage", 100), *(prose(part, 25) for part in layout)]) for layout in layouts]
+        copies = [edited(page, 2, number) for number, page in enumerate(pages[:40])]
+        n_seats.clear()
+        docs = documents(spark, list(enumerate(pages + copies)))
+        found = near_duplicate_classes(docs, MinHashSettings(block_bytes=4000)).select("doc_id", "class_id")
+        assert_rows(found, [(number, number % n_pages) for number in range(n_pages + 40)])
+        return sum(n_seats)
+
+    assert seats_for(1600) < 8 * seats_for(400)
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     docs = documents(spark, ODD_ROWS)
     kept = drop_near_duplicates(docs)
