@@ -7,6 +7,7 @@ tokens they differ in; see Sandes, Teodoro and Melo, "Bitmap Filter" (2020). No
 
 One match settles a set, so candidates are not listed in full. A set gets a few, and more in each further pass for as
 long as all of them have failed and any remain. A large family of similar sets thus costs rows in line with its size.
+Where unlike sets crowd a token, as lines of logs and tables do, they are parted by the next tokens they would share.
 """
 
 from __future__ import annotations
@@ -51,6 +52,9 @@ _HASH_BITS = SORT_BITS - 7
 # A tile is a token with a number in its spare bits. Numbers that do not fit wrap around, and those tiles share a task.
 _MAX_TILES = (1 << 64 - SORT_BITS) - 1
 
+# A summary keeps this many tokens beyond its prefix, by which crowded tokens are split further.
+_DEPTH = 3
+
 _MAX_BITMAP_WORDS = 64
 _PAIRS_AT_ONCE = 1 << 17
 _MORE_EACH_PASS = 64
@@ -106,7 +110,7 @@ def summarize(offsets: np.ndarray, hashes: np.ndarray, levels: np.ndarray, thres
     parities = np.packbits(np.bincount(bits, minlength=bit_offsets[-1]).astype(np.uint8) & 1)
     buffers = [None, pa.py_buffer((bit_offsets // 8).astype(np.int32)), pa.py_buffer(parities)]
 
-    prefix_sizes = sizes - _least_overlap(sizes, threshold) + 1
+    prefix_sizes = np.minimum(sizes - _least_overlap(sizes, threshold) + 1 + _DEPTH, sizes)
     prefixes = lists(offsets_of(prefix_sizes), tokens[ranges(offsets[:-1], prefix_sizes)])
     return [sizes.astype(np.int32), pa.Array.from_buffers(pa.binary(), len(sizes), buffers), prefixes]
 
@@ -197,10 +201,15 @@ def _search(seats: DataFrame, limit: int, threshold: Fraction) -> DataFrame:
     return materialize(reports, _SMALL_ROWS)
 
 
-def _postings(sets: DataFrame) -> DataFrame:
+def _spare_tokens(threshold: Fraction) -> Column:
+    """How many of a set's tokens a similar set may lack."""
+    return F.expr(f"int(size * {threshold.denominator - threshold.numerator}L div {threshold.denominator})")
+
+
+def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """A row for each token of each prefix, but for tokens that the corpus holds only once."""
-    postings = sets.select("id", "rank", "size", "bitmap", F.posexplode("prefix").alias("position", "token"))
-    return postings.where(F.shiftright("token", _HASH_BITS) > 0)
+    tokens = F.posexplode(F.slice("prefix", 1, _spare_tokens(threshold) + 1)).alias("position", "token")
+    return sets.select("id", "rank", "size", "bitmap", tokens).where(F.shiftright("token", _HASH_BITS) > 0)
 
 
 def _block(n_blocks: Column) -> Column:
@@ -209,9 +218,9 @@ def _block(n_blocks: Column) -> Column:
 
 def _search_within_blocks(sets: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
     """The first pass, in which every set seeks. A hot token is cut into blocks that are searched separately."""
-    maybe_hot = _postings(sets).where(F.col("token") >= int(_level(block_sets)) << _HASH_BITS)
+    maybe_hot = _postings(sets, threshold).where(F.col("token") >= int(_level(block_sets)) << _HASH_BITS)
     blocks = maybe_hot.groupBy("token").agg(F.ceil(F.count("*") / block_sets).alias("n_blocks"))
-    seats = _postings(sets).join(materialize(blocks.where(F.col("n_blocks") > 1)), "token", "left")
+    seats = _postings(sets, threshold).join(materialize(blocks.where(F.col("n_blocks") > 1)), "token", "left")
     number = F.zeroifnull(_block(F.col("n_blocks")) % _MAX_TILES + 1)
     return _search(seats.withColumn("number", number).drop("n_blocks"), 1, threshold)
 
@@ -236,18 +245,42 @@ def _by_shelf(postings: DataFrame, seeking: DataFrame, threshold: Fraction, bloc
     return sought.unionByName(seekers.withColumn("seeks", F.lit(True))).fillna(0, ["shelf"])
 
 
+def _grids(rows: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """The blocks of seekers and of sets on each shelf that is not one tile, and whether it pays to ``split`` it."""
+    n_seekers, n_sought = F.count_if("seeks"), F.count_if(~F.col("seeks"))
+    n_rows, n_columns = F.ceil(n_seekers / block_sets), F.ceil(n_sought / block_sets)
+    n_forks = F.sum(_spare_tokens(threshold) - F.col("position") + 1)
+    split = (n_seekers * n_columns + n_sought * n_rows > 2 * n_forks).alias("split")
+    grids = rows.groupBy("token", "shelf").agg(n_rows.alias("n_rows"), n_columns.alias("n_columns"), split)
+    return materialize(grids.where(F.col("n_rows") * F.col("n_columns") != 1))
+
+
+def _by_next_token(rows: DataFrame, sets: DataFrame, n_shared: int, threshold: Fraction) -> DataFrame:
+    """Split shelves whose sets have ``n_shared`` tokens in common by the next token that two of them could share.
+
+    ``position`` goes on counting the tokens that were skipped. A set that may skip all it has left also goes to a
+    shelf without a further token.
+    """
+    skips = F.explode(F.sequence("position", _spare_tokens(threshold)))
+    forks = rows.join(sets.select("id", "prefix"), "id").withColumn("position", skips)
+    return forks.withColumn("shelf", F.hash("shelf", F.get("prefix", F.col("position") + n_shared))).drop("prefix")
+
+
 def _search_across_blocks(
-    postings: DataFrame, seekers: DataFrame, limit: int, threshold: Fraction, block_sets: int
+    postings: DataFrame, sets: DataFrame, seekers: DataFrame, limit: int, threshold: Fraction, block_sets: int
 ) -> DataFrame:
     """A later pass, in which each block of a shelf's seekers meets each block of its sets."""
     posting = F.xxhash64("id", "token")
     rows = _by_shelf(postings, having_key(postings, posting, seekers.select(posting)), threshold, block_sets)
-    seeks, n_rows, n_columns = F.col("seeks"), F.coalesce("n_rows", F.lit(1)), F.coalesce("n_columns", F.lit(1))
-    grids = rows.groupBy("token", "shelf").agg(
-        F.ceil(F.count_if(seeks) / block_sets).alias("n_rows"),
-        F.ceil(F.count_if(~seeks) / block_sets).alias("n_columns"),
-    )
-    placed = rows.join(materialize(grids.where(n_rows * n_columns != 1)), ["token", "shelf"], "left")
+    for n_shared in range(1, _DEPTH + 2):
+        grids = _grids(rows, threshold, block_sets)
+        placed = rows.join(grids, ["token", "shelf"], "left").fillna({"n_rows": 1, "n_columns": 1, "split": False})
+        if n_shared > _DEPTH or grids.where("split").isEmpty():
+            break
+        forks = _by_next_token(placed.where("split"), sets, n_shared, threshold)
+        rows = materialize(placed.where(~F.col("split")).unionByName(forks).select(rows.columns))
+
+    seeks, n_rows, n_columns = F.col("seeks"), F.col("n_rows"), F.col("n_columns")
     own_row = F.sequence(_block(n_rows) * n_columns, (_block(n_rows) + 1) * n_columns - 1)
     own_column = F.sequence(_block(n_columns), n_rows * n_columns - 1, n_columns)
     cells = F.when(n_rows * n_columns > 0, F.when(seeks, own_row).otherwise(own_column))
@@ -264,7 +297,7 @@ def later_matches(
     ``verify`` is given candidates as ``id`` and ``partner``. It compares the sets themselves and returns the ``id``,
     with any further facts about that set, where the partner is indeed similar and earlier.
     """
-    postings, limit, matched = _postings(sets), 1, []
+    postings, limit, matched = _postings(sets, threshold), 1, []
     reports = _search_within_blocks(sets, threshold, block_sets)
     while True:
         pairs = materialize(reports.select("id", F.explode("partners").alias("partner")).distinct())
@@ -274,4 +307,4 @@ def later_matches(
             return reduce(DataFrame.union, matched)
         limit *= _MORE_EACH_PASS
         postings = materialize(having_key(postings, F.col("token"), seekers.select("token")))
-        reports = _search_across_blocks(postings, seekers, limit, threshold, block_sets)
+        reports = _search_across_blocks(postings, sets, seekers, limit, threshold, block_sets)

@@ -82,6 +82,22 @@ def test_lines_from_one_template_that_cannot_match_are_not_paired_up(spark, monk
     assert sum(n_seats) < 5 * len(rows)
 
 
+def test_lines_of_common_words_only_cost_seats_in_line_with_their_number(spark, monkeypatch):
+    n_seats, search = [], set_join._search
+    monkeypatch.setattr(set_join, "_search", lambda seats, *rest: n_seats.append(seats.count()) or search(seats, *rest))
+
+    def seats_for(n_lines):
+        chance = random.Random(n_lines)
+        lines = (" ".join(f"f{field}v{chance.randrange(6)}" for field in range(12)) for _ in range(n_lines))
+        rows = list(enumerate([*lines, *(prose(seed, 1 + seed % 6, n_distinct=5) for seed in range(300))]))
+        n_seats.clear()
+        found = remove_similar_lines(documents(spark, rows), block_sets=10).select("doc_id", "text", "removed_lines")
+        assert_rows(found, deduplicated(rows))
+        return sum(n_seats)
+
+    assert seats_for(4000) < 8 * seats_for(1000)
+
+
 def test_an_empty_table_and_a_wrong_threshold(spark):
     assert remove_similar_lines(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
