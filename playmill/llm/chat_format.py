@@ -82,11 +82,8 @@ def training_texts(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFra
     not escaped, so trust the spans rather than the markers. An empty table gives no rows.
     """
     messages = _messages(turns)
-    kept = (
-        messages.withColumn("conversation", F.struct(F.col("key.conv_id").alias("conv_id")))
-        .repartition("conversation")
-        .join(_maximal(messages)[0], "conversation", "left_semi")
-    )
+    keyed = messages.withColumn("conversation", F.struct(F.col("key.conv_id").alias("conv_id")))
+    kept = keyed.join(_maximal(messages)[0], "conversation", "left_semi")
     in_order = Window.partitionBy("conversation").orderBy("key")
     numbered = kept.withColumns({"position": F.dense_rank().over(in_order), "before": F.lag("key").over(in_order)})
     rendered = _rendered(numbered.where(~F.col("key").eqNullSafe(F.col("before"))), ["conversation"], template)
