@@ -84,7 +84,9 @@ def _segments(turns: DataFrame) -> DataFrame:
 def _cut_conversations(turns: DataFrame, segment_turns: int) -> DataFrame:
     """The segments of long conversations, each with its ``entry``, ``goal`` and the ``previous`` role's initial."""
     message = F.struct("conversation", F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256))
-    placed = number_rows(turns, "place", ["conversation", "turn", "role", "text"]).withColumn("message", message)
+    # Equal rows may come in any order, so their origin can part them and no range has to hold them all.
+    order = ["conversation", "turn", "role", "text", "origin"]
+    placed = number_rows(turns.withColumns({"origin": F.spark_partition_id(), "message": message}), "place", order)
     firsts = placed.groupBy("message").agg(F.min("place").alias("first_place"))
     marked = join_summary(placed, firsts, "message").withColumns(
         {"seen": F.col("first_place") < F.col("place"), "segment": F.floor(F.col("place") / segment_turns)}
