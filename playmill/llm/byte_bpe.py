@@ -180,6 +180,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, cached_words: int = CAPACITY
 
     A null text is empty and has no ids. There are no special tokens: their spellings are ordinary text. Bytes that
     are not UTF-8 become U+FFFD. Every row is encoded by itself, whatever its id.
+
+    Texts of any length are taken whole, and an empty table gives an empty result. A column that has the name of an
+    added one is replaced, and all others pass through.
     """
     numbers, first_new, new_words = (unused_name(docs, name) for name in ("numbers", "first_new", "new_words"))
     joinable = vocabulary.joinable_bytes()

@@ -114,6 +114,9 @@ def remove_repeated_passages(docs: DataFrame, min_span_bytes: int = MIN_SPAN_BYT
     Adds ``removed_spans``, in bytes of the original text, and ``n_removed_bytes``. Null and empty texts are
     unchanged. A null id comes first, texts that share an id are ordered by their hashes, and repeated rows count as
     one document and get the same result.
+
+    Texts of any length are taken whole, and an empty table gives an empty result. A column that has the name of an
+    added one is replaced, and all others pass through.
     """
     removals = materialize_only(docs.sparkSession, lambda: _removals(docs, min_span_bytes))
 

@@ -115,7 +115,10 @@ def find_overlaps(
 
     A null text has no words, on either side. An item without an id hits words but is not listed. A benchmark of
     more than ``pass_bytes`` is broadcast part by part, and the corpus is scanned once for each part. Only the hits
-    are stored between the scans.
+    are stored between the scans. Repeated rows get equal results.
+
+    Texts of any length are taken whole, and an empty table gives an empty result. A column that has the name of an
+    added one is replaced, and all others pass through.
     """
     items = benchmark.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
     size = F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1

@@ -46,7 +46,9 @@ def repair_chats(spark: SparkSession, conversations: str, output: str) -> DataFr
     """Write the repaired ``conversations``, and the ``edits`` that led to them; count the edits by kind."""
     edits = write_table(repair_conversations(read_parquet(spark, conversations)), output, "edits")
     write_table(repaired_turns(edits), output, "conversations")
-    return edits.groupBy("edit").agg(F.count("*").alias("n_edits"), F.sum("cost").alias("cost"))
+    kinds = {"K": "n_kept", "R": "n_reroled", "D": "n_deleted", "I": "n_inserted"}
+    counts = (F.count_if(F.col("edit") == edit).alias(name) for edit, name in kinds.items())
+    return edits.agg(*counts, F.zeroifnull(F.sum("cost")).alias("cost"))
 
 
 def scan_licenses(spark: SparkSession, files: str, output: str, templates: str | None = None) -> DataFrame:

@@ -253,6 +253,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
 
     A null or empty text has no notice and inherits. A null path lies at the top of its repository, and the files of a
     null repository form one. Repeated rows, and rows that share a path, are each judged by their own text.
+
+    Texts of any length are taken whole, and an empty table gives an empty result. A column that has the name of an
+    added one is replaced, and all others pass through.
     """
     index = TemplateIndex(builtin_templates(files.sparkSession) if templates is None else templates)
     own = _own_licenses(files, index, min_cosine)

@@ -129,6 +129,9 @@ def remove_similar_lines(docs: DataFrame, threshold: float = THRESHOLD, block_se
     Adds ``n_kept_lines``, ``n_removed_lines`` and ``removed_lines``, their numbers from 0. Null and empty texts are
     unchanged, and a text that loses all its lines becomes empty. A null id comes first, texts that share an id are
     ordered by their hashes, and repeated rows count as one document and get the same result.
+
+    Texts of any length are taken whole, and an empty table gives an empty result. A column that has the name of an
+    added one is replaced, and all others pass through.
     """
     if not 0.001 <= threshold <= 1:
         raise ValueError("the threshold must lie between 0.001 and 1")

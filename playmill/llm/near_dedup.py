@@ -185,6 +185,9 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashS
     ``kept`` is true for the first document of a class, and for every repeat of its row. A null id comes first, and
     texts that share an id are ordered by their hashes. A null text is empty. A text without words is in a class with
     its exact copies only, and one of fewer words than a shingle only with texts of the same words.
+
+    Texts of any length are taken whole, and an empty table gives an empty result. A column that has the name of an
+    added one is replaced, and all others pass through.
     """
     classes = materialize_only(docs.sparkSession, lambda: _class_of_each(_labelled_texts(docs, settings)))
     own_key = unused_name(docs, "doc")

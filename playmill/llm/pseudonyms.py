@@ -101,6 +101,9 @@ def pseudonymize(
     Adds ``n_pseudonyms`` and ``pseudonym_kinds``, the distinct kinds found, sorted. Look-alikes that fail validation
     stay as they are, and so do null and empty texts. Every row is treated by itself, whatever its id. The way back can
     fail only where a look-alike overlaps an identifier from the left and happens to be valid beside its pseudonym.
+
+    Texts of any length are taken whole, and an empty table gives an empty result. A column that has the name of an
+    added one is replaced, and all others pass through.
     """
     if not secret:
         raise ValueError("pseudonyms need a secret")

@@ -77,6 +77,10 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     ``base_failed`` marks texts of under 50 words, null and empty ones too, and those with over half their words in
     repeated windows. ``rejected_by`` is the first of the ``rules`` that holds. ``kept`` is true if neither objects.
+    Every row is judged by itself, whatever its id.
+
+    Texts of any length are taken whole, and an empty table gives an empty result. A column that has the name of an
+    added one is replaced, and all others pass through.
     """
     judged = _measured(docs).withColumn("rejected_by", first_match(rules, _features()))
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())

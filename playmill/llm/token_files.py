@@ -108,7 +108,8 @@ def write_token_files(
 
     A null or empty text is written as the end id alone. Every row is written, repeated ones too; null ids come first,
     and rows that share an id are ordered by a hash of their texts. Other columns are not stored. A shard is closed
-    soon after ``shard_tokens`` ids. A folder that already has a manifest is refused.
+    soon after ``shard_tokens`` ids. No document is cut, however long, and an empty table gives an empty manifest.
+    A folder that already has a manifest is refused.
     """
     spark = docs.sparkSession
     folder = qualified(spark, folder)

@@ -45,13 +45,14 @@ ODD_ROWS = [
 ]
 
 
-def with_clashes(frame):
-    return frame.select("*", *(F.lit(name).alias(name) for name in CLASHING))
+def with_clashes(frame, replaced=""):
+    """Add columns that must pass through, and some of the names in ``replaced``, which results must take over."""
+    return frame.select("*", *(F.lit(name).alias(name) for name in CLASHING + replaced.split()))
 
 
-def documents(spark, rows):
+def documents(spark, rows, replaced=""):
     """Documents in several partitions, with extra columns of clashing names."""
-    return with_clashes(spark.createDataFrame(rows, "doc_id long, text string").coalesce(3))
+    return with_clashes(spark.createDataFrame(rows, "doc_id long, text string").coalesce(3), replaced)
 
 
 def collected(result):

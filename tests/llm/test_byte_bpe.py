@@ -34,7 +34,7 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, configure, vo
     texts.append("a\u0558's")
     texts.append("\n".join(token.decode(errors="ignore") for token in vocabulary.ranks))
     rows = [*ODD_ROWS, *enumerate(texts)]
-    encoded = encode(documents(spark, rows), vocabulary, cached_words=200)
+    encoded = encode(documents(spark, rows, replaced="ids"), vocabulary, cached_words=200)
     found = collected(encoded.withColumn("decoded", decode(F.col("ids"), vocabulary)))
     assert_rows(
         [(row.doc_id, row.ids, row.decoded) for row in found],

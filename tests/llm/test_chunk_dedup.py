@@ -1,6 +1,6 @@
 """Content-defined chunks and the removal of repeats, against going through the corpus byte by byte."""
 
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,28 @@ def test_the_gear_hash_rolls():
     assert gear_hashes(data).tolist() == expected
 
 
+def plain_chunks(data, gear):
+    """Cut byte by byte where the hash is lowest within 16 bytes, starts of words and then of characters first."""
+    padded, rolling, scores = b"\n" * 32 + data + b"\n" * 32, 0, [None]
+    for before, here in pairwise(padded):
+        rolling = (rolling << 1) + gear[before] & 0xFFFF
+        scores.append((0x80 <= here < 0xC0, before > 0x20 or here <= 0x20, rolling >> 2))
+    cuts, last_minimum = [0], 0
+    for place in range(1, len(data)):
+        own, behind, ahead = scores[place + 32], scores[place + 16 : place + 32], scores[place + 33 : place + 49]
+        if own < min(behind) and own <= min(ahead):
+            cuts.append(last_minimum := place)
+        elif own <= min(behind + ahead) and (place - last_minimum) // 32 > (cuts[-1] - last_minimum) // 32:
+            cuts.append(place)
+    return [data[start:end] for start, end in pairwise([*cuts, len(data)])]
+
+
+def test_cuts_equal_those_of_a_plain_scan():
+    gear = [int(gear_hashes(np.array([byte], np.uint8))[0]) for byte in range(256)]
+    for text in (prose(1, 900), prose(2, 300, n_distinct=2), "é日 " * 90 + "la " * 200, "a" * 300, "x"):
+        assert chunks(text) == plain_chunks(text.encode(), gear)
+
+
 def test_chunks_make_up_the_text_and_never_split_a_character():
     unspaced = "".join(map(chr, np.random.default_rng(5).integers(0x4E00, 0x9FFF, 2000)))
     for text in (unspaced, *(text for _, text in ODD_ROWS)):
@@ -75,7 +97,7 @@ def test_removals_equal_one_pass_over_the_corpus(spark, like_a_cluster):
     passage = prose("hot", 80).replace("w", "é")
     rows = [*ODD_ROWS, (9999, f"ahead {LONG_TEXT}"), (50, f"{prose(0, 60)}\n" * 3)]
     rows += [(number, f"{prose(number, number)} {passage} {prose(f'end {number}', 20)}") for number in range(40)]
-    found = collected(remove_repeated_passages(documents(spark, rows)))
+    found = collected(remove_repeated_passages(documents(spark, rows, "n_removed_bytes")))
     assert_rows([(row.doc_id, row.text, row.n_removed_bytes) for row in found], deduplicated(rows))
     assert [row.doc_id for row in found if passage in (row.text or "")] == [0]
 

@@ -53,7 +53,7 @@ def overlap(text):
 
 @pytest.mark.parametrize("pass_bytes", [PASS_BYTES, 300])
 def test_overlaps_equal_brute_force_in_one_pass_or_several(spark, pass_bytes):
-    overlaps = find_overlaps(documents(spark, ROWS), benchmark(spark), pass_bytes=pass_bytes)
+    overlaps = find_overlaps(documents(spark, ROWS, "n_words n_hit"), benchmark(spark), pass_bytes=pass_bytes)
     assert not any("doc_id" in pq.read_schema(path.removeprefix("file://")).names for path in overlaps.inputFiles())
     found = collected(overlaps)
     assert_rows(

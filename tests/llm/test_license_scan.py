@@ -72,7 +72,8 @@ def test_files_take_their_own_notice_or_else_the_nearest_licence_file(spark, lik
     files += [("e", "LICENSE", f"{prose(3, 90)}\n\nAll Rights Reserved.", "NOASSERTION", "inherited", "LICENSE")]
     for path in (path for path in Path("/usr/share/common-licenses").glob("*") if path.name in SYSTEM_TEXTS):
         files.append((path.name, "COPYING", path.read_text(), SYSTEM_TEXTS[path.name], "own", "COPYING"))
-    scanned = collected(scan_licenses(with_clashes(spark.createDataFrame([file[:3] for file in files], SCHEMA))))
+    table = with_clashes(spark.createDataFrame([file[:3] for file in files], SCHEMA), replaced="license license_path")
+    scanned = collected(scan_licenses(table))
     found = [(row.repo, row.path, row.text, row.license, row.license_origin, row.license_path) for row in scanned]
     assert_rows(found, files)
 

@@ -52,7 +52,7 @@ def rows():
 
 @pytest.mark.parametrize(("percent", "block_sets"), [(80, BLOCK_SETS), (80, 8), (55, 30)])
 def test_removed_lines_equal_brute_force(spark, rows, percent, block_sets):
-    found = collected(remove_similar_lines(documents(spark, rows), percent / 100, block_sets))
+    found = collected(remove_similar_lines(documents(spark, rows, "removed_lines"), percent / 100, block_sets))
     assert_rows([(row.doc_id, row.text, row.removed_lines) for row in found], deduplicated(rows, percent))
     for row in found:
         assert row.n_kept_lines == sum(bool(words_of(line)) for line in (row.text or "").split("\n"))
@@ -82,6 +82,7 @@ def test_lines_from_one_template_that_cannot_match_are_not_paired_up(spark, monk
     assert sum(n_seats) < 5 * len(rows)
 
 
+@pytest.mark.slow
 def test_lines_of_common_words_only_cost_seats_in_line_with_their_number(spark, monkeypatch):
     n_seats, search = [], set_join._search
     monkeypatch.setattr(set_join, "_search", lambda seats, *rest: n_seats.append(seats.count()) or search(seats, *rest))

@@ -12,6 +12,7 @@ QUERIES = [
     queries.passage_dedup,
     queries.near_duplicates,
     queries.line_dedup,
+    queries.packed_pieces,
 ]
 
 

@@ -87,7 +87,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 @pytest.mark.parametrize("block_bytes", [MinHashSettings.block_bytes, 4000])
 def test_classes_equal_brute_force_however_small_the_tiles(spark, rows, block_bytes):
-    found = collected(near_duplicate_classes(documents(spark, rows), MinHashSettings(block_bytes=block_bytes)))
+    docs = documents(spark, rows, replaced="class_id kept")
+    found = collected(near_duplicate_classes(docs, MinHashSettings(block_bytes=block_bytes)))
     assert_rows([(row.doc_id, row.class_id, row.class_size, row.kept) for row in found], list(classes_of(rows)))
 
 
@@ -101,6 +102,7 @@ def test_texts_that_only_share_a_passage_are_not_paired_up(spark, monkeypatch):
     assert sum(n_seats) < 4 * len(texts)
 
 
+@pytest.mark.slow
 def test_pages_made_of_reused_parts_cost_seats_in_line_with_their_number(spark, monkeypatch):
     n_seats, links = [], near_dedup._links
     monkeypatch.setattr(near_dedup, "_links", lambda seats, *rest: n_seats.append(seats.count()) or links(seats, *rest))

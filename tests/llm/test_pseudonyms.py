@@ -74,7 +74,7 @@ def shape(text):
 def results(spark):
     """The result for each value, which stands in a sentence."""
     texts = [f"Née: {value}. Fin" for value in VALUES + LOOK_ALIKES]
-    rows = sorted(collected(pseudonymize(documents(spark, list(enumerate(texts))), SECRET)))
+    rows = sorted(collected(pseudonymize(documents(spark, list(enumerate(texts)), "n_pseudonyms"), SECRET)))
     return dict(zip(VALUES + LOOK_ALIKES, rows, strict=True))
 
 

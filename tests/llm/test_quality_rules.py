@@ -1,5 +1,6 @@
 """Text statistics against plain counting, and learned rules on held-out labels. The junk is made up for the tests."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from playmill.llm import queries, queries_sql
 from playmill.llm.decision_list import Condition, Rule, learn_rules
 from playmill.llm.quality_rules import judge_quality, keep_good_documents, learn_quality_rules
+from playmill.scratch import checkpoint
 from playmill.sources.tables import read_table
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.llm.corpora import ODD_ROWS, collected, documents, prose
+from tests.llm.corpora import ODD_ROWS, collected, documents, prose, stored_texts
 
 LABELS_SCHEMA = "doc_id long, quality int"
 
@@ -53,6 +55,20 @@ def test_covering_finds_a_conjunction_and_a_second_rule_despite_noise():
     assert learn_rules(features, chance.random(6000) < 0.04) == []
 
 
+def test_a_rule_begins_with_the_threshold_of_the_highest_gain():
+    chance = np.random.default_rng(9)
+    features = {name: chance.integers(20, size=400) / 2 for name in "abc"}
+    target = (features["b"] <= 3) ^ (chance.random(400) < 0.1)
+    growing = np.random.default_rng(0).random(400) >= 1 / 3
+
+    def gain(condition):
+        covered = target[growing & condition.holds(features)]
+        return covered.sum() * math.log2(covered.mean() / target[growing].mean()) if covered.any() else 0
+
+    tried = [Condition(name, above, cut / 4) for name in "abc" for above in (True, False) for cut in range(1, 38, 2)]
+    assert learn_rules(features, target, seed=0)[0].conditions[0] == max(tried, key=gain)
+
+
 def test_the_first_rule_that_holds_is_named(spark):
     rules = [Rule((Condition("symbols_per_word", True, 0.5),)), Rule((Condition("capital_share", True, 0.1),))]
     rows = list(enumerate([prose(0, 60), prose(1, 60).upper(), prose(2, 60).upper().replace(" ", "# "), None]))
@@ -81,6 +97,29 @@ def test_learned_rules_hold_on_documents_they_were_not_shown(spark, medium_table
     assert kept[good].mean() > 0.995 and kept[~good].mean() < 0.3 and np.mean(kept == good) > 0.96
 
 
-def test_the_query_matches_its_statement(spark, small_tables):
-    statistics = queries.quality_verdicts(spark, small_tables).drop("kept", "rejected_by")
-    assert_matches_sql(statistics, small_tables, queries_sql.BASE_QUALITY_STATISTICS)
+def plain_features(text):
+    n_words, n_chars, n_symbols, n_dup_lines, n_repeat, _ = base_statistics(text)
+    n_lines = sum(bool(line.strip()) for line in text.split("\n"))
+    return {
+        "symbols_per_word": n_symbols / n_words,
+        "capital_share": sum(map(str.isupper, text)) / n_chars,
+        "digit_share": sum(map(text.count, "0123456789")) / n_chars,
+        "stops_per_word": sum(map(text.count, ".,;:!?")) / n_words,
+        "repeat_word_share": n_repeat / n_words,
+        "dup_line_share": n_dup_lines / n_lines,
+        "distinct_word_share": len(set(text.split())) / n_words,
+        "mean_word_length": n_chars / n_words,
+        "words_per_line": n_words / n_lines,
+    }
+
+
+def test_the_query_matches_its_statement_and_the_rules_applied_by_hand(spark, small_tables):
+    verdicts = checkpoint(queries.quality_verdicts(spark, small_tables))
+    assert_matches_sql(verdicts.drop("kept", "rejected_by"), small_tables, queries_sql.BASE_QUALITY_STATISTICS)
+    rules = learn_quality_rules(*(read_table(spark, small_tables, name) for name in ("documents", "labels")))
+    expected = [
+        (doc_id, not base_statistics(text)[-1] and not any(rule.holds(plain_features(text)) for rule in rules))
+        for doc_id, text in stored_texts(small_tables)
+    ]
+    assert rules
+    assert_rows(verdicts.select("doc_id", "kept"), expected)
