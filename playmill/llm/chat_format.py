@@ -83,7 +83,6 @@ def training_texts(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFra
     """
     messages = _messages(turns)
     keyed = messages.withColumn("conversation", F.struct(F.col("key.conv_id").alias("conv_id")))
-    # A semi join would be moved below the key's projection, and its partitioning could not be used again.
     kept = keyed.join(_maximal(messages)[0], "conversation")
     in_order = Window.partitionBy("conversation").orderBy("key")
     numbered = kept.withColumns({"position": F.dense_rank().over(in_order), "before": F.lag("key").over(in_order)})
