@@ -8,6 +8,7 @@ that ``k`` items are known to reach, are scored in full, and the final ranking i
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from playmill.functions.vectors import pair_products, top_columns
 _SCORES_AT_ONCE = 8_000_000
 # So many queries are scored in full, to learn how many leading dimensions leave this share of the pairs to score.
 _TRIAL_QUERIES = 24
-_WANTED_SHARE = 1 / 32
+_WANTED_SHARE = 1 / 64
 # Scoring pair by pair is slow, so a query whose bounds leave more than this share meets all items at once.
 _CROWDED_SHARE = 1 / 8
 _WIDTH_STEPS = 8
@@ -107,7 +108,7 @@ class BoundedTile:
         table = self._masked(bounds.leading_products(rows), rows)
         least = bounds.in_own_units(floors)
         if item_floors is None:
-            seeds = top_columns(table, min(2 * self._k, len(self._items)), self._decimals)
+            seeds = _promising_columns(table, min(2 * self._k, len(self._items)))
             scores = bounds.completed(table, rows, np.arange(len(rows)).repeat(seeds.shape[1]), seeds.ravel())
             least = np.maximum(least, np.sort(scores.reshape(seeds.shape))[:, -self._k] - 2 * bounds.error)
             item_least, is_open = np.full(len(self._items), np.inf), table >= bounds.needed(rows, least, 0)
@@ -188,5 +189,13 @@ class _Bounds:
         return table[row, item] + pair_products(self._tails[0], rows[row], self._tails[1], item)
 
 
+def _promising_columns(table: np.ndarray, n: int) -> np.ndarray:
+    """About each row's ``n`` best columns, without a sort: the best one of each of the best interleaved groups."""
+    n_groups = math.isqrt(n * table.shape[1])
+    layers = table[:, : table.shape[1] // n_groups * n_groups].reshape(len(table), -1, n_groups)
+    groups = np.argpartition(layers.max(axis=1), -n)[:, -n:]
+    return layers[np.arange(len(table))[:, None], :, groups].argmax(axis=2) * n_groups + groups
+
+
 def _rest(vectors: np.ndarray, head: int) -> np.ndarray:
     return np.sqrt(np.einsum("id,id->i", vectors[:, head:], vectors[:, head:]))

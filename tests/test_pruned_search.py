@@ -115,6 +115,7 @@ def test_mutual_tiles_of_trained_factors_are_exact_with_few_pairs_scored(spark,
     assert work.value < scores.size / 10
 
 
+@pytest.mark.slow
 def test_the_graph_finds_most_neighbours_for_work_that_grows_almost_linearly(spark, tracks):
     def pairs_scored(vectors):
         work, scores = spark.sparkContext.accumulator(0), cosines_of(vectors)

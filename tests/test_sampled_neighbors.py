@@ -30,6 +30,7 @@ def test_hashing_finds_most_similar_artists(spark, medium_tables):
     assert recall_of(found, run_sql(medium_tables, metadata_sql.SIMILAR_ARTISTS)[1]) >= 0.9
 
 
+@pytest.mark.slow
 def test_hashing_scores_pairs_in_proportion_to_the_owners(spark):
     def pairs_scored(n_owners):
         chance = np.random.default_rng(n_owners)

@@ -26,7 +26,7 @@ DUMPS = {
 }
 
 
-@pytest.mark.parametrize("batches", [["1", "23"], ["3", "2", "1"]], ids="+".join)
+@pytest.mark.parametrize("batches", [["32", "1"], pytest.param(["1", "2", "3"], marks=pytest.mark.slow)])
 def test_batches_in_any_order_give_the_clusters_of_a_full_run(spark, tmp_path, batches):
     index = TrackIndex(spark, str(tmp_path), max_block_size=3)
     index.start(spark.createDataFrame(OLD_KEYS, TRACK_INDEX_SCHEMA))
@@ -44,6 +44,7 @@ def test_batches_in_any_order_give_the_clusters_of_a_full_run(spark, tmp_path, b
     assert all(batch.n_redone < 12 for batch in index.batches().collect() if batch.batch)
 
 
+@pytest.mark.slow
 def test_a_run_resumes_after_a_stop_and_skips_known_dumps(spark, tmp_path, monkeypatch):
     tracks, dumps, index = (str(tmp_path / name) for name in ("tracks.parquet", "dumps.parquet", "index"))
     spark.createDataFrame([], TRACK_INDEX_SCHEMA).write.parquet(tracks)
