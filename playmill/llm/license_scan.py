@@ -64,14 +64,14 @@ def _declarations(text: Column) -> Column:
 
 
 def _passages(files: DataFrame, telling: str) -> DataFrame:
-    """Each ``file``'s SPDX tags, and its passages that declare a licence or hold a ``telling`` term.
+    """Each ``file``'s SPDX tags, and its passages that speak of a licence or hold a ``telling`` term.
 
     Passages are the declarations, lines, paragraphs and comment blocks. A licence file speaks of other licences in
     passing, so there they are its first line, its paragraphs and its whole text.
     """
 
     def is_wanted(text: Column) -> Column:
-        return _plain(text).rlike(telling) | text.rlike(_DECLARATION)
+        return bind(F.concat(F.lit(" "), _plain(text)), lambda plain: plain.contains("licens") | plain.rlike(telling))
 
     def pieces(text: Column) -> Column:
         lines, blocks = F.split(text, "\n"), F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
@@ -85,7 +85,7 @@ def _passages(files: DataFrame, telling: str) -> DataFrame:
     text = F.col("text")
     tags = F.transform(F.regexp_extract_all(text, F.lit(_TAG), 1), expression)
     both = F.arrays_zip(bind(F.regexp_replace(text, _TAG, ""), pieces).alias("text"), tags.alias("tag"))
-    wanted = files.where(text.rlike(_TAG) | is_wanted(text))
+    wanted = files.where(is_wanted(text))
     return wanted.select(_file_key().alias("file"), _is_license_file().alias("in_license_file"), F.inline(both))
 
 
@@ -150,7 +150,9 @@ class TemplateIndex:
         so_far = F.sum(F.col("weight") * F.col("weight")).over(shortest_first)
         telling = self._postings.withColumn("so_far", so_far).where(F.col("so_far") >= (min_cosine - 1e-6) ** 2)
         terms = [row.term for row in telling.select("term").distinct().collect()]
-        return rf"(?:(?<![a-z])|(?=\d)){_any_of(terms)}"
+        # A word follows something that is no letter, and a number starts with such a thing. Most places fail at once.
+        after_digit = _any_of(term[1:] for term in terms if term[0].isdigit())
+        return rf"[^a-z](?:{_any_of(term for term in terms if not term[0].isdigit())}|(?<=\d){after_digit})"
 
     def match(self, passages: DataFrame) -> DataFrame:
         """For each row of ``passage`` (a key) and ``text``: the ``license`` of the closest template and the ``cosine``.
