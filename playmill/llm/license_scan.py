@@ -67,7 +67,7 @@ def _passages(files: DataFrame, telling: str) -> DataFrame:
     """Each ``file``'s SPDX tags, and its passages that speak of a licence or hold a ``telling`` term.
 
     Passages are the declarations, lines, paragraphs and comment blocks. A licence file speaks of other licences in
-    passing, so there they are its first line, its paragraphs and its whole text.
+    passing, so there they are its title, its lines that declare a licence, its paragraphs and its whole text.
     """
 
     def is_wanted(text: Column) -> Column:
@@ -75,8 +75,8 @@ def _passages(files: DataFrame, telling: str) -> DataFrame:
 
     def pieces(text: Column) -> Column:
         lines, blocks = F.split(text, "\n"), F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
-        usual = F.concat(_declarations(text), lines, blocks)
-        own = F.when(_is_license_file(), F.array(lines[0], text)).otherwise(usual)
+        binding = F.concat(F.array(lines[0], text), F.filter(lines, lambda line: line.rlike(_DECLARATION)))
+        own = F.when(_is_license_file(), binding).otherwise(F.concat(_declarations(text), lines, blocks))
         return F.filter(F.array_union(own, F.split(text, _PARAGRAPH_BREAK)), is_wanted)
 
     def expression(tag: Column) -> Column:

@@ -69,6 +69,7 @@ def test_files_take_their_own_notice_or_else_the_nearest_licence_file(spark, lik
     files += [("a", "x.c", f"{header}\nint x;", name, "own", "x.c") for header, name in HEADERS.items()]
     bundled = f"{STANDARD_TEXTS['MIT']}\n\n{STANDARD_TEXTS['Apache-2.0']}"
     files += [("d", "LICENSE", bundled, "Apache-2.0 AND MIT", "own", "LICENSE")]
+    files += [("f", "LICENSE", f"{prose(4, 90)}\nReleased under the MIT License.", "MIT", "own", "LICENSE")]
     files += [("e", "LICENSE", f"{prose(3, 90)}\n\nAll Rights Reserved.", "NOASSERTION", "inherited", "LICENSE")]
     for path in (path for path in Path("/usr/share/common-licenses").glob("*") if path.name in SYSTEM_TEXTS):
         files.append((path.name, "COPYING", path.read_text(), SYSTEM_TEXTS[path.name], "own", "COPYING"))
