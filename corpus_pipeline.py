@@ -13,17 +13,14 @@ from pyspark.sql import functions as F
 
 from playmill.llm import byte_bpe
 from playmill.llm.decontamination import decontaminate
-from playmill.llm.frames import materialize_only
+from playmill.llm.frames import document_key, materialize_only
 from playmill.llm.line_dedup import remove_similar_lines
-from playmill.llm.near_dedup import drop_near_duplicates
+from playmill.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from playmill.llm.quality_rules import MIN_WORDS, keep_good_documents, learn_quality_rules
 from playmill.llm.queries import BYTE_RANKS_FILE, read_documents, tokenizer_file
 from playmill.llm.text_statistics import word_count
 from playmill.sources.tables import read_table
 
-# A document that keeps less of its text than this was a near copy, and what is left of it is its edits.
-MIN_KEPT_SHARE = 1 / 3
-
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the base rule or the learned rules reject; null and empty texts are among them."""
@@ -33,18 +30,24 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that nearly repeat earlier ones, and drop the documents of which only scraps remain.
 
-    Scraps are under a third of the text, or fewer words than the quality rules ask for. Documents that lose nothing,
-    null and empty texts among them, pass unchanged. A column ``n_chars`` is kept up to date.
+    Scraps are fewer words than the quality rules ask for, or what is left of a near copy. That would be just its
+    edits, by which the next stage could not recognise it, so near copies are marked before they are cut. Documents
+    that lose nothing, null and empty texts among them, pass unchanged. A column ``n_chars`` is kept up to date.
     """
-    packed = docs.select(
-        F.struct("*").withField("text", F.lit("")).alias("row"), "doc_id", "text", F.octet_length("text").alias("size")
-    )
+    key = document_key().alias("uncut")
+
+    def later_copies() -> DataFrame:
+        classes = near_duplicate_classes(docs.select(key, "doc_id", "text"))
+        return classes.where(~F.col("kept")).select("uncut", F.lit(True).alias("is_copy")).distinct()
+
+    packed = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), key, "doc_id", "text")
+    cut = remove_similar_lines(packed).join(materialize_only(spark, later_copies), "uncut", "left")
     is_whole, text = F.col("n_removed_lines") == 0, F.col("text")
-    is_substantial = (F.octet_length(text) >= MIN_KEPT_SHARE * F.col("size")) & (word_count(text) >= MIN_WORDS)
+    is_substantial = F.col("is_copy").isNull() & (word_count(text) >= MIN_WORDS)
     row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(is_whole, F.col("row.n_chars")).otherwise(F.length(text)))
-    return remove_similar_lines(packed).where(is_whole | is_substantial).select(row.alias("row")).select("row.*")
+    return cut.where(is_whole | is_substantial).select(row.alias("row")).select("row.*")
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
