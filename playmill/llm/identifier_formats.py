@@ -270,8 +270,9 @@ def _iban_rest(length: int) -> str:
     return rf"\d\d(?:[A-Z\d]{{{length - 4}}}|(?: [A-Z\d]{{4}}){{{groups}}}{' ' * bool(more)}[A-Z\d]{{{more}}})"
 
 
-# Digits, and Latin, Greek and Cyrillic letters with their accents.
-_IN_NAME = r"a-zA-Z0-9À-ÖØ-öø-ɏ̀-ԯ"
+# Digits, and Latin, Greek and Cyrillic letters with their accents. The JVM tests listed characters all at once, but
+# ranges one by one.
+_IN_NAME = rf"{string.ascii_letters}{string.digits}\u00c0-\u052f"
 IN_MAILBOX = f"[{_IN_NAME}_.%+-]"
 EMAIL = Format("email", rf"{IN_MAILBOX}++@[{_IN_NAME}.-]+\.(?:[A-Za-z]{{2,}}|[а-я]{{2,}})", _email_address)
 

@@ -13,6 +13,7 @@ Keys derived from the secret stand in the query plan, so guard plans and event l
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +36,7 @@ DATE_LAYOUTS = (
 )
 
 # A number or date is no part of a longer word or number, though a time (T12:00) or an extension (x12) may follow.
-_NUMBER_START = r"(?=[\dA-Z+(])(?<![A-Za-z\d])(?<!\d\.)"
+_NUMBER_START = rf"(?=[{string.digits}{string.ascii_uppercase}+(])(?<![A-Za-z\d])(?<!\d\.)"
 _NUMBER_END = r"(?:(?=T\d\d:|(?i:x|ext)\.? ?\d)|(?![A-Za-z\d]|\.\d))"
 _FOLD_LENGTH = 256
 
@@ -108,8 +109,8 @@ def pseudonymize(
     if not secret:
         raise ValueError("pseudonyms need a secret")
     formats = [EMAIL, *NUMBERS, *([date_format(date_layouts)] if date_layouts else [])]
-    any_number = "|".join(form.pattern for form in formats[1:])
-    start = f"(?=((?<!{IN_MAILBOX}){EMAIL.pattern}|{_NUMBER_START}(?:{any_number}){_NUMBER_END}))"
+    number = f"{_NUMBER_START}(?:{'|'.join(form.pattern for form in formats[1:])}){_NUMBER_END}"
+    start = f"(?=((?<!{IN_MAILBOX}){EMAIL.pattern}|{number}))"
     # A split gives no piece before a candidate at the very start, so the text begins with a space that is dropped.
     text = F.concat_ws("", F.lit(" "), "text")
 
@@ -118,4 +119,5 @@ def pseudonymize(
         replacements = F.transform(matches, lambda match: _replacement(match, formats, secret, inverse))
         return bind(pieces, lambda bound: _spliced(bound, replacements))
 
-    return with_fields(docs, bind(F.regexp_extract_all(text, F.lit(start), 1), rewrite))
+    all_matches, numbers = (F.regexp_extract_all(text, F.lit(pattern), 1) for pattern in (start, f"(?=({number}))"))
+    return with_fields(docs, bind(F.when(text.contains("@"), all_matches).otherwise(numbers), rewrite))
