@@ -1,7 +1,7 @@
 """Jobs that take in whatever has arrived in an inbox since their last run, and then stop.
 
 An inbox holds Parquet files of the input table's rows or, with ``raw``, the unpacked files or archives
-themselves.
+themselves. Many tasks share an unpacked file of over ``range_bytes``.
 """
 
 from __future__ import annotations
@@ -12,30 +12,43 @@ from pyspark.sql import functions as F
 from playmill.operators.totals import row_counts
 from playmill.plans.festival_index import WRITES_SCHEMA
 from playmill.plans.library import EVENTS_SCHEMA
-from playmill.sources.dump_lines import DUMP_LINES_SCHEMA, lines_of_files
+from playmill.sources.dump_lines import DUMP_LINES_SCHEMA
 from playmill.sources.store import OBJECTS_SCHEMA, objects_of_table
+from playmill.sources.text_chunks import RANGE_BYTES
 from playmill.streaming import library, listens, vectors
 from playmill.streaming.arrivals import arriving_objects, arriving_rows
 
 
-def _dump_lines(spark: SparkSession, inbox: str, files_per_batch: int | None, raw: bool) -> DataFrame:
-    if raw:
-        return lines_of_files(arriving_objects(spark, inbox, files_per_batch))
-    return arriving_rows(spark, inbox, DUMP_LINES_SCHEMA, files_per_batch)
-
-
 def follow_listens(
-    spark: SparkSession, inbox: str, output: str, files_per_batch: int | None = None, raw: bool = False
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    files_per_batch: int | None = None,
+    raw: bool = False,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Append the listens of newly arrived dump files to the table ``listens``."""
-    return row_counts(n_listens=listens.ingest_listens(_dump_lines(spark, inbox, files_per_batch, raw), output))
+    if raw:
+        taken = listens.ingest_files(arriving_objects(spark, inbox, files_per_batch), output, range_bytes)
+    else:
+        taken = listens.ingest_listens(arriving_rows(spark, inbox, DUMP_LINES_SCHEMA, files_per_batch), output)
+    return row_counts(n_listens=taken)
 
 
 def follow_play_counts(
-    spark: SparkSession, inbox: str, output: str, files_per_batch: int | None = None, raw: bool = False
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    files_per_batch: int | None = None,
+    raw: bool = False,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Add newly arrived dump files to the stored play counts."""
-    return row_counts(n_pairs=listens.count_plays(_dump_lines(spark, inbox, files_per_batch, raw), output))
+    if raw:
+        counts = listens.count_file_plays(arriving_objects(spark, inbox, files_per_batch), output, range_bytes)
+    else:
+        counts = listens.count_plays(arriving_rows(spark, inbox, DUMP_LINES_SCHEMA, files_per_batch), output)
+    return row_counts(n_pairs=counts)
 
 
 def follow_archives(

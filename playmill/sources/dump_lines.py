@@ -29,22 +29,34 @@ def read_dump_lines(
     """
     if is_table(path):
         return choose(read_parquet(spark, path, DUMP_LINES_SCHEMA))
-    chosen, is_huge = choose(read_dump_files(spark, path)), F.col("size_bytes") > range_bytes
-    lines = lines_of_files(chosen.where(~is_huge))
-    if chosen.where(is_huge).isEmpty():
-        return lines
-    return lines.union(range_lines(chosen.where(is_huge), range_bytes).select(*_dump_and_member(), "line_no", "line"))
+    return lines_in_ranges(choose(read_dump_files(spark, path)), range_bytes)
 
 
 def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``dump_name`` and ``member_path`` of every file, perhaps repeatedly, without reading any text."""
     if is_table(path):
         return read_parquet(spark, path, DUMP_LINES_SCHEMA).select("dump_name", "member_path")
-    return read_store(spark, path).select("*", *_dump_and_member())
+    return as_dump_files(read_store(spark, path))
+
+
+def as_dump_files(objects: DataFrame) -> DataFrame:
+    """Add ``dump_name`` and ``member_path`` to files keyed ``dump/member``."""
+    return objects.select("*", *_dump_and_member())
+
+
+def lines_in_ranges(objects: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The rows of :func:`lines_of_files`, with each file of over ``range_bytes`` shared by several tasks."""
+    if range_bytes < 1:
+        raise ValueError("a range must hold at least one byte")
+    is_huge = F.col("size_bytes") > range_bytes
+    lines = lines_of_files(objects.where(~is_huge))
+    if objects.where(is_huge).isEmpty():
+        return lines
+    return lines.union(range_lines(objects.where(is_huge), range_bytes).select(*_dump_and_member(), "line_no", "line"))
 
 
 def lines_of_files(objects: DataFrame) -> DataFrame:
-    """The lines of files keyed ``dump/member``. It needs no aggregate, so ``objects`` may be a stream."""
+    """The lines of files keyed ``dump/member``, each of which one task reads."""
 
     def read(stored: StoredObject) -> Iterator[dict[str, Any]]:
         with io.BufferedReader(stored.open()) as content:

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmill.plans import dumps, listens
 from playmill.scratch import checkpoint
+from playmill.sources import files
 from playmill.sources.archives import archive_lines
 from playmill.sources.batch_store import BatchStore, StoredTable, hashed
+from playmill.sources.dump_lines import as_dump_files, lines_in_ranges
 from playmill.sources.store import DAILY_DUMPS, LISTEN_ARCHIVE, key_between
+from playmill.sources.tables import write_table
+from playmill.sources.text_chunks import RANGE_BYTES
 from playmill.streaming.arrivals import catch_up, catch_up_by_batch
 
+_LISTENS_SCHEMA = f"dump_name string, member_path string, line_no bigint, {dumps.FLAT_LISTEN_SCHEMA}"
 _LEDGER_SCHEMA = """
     object_key string, status string, n_files bigint, n_listens bigint,
     first_listen timestamp_ntz, last_listen timestamp_ntz
@@ -25,6 +33,30 @@ def ingest_listens(lines: DataFrame, output: str) -> DataFrame:
     return lines.sparkSession.read.schema(flat.schema).parquet(path)
 
 
+def _file_listens(objects: DataFrame, range_bytes: int) -> DataFrame:
+    """The listens in a batch of unpacked files; those that are no listen files stay closed."""
+    return dumps.dump_listens(lines_in_ranges(as_dump_files(objects).where(dumps.is_listen_file()), range_bytes))
+
+
+def ingest_files(objects: DataFrame, output: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Append the listens in a stream of unpacked files to the table ``listens``, and return that table.
+
+    Many tasks share a file of over ``range_bytes``. Numbering its lines takes a running sum, which a stream cannot
+    hold, so each batch is a job of its own. It writes the partition ``batch=N``, and a replay replaces that.
+    """
+    spark, path = objects.sparkSession, f"{output}/listens"
+    if files.exists(spark, f"{path}/_spark_metadata"):
+        raise ValueError(f"the file log of {path} would hide new batches from its readers; choose another output")
+
+    def add(batch: DataFrame, number: int) -> None:
+        write_table(_file_listens(batch, range_bytes), path, f"batch={number}")
+
+    catch_up_by_batch(objects, output, add)
+    if not files.exists(spark, path):
+        return spark.createDataFrame([], _LISTENS_SCHEMA)
+    return spark.read.schema(_LISTENS_SCHEMA).parquet(path).drop("batch")
+
+
 def play_count_store(spark: SparkSession, output: str) -> BatchStore:
     """The store whose table ``counts`` :func:`count_plays` keeps current."""
 
@@ -36,12 +68,20 @@ def play_count_store(spark: SparkSession, output: str) -> BatchStore:
 
 def count_plays(lines: DataFrame, output: str) -> DataFrame:
     """Keep play counts per user and track current from a stream of dump lines, and return them."""
+    return _count(lines, output, dumps.dump_listens)
+
+
+def count_file_plays(objects: DataFrame, output: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """As :func:`count_plays` for a stream of unpacked files. Many tasks share a file of over ``range_bytes``."""
+    return _count(objects, output, partial(_file_listens, range_bytes=range_bytes))
+
 
+def _count(arrivals: DataFrame, output: str, listens_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     def add(batch: DataFrame, number: int) -> None:
-        play_count_store(batch.sparkSession, output).commit(number, counts=listens.play_counts(batch))
+        play_count_store(batch.sparkSession, output).commit(number, counts=listens.play_counts(listens_of(batch)))
 
-    catch_up_by_batch(dumps.dump_listens(lines), output, add)
-    return play_count_store(lines.sparkSession, output).read("counts")
+    catch_up_by_batch(arrivals, output, add)
+    return play_count_store(arrivals.sparkSession, output).read("counts")
 
 
 def archive_store(spark: SparkSession, output: str) -> BatchStore:

@@ -14,6 +14,7 @@ from playmill.sources import files
 from playmill.sources.batch_store import BatchStore
 from playmill.sources.dump_lines import DUMP_LINES_SCHEMA
 from playmill.sources.store import DAILY_DUMPS
+from playmill.streaming import listens as listen_streams
 from playmill.streaming.library import stored_likes, stored_playlists
 from playmill.streaming.listens import archive_store, play_count_store
 from tests.builders import at, library_log, listen_line, tar_bytes, write_files, zstd
@@ -64,6 +65,44 @@ def test_unpacked_files_can_be_followed_as_they_are(spark, tmp_path, inbox, outp
     assert_rows(taken, [(name, "2025/listens.jsonl", 2) for name in "ab"])
 
 
+def unpack(spark, folder, names):
+    """Write dumps of one long and one short listen file and a note each, and return their lines."""
+    long = [listen_line(f"zoé{n % 3}", "Marée", n) if n % 7 else "" for n in range(1, 40)]
+    members = {"a b/listens.jsonl": long, "listens.json": [listen_line("bo", "Ebb", 5)], "notes.txt": long}
+    contents = {(name, member): lines for name in names for member, lines in members.items()}
+    write_files(folder, {"/".join(key): "\n".join(lines) for key, lines in contents.items()})
+    rows = [(*key, number, line) for key, lines in contents.items() for number, line in enumerate(lines, 1)]
+    return spark.createDataFrame(rows, DUMP_LINES_SCHEMA)
+
+
+def test_files_read_in_ranges_are_taken_once_across_a_crash(spark, tmp_path, inbox, output, monkeypatch):
+    assert streams.follow_listens(spark, inbox, output, raw=True).first().n_listens == 0
+    lines, write_table = unpack(spark, tmp_path / "inbox", "ab"), listen_streams.write_table
+
+    def write_and_crash(*arguments):
+        write_table(*arguments)
+        raise RuntimeError("lost before the stream recorded the batch")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
+        patch.setattr(listen_streams, "write_table", write_and_crash)
+        streams.follow_listens(spark, inbox, output, files_per_batch=4, raw=True, range_bytes=1001)
+    streams.follow_listens(spark, inbox, output, files_per_batch=4, raw=True, range_bytes=1500)
+    assert_rows(spark.read.parquet(f"{output}/listens").drop("batch"), dumps.dump_listens(lines))
+
+
+def test_plays_are_counted_from_files_read_in_ranges(spark, tmp_path, inbox, output):
+    lines = unpack(spark, tmp_path / "inbox", "ab")
+    for _ in range(2):
+        streams.follow_play_counts(spark, inbox, output, raw=True, range_bytes=1500)
+    assert_rows(play_count_store(spark, output).read("counts"), listens.play_counts(dumps.dump_listens(lines)))
+
+
+def test_files_are_not_added_to_a_table_whose_log_would_hide_them(spark, inbox, output):
+    streams.follow_listens(spark, inbox, output)
+    with pytest.raises(ValueError, match="another output"):
+        streams.follow_listens(spark, inbox, output, raw=True)
+
+
 def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, inbox, output, monkeypatch):
     for name, seconds in [("a", 50), ("b", 10), ("c", 90)]:
         deliver(spark, inbox, dump(name, seconds), DUMP_LINES_SCHEMA)
