@@ -84,7 +84,7 @@ def search_festivals(
     embedded = festival_index.embed_questions(asked) if embed else asked
     stored = FestivalIndex(spark, index)
     if approximate:
-        found = festival_index.with_metadata(stored.nearest(embedded, k, visits), stored.vectors())
+        found = stored.described(stored.nearest(embedded, k, visits))
     else:
         found = festival_index.search(embedded, stored.vectors(), k)
     return row_counts(n_questions=asked, n_answered=write_table(found, output, "answers").where(F.col("rank") == 1))

@@ -104,6 +104,12 @@ class FestivalIndex:
         latest = self._store().read("quantizer").first()
         return (latest.filing, Quantizer.from_bytes(latest.data)) if latest else (None, None)
 
+    def _writes_of(self, wanted: DataFrame) -> DataFrame:
+        """The stored writes of each ``vector_id`` in a table, from the buckets of those ids alone."""
+        store, ids = self._store(), wanted.select("vector_id")
+        stored = store.segments("vectors", store.buckets_of("vectors", ids))
+        return stored.join(ids.distinct(), "vector_id", "left_semi")
+
     def upsert(self, writes: DataFrame) -> None:
         """Merge a batch of writes in; those with an unusable embedding are logged and replace nothing."""
         filing, quantizer = self._filing()
@@ -111,8 +117,7 @@ class FestivalIndex:
         rows = {"vectors": valid(writes), "log": writes.select("vector_id", "write_seq", _fault().alias("fault"))}
         if quantizer:
             offered = rows["vectors"] = checkpoint(latest_writes(rows["vectors"]))
-            stored = store.segments("vectors", store.buckets_of("vectors", offered))
-            replaced = latest_writes(stored.join(offered.select("vector_id"), "vector_id", "left_semi"))
+            replaced = latest_writes(self._writes_of(offered))
             rows[f"cells_{filing}"] = cell_index.entries(quantizer, _changes(offered, replaced))
         store.commit(store.next_batch(), **rows)
 
@@ -139,6 +144,12 @@ class FestivalIndex:
         cells = cell_index.CellIndex(quantizer, partial(self._store(filing).segments, f"cells_{filing}"))
         return cells.search(_as_queries(questions), k, visits).toDF(*_ANSWER)
 
+    def described(self, answers: DataFrame) -> DataFrame:
+        """Add the current metadata of the festivals found. No embedding is read, and no bucket without one of them."""
+        answers = checkpoint(answers)
+        current = F.max_by("metadata", "write_seq").alias("metadata")
+        return with_metadata(answers, checkpoint(self._writes_of(answers).groupBy("vector_id").agg(current)))
+
     def vectors(self) -> DataFrame:
         """The current write of each id."""
         return self._store().read("vectors")

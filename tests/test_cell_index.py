@@ -79,6 +79,20 @@ def test_a_search_reads_only_the_cell_that_it_visits(spark, changed, tmp_path):
     assert found.collect() == [(0, 1, "100", pytest.approx(1))]
 
 
+def test_answers_get_current_metadata_from_their_own_buckets_alone(spark, tmp_path):
+    index = FestivalIndex(spark, str(tmp_path))
+    for ids, write_seq, name in [(range(200), 10, "first"), ([7], 20, "current"), ([7], 15, "late")]:
+        metadata = F.expr(f"named_struct('nom', '{name}', 'dates', 'd', 'lieu', 'l', 'billetterie', 'b', 'text', 't')")
+        index.upsert(writes_of(spark, ids, write_seq, near_topics(len(ids))).withColumn("metadata", metadata))
+    (own_bucket,) = (folder.name for folder in tmp_path.glob("batch-*1/vectors/bucket=*"))
+    for file in tmp_path.glob("*/vectors/*/*.parquet"):
+        if file.parent.name != own_bucket:
+            file.write_bytes(b"unreadable")
+    answers = spark.range(2).selectExpr("id question_id", "1 rank", "'007' vector_id", "0.5D score")
+    assert sorted(index.described(answers).collect()) == [(n, 1, "007", 0.5, "current", *"dlbt") for n in range(2)]
+    assert index.described(answers.limit(0)).collect() == []
+
+
 def test_an_empty_index_stays_unfiled_and_answers_nothing(spark, tmp_path):
     index = FestivalIndex(spark, str(tmp_path))
     index.file_in_cells()
