@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -62,13 +62,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(own_folder, True)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
+def checkpoint(frame: DataFrame, writer_options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``frame`` once into a table in the shared folder and return it without its lineage.
 
     Readers of a table skip the columns they do not need, and Spark weighs a broadcast by its measured size.
     """
     path = scratch_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
+    frame.write.options(**(writer_options or {})).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
