@@ -20,10 +20,8 @@ from playmill.scratch import checkpoint, scratch_scope
 from playmill.session import allow_hot_key_splits
 
 # The shuffles behind an intermediate table can be as large as the corpus, and its hashes fit no dictionary.
-_SCRATCH_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "parquet.enable.dictionary": "false",
-}
+_SCRATCH_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITER_OPTIONS = {"parquet.enable.dictionary": "false"}
 
 # A task works on this much text at a time, so that its temporary arrays stay in the processor's cache.
 _SLICE_BYTES = 1 << 19
@@ -41,7 +39,7 @@ def materialize(frame: DataFrame, settings: Mapping[str, str] | None = None) ->
     try:
         for name, value in wanted.items():
             spark.conf.set(name, value)
-        return checkpoint(frame)
+        return checkpoint(frame, _WRITER_OPTIONS)
     finally:
         for name, value in earlier.items():
             if value is None:
