@@ -105,17 +105,19 @@ class BoundedTile:
     def _within_bounds(
         self, bounds: _Bounds, rows: np.ndarray, floors: np.ndarray, item_floors: np.ndarray | None
     ) -> Pairs:
-        table = self._masked(bounds.leading_products(rows), rows)
+        # Seeds are picked before the rests are added, as long items with nothing in common have high bounds.
+        table = self._masked(bounds.leading_products(rows, with_rests=item_floors is not None), rows)
         least = bounds.in_own_units(floors)
         if item_floors is None:
             seeds = _promising_columns(table, min(2 * self._k, len(self._items)))
+            bounds.add_rests(table, rows)
             scores = bounds.completed(table, rows, np.arange(len(rows)).repeat(seeds.shape[1]), seeds.ravel())
             least = np.maximum(least, np.sort(scores.reshape(seeds.shape))[:, -self._k] - 2 * bounds.error)
-            item_least, is_open = np.full(len(self._items), np.inf), table >= bounds.needed(rows, least, 0)
+            item_least, is_open = np.full(len(self._items), np.inf), table >= least[:, None]
             self._n_scored += seeds.size
         else:
             item_least = bounds.in_own_units(item_floors)
-            is_open = (table >= bounds.needed(rows, least, 0)) | (table >= bounds.needed(rows, 0, item_least))
+            is_open = (table >= least[:, None]) | (table >= item_least)
 
         row, item = np.divmod(np.flatnonzero(is_open), len(self._items))
         is_crowded = np.bincount(row, minlength=len(rows)) > _CROWDED_SHARE * len(self._items)
@@ -171,21 +173,31 @@ class _Bounds:
             leading = leading + queries[:, more] @ items[:, more].T
             if np.mean(leading + np.outer(_rest(queries, head), _rest(items, head)) >= least) <= _WANTED_SHARE:
                 break
-        self._heads = [side[:, :head].copy() for side in self._sides]
-        self._tails = [side[:, head:].copy() for side in self._sides]
-        self._rests = [_rest(side, head) for side in self._sides]
-
-    def leading_products(self, rows: np.ndarray) -> np.ndarray:
-        """The products of some queries with all items, over the leading dimensions."""
-        return self._heads[0][rows] @ self._heads[1].T
-
-    def needed(self, rows: np.ndarray, least: np.ndarray | int, item_least: np.ndarray | int) -> np.ndarray:
-        """The leading products below which no rest can lift a pair to the sum of its two floors."""
-        of_queries = np.array(np.broadcast_arrays(least, 1, -self._rests[0][rows]), np.float32)
-        return of_queries.T @ np.array(np.broadcast_arrays(1, item_least, self._rests[1]), np.float32)
+        # As one more dimension, the length of the rest turns the heads' product into the bound. The tails take it back.
+        rests = [_rest(side, head) for side in self._sides]
+        self._heads = [np.c_[side[:, :head], rest] for side, rest in zip(self._sides, rests)]
+        self._tails = [np.c_[side[:, head:], sign * rest] for side, rest, sign in zip(self._sides, rests, (1, -1))]
+        self._table = np.empty((0, len(items)), np.float32)
+
+    def leading_products(self, rows: np.ndarray, with_rests: bool) -> np.ndarray:
+        """Some queries times all items over the leading dimensions, or ``with_rests`` the bounds on their scores.
+
+        The next call writes over the same table.
+        """
+        if len(self._table) < len(rows):
+            self._table = np.empty((len(rows), self._table.shape[1]), np.float32)
+        queries = self._heads[0][rows]
+        queries[:, -1] *= with_rests
+        return np.matmul(queries, self._heads[1].T, out=self._table[: len(rows)])
+
+    def add_rests(self, table: np.ndarray, rows: np.ndarray) -> None:
+        """Raise leading products to their bounds, row by row so that no second table is needed."""
+        item_rests = self._heads[1][:, -1].copy()
+        for products, rest in zip(table, self._heads[0][rows, -1]):
+            products += rest * item_rests
 
     def completed(self, table: np.ndarray, rows: np.ndarray, row: np.ndarray, item: np.ndarray) -> np.ndarray:
-        """The whole products for some cells of a table of leading products."""
+        """The whole products for some cells of a table of bounds."""
         return table[row, item] + pair_products(self._tails[0], rows[row], self._tails[1], item)
 
 
