@@ -1,13 +1,16 @@
 """The exact nearest neighbours of all vectors of a table among each other.
 
-A cosine is the same in both directions, so two blocks meet in one tile only, which serves both. The floors for its
-bounds come from an approximate graph; as they are nearly the final scores, a tile scores and emits very few pairs.
+A cosine is the same in both directions, so two blocks meet in one tile only, which serves both, and a block meets
+itself as two halves. The floors for the bounds come from an approximate graph; as they are nearly the final scores, a
+tile scores and emits very few pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,8 @@ from playmill.operators.score_bounds import BoundedTile, Pairs
 
 # Covers the single precision of the graph's scores.
 _SLACK = 1e-6
+# Halving stops at this many vectors, where preparing the bounds again would cost more than it saves.
+_SMALLEST_PART = 10_000
 
 
 def all_neighbors(items: DataFrame, search: DenseSearch) -> DataFrame:
@@ -55,26 +60,63 @@ def _in_mutual_tiles(items: DataFrame, search: DenseSearch, n_values: int) -> Da
         .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
         .withColumn("task", (F.col("tile") % MAX_TASKS).cast("int"))
     )
-    options = search.k, search.decimals, search.scored_pairs
+    meeting = Meeting(search.k, search.decimals, search.scored_pairs)
     found = (
         task_per_block(tiles, "task", n_blocks * (n_blocks + 1) // 2)
         .groupBy("task", "tile")
-        .applyInArrow(lambda tile: _search_tile(tile, *options), "query_id long, item_id long, score double")
+        .applyInArrow(lambda tile: _search_tile(tile, meeting), "query_id long, item_id long, score double")
     )
     return search.ranked(found)
 
 
-def _search_tile(tile: pa.Table, k: int, decimals: int, scored_pairs: Accumulator | None) -> pa.Table:
-    blocks = [tile[name][0] for name in ("block", "partner")]
-    sides = [tile.filter(pc.equal(tile["block"], block)).sort_by("item_id") for block in blocks]
-    ids, found = [side["item_id"].to_numpy() for side in sides], []
+class Block(NamedTuple):
+    """Items in the order of their ``ids``, with their unit ``vectors`` and their ``floors``."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    floors: np.ndarray
+
+    @classmethod
+    def of(cls, items: pa.Table) -> Block:
+        items = items.sort_by("item_id")
+        floors = items["floor"].fill_null(-np.inf).to_numpy()
+        return cls(items["item_id"].to_numpy(), unit_rows(to_matrix(items["vector"])), floors)
+
+    def halves(self) -> list[Block]:
+        return [Block(*columns) for columns in zip(*(np.array_split(column, 2) for column in self))]
+
+    def named(self, pairs: Pairs, other: Block) -> Pairs:
+        """Pairs of rows of this block and another, as pairs of ids."""
+        return Pairs(self.ids[pairs.query], other.ids[pairs.item], pairs.score.clip(-1, 1))
+
+
+class Meeting(NamedTuple):
+    """Finds pairs of ids, among them every item's ``k`` best that reach its floor."""
+
+    k: int
+    decimals: int
+    scored_pairs: Accumulator | None = None
+    smallest_part: int = _SMALLEST_PART
+
+    def between(self, left: Block, right: Block) -> Iterator[Pairs]:
+        forward, backward = self._tile(left, right, np.empty(0, np.int64)).mutual_best(left.floors, right.floors)
+        yield from (left.named(forward, right), right.named(backward, left))
+
+    def within(self, block: Block) -> Iterator[Pairs]:
+        """Only inside the smallest parts is a pair looked at from both of its sides."""
+        if (size := len(block.ids)) <= self.smallest_part:
+            yield block.named(self._tile(block, block, np.arange(size) * (size + 1)).best(block.floors), block)
+            return
+        left, right = block.halves()
+        yield from (*self.between(left, right), *self.within(left), *self.within(right))
+
+    def _tile(self, left: Block, right: Block, barred: np.ndarray) -> BoundedTile:
+        return BoundedTile(left.vectors, right.vectors, barred, self.k, self.decimals, self.scored_pairs)
+
+
+def _search_tile(tile: pa.Table, meeting: Meeting) -> pa.Table:
+    numbers = {tile[name][0].as_py() for name in ("block", "partner")}
+    sides, found = [tile.filter(pc.equal(tile["block"], number)) for number in sorted(numbers)], []
     if all(map(len, sides)):
-        floors = [side["floor"].fill_null(-np.inf).to_numpy() for side in sides]
-        is_diagonal = blocks[0] == blocks[1]
-        themselves = np.arange(len(ids[0]) * is_diagonal) * (len(ids[0]) + 1)
-        vectors = (unit_rows(to_matrix(side["vector"])) for side in sides)
-        bounded = BoundedTile(*vectors, themselves, k, decimals, scored_pairs)
-        directions = [bounded.best(floors[0])] if is_diagonal else bounded.mutual_best(*floors)
-        for pairs, own, other in zip(directions, ids, ids[::-1]):
-            found.append(Pairs(own[pairs.query], other[pairs.item], pairs.score.clip(-1, 1)))
-    return pa.table(list(Pairs.joined(found)), names=["query_id", "item_id", "score"])
+        found = list((meeting.within if len(sides) == 1 else meeting.between)(*map(Block.of, sides)))
+    return pa.table(list(Pairs.joined(found).best(meeting.k, meeting.decimals)), names=["query_id", "item_id", "score"])

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from playmill.functions.vectors import to_matrix, unit_rows
 from playmill.models.als import fit_als
 from playmill.operators.dense_search import DenseSearch
-from playmill.operators.mutual_search import all_neighbors
+from playmill.operators.mutual_search import Block, Meeting, all_neighbors
 from playmill.operators.neighbor_descent import NeighborDescent
-from playmill.operators.score_bounds import BoundedTile
+from playmill.operators.score_bounds import BoundedTile, Pairs
 from playmill.queries.inputs import matrix_of
 from playmill.scratch import checkpoint, scratch_folder
 from tests.comparison import assert_rows
@@ -82,6 +82,20 @@ def test_a_tile_gives_the_best_pairs_in_both_directions(scale, n_items):
     assert [list(zip(pairs.query, pairs.item)) for pairs in found] == [best(scores), best(scores), best(scores.T)]
 
 
+@pytest.mark.parametrize("smallest_part", [1, 7, 100, 1000])
+@pytest.mark.parametrize("known_floors", [0.0, 0.5, 1.0])
+def test_a_block_that_meets_itself_in_halves_gives_the_best_pairs(smallest_part, known_floors):
+    chance = np.random.default_rng(smallest_part)
+    vectors = awkward_vectors(chance, 301)
+    scores = cosines_of(vectors)
+    floors = np.where(chance.random(301) < known_floors, best_scores(scores, 4)[:, -1], -np.inf)
+    parts = Meeting(4, 9, smallest_part=smallest_part).within(Block(np.arange(301) * 2, unit_rows(vectors), floors))
+    found = Pairs.joined(list(parts))
+    assert len(set(zip(found.query, found.item))) == len(found.query)
+    expected = np.argsort(-scores.round(9), axis=1, kind="stable")[:, :4]
+    assert np.array_equal(found.best(4, 9).item.reshape(-1, 4), expected * 2)
+
+
 def test_values_beyond_single_precision_do_not_overflow_the_bounds():
     queries, items = (awkward_vectors(np.random.default_rng(n), n, 1e45) for n in (300, 900))
     found = BoundedTile(queries, items, np.empty(0, int), 5, 12).best(np.full(300, -np.inf))
