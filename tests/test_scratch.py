@@ -34,6 +34,13 @@ def test_a_checkpoint_outlives_the_shuffles_that_made_it(spark):
     assert sorted(row.id for row in frame.collect()) == list(range(3, 13))
 
 
+def test_a_table_that_was_made_elsewhere_is_not_discarded(spark):
+    table = scratch.checkpoint(spark.range(3))
+    with pytest.raises(ValueError, match="checkpoint_and_release"):
+        scratch.discard(table)
+    assert table.count() == 3
+
+
 def test_a_scope_releases_its_own_tables_and_no_others(spark):
     def tables():
         return files.matching(spark, f"{scratch.shared_folder(spark)}/{{table,scope}}-*")
