@@ -13,13 +13,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playmill.functions.vectors import from_matrix, from_packed, to_matrix, to_packed, unit_rows
-from playmill.operators.dense_search import BLOCK_VALUES, DenseSearch
-from playmill.operators.partitioning import fan_out
-from playmill.operators.quantizer import STRETCH, Quantizer
+from playmill.operators.dense_search import DenseSearch
+from playmill.operators.partitioning import MAX_TASKS, block_of, task_per_block
+from playmill.operators.quantizer import Quantizer
 from playmill.operators.ranking import top_k
 from playmill.scratch import checkpoint
 
@@ -27,6 +27,9 @@ ENTRIES_SCHEMA = "cell int, item_id string, version bigint, code array<tinyint>,
 
 _VISITS_PER_ROOT = 3.5
 _SHORTLIST_FACTOR = 8
+# Vector values on each side of a tile in which shortlists are scored. It holds no table of scores, so it can be large.
+_RESCORED_VALUES = 32_000_000
+_PAIRS_AT_ONCE = 1024
 
 
 def entries(quantizer: Quantizer, changes: DataFrame) -> DataFrame:
@@ -48,13 +51,13 @@ def latest_entries(stored: DataFrame) -> DataFrame:
 
 
 def _search_by_codes(quantizer: Quantizer, k: int) -> DenseSearch:
-    """A search in which items travel as codes and are decoded in the tile."""
+    """A search in which items travel as codes and are decoded in the tile, cell by cell."""
 
     def decoded(items: pa.Table) -> np.ndarray:
         codes = pc.list_flatten(items["vector"]).to_numpy().view(np.uint8).reshape(len(items), -1)
-        return quantizer.decode(items["shard"].to_numpy(), codes).astype(np.float64)
+        return quantizer.decode(items["cell"].to_numpy(), codes).astype(np.float64)
 
-    return DenseSearch(k, block_values=BLOCK_VALUES // STRETCH, item_matrix=decoded)
+    return DenseSearch(k, item_matrix=decoded)
 
 
 @dataclass(frozen=True)
@@ -77,13 +80,14 @@ class CellIndex:
         def route(vectors: pa.Array) -> pa.Array:
             return from_matrix(quantizer.nearest_cells(to_matrix(vectors), visits))
 
-        routed = checkpoint(queries.withColumn("route", route("vector"))).withColumn("shard", F.explode("route"))
-        stored = self.read([row.shard for row in routed.select("shard").distinct().collect()])
+        routed = checkpoint(queries.withColumn("route", route("vector")))
+        stored = self.read([cell for (cell,) in routed.select(F.explode("route")).distinct().collect()])
         live = checkpoint(latest_entries(stored.drop("vector")).where(F.col("code").isNotNull()))
         by_codes = _search_by_codes(quantizer, _SHORTLIST_FACTOR * k)
-        shortlist = by_codes.run(routed, live.selectExpr("cell shard", "item_id", "code vector"))
+        shortlist = by_codes.visit(routed, live.selectExpr("cell", "item_id", "code vector"))
         vectors = stored.where(F.col("vector").isNotNull()).join(live, ["item_id", "version"], "left_semi")
-        found = checkpoint(_rescored(shortlist, queries, vectors, k))
+        blocks = (side.count() * quantizer.centres.shape[1] // _RESCORED_VALUES + 1 for side in (routed, live))
+        found = checkpoint(DenseSearch(k).ranked(_rescored(shortlist, queries, vectors, *blocks)))
         if visits >= n_cells:
             return found
 
@@ -94,19 +98,37 @@ class CellIndex:
         return found.join(full, "query_id", "left_semi").union(self.search(checkpoint(short), k, 4 * visits))
 
 
-def _rescored(shortlist: DataFrame, queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
+def _rescored(
+    shortlist: DataFrame, queries: DataFrame, items: DataFrame, query_blocks: int, item_blocks: int
+) -> DataFrame:
+    """The true cosines of the shortlisted pairs. A vector travels once to each tile that needs it, not once a pair."""
+
     @F.arrow_udf("binary")
     def direction(vectors: pa.Array) -> pa.Array:
         return to_packed(unit_rows(to_matrix(vectors)).astype(np.float32))
 
-    @F.arrow_udf("double")
-    def cosine(asked: pa.Array, offered: pa.Array) -> pa.Array:
-        return pa.array(np.einsum("pd,pd->p", from_packed(asked), from_packed(offered), dtype=np.float64).clip(-1, 1))
-
-    scored = (
-        fan_out(shortlist.select("query_id", "item_id"))
-        .join(items.select("item_id", direction("vector").alias("offered")), "item_id")
-        .join(queries.select("query_id", direction("vector").alias("asked")), "query_id")
-        .select("query_id", "item_id", cosine("asked", "offered").alias("score"))
-    )
-    return DenseSearch(k).ranked(scored)
+    def with_directions(wanted: DataFrame, vectors: DataFrame, key: str) -> GroupedData:
+        joined = wanted.join(vectors.select(key, direction("vector").alias("direction")), key)
+        # A fresh alias keeps the two sides of the cogroup apart, as both come from one table.
+        dealt = joined.withColumns({"task": (F.col("tile") % MAX_TASKS).cast("int"), "tile": F.col("tile")})
+        return task_per_block(dealt, "task", query_blocks * item_blocks).groupBy("task", "tile")
+
+    tile = block_of("query_id", query_blocks).cast("long") * item_blocks + block_of("item_id", item_blocks)
+    pairs = checkpoint(shortlist.select(tile.alias("tile"), "query_id", "item_id"))
+    lists = pairs.groupBy("tile", "query_id").agg(F.collect_list("item_id").alias("item_ids"))
+    offered = with_directions(pairs.select("tile", "item_id").distinct(), items, "item_id")
+    schema = "query_id {query_id}, item_id {item_id}, score double".format(**dict(pairs.dtypes))
+    tiles = with_directions(lists, queries, "query_id").cogroup(offered)
+    return tiles.applyInArrow(lambda asked_tile, offered_tile: _cosines(asked_tile, offered_tile), schema)
+
+
+def _cosines(asked: pa.Table, offered: pa.Table) -> pa.Table:
+    item_ids = pc.list_flatten(asked["item_ids"])
+    rows = np.repeat(np.arange(len(asked)), pc.list_value_length(asked["item_ids"]).to_numpy())
+    partners, right = pc.index_in(item_ids, offered["item_id"]).to_numpy(), from_packed(offered["direction"])
+    scores = np.empty(len(rows))
+    for first in range(0, len(rows), _PAIRS_AT_ONCE):
+        own = rows[some := slice(first, first + _PAIRS_AT_ONCE)]
+        left = from_packed(asked["direction"][own[0] : own[-1] + 1])
+        scores[some] = np.einsum("pd,pd->p", left[own - own[0]], right[partners[some]], dtype=np.float64)
+    return pa.table({"query_id": asked["query_id"].take(rows), "item_id": item_ids, "score": scores.clip(-1, 1)})

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmill.functions.vectors import from_matrix, unit_rows
+from playmill.operators import cell_index
 from playmill.operators.quantizer import Quantizer
 from playmill.plans import festival_index
 from playmill.plans.festival_index import DIMENSIONS, WRITES_SCHEMA, FestivalIndex
@@ -61,6 +62,23 @@ def test_a_search_after_upserts_fits_nothing_and_finds_only_current_vectors(spar
     assert festival_index.recall(answers, exact).first() == (len(asked), pytest.approx(recall))
 
 
+def test_shortlists_are_scored_without_a_copy_of_the_vectors_for_each_pair(spark, changed, monkeypatch):
+    index, _, current = changed
+    sent, deal = [], cell_index.task_per_block
+
+    def note_the_rows(side, *arguments):
+        sent.append(side.count())
+        return deal(side, *arguments)
+
+    monkeypatch.setattr(cell_index, "task_per_block", note_the_rows)
+    monkeypatch.setattr(cell_index, "_RESCORED_VALUES", 150 * DIMENSIONS)
+    rows = sorted(index.nearest(questions_of(spark, current), visits=100).collect())
+    scores = unit_rows(current.astype(float)) @ unit_rows(current.astype(float)).T
+    assert len(sent) == 2 and max(sent) <= 2 * len(current)
+    assert [int(row.vector_id) for row in rows[::5]] == list(range(len(current)))
+    assert all(row.score == pytest.approx(scores[row.question_id, int(row.vector_id)], abs=1e-6) for row in rows)
+
+
 def test_a_list_is_filled_from_further_cells(spark, changed):
     index, _, current = changed
     assert index.nearest(questions_of(spark, current[:1]), k=300, visits=5).count() == len(current)
