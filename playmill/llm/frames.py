@@ -17,10 +17,9 @@ from pyspark.sql.types import StructType
 from playmill.llm.arrays import offsets_of, stretches
 from playmill.operators.partitioning import MAX_TASKS, cores
 from playmill.scratch import checkpoint, scratch_scope
-from playmill.session import allow_hot_key_splits
+from playmill.session import FREE_SHUFFLES, allow_hot_key_splits, configured
 
-# The shuffles behind an intermediate table can be as large as the corpus, and its hashes fit no dictionary.
-_SCRATCH_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The hashes in an intermediate table fit no dictionary.
 _WRITER_OPTIONS = {"parquet.enable.dictionary": "false"}
 
 # A task works on this much text at a time, so that its temporary arrays stay in the processor's cache.
@@ -33,19 +32,9 @@ BROADCAST_KEYS = 1_000_000
 
 def materialize(frame: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``frame`` into the shared folder, under any further ``settings``, and free its shuffle files."""
-    spark, wanted = frame.sparkSession, {**_SCRATCH_SETTINGS, **(settings or {})}
-    allow_hot_key_splits(spark)
-    earlier = {name: spark.conf.get(name, None) for name in wanted}
-    try:
-        for name, value in wanted.items():
-            spark.conf.set(name, value)
+    allow_hot_key_splits(frame.sparkSession)
+    with configured(frame.sparkSession, {**FREE_SHUFFLES, **(settings or {})}):
         return checkpoint(frame, _WRITER_OPTIONS)
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What a piece of work leaves in the shared folder."""
+"""What a piece of work leaves on disk."""
 
 from pathlib import Path
 from urllib.parse import urlparse
@@ -8,3 +8,8 @@ from playmill.scratch import shared_folder
 
 def shared_paths(spark, pattern):
     return set(Path(urlparse(shared_folder(spark)).path).rglob(pattern))
+
+
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
