@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from playmill.llm.arrays import offsets_of, stretches
 from playmill.operators.partitioning import MAX_TASKS, cores
 from playmill.scratch import checkpoint, scratch_scope
-from playmill.session import FREE_SHUFFLES, allow_hot_key_splits, configured
+from playmill.session import FREE_SHUFFLES, allow_hot_key_splits, configured, trim_driver_memory
 
 # The hashes in an intermediate table fit no dictionary.
 _WRITER_OPTIONS = {"parquet.enable.dictionary": "false"}
@@ -33,6 +33,7 @@ BROADCAST_KEYS = 1_000_000
 def materialize(frame: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``frame`` into the shared folder, under any further ``settings``, and free its shuffle files."""
     allow_hot_key_splits(frame.sparkSession)
+    trim_driver_memory(frame.sparkSession)
     with configured(frame.sparkSession, {**FREE_SHUFFLES, **(settings or {})}):
         return checkpoint(frame, _WRITER_OPTIONS)
 

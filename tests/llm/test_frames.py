@@ -1,5 +1,8 @@
 """Intermediate tables of the corpus operators."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 
 from playmill.llm import frames
@@ -21,3 +24,28 @@ def test_only_the_intermediate_table_is_written_without_a_dictionary(spark, monk
     monkeypatch.setattr(frames, "checkpoint", beside_another_write)
     assert not has_dictionary(frames.materialize(repeated))
     assert has_dictionary(*written_meanwhile)
+
+
+def test_a_step_gives_back_the_native_memory_that_the_driver_has_freed(spark):
+    status = Path(f"/proc/{spark.sparkContext._gateway.proc.pid}/status")
+    platform, piece_bytes = spark._jvm.org.apache.spark.unsafe.Platform, 120_000
+
+    def resident_mb():
+        return int(re.search(r"RssAnon:\s+(\d+)", status.read_text())[1]) / 1000
+
+    def released_mb():
+        """Free 108 MB in pieces. Every tenth piece stays, so that the allocator cannot shrink by itself."""
+        pieces = [platform.allocateMemory(piece_bytes) for _ in range(1000)]
+        for piece in pieces:
+            platform.copyMemory(None, pieces[0], None, piece, piece_bytes)
+        for piece in set(pieces) - set(pieces[::10]):
+            platform.freeMemory(piece)
+        before = resident_mb()
+        frames.materialize(spark.range(1, numPartitions=1))
+        after = resident_mb()
+        for piece in pieces[::10]:
+            platform.freeMemory(piece)
+        return before - after
+
+    frames.materialize(spark.range(1, numPartitions=1))
+    assert sorted(released_mb() for _ in range(3))[1] > 50
