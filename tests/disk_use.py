@@ -1,5 +1,7 @@
 """What a piece of work leaves on disk."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -13,3 +15,19 @@ def shared_paths(spark, pattern):
 def shuffle_files(spark):
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
     return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
+def bytes_written_by(spark, work):
+    """The result of ``work``, and the size of its shuffle files and intermediate tables.
+
+    The files are watched while it runs, as Spark may remove a used shuffle at any time.
+    """
+    before, sizes, is_done = shuffle_files(spark) | shared_paths(spark, "part-*"), {}, False
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(work)
+        while not is_done:
+            is_done = bool(wait([running], timeout=0.05).done)
+            for path in (shuffle_files(spark) | (shared_paths(spark, "part-*") if is_done else set())) - before:
+                with suppress(FileNotFoundError):
+                    sizes[path] = path.stat().st_size
+    return running.result(), sum(sizes.values())

@@ -13,6 +13,7 @@ from playmill.operators.score_bounds import BoundedTile, Pairs
 from playmill.queries.inputs import matrix_of
 from playmill.scratch import checkpoint, scratch_folder
 from tests.comparison import assert_rows
+from tests.disk_use import bytes_written_by
 from tests.test_search import best_of, vector_frame
 
 
@@ -142,6 +143,16 @@ def test_the_graph_finds_most_neighbours_for_work_that_grows_almost_linearly(spa
     assert pairs_scored(vectors) < 7 * pairs_scored(vectors[::4])
 
 
+def test_the_graph_does_not_shuffle_a_vector_for_every_group_that_it_sits_in(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "64"})
+    chance = np.random.default_rng(5)
+    vectors = chance.normal(size=(20, 1024)).repeat(30, axis=0) + chance.normal(size=(600, 1024))
+    items, scores = checkpoint(vector_frame(spark, vectors, "item_id")), cosines_of(vectors)
+    found, size = bytes_written_by(spark, lambda: NeighborDescent(10).neighbors(items))
+    assert np.mean(listed_scores(found, scores, 10) >= best_scores(scores, 10)[:, -1:] - 1e-6) >= 0.9
+    assert size < 20 * 4 * vectors.size
+
+
 def test_mutual_tiles_with_copies_zeros_and_shards(spark, like_a_cluster):
     vectors, few = awkward_vectors(np.random.default_rng(3), 240), np.array([[1.0, 0.0], [1.0, 1.0]])
     items = vector_frame(spark, vectors, "item_id").union(
