@@ -8,7 +8,7 @@ import pytest
 from playmill import scratch
 from playmill.models import sequence
 from playmill.models.als import AlsSettings, solve_als
-from playmill.operators import dense_search, factorization, partitioning
+from playmill.operators import dense_search, factorization, mutual_search, partitioning
 from playmill.operators.dense_search import DenseSearch
 from playmill.operators.factorization import BlockedMatrix
 from tests.disk_use import shared_paths, shuffle_files
@@ -65,6 +65,16 @@ def test_a_search_in_waves_gives_the_same_lists(spark, monkeypatch, cosine):
     assert len(released) > 1
 
 
+def test_mutual_tiles_in_waves_give_the_lists_of_the_plain_search(spark, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(40, 4)).tolist()
+    items = scratch.checkpoint(spark.createDataFrame(list(enumerate(vectors)), "item_id long, vector array<float>"))
+    plain = sorted(DenseSearch(3, cosine=True).neighbors(items).collect())
+    use_small_waves(monkeypatch)
+    released = note_released_tasks(monkeypatch, mutual_search)
+    assert sorted(mutual_search.all_neighbors(items, DenseSearch(3, cosine=True, block_values=32)).collect()) == plain
+    assert len(released) == 3
+
+
 def test_sessions_dealt_in_waves_teach_the_same_and_leave_only_results(spark, monkeypatch, plays):
     monkeypatch.setattr(sequence, "_BLOCK_PLAYS", 34)
     before = shared_paths(spark, "part-*")
