@@ -5,16 +5,17 @@ where ``W`` is the inverse of ``Y'CY`` plus the regularization. The score of a t
 ``confidence * y' W t`` for each heard track.
 
 A long library is cut into pieces. Their shares of ``Y'CY`` are added up first, so no task holds a whole library.
+All that a piece needs reaches it in one shuffle, and the vectors are not stored or shuffled again after it.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmill.functions.vectors import or_empty, to_matrix
+from playmill.functions.vectors import to_matrix
 from playmill.models.factors import FactorModel
 from playmill.operators.partitioning import block_of, fan_out, join_summary
 from playmill.operators.ranking import SCORE_DECIMALS, score_level
@@ -24,6 +25,7 @@ from playmill.scratch import checkpoint
 
 PIECE_CELLS = 4096
 
+_PIECE = ["user_id", "piece", "n_cells"]
 _PART = pa.struct({"rank": pa.int32(), "cell": pa.int32(), "contribution": pa.float64(), "total": pa.float64()})
 
 
@@ -36,25 +38,35 @@ def _extra_weight(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return vectors.T @ ((weights - 1) * vectors)
 
 
-def _pieces(cells: DataFrame, model: FactorModel, piece_cells: int) -> DataFrame:
-    """Each user's ``cells`` with their vectors, in pieces. Those of a long library carry its whole ``extra`` weight."""
+def _pieces(cells: DataFrame, lists: DataFrame, model: FactorModel, piece_cells: int) -> DataFrame:
+    """Each user's ``cells`` in pieces, and in every piece the user's ``picks``, both with their vectors.
+
+    The pieces of a long library carry its whole ``extra`` weight.
+    """
 
     @F.arrow_udf("array<double>")
     def extra_weight(pieces: pa.Array) -> pa.Array:
         return pa.array([_extra_weight(*_vectors_and_weights(own)).ravel() for own in pieces], pa.list_(pa.float64()))
 
-    sizes = cells.groupBy("user_id").agg(F.count("*").alias("n_cells"))
+    sizes = checkpoint(cells.groupBy("user_id").agg(F.count("*").alias("n_cells")))
+    n_pieces = F.ceil(F.col("n_cells") / piece_cells).cast("int")
+
+    def in_every_piece(rows: DataFrame) -> DataFrame:
+        return rows.join(sizes, "user_id").withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+
+    def gathered(rows: DataFrame, *more: Column) -> DataFrame:
+        return fan_out(rows, *_PIECE).groupBy(*_PIECE).agg(F.sort_array(F.collect_list("cell")).alias("cells"), *more)
+
     cell = F.struct("track_id", "play_count", confidence().alias("confidence"), "factors")
-    dealt = (
-        join_summary(cells, sizes, "user_id")
-        .join(model.tracks, "track_id")
-        .withColumn("piece", block_of("track_id", F.ceil(F.col("n_cells") / piece_cells)))
-    )
-    grouped = fan_out(dealt, "user_id", "piece").groupBy("user_id", "piece", "n_cells")
-    pieces = checkpoint(grouped.agg(F.sort_array(F.collect_list(cell)).alias("cells")))
-    shares = pieces.where(F.col("n_cells") > piece_cells).withColumn("extra", extra_weight("cells"))
-    whole = join_summary(pieces, sum_vectors(shares, ["user_id"], "extra"), "user_id", "left")
-    return whole.withColumn("extra", or_empty("extra"))
+    dealt = cells.join(sizes, "user_id").withColumn("piece", block_of("track_id", n_pieces))
+    heard = dealt.join(model.tracks, "track_id").select(*_PIECE, cell.alias("cell"))
+    listed = in_every_piece(lists.select("user_id", "rank", "track_id"))
+    picked = listed.join(model.tracks, "track_id").select(*_PIECE, F.struct("rank", "factors").alias("pick"))
+    shares = gathered(heard.where(F.col("n_cells") > piece_cells)).withColumn("extra", extra_weight("cells"))
+    extras = in_every_piece(sum_vectors(shares, ["user_id"], "extra"))
+    rows = heard.unionByName(picked, allowMissingColumns=True).unionByName(extras, allowMissingColumns=True)
+    pieces = gathered(rows, F.collect_list("pick").alias("picks"), F.flatten(F.collect_list("extra")).alias("extra"))
+    return pieces.where((F.size("cells") > 0) & (F.size("picks") > 0))
 
 
 def explain(lists: DataFrame, model: FactorModel, cells: DataFrame, piece_cells: int = PIECE_CELLS) -> DataFrame:
@@ -78,8 +90,6 @@ def explain(lists: DataFrame, model: FactorModel, cells: DataFrame, piece_cells:
     def strongest_parts(pieces: pa.Array, picks: pa.Array, extras: pa.Array) -> pa.Array:
         return pa.array(list(map(parts, pieces, picks, extras)), pa.list_(_PART))
 
-    picked = lists.join(model.tracks, "track_id").groupBy("user_id")
-    picks = picked.agg(F.collect_list(F.struct("rank", "factors")).alias("picks"))
     own_cells = join_summary(cells, lists.select("user_id").distinct(), "user_id", "left_semi")
     because = F.col("cells")[F.col("cell")]
     strength = F.struct(
@@ -89,7 +99,7 @@ def explain(lists: DataFrame, model: FactorModel, cells: DataFrame, piece_cells:
         "contribution",
     )
     reasons = (
-        join_summary(_pieces(own_cells, model, piece_cells), picks, "user_id")
+        _pieces(own_cells, lists, model, piece_cells)
         .select("user_id", "n_cells", "cells", F.inline(strongest_parts("cells", "picks", "extra")))
         .groupBy("user_id", "rank", "n_cells")
         .agg(F.min(strength).alias("best"), F.sum("total").alias("total"))

@@ -12,6 +12,7 @@ from playmill.models.factors import FactorModel
 from playmill.plans.matrix import PlayMatrix, confidence_cells
 from playmill.scratch import checkpoint
 from tests.comparison import assert_rows
+from tests.disk_use import bytes_written_by
 
 CHANCE = np.random.default_rng(1)
 TRACKS = CHANCE.normal(size=(90, 6)).astype(np.float32).astype(float)
@@ -66,6 +67,18 @@ def test_the_strongest_part_of_a_score_is_named(spark, trained, cells, piece_cel
     assert_rows(explain(table, FactorModel.load(spark, trained), cells, piece_cells), expected)
 
 
+def test_explaining_moves_the_vector_of_a_cell_only_once(spark):
+    vectors = np.random.default_rng(2).normal(size=(4000, 64))
+    rows = [(number, f"A - {number}", vector) for number, vector in enumerate(vectors.tolist())]
+    tracks = spark.createDataFrame(rows, "track_id long, track_key string, factors array<float>")
+    model = FactorModel(None, checkpoint(tracks.coalesce(1)), {"factors": 64, "regularization": 0.01})
+    cells = checkpoint(spark.range(4000).selectExpr("id % 20 user_id", "id track_id", "1L play_count"))
+    lists = checkpoint(spark.range(20).selectExpr("id user_id", "1 rank", "id + 1 track_id", "0.5d score"))
+    reasons, size = bytes_written_by(spark, lambda: explain(lists, model, cells).collect())
+    assert [row.n_cells for row in reasons] == [200] * 20
+    assert size < 1.7 * 4 * vectors.size
+
+
 def test_a_refresh_renews_only_listeners_with_new_plays_and_can_be_repeated(spark, trained, tmp_path):
     counts = [
         ("user 0", "A - 3", 4, 0),
