@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmill.functions.vectors import added, dot, scaled
@@ -19,7 +19,6 @@ from playmill.models.als import AlsSettings, as_weights, solve_als
 from playmill.operators.dense_search import DenseSearch
 from playmill.operators.factorization import BlockedMatrix
 from playmill.operators.ranking import number_rows
-from playmill.operators.vector_sums import sum_vectors
 from playmill.plans.matrix import PlayMatrix, confidence
 from playmill.scratch import checkpoint
 from playmill.session import concurrently
@@ -58,7 +57,8 @@ class FeatureHybrid:
         rows, columns = solve_als(BlockedMatrix.of(cells, settings.factors), settings)
 
         vectors = checkpoint(columns.vectors())
-        track_vectors, profiles = vectors.withColumnRenamed("id", "track_id"), _profiles(features, vectors)
+        track_vectors = vectors.where(F.col("id") >= 0).withColumnRenamed("id", "track_id")
+        profiles = _profiles(features, vectors.where(F.col("id") < 0))
         shares = _learned_shares(track_artists.join(track_vectors, "track_id").join(profiles, "artist_mbid"))
         prior = added(*(scaled(kind, share) for kind, share in shares.items()))
         priors = checkpoint(profiles.select("artist_mbid", prior.alias("prior")))
@@ -123,9 +123,20 @@ def _artist_features(track_artists: DataFrame, terms: DataFrame) -> DataFrame:
 
 def _profiles(features: DataFrame, vectors: DataFrame) -> DataFrame:
     """Per artist, its own vector as ``artist`` and the mean of its genres' as ``genre``; either may be null."""
-    portions = features.join(vectors, "id").withColumn("vector", scaled("vector", F.col("portion")))
-    sums = sum_vectors(portions, ["artist_mbid", "kind"], "vector")
-    return checkpoint(sums.groupBy("artist_mbid").pivot("kind", _KINDS).agg(F.first("vector")))
+    # An artist has only a few features, so their vectors can travel whole and meet in one row.
+    portion = scaled("vector", F.col("portion"))
+    lists = (F.collect_list(F.when(F.col("kind") == kind, portion)).alias(kind) for kind in _KINDS)
+    gathered = features.join(vectors, "id").groupBy("artist_mbid").agg(*lists)
+    return checkpoint(gathered.withColumns({kind: _total(kind) for kind in _KINDS}))
+
+
+def _total(vectors: str) -> Column:
+    """The sum of an array of vectors, as doubles; null if it is empty."""
+
+    def plus(total: Column, vector: Column) -> Column:
+        return F.coalesce(F.zip_with(total, vector, lambda left, right: left + right), vector.cast("array<double>"))
+
+    return F.aggregate(F.sort_array(vectors), F.lit(None).cast("array<double>"), plus)
 
 
 def _learned_shares(tracks: DataFrame) -> dict[str, float]:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from playmill.models.als import AlsSettings, solve_als
+from playmill.operators import communities
 from playmill.operators.factorization import BlockedMatrix
 from playmill.scratch import checkpoint
 from tests.disk_use import shared_paths
@@ -48,3 +49,42 @@ def test_one_community_is_still_cut_into_even_blocks(spark):
     placed = BlockedMatrix.of(cells_of(spark, np.ones((40, 40))), WIDTH, WIDTH * BLOCK_CELLS).cells
     for block in ("row_block", "column_block"):
         assert sorted(placed.groupBy(block).count().collect()) == [(number, BLOCK_CELLS) for number in range(4)]
+
+
+def test_circles_of_one_scene_share_a_block(spark):
+    """Eight scenes of six close circles each. Listeners stray into other circles, but only within their scene."""
+    chance = np.random.default_rng(7)
+    listeners, tracks = chance.permutation(480)[:, None] % 48, chance.permutation(480) % 48
+    odds = np.where(listeners == tracks, 0.9, np.where(listeners % 8 == tracks % 8, 0.04, 0))
+    heard = chance.random(odds.shape) < odds
+    blocked = BlockedMatrix.of(cells_of(spark, heard), WIDTH, WIDTH * (int(heard.sum()) // 8 + 1))
+    placed = blocked.cells.collect()
+    assert blocked.n_blocks == 8
+    assert sorted([cell.row, cell.column] for cell in placed) == np.argwhere(heard).tolist()
+    assert len({(cell.column, cell.row_block) for cell in placed}) < 1.5 * 480
+    assert len({(cell.row, cell.column_block) for cell in placed}) < 1.5 * 480
+
+
+def test_hits_that_belong_to_no_scene_lie_together(spark):
+    chance = np.random.default_rng(9)
+    own = chance.permutation(400)[:, None] % 40 == chance.permutation(400) % 40
+    hits = chance.permutation(400)[:, None] % 4 == np.arange(8) % 4
+    placed = BlockedMatrix.of(cells_of(spark, np.hstack([hits, own])), WIDTH, WIDTH * BLOCK_CELLS).cells
+    assert placed.where("`column` < 8").select("column_block").distinct().count() == hits.sum() / BLOCK_CELLS
+
+
+def test_a_long_ring_of_circles_is_merged_through_all_levels(spark, monkeypatch):
+    estimate_bits, closest = [], communities._closest
+
+    def noting(links):
+        estimate_bits.append(int(links._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length())
+        assert estimate_bits[-1] < 2000
+        return closest(links)
+
+    monkeypatch.setattr(communities, "_closest", noting)
+    circles = spark.range(36_000).selectExpr("id div 3 row", "id div 9 * 3 + id % 3 `column`")
+    ring = checkpoint(circles.union(spark.range(4000).selectExpr("id * 3", "(id * 3 + 3) % 12000")))
+    placed = communities.with_home_blocks(ring, n_blocks=2, longest=100)
+    assert len(estimate_bits) == communities._LEVELS
+    assert placed.count() == 40_000
+    assert placed.where("row_home != column_home").count() < 100
